@@ -20,5 +20,6 @@ def constant(value: list | tuple | dict, data_type: str) -> Column:
 
 
 def digest(*columns: str) -> Column:
-    """A short, collision-free key for long values, so that rows derived from them need not carry them."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 224))
+    """A 128-bit key for long values, so that rows derived from them need not carry them."""
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(seed), *columns)), 16, "0") for seed in (1, 2)]
+    return F.unhex(F.concat(*halves))

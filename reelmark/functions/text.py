@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import ColumnOrName, as_column
+from reelmark.functions.ratings import comparable
 
 MISSING_MARKER = "\\N"
 UNKNOWN = "unknown"
@@ -46,6 +47,11 @@ def parse_year(text: ColumnOrName) -> Column:
     return F.when(text.rlike(r"\A[0-9]{4}\z"), text.try_cast("int"))
 
 
+def format_year(year: ColumnOrName) -> Column:
+    """A year as files hold it: four digits, so that ``parse_year`` reads every year back."""
+    return F.lpad(as_column(year).cast("string"), 4, "0")
+
+
 def split_items(text: ColumnOrName) -> Column:
     """The stripped comma-separated items, empty and repeated ones included. Null has no items."""
     return F.coalesce(F.transform(F.split(text, ","), strip), F.array().cast("array<string>"))
@@ -78,8 +84,9 @@ def preview(text: ColumnOrName, length: int = PREVIEW_LENGTH) -> Column:
 
 
 def format_score(score: ColumnOrName) -> Column:
-    """A score with four decimals, ties rounded to the even digit."""
-    return F.format_string("%.4f", F.bround(score, 4))
+    """A score with four decimals, ties going to the even digit. Noise around zero gets no sign."""
+    sign = F.when(comparable(score) < 0, "-").otherwise("")
+    return F.format_string("%s%.4f", sign, F.bround(F.abs(score), 4))
 
 
 def fill_template(template: str, **values: Column) -> Column:

@@ -26,8 +26,14 @@ FILE_ORDER = ("line_id", "file_uri", "split_start", "read_order")
 
 
 def parse_in_file_order(lines: DataFrame) -> DataFrame:
-    """Parse lines straight from a text scan as tagged movies, with the columns of ``FILE_ORDER``."""
-    return parse_tagged_movies(lines.withColumn("read_order", F.monotonically_increasing_id()))
+    """Parse lines straight from a text scan as tagged movies, with the columns of ``FILE_ORDER``.
+
+    The result is stored, since a load reads it twice and parsing costs more than the rest of it.
+    Only lines that the catalog will refuse keep their text.
+    """
+    parsed = parse_tagged_movies(lines.withColumn("read_order", F.monotonically_increasing_id()))
+    text_if_refused = F.when(F.isnotnull("refusal"), F.col("line_text"))
+    return materialize(changes.check_lines(parsed).withColumn("line_text", text_if_refused).select(parsed.columns))
 
 
 def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:

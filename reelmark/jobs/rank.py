@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
+from reelmark.functions.text import format_year
 from reelmark.operators.ranking import rank_movies
 from reelmark.sources import schemas, storage
 from reelmark.sources.delimited import read_csv_export, read_delimited, write_csv
@@ -32,5 +33,5 @@ def rank_datasets(
             thresholds,
             mean_per_title,
         )
-        write_csv(ranked, target, single_file)
+        write_csv(ranked.withColumn("start_year", format_year("start_year")), target, single_file)
     return read_csv_export(spark, target, schemas.RANKED_MOVIES, multiline=False)

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelmark.functions.text import parse_year
+from reelmark.functions.text import format_year, parse_year
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import next_id, number_rows
 from reelmark.operators.tagging import (
@@ -48,8 +48,9 @@ def tag_file(spark: SparkSession, source: str, target: str, tagger: Tagger, stor
             tagged = tag_rows(ranked, tagger)
         else:
             tagged = with_summaries(ranked, resume_tagging(distinct_movies(ranked), store, tagger))
-        write_json_lines(tagged, target)
-    return read_json_lines(spark, target, tagged.schema)
+        written = tagged.withColumn("start_year", format_year("start_year"))
+        write_json_lines(written, target)
+    return read_json_lines(spark, target, written.schema).withColumn("start_year", parse_year("start_year"))
 
 
 def resume_tagging(

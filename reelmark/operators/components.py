@@ -15,6 +15,20 @@ from reelmark.operators.joins import lookup
 from reelmark.sources.scratch import materialize_measured
 
 BLOCK_EDGES = 1_000_000
+# Prefixes that keep the two kinds of id apart, and sort every title before every person.
+_TITLE, _PERSON = "a", "b"
+
+
+def credit_components(credits: DataFrame) -> DataFrame:
+    """One row per title and per person, with the smallest ``tconst`` that it is linked to as ``component``.
+
+    A person's row has a null ``tconst``.
+    """
+    edges = credits.select(F.concat(F.lit(_TITLE), "tconst"), F.concat(F.lit(_PERSON), "nconst"))
+    return connected_components(edges.toDF("title", "person")).select(
+        F.when(F.col("node").startswith(_TITLE), F.substr("node", F.lit(2))).alias("tconst"),
+        F.substr("root", F.lit(2)).alias("component"),
+    )
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

@@ -60,7 +60,7 @@ def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start
 def number_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number every row of each key from 1, however many rows one key has."""
     numbered, _ = number_rows(rows, [*keys, *order], name)
-    firsts = numbered.groupBy(*keys).agg(F.min(name).alias("_first"))
+    firsts = materialize(numbered.groupBy(*keys).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, keys).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")
 
 

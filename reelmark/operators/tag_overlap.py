@@ -25,6 +25,7 @@ from reelmark.functions.ratings import COMPARED_DECIMALS, comparable
 from reelmark.functions.tags import MAX_TAGS, tag_count
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
+from reelmark.operators.partitions import spread
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, best_columns, compare_in_tiles, row_chunks
 from reelmark.sources.schemas import DOUBLE, INT, LONG, record
 from reelmark.sources.scratch import materialize
@@ -64,7 +65,7 @@ def best_movies(
     deepest = searches.groupBy("query_mask").agg(F.max("depth").cast("int").alias("depth"))
     queries = materialize(deepest).where((F.col("query_mask") != 0) & (F.col("depth") > 0))
     movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", F.col("rating").cast("double"), "tag_mask")
-    sizes = _Sizes.measure(queries, movies, costs)
+    sizes = MaskCounts.measure(queries, movies, costs)
 
     def by_tiles(query_side: Side, movie_side: Side) -> DataFrame:
         score_tile = partial(_best_in_tile, bit_weights=bit_weights)
@@ -83,7 +84,7 @@ def count_matches(masks: DataFrame, catalog: DataFrame, costs: OverlapCosts = DE
     queries = masks.where(F.col("query_mask") != 0).select("query_mask", F.lit(1).alias("depth"))
     movies = catalog.where(F.col("tag_mask") != 0).groupBy("tag_mask").agg(F.count("*").alias("movies"))
     by_tiles = partial(compare_in_tiles, score_tile=_count_in_tile, schema=_COVERAGE, limits=costs.tiles)
-    sizes = _Sizes.measure(queries, movies, costs)
+    sizes = MaskCounts.measure(queries, movies, costs)
     return (
         _by_cheaper_method(queries, movies, "tag_mask", sizes, costs, _count_by_subsets, by_tiles)
         .groupBy("query_mask")
@@ -92,11 +93,12 @@ def count_matches(masks: DataFrame, catalog: DataFrame, costs: OverlapCosts = DE
             F.sum("movies_all").alias("movies_all"),
             F.max("best_match").alias("best_match"),
         )
+        .where(F.col("best_match") > 0)
     )
 
 
 @dataclass(frozen=True)
-class _Sizes:
+class MaskCounts:
     """How many queries and movies there are for each number of tags, and the deepest searches."""
 
     queries: dict[int, int]
@@ -105,7 +107,7 @@ class _Sizes:
     joinable_depth: int
 
     @classmethod
-    def measure(cls, queries: DataFrame, movies: DataFrame, costs: OverlapCosts) -> _Sizes:
+    def measure(cls, queries: DataFrame, movies: DataFrame, costs: OverlapCosts) -> MaskCounts:
         both = queries.select(F.lit(True).alias("is_query"), _query_width(costs).alias("width"), "depth").union(
             movies.select(F.lit(False), tag_count("tag_mask"), F.lit(1))
         )
@@ -141,7 +143,7 @@ def _by_cheaper_method(
     queries: DataFrame,
     movies: DataFrame,
     movie_id: str,
-    sizes: _Sizes,
+    sizes: MaskCounts,
     costs: OverlapCosts,
     by_subsets: Callable[[DataFrame, DataFrame], DataFrame],
     by_tiles: Callable[[Side, Side], DataFrame],
@@ -171,16 +173,14 @@ def _score(mask: str, bit_weights: Sequence[float] | None) -> Column:
 
 
 def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
-    """One row per non-empty ``subset`` of each mask, spread over all cores before the rows multiply."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """One row per non-empty ``subset`` of each mask."""
     every_bit = constant([1 << bit for bit in range(MAX_TAGS)], "array<bigint>")
     subsets = F.aggregate(
         F.filter(every_bit, lambda bit: F.col(mask).bitwiseAND(bit) != 0),
         constant([0], "array<bigint>"),
         lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset.bitwiseOR(bit))),
     )
-    return rows.repartition(tasks, mask).withColumn("subset", F.explode(subsets)).where(F.col("subset") != 0)
+    return spread(rows, mask).withColumn("subset", F.explode(subsets)).where(F.col("subset") != 0)
 
 
 def _best_by_subsets(queries: DataFrame, movies: DataFrame, depth: int, bit_weights: Sequence[float] | None) -> DataFrame:

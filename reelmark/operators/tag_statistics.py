@@ -16,6 +16,7 @@ from reelmark.functions.text import parse_genres, parse_year
 from reelmark.operators.catalog import KEY
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_per_key
+from reelmark.operators.partitions import spread
 from reelmark.sources.scratch import materialize_measured
 
 
@@ -83,9 +84,8 @@ def frequent_sets(
     Sets grow one tag at a time, and only frequent sets grow further (the Apriori principle). A set
     is a mask and is only extended by lower bits, so each is reached exactly once per movie.
     """
-    masks, totals = materialize_measured(
-        _tagged(catalog).groupBy("tag_mask").agg(F.count("*").alias("movies")), tagged=F.sum("movies")
-    )
+    per_mask = _tagged(catalog).groupBy("tag_mask").agg(F.count("*").alias("movies"))
+    masks, totals = materialize_measured(spread(per_mask, "tag_mask", "movies"), tagged=F.sum("movies"))
     tagged = totals["tagged"] or 1
     needed = max(min_movies, math.ceil(tagged * min_share))
 

@@ -7,19 +7,21 @@ cut by id, so a group that holds most of the rows is simply cut into more tiles.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmark.operators.joins import lookup
+from reelmark.operators.partitions import spread, task_count
+from reelmark.sources.scratch import materialize_measured
 
-TILES_PER_CORE = 4
 # Queries are scored a few at a time, so that their matrix stays in the processor's cache.
 _MATRIX_CELLS = 1 << 18
 _FEWEST_MATRIX_ROWS = 16
@@ -62,32 +64,34 @@ def compare_in_tiles(
     given. With ``split_items`` off, every tile has all the group's items, which must be few.
     """
     spark = queries.rows.sparkSession
-    tasks = max(
-        TILES_PER_CORE * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     if group:
-        sizes = (
-            queries.rows.select(*group, F.lit(True).alias("is_query"))
-            .union(items.rows.select(*group, F.lit(False)))
-            .groupBy(*group)
-            .agg(F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items"))
-            .where((F.col("queries") > 0) & (F.col("items") > 0))
+        sizes, measured = materialize_measured(
+            _group_sizes(queries.rows, items.rows, group), pairs=F.sum(F.col("queries").cast("double") * F.col("items"))
         )
-        grids = sizes.select(*group, *_grid(F.col("queries"), F.col("items"), tasks, limits, split_items))
-        query_rows, item_rows = lookup(queries.rows, grids, group), lookup(items.rows, grids, group)
+        pairs = measured["pairs"] or 0
     else:
-        grid = _grid(F.lit(max(queries.count, 1)), F.lit(max(items.count, 1)), tasks, limits, split_items)
-        query_rows, item_rows = queries.rows.select("*", *grid), items.rows.select("*", *grid)
-
+        sizes, pairs = None, queries.count * items.count
+    cores = spark.sparkContext.defaultParallelism
+    blocks = _block_counts(max(pairs / cores, limits.min_pairs), limits, split_items)
     tile = [*group, "query_block", "item_block"]
-
-    def in_tiles(rows: DataFrame, id_column: str, own: str, other: str):
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(id_column), F.col(f"{own}s")))
-        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-        # Fresh column identities let both sides derive from the same table.
-        renewed = copied.select(*[F.col(name).alias(name) for name in copied.columns if not name.endswith("_blocks")])
-        # A tile's cost is its pairs and not its bytes, so Spark must not merge small partitions.
-        return renewed.repartition(tasks, *tile).groupBy(*tile)
+    # A tile's cost is its pairs and not its bytes, so the number of tasks is fixed here. Spare
+    # partitions make it unlikely that two tiles hash into the same task while a core idles.
+    is_heavy = pairs > cores * limits.min_pairs
+    tasks = max(task_count(spark), 4 * cores) if is_heavy else cores
+
+    def in_tiles(side: Side, own: str, other: str) -> GroupedData:
+        rows = spread(side.rows, side.id_column) if is_heavy else side.rows
+        if group:
+            rows = lookup(rows, sizes, group)
+        else:
+            rows = rows.withColumns({"queries": F.lit(max(queries.count, 1)), "items": F.lit(max(items.count, 1))})
+        copies = rows.select(
+            # Fresh column identities let both sides derive from the same table.
+            *[F.col(name).alias(name) for name in side.rows.columns],
+            F.pmod(F.xxhash64(side.id_column), blocks[own]).alias(own),
+            F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(other),
+        )
+        return copies.repartition(tasks, *tile).groupBy(*tile)
 
     arrow_schema = to_arrow_schema(schema)
 
@@ -96,21 +100,32 @@ def compare_in_tiles(
             return arrow_schema.empty_table()
         return pa.table(score_tile(query_block, item_block), schema=arrow_schema)
 
-    tiled_queries = in_tiles(query_rows, queries.id_column, "query_block", "item_block")
-    tiled_items = in_tiles(item_rows, items.id_column, "item_block", "query_block")
-    return tiled_queries.cogroup(tiled_items).applyInArrow(run, schema)
+    tiles = in_tiles(queries, "query_block", "item_block").cogroup(in_tiles(items, "item_block", "query_block"))
+    return tiles.applyInArrow(run, schema)
+
+
+def _group_sizes(queries: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The number of ``queries`` and ``items`` in each group that has both."""
+    return (
+        queries.select(*group, F.lit(True).alias("is_query"))
+        .union(items.select(*group, F.lit(False)))
+        .groupBy(*group)
+        .agg(F.count_if("is_query").alias("queries"), F.count_if(~F.col("is_query")).alias("items"))
+        .where((F.col("queries") > 0) & (F.col("items") > 0))
+    )
 
 
-def _grid(queries: Column, items: Column, tasks: int, limits: TileLimits, split_items: bool) -> list[Column]:
-    """How many blocks to cut each side into.
+def _block_counts(tile_pairs: float, limits: TileLimits, split_items: bool) -> dict[str, Column]:
+    """How many blocks to cut a group's ``queries`` and ``items`` into.
 
-    Tiles are as large as keeps every task busy, since each row is copied once per block of the
+    Tiles are as large as keeps every core busy, since each row is copied once per block of the
     other side. They are wider than tall, since each block of items adds candidates to merge.
     """
-    pairs = F.greatest(queries.cast("double") * items / tasks, F.lit(limits.min_pairs))
-    tile_items = F.least(items, F.lit(limits.max_items), 4 * F.sqrt(pairs)) if split_items else items
-    tile_queries = F.least(F.lit(limits.max_queries), F.ceil(pairs / tile_items))
-    return [F.ceil(queries / tile_queries).alias("query_blocks"), F.ceil(items / tile_items).alias("item_blocks")]
+    queries, items = F.col("queries"), F.col("items")
+    tile_items = F.least(items, F.lit(min(limits.max_items, 2 * math.sqrt(tile_pairs)))) if split_items else items
+    item_blocks = F.ceil(items / tile_items)
+    tile_queries = F.least(F.lit(limits.max_queries), F.ceil(float(tile_pairs) * item_blocks / items))
+    return {"query_block": F.ceil(queries / tile_queries), "item_block": item_blocks}
 
 
 def row_chunks(rows: int, columns: int) -> Iterator[slice]:

@@ -66,24 +66,25 @@ def search(
     dimensions: int = DIMENSIONS,
 ) -> DataFrame:
     """Near points, with their true cosines, for every request with a usable vector."""
-    searches = materialize(as_vector_searches(requests, dimensions))
-    return hand_out(near_points(distinct_queries(searches), searchable_points(points), count, settings), searches)
+    searches = as_vector_searches(requests, dimensions)
+    queries = materialize(distinct_queries(searches))
+    contenders = materialize(_first_copies(_keyed_by_vector(points), count).drop("query_key", "copy"))
+    return hand_out(near_points(queries, contenders, count, settings), searches)
 
 
 def neighbours(points: DataFrame, count: int = DEFAULT_HITS, settings: IndexSettings = DEFAULT_INDEX) -> DataFrame:
     """Near neighbours of every point within its own collection."""
-    members = searchable_points(points)
-    keyed = materialize(members.select("*", query_key("collection_name", "vector")))
-    hits = near_points(distinct_queries(keyed, "point_id"), members, count + 1, settings)
-    return without_self(keyed.select("point_id", "query_key"), hits, "query_key", "point_id", count)
+    members = _keyed_by_vector(points)
+    contenders = materialize(_first_copies(members, count + 1))
+    queries = contenders.where(F.col("copy") == 1).drop("point_id", "copy")
+    hits = near_points(queries, contenders.drop("query_key", "copy"), count + 1, settings)
+    return without_self(members.select("point_id", "query_key"), hits, "query_key", "point_id", count)
 
 
-def near_points(queries: DataFrame, points: DataFrame, count: int, settings: IndexSettings = DEFAULT_INDEX) -> DataFrame:
+def near_points(queries: DataFrame, points: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
     """``count`` near points for each query, or the whole collection if it is smaller."""
-    # No result has room for more than ``count`` copies of a vector, and copies cannot be spread over cells.
-    contenders = top_per_key(points, ["collection_name", "vector"], ["point_id"], count, "copy").drop("copy")
     cells = materialize(_train_cells(queries, points, count, settings))
-    placed = materialize(_with_nearest_cells(contenders, "point_id", cells.withColumn("probes", F.lit(1)), settings))
+    placed = materialize(_with_nearest_cells(points, "point_id", cells.withColumn("probes", F.lit(1)), settings))
     placed = placed.withColumn("cell", F.col("cells")[0]).withColumn("shard", _shard_of(F.col("cell"))).drop("cells")
 
     # Probing at least ``count`` occupied cells guarantees enough candidates.
@@ -104,6 +105,15 @@ def near_points(queries: DataFrame, points: DataFrame, count: int, settings: Ind
     return rank_candidates(candidates, count)
 
 
+def _keyed_by_vector(points: DataFrame) -> DataFrame:
+    return searchable_points(points).select("*", query_key("collection_name", "vector"))
+
+
+def _first_copies(points: DataFrame, count: int) -> DataFrame:
+    """Copies of one vector would all crowd into one cell, and no result has room for more than ``count``."""
+    return top_per_key(points, ["query_key"], ["point_id"], count, "copy")
+
+
 def _shard_of(cell: Column) -> Column:
     return F.floor(cell / MAX_CELLS)
 
@@ -112,7 +122,7 @@ def _train_cells(queries: DataFrame, points: DataFrame, count: int, settings: In
     """Each collection's cell centres and number of probes, from samples of bounded size."""
 
     def sample(rows: DataFrame, id_column: str, wanted: Column) -> DataFrame:
-        sizes = rows.groupBy("collection_name").agg(F.count("*").alias("size"))
+        sizes = materialize(rows.groupBy("collection_name").agg(F.count("*").alias("size")))
         drawn = lookup(rows, sizes, "collection_name").withColumn("draw", F.xxhash64(id_column))
         kept = drawn.where(F.pmod("draw", "size") < wanted)
         return kept.select(*[F.col(name).alias(name) for name in ("collection_name", "size", "draw", "vector")])

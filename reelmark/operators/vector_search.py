@@ -50,8 +50,8 @@ def searchable_points(points: DataFrame, *more: str) -> DataFrame:
     return directed.select("point_id", "collection_name", F.col("embedding").alias("vector"), *more)
 
 
-def distinct_queries(searches: DataFrame, id_column: str = "request_id") -> DataFrame:
-    return searches.drop(id_column).distinct()
+def distinct_queries(searches: DataFrame) -> DataFrame:
+    return searches.drop("request_id").distinct()
 
 
 def hand_out(hits: DataFrame, searches: DataFrame) -> DataFrame:

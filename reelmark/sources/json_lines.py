@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmark.functions.text import parse_year
+from reelmark.functions.text import parse_year, strip
 
 # A variant keeps the JSON type of its value, so that a number is not mistaken for a title.
 _TAGGED_MOVIE = (
@@ -57,14 +57,15 @@ def parse_tagged_movies(lines: DataFrame) -> DataFrame:
     # the line only parses if nothing follows that value.
     wrapped = F.concat(F.lit("["), "line_text", F.lit(",null]"))
     parsed = F.from_json(wrapped, f"array<{_TAGGED_MOVIE}>", _STRICT_JSON)
-    items = F.col("items")
-    is_object = (F.size(items) == 2) & F.get(items, 1).isNull() & F.col("line_text").rlike(r"\}\s*\z")
-    movie = F.when(is_object, F.get(items, 0))
+
+    def only_object(items: Column) -> Column:
+        is_whole_line = (F.size(items) == 2) & F.get(items, 1).isNull() & strip("line_text").endswith("}")
+        return F.when(is_whole_line, F.get(items, 0))
+
     return (
         lines.where(F.col("line_text").rlike(r"[^ \t]"))
         # Behind a generator the line is parsed once, and not again in each filter pushed down to it.
-        .withColumn("items", F.explode(F.array(parsed)))
-        .withColumn("movie", movie)
+        .withColumn("movie", F.explode(F.transform(F.array(parsed), only_object)))
         .select(
             *lines.columns,
             F.col("movie").isNull().alias("is_corrupt"),

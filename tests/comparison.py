@@ -18,6 +18,11 @@ def statement_of(plan: Callable) -> str | None:
     return getattr(sys.modules[plan.__module__], f"{plan.__name__.upper()}_SQL", None)
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After an action on ``rows``, it shows what adaptive execution decided."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
