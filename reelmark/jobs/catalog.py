@@ -76,7 +76,9 @@ class Catalog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def load(self, lines: DataFrame, quarantine: str, order: Sequence[str] = changes.LINE_ORDER, commits: int = 1) -> range:
+    def load(
+        self, lines: DataFrame, quarantine: str, order: Sequence[str] = changes.LINE_ORDER, commits: int = 1
+    ) -> range:
         """Insert the first valid line of each movie that is not stored yet, and return the new ids.
 
         Stored rows never change, so loading the same lines again inserts nothing. Refused lines
@@ -110,7 +112,9 @@ class Catalog:
         Returns the ``movie_id`` and ``outcome``, "updated" or "inserted", of the rows that changed.
         """
         stored = self.read()
-        refreshed = materialize(changes.refreshed_movies(self._checked(lines, quarantine), stored, self.vocabulary, order))
+        refreshed = materialize(
+            changes.refreshed_movies(self._checked(lines, quarantine), stored, self.vocabulary, order)
+        )
         inserted, _ = number_rows(refreshed.where(F.isnull("movie_id")), order, "movie_id", next_id(stored, "movie_id"))
         updated = refreshed.where(F.isnotnull("movie_id")).withColumn("outcome", F.lit("updated"))
         written = updated.unionByName(inserted.withColumn("outcome", F.lit("inserted")))

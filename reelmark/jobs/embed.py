@@ -37,7 +37,11 @@ def embed_collection(
         if counted["failed"]:
             log.warning("%d texts could not be embedded; their points are left out", counted["failed"])
         embedded = lookup(texts, vectors.where(F.isnotnull("vector")), "content").select(
-            "point_id", F.lit(collection).alias("collection_name"), "movie_id", F.col("vector").alias("embedding"), "payload"
+            "point_id",
+            F.lit(collection).alias("collection_name"),
+            "movie_id",
+            F.col("vector").alias("embedding"),
+            "payload",
         )
         embedded.write.parquet(target, mode="overwrite")
     return spark.read.schema(embedded.schema).parquet(target)

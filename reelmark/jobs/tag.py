@@ -35,7 +35,9 @@ def answer_store(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schemas.MODEL_ANSWERS)
 
 
-def tag_file(spark: SparkSession, source: str, target: str, tagger: Tagger, store: StoredTable | None = None) -> DataFrame:
+def tag_file(
+    spark: SparkSession, source: str, target: str, tagger: Tagger, store: StoredTable | None = None
+) -> DataFrame:
     """Replace ``target`` with every row of ``source`` plus ``summary`` and ``failed``, and return it.
 
     With an answer ``store``, the model is only asked about movies that have no answer there yet.

@@ -30,7 +30,9 @@ def cluster_points(points: DataFrame, means_path: str, cells: int = 16, seed: in
         assigned = units.withColumn("cell", F.lit(0))
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    assigned.groupBy("cell").agg(F.count("*").alias("points"), mean.alias("mean")).write.parquet(means_path, "overwrite")
+    assigned.groupBy("cell").agg(
+        F.count("*").alias("points"), mean.alias("mean")
+    ).write.parquet(means_path, "overwrite")
     means = points.sparkSession.read.schema(_MEANS).parquet(means_path)
     return assigned.join(F.broadcast(means), "cell").select(
         "point_id", "cell", squared_distance("unit", "mean").alias("squared_distance")

@@ -30,7 +30,9 @@ class VectorTagger:
     train_counts: list[float]
 
     @classmethod
-    def train(cls, points: DataFrame, vocabulary: Vocabulary, dimensions: int = DIMENSIONS, ridge: float = 1.0) -> VectorTagger:
+    def train(
+        cls, points: DataFrame, vocabulary: Vocabulary, dimensions: int = DIMENSIONS, ridge: float = 1.0
+    ) -> VectorTagger:
         """Fit on rows with an ``embedding`` and a ``tag_mask``."""
         terms, shifts = dimensions + 1, np.arange(vocabulary.width)[::-1]
         shape = (terms, terms + vocabulary.width)

@@ -31,7 +31,9 @@ def has_failed() -> Column:
 def encode_summaries(lines: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each line's summary as counts, a tag mask and that mask's bit string."""
     parsed = lines.select("line_id", split_items("summary").alias("items"))
-    encoded = parsed.select("line_id", F.size("items").alias("item_count"), vocabulary.encode("items").alias("tag_mask"))
+    encoded = parsed.select(
+        "line_id", F.size("items").alias("item_count"), vocabulary.encode("items").alias("tag_mask")
+    )
     return encoded.select(
         "line_id",
         "item_count",

@@ -126,7 +126,9 @@ def translate_mask(mask: str, old: Vocabulary, new: Vocabulary) -> Column:
 
 def migrate_masks(catalog: DataFrame, old: Vocabulary, new: Vocabulary) -> DataFrame:
     """The catalog in the new vocabulary, with each movie's ``dropped_tags`` in their old order."""
-    retired = [F.when(F.col("tag_mask").bitwiseAND(bit) != 0, tag) for tag, bit in old.bits.items() if tag not in new.tags]
+    retired = [
+        F.when(F.col("tag_mask").bitwiseAND(bit) != 0, tag) for tag, bit in old.bits.items() if tag not in new.tags
+    ]
     return catalog.withColumns(
         {"tag_mask": translate_mask("tag_mask", old, new), "dropped_tags": F.concat_ws(",", *retired)}
     )

@@ -48,7 +48,9 @@ class CommonestLabel:
         return votes.sort_values(["size", "label"], ascending=[False, True]).drop_duplicates(node)[[node, "label"]]
 
 
-def spread_labels(seeds: DataFrame, edges: DataFrame, rule: LabelRule, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def spread_labels(
+    seeds: DataFrame, edges: DataFrame, rule: LabelRule, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every title within reach of the ``seeds``, with its ``label`` and the ``wave`` that gave it.
 
     In each wave, people take a label from their labelled titles, and then titles from their

@@ -31,11 +31,14 @@ def top_per_key(
 ) -> DataFrame:
     """The first ``count`` rows of each key, numbered from 1 in the column ``rank``.
 
-    For a count up to ``spark.sql.optimizer.windowGroupLimitThreshold`` (1,000), Spark cuts each
-    task's rows to that count before the shuffle, so a hot key's rows never gather in one place.
+    Spark cuts each task's rows to a small count before the shuffle, so a hot key's rows never gather
+    in one place. A count that is too large for this is served by numbering all rows in parallel.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    else:
+        numbered = number_per_key(materialize(rows), keys, order, rank)
+    return numbered.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("int"))
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str, start: int = 1) -> tuple[DataFrame, int]:

@@ -12,7 +12,7 @@ There are two exact methods, and each mask is handled by the cheaper one for the
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -30,6 +30,8 @@ from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, best_colum
 from reelmark.sources.schemas import DOUBLE, INT, LONG, record
 from reelmark.sources.scratch import materialize
 
+SEARCH_KEY = ["query_mask", "depth"]
+_HITS_PER_TILE = 4_000_000
 _CANDIDATES = record(query_mask=LONG, depth=INT, movie_id=LONG, rating=DOUBLE, shared=LONG)
 _COVERAGE = record(query_mask=LONG, movies_any=LONG, movies_all=LONG, best_match=INT)
 
@@ -57,26 +59,25 @@ def best_movies(
     bit_weights: Sequence[float] | None = None,
     costs: OverlapCosts = DEFAULT_COSTS,
 ) -> DataFrame:
-    """For each distinct ``query_mask``, its first ``depth`` movies with ``hit_rank`` and ``score``.
+    """For each distinct ``query_mask`` and ``depth``, the first ``depth`` movies with ``hit_rank`` and ``score``.
 
     The score is the number of shared tags, or the sum of their positive ``bit_weights`` (lowest bit
     first). Ties go to the better rating and then the lower id. Movies sharing nothing are left out.
     """
-    deepest = searches.groupBy("query_mask").agg(F.max("depth").cast("int").alias("depth"))
-    queries = materialize(deepest).where((F.col("query_mask") != 0) & (F.col("depth") > 0))
+    queries = searches.select(SEARCH_KEY).where((F.col("query_mask") != 0) & (F.col("depth") > 0)).distinct()
     movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", F.col("rating").cast("double"), "tag_mask")
     sizes = MaskCounts.measure(queries, movies, costs)
+    hits_per_query = min(sizes.mean_depth, costs.tiles.max_items)
+    limits = replace(costs.tiles, max_queries=min(costs.tiles.max_queries, int(_HITS_PER_TILE / hits_per_query)))
 
-    def by_tiles(query_side: Side, movie_side: Side) -> DataFrame:
-        score_tile = partial(_best_in_tile, bit_weights=bit_weights)
-        return compare_in_tiles(query_side, movie_side, score_tile, _CANDIDATES, limits=costs.tiles)
-
+    score_tile = partial(_best_in_tile, bit_weights=bit_weights)
+    by_tiles = partial(compare_in_tiles, score_tile=score_tile, schema=_CANDIDATES, limits=limits)
     by_subsets = partial(_best_by_subsets, depth=sizes.joinable_depth, bit_weights=bit_weights)
     candidates = _by_cheaper_method(queries, movies, "movie_id", sizes, costs, by_subsets, by_tiles)
     scored = candidates.withColumn("score", _score("shared", bit_weights))
     order = [comparable("score").desc(), F.desc("rating"), "movie_id"]
-    ranked = top_per_key(scored, ["query_mask"], order, sizes.depth, "hit_rank")
-    return ranked.where(F.col("hit_rank") <= F.col("depth")).select("query_mask", "hit_rank", "movie_id", "score")
+    ranked = top_per_key(scored, SEARCH_KEY, order, sizes.depth, "hit_rank")
+    return ranked.where(F.col("hit_rank") <= F.col("depth")).select(*SEARCH_KEY, "hit_rank", "movie_id", "score")
 
 
 def count_matches(masks: DataFrame, catalog: DataFrame, costs: OverlapCosts = DEFAULT_COSTS) -> DataFrame:
@@ -103,20 +104,30 @@ class MaskCounts:
 
     queries: dict[int, int]
     movies: dict[int, int]
-    depth: int
-    joinable_depth: int
+    depth: int = 1
+    joinable_depth: int = 1
+    mean_depth: float = 1
 
     @classmethod
     def measure(cls, queries: DataFrame, movies: DataFrame, costs: OverlapCosts) -> MaskCounts:
-        both = queries.select(F.lit(True).alias("is_query"), _query_width(costs).alias("width"), "depth").union(
-            movies.select(F.lit(False), tag_count("tag_mask"), F.lit(1))
+        rows = (
+            queries.select(F.lit(True).alias("is_query"), _query_width(costs).alias("width"), "depth")
+            .union(movies.select(F.lit(False), tag_count("tag_mask"), F.lit(1)))
+            .groupBy("is_query", "width")
+            .agg(
+                F.count("*").alias("masks"),
+                F.max("depth").alias("depth"),
+                F.sum(F.least("depth", F.lit(costs.tiles.max_items))).alias("hits"),
+            )
+            .collect()
         )
-        rows = both.groupBy("is_query", "width").agg(F.count("*").alias("masks"), F.max("depth").alias("depth")).collect()
+        asked = [row for row in rows if row.is_query]
         return cls(
-            queries={row.width: row.masks for row in rows if row.is_query},
+            queries={row.width: row.masks for row in asked},
             movies={row.width: row.masks for row in rows if not row.is_query},
-            depth=max((row.depth for row in rows), default=1),
-            joinable_depth=max((row.depth for row in rows if row.width <= costs.max_tags), default=1),
+            depth=max((row.depth for row in asked), default=1),
+            joinable_depth=max((row.depth for row in asked if row.width <= costs.max_tags), default=1),
+            mean_depth=sum(row.hits for row in asked) / sum(row.masks for row in asked) if asked else 1,
         )
 
     def up_to(self, width: int) -> tuple[int, int]:
@@ -128,7 +139,9 @@ class MaskCounts:
 
         def pairs_saved(width: int) -> float:
             queries, movies = self.up_to(width)
-            subsets = sum(n << tags for side in (self.queries, self.movies) for tags, n in side.items() if tags <= width)
+            subsets = sum(
+                n << tags for side in (self.queries, self.movies) for tags, n in side.items() if tags <= width
+            )
             return queries * movies - subsets * costs.pairs_per_subset
 
         return max(range(costs.max_tags + 1), key=pairs_saved)
@@ -183,7 +196,9 @@ def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
     return spread(rows, mask).withColumn("subset", F.explode(subsets)).where(F.col("subset") != 0)
 
 
-def _best_by_subsets(queries: DataFrame, movies: DataFrame, depth: int, bit_weights: Sequence[float] | None) -> DataFrame:
+def _best_by_subsets(
+    queries: DataFrame, movies: DataFrame, depth: int, bit_weights: Sequence[float] | None
+) -> DataFrame:
     """Candidates from an index of the best-rated movies that have each subset of tags.
 
     A hit is always in the index under the tags it shares with the query, because every movie ahead
@@ -192,12 +207,13 @@ def _best_by_subsets(queries: DataFrame, movies: DataFrame, depth: int, bit_weig
     best_first = [F.desc("rating"), "movie_id"]
     contenders = top_per_key(movies, ["tag_mask"], best_first, depth, "place").drop("place")
     index = materialize(top_per_key(_with_subsets(contenders, "tag_mask"), ["subset"], best_first, depth, "place"))
-    asked = _with_subsets(queries, "query_mask").withColumn("level", comparable(_score("subset", bit_weights)))
+    level = comparable(_score("subset", bit_weights))
+    asked = _with_subsets(queries, "query_mask").withColumn("level", level)
 
     # Once one subset fills a query's result on its own, subsets that score lower cannot matter.
     filling = lookup(asked, index.select("subset", F.col("place").alias("depth")), ["subset", "depth"], "left_semi")
-    floors = queries.join(filling.groupBy("query_mask").agg(F.max("level").alias("floor")), "query_mask", "left")
-    needed = _with_subsets(floors, "query_mask").where(comparable(_score("subset", bit_weights)) >= F.zeroifnull("floor"))
+    floors = queries.join(filling.groupBy(SEARCH_KEY).agg(F.max("level").alias("floor")), SEARCH_KEY, "left")
+    needed = _with_subsets(floors, "query_mask").where(level >= F.zeroifnull("floor"))
     return (
         lookup(needed, index, "subset")
         .withColumn("shared", F.col("query_mask").bitwiseAND(F.col("tag_mask")))

@@ -12,7 +12,7 @@ from reelmark.functions.tags import Vocabulary, shared_tag_count, tag_count
 from reelmark.operators.hits import without_self
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_rows
-from reelmark.operators.tag_overlap import best_movies, count_matches
+from reelmark.operators.tag_overlap import SEARCH_KEY, best_movies, count_matches
 from reelmark.operators.tag_statistics import tag_frequencies
 from reelmark.operators.tagging import Tagger, tag_wishes
 from reelmark.sources.scratch import materialize
@@ -28,7 +28,11 @@ def with_match_count(catalog: DataFrame, query_mask: int, min_match: int = 1) ->
 
 
 def search(
-    catalog: DataFrame, vocabulary: Vocabulary, tags: Iterable[str | None], limit: int = DEFAULT_HITS, min_match: int = 1
+    catalog: DataFrame,
+    vocabulary: Vocabulary,
+    tags: Iterable[str | None],
+    limit: int = DEFAULT_HITS,
+    min_match: int = 1,
 ) -> DataFrame:
     """Answer one query with one scan, in which each task keeps only its best ``limit`` movies.
 
@@ -54,16 +58,17 @@ def as_searches(requests: DataFrame, vocabulary: Vocabulary, *kept: str) -> Data
 
 
 def answer_searches(searches: DataFrame, catalog: DataFrame, *movie_columns: str) -> DataFrame:
-    """The hits of each search, with the catalog's ``movie_columns``. Equal masks are searched once."""
+    """The hits of each search, with the catalog's ``movie_columns``. Equal searches are run once."""
     hits = best_movies(searches, catalog).withColumnRenamed("score", "match_count")
     if movie_columns:
         hits = lookup(hits, catalog.select("movie_id", *movie_columns), "movie_id")
-    return _hand_out(hits, searches).select("request_id", "hit_rank", "movie_id", *movie_columns, "match_count")
+    answered = lookup(searches, hits, SEARCH_KEY)
+    return answered.select("request_id", "hit_rank", "movie_id", *movie_columns, "match_count")
 
 
 def search_batch(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Answer every logged tag search, with the titles of its hits."""
-    return answer_searches(as_searches(requests, vocabulary).distinct(), catalog, "title")
+    return answer_searches(_logged_searches(requests, vocabulary), catalog, "title")
 
 
 def recommend(requests: DataFrame, catalog: DataFrame, tagger: Tagger, count: int = DEFAULT_HITS) -> DataFrame:
@@ -78,8 +83,8 @@ def search_by_rarity(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabu
     """Answer every logged tag search with each shared tag weighing ln(1 + tagged movies / its movies)."""
     tagged, frequencies = tag_frequencies(catalog, vocabulary)
     bit_weights = [math.log(1 + tagged / max(movies, 1)) for movies in reversed(frequencies)]
-    searches = as_searches(requests, vocabulary).distinct()
-    hits = _hand_out(best_movies(searches, catalog, bit_weights), searches)
+    searches = _logged_searches(requests, vocabulary)
+    hits = lookup(searches, best_movies(searches, catalog, bit_weights), SEARCH_KEY)
     return hits.select("request_id", "hit_rank", "movie_id", "score")
 
 
@@ -105,11 +110,11 @@ def coverage(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) ->
 
 def exposure(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """How often, how high and to how many visitors the logged searches show each catalog movie."""
-    searches = as_searches(requests, vocabulary, "visitor_id")
-    repeats = searches.distinct().groupBy("query_mask", "depth", "visitor_id").agg(F.count("*").alias("requests"))
+    searches = _logged_searches(requests, vocabulary, "visitor_id")
+    repeats = searches.groupBy(*SEARCH_KEY, "visitor_id").agg(F.count("*").alias("requests"))
     shown, rank = F.col("requests"), F.col("hit_rank")
     totals = (
-        _hand_out(best_movies(searches, catalog), repeats)
+        lookup(repeats, best_movies(searches, catalog), SEARCH_KEY)
         .groupBy("movie_id")
         .agg(
             F.sum(shown).alias("times_shown"),
@@ -118,13 +123,15 @@ def exposure(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) ->
             (F.sum(shown * rank) / F.sum(shown)).alias("mean_rank"),
         )
     )
-    return catalog.select("movie_id").join(totals, "movie_id", "left").fillna(0, ["times_shown", "times_first", "visitors"])
+    return catalog.select("movie_id").join(totals, "movie_id", "left").fillna(
+        0, ["times_shown", "times_first", "visitors"]
+    )
 
 
 def _hit_order() -> list[Column]:
     return [F.desc("match_count"), F.desc("rating"), F.asc("movie_id")]
 
 
-def _hand_out(hits: DataFrame, searches: DataFrame) -> DataFrame:
-    """Give each search as many of its mask's hits as it asked for."""
-    return lookup(searches, hits, "query_mask").where(F.col("hit_rank") <= F.col("depth"))
+def _logged_searches(requests: DataFrame, vocabulary: Vocabulary, *kept: str) -> DataFrame:
+    """``as_searches`` without repeats, stored so that the wide log is read and encoded only once."""
+    return materialize(as_searches(requests, vocabulary, *kept).distinct())

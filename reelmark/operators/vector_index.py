@@ -194,9 +194,8 @@ def _with_nearest_cells(rows: DataFrame, id_column: str, cells: DataFrame, setti
         return {name: block[name] for name in names} | {"cells": matrix_rows(centres["cell"].to_numpy()[closest])}
 
     schema = extended(rows.schema, cells=ArrayType(INT))
-    return compare_in_tiles(
-        Side(rows, id_column), Side(cells, "cell"), route, schema, ["collection_name"], settings.tiles, split_items=False
-    )
+    sides = Side(rows, id_column), Side(cells, "cell")
+    return compare_in_tiles(*sides, route, schema, ["collection_name"], settings.tiles, split_items=False)
 
 
 def _nearest_in_cells(queries: pa.Table, points: pa.Table, count: int) -> dict:

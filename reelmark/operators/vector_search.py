@@ -81,7 +81,9 @@ def nearest_points(queries: DataFrame, points: DataFrame, count: int, limits: Ti
     return rank_candidates(candidates, count)
 
 
-def search(requests: DataFrame, points: DataFrame, count: int = DEFAULT_HITS, dimensions: int = DIMENSIONS) -> DataFrame:
+def search(
+    requests: DataFrame, points: DataFrame, count: int = DEFAULT_HITS, dimensions: int = DIMENSIONS
+) -> DataFrame:
     """The nearest points for every request with a usable vector, each with its ``payload``."""
     searches = as_vector_searches(requests, dimensions)
     return hand_out(_hits_with_payloads(searches, points, count), searches)

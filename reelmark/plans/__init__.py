@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = ("files", "ranking", "credits", "ratings", "tagging", "answers", "catalog", "tags", "search", "vectors", "learning")
+_MODULES = (
+    "files", "ranking", "credits", "ratings", "tagging", "answers", "catalog", "tags", "search", "vectors", "learning"
+)
 
 
 def all_plans() -> dict[str, Plan]:

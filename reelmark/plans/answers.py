@@ -22,11 +22,14 @@ _ANSWER_ITEMS = f"""(
 
 def summary_items(spark: SparkSession, folder: str) -> DataFrame:
     """Each summary split into its stripped items, in order."""
-    items = Warehouse(spark, folder).tagged.select("line_id", F.posexplode(split_items("summary")).alias("place", "item"))
+    items = Warehouse(spark, folder).tagged.select(
+        "line_id", F.posexplode(split_items("summary")).alias("place", "item")
+    )
     return items.select("line_id", (F.col("place") + 1).alias("item_no"), "item")
 
 
-SUMMARY_ITEMS_SQL = f"SELECT line_id, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item FROM {_LINE_ITEMS}"
+SUMMARY_ITEMS_SQL = f"""
+SELECT line_id, generate_subscripts(items, 1)::INT AS item_no, unnest(items) AS item FROM {_LINE_ITEMS}"""
 
 
 def summary_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +48,8 @@ def movie_masks(spark: SparkSession, folder: str) -> DataFrame:
     return answers.masks_from_tag_rows(tag_rows, "tconst", tables.vocabulary)
 
 
-MOVIE_MASKS_SQL = f"SELECT tconst, bit_or({sql.mask('items')}) AS tag_mask FROM {_LINE_ITEMS}, {sql.WORD_LISTS} GROUP BY tconst"
+MOVIE_MASKS_SQL = f"""
+SELECT tconst, bit_or({sql.mask('items')}) AS tag_mask FROM {_LINE_ITEMS}, {sql.WORD_LISTS} GROUP BY tconst"""
 
 
 def check_summaries(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +112,8 @@ def unknown_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 UNKNOWN_TAGS_SQL = f"""
-WITH used AS (SELECT unnest(list_distinct(first_items || final_items)) AS word, first_items, final_items FROM {_ANSWER_ITEMS})
+WITH used AS (
+    SELECT unnest(list_distinct(first_items || final_items)) AS word, first_items, final_items FROM {_ANSWER_ITEMS})
 SELECT word, count(*) FILTER (list_contains(first_items, word)) AS first_count,
        count(*) FILTER (list_contains(final_items, word)) AS final_count, replacement, tag IS NOT NULL AS is_covered
 FROM used LEFT JOIN tag_synonyms USING (word) LEFT JOIN tag_vocabulary ON tag = replacement
@@ -142,7 +147,8 @@ REPAIR_EFFECT_BY_MODEL_SQL = f"""
 SELECT model_name, count(*) AS attempts, count(*) FILTER (was_valid) AS valid_first,
        count(*) FILTER (is_valid) AS valid_final, count(*) FILTER (is_valid AND NOT was_valid) AS repaired,
        count(*) FILTER (was_valid AND NOT is_valid) AS broken,
-       count(*) FILTER (list_sort(first_items) = list_sort(final_items)) AS unchanged, avg(len(added)) AS mean_items_added
+       count(*) FILTER (list_sort(first_items) = list_sort(final_items)) AS unchanged,
+       avg(len(added)) AS mean_items_added
 FROM (SELECT *, {sql.is_valid_answer('first_items')} AS was_valid, {sql.is_valid_answer('final_items')} AS is_valid
       FROM {_ANSWER_ITEMS} WHERE first_answer IS NOT NULL AND final_answer IS NOT NULL)
 GROUP BY ALL"""

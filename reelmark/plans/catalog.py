@@ -109,7 +109,8 @@ CATALOG_LOAD_OUTCOMES_SQL = f"""
 WITH lines AS (
     SELECT *, min(line_id) OVER (PARTITION BY title, release_year, refusal) AS first_id FROM ({sql.CHECKED_LINES}))
 SELECT line_id,
-       coalesce(refusal, CASE WHEN movie_id IS NOT NULL THEN 'stored' WHEN line_id > first_id THEN 'repeat' ELSE 'insert' END)
+       coalesce(refusal, CASE WHEN movie_id IS NOT NULL THEN 'stored'
+                              WHEN line_id > first_id THEN 'repeat' ELSE 'insert' END)
            AS outcome,
        CASE WHEN outcome = 'stored' THEN movie_id END AS stored_id,
        CASE WHEN outcome IN ('repeat', 'insert') THEN first_id END AS first_line_id
@@ -130,7 +131,8 @@ merged AS (
     SELECT movie_id, line_id, title, release_year, c.rating AS old_rating, c.tag_mask AS old_mask,
            coalesce(l.rating, c.rating) AS rating, coalesce(nullif(l.tag_mask, 0), c.tag_mask, 0) AS tag_mask
     FROM movie_catalog c FULL JOIN lines l USING (title, release_year))
-SELECT coalesce(movie_id, {sql.LAST_STORED_ID} + row_number() OVER (PARTITION BY movie_id ORDER BY line_id)) AS movie_id,
+SELECT coalesce(movie_id, {sql.LAST_STORED_ID} + row_number() OVER (PARTITION BY movie_id ORDER BY line_id))
+           AS movie_id,
        title, release_year, rating, tag_mask,
        CASE WHEN old_rating IS NULL THEN 'inserted' WHEN rating <> old_rating OR tag_mask <> old_mask THEN 'updated'
             ELSE 'unchanged' END AS outcome
@@ -189,7 +191,8 @@ def tagging_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 TAGGING_BACKLOG_SQL = f"""
 WITH movies AS (
-    SELECT {sql.present('primary_title')} AS title, {sql.year('start_year')} AS release_year, max(num_votes) AS max_votes
+    SELECT {sql.present('primary_title')} AS title, {sql.year('start_year')} AS release_year,
+           max(num_votes) AS max_votes
     FROM ({sql.TOP_RATED}) GROUP BY ALL)
 SELECT title, release_year, CASE WHEN tag_mask IS NULL THEN 'absent' ELSE 'untagged' END AS reason, max_votes,
        count(answer_id) AS attempts, count(error_kind) AS failures, max(answered_at) AS last_attempt_at

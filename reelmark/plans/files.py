@@ -46,7 +46,8 @@ SELECT file_path, len(header)::INT AS header_fields,
                                   lambda name: NOT list_contains(header, name))''')} AS missing_columns,
        count(*) FILTER (verdict = 'good') AS good_lines, count(*) FILTER (verdict = 'bad') AS bad_lines,
        count(*) FILTER (verdict = 'skipped') AS skipped_lines,
-       list_has_all(header, ['tconst', 'titleType', 'primaryTitle', 'startYear', 'genres']) AND good_lines > 0 AS is_loadable
+       list_has_all(header, ['tconst', 'titleType', 'primaryTitle', 'startYear', 'genres']) AND good_lines > 0
+           AS is_loadable
 FROM ({LANDED_FIELDS_SQL}) GROUP BY file_path, header"""
 
 
@@ -62,7 +63,8 @@ WITH cells AS (
     FROM (SELECT *, generate_subscripts(header, 1) AS column_no FROM ({LANDED_FIELDS_SQL})))
 SELECT file_path, column_no, column_name,
        CASE WHEN bool_and(regexp_full_match(value, '-?[0-9]+')) THEN 'integer'
-            WHEN bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?')) THEN 'double' ELSE 'string' END AS inferred_type,
+            WHEN bool_and(regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
+            ELSE 'string' END AS inferred_type,
        count(value) AS present_count
 FROM cells GROUP BY ALL"""
 
@@ -84,7 +86,11 @@ AUDIT_DUMPS_SQL = " UNION ALL ".join(
         ("rating_orphan", "title_ratings", "tconst NOT IN (SELECT tconst FROM title_basics)"),
         ("rating_incomplete", "title_ratings", "average_rating IS NULL OR num_votes IS NULL"),
         ("credit_orphan", "title_credits", "tconst NOT IN (SELECT tconst FROM title_basics)"),
-        ("credit_repeat", "(SELECT row_number() OVER (PARTITION BY tconst, ordering) AS n FROM title_credits)", "n > 1"),
+        (
+            "credit_repeat",
+            "(SELECT row_number() OVER (PARTITION BY tconst, ordering) AS n FROM title_credits)",
+            "n > 1",
+        ),
     ]
 )
 
@@ -103,7 +109,8 @@ def ended_titles(spark: SparkSession, folder: str) -> DataFrame:
     return filter_then_select(Warehouse(spark, folder).titles, has_ended, ["start_year", "primary_title", "tconst"])
 
 
-ENDED_TITLES_SQL = f"SELECT start_year, primary_title, tconst FROM title_basics WHERE {sql.year('end_year')} IS NOT NULL"
+ENDED_TITLES_SQL = f"""
+SELECT start_year, primary_title, tconst FROM title_basics WHERE {sql.year('end_year')} IS NOT NULL"""
 
 
 def non_ascii_titles(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,13 +119,16 @@ def non_ascii_titles(spark: SparkSession, folder: str) -> DataFrame:
     return filter_then_select(titles, lambda row: not row["original_title"].isascii(), ["tconst", "primary_title"])
 
 
-NON_ASCII_TITLES_SQL = "SELECT tconst, primary_title FROM title_basics WHERE strlen(original_title) > length(original_title)"
+NON_ASCII_TITLES_SQL = """
+SELECT tconst, primary_title FROM title_basics WHERE strlen(original_title) > length(original_title)"""
 
 
 def filter_titles_export(spark: SparkSession, folder: str) -> DataFrame:
     """A CSV export of the feature-length, non-adult titles that were released under another name."""
     columns = ["primary_title", "start_year", "tconst"]
-    return export_filtered(Warehouse(spark, folder).titles, _is_retitled_feature, columns, scratch_path(spark, "titles.csv"))
+    return export_filtered(
+        Warehouse(spark, folder).titles, _is_retitled_feature, columns, scratch_path(spark, "titles.csv")
+    )
 
 
 FILTER_TITLES_EXPORT_SQL = f"""

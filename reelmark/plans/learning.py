@@ -17,7 +17,9 @@ def cluster_movie_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def learn_tags_from_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Five tags for every point, predicted from its embedding without a model call."""
     tables = Warehouse(spark, folder)
-    return vector_tagger.learn(tables.points, tables.catalog, tables.vocabulary, scratch_path(spark, "model")).predictions
+    return vector_tagger.learn(
+        tables.points, tables.catalog, tables.vocabulary, scratch_path(spark, "model")
+    ).predictions
 
 
 def learn_title_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,7 +56,9 @@ FROM ({TOP_RATED_MOVIES_SQL}) movies LEFT JOIN title_credits USING (tconst)"""
 def prior_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The mean rating that top-rated movies are weighted towards, per credit and per title."""
     movies = ranking.with_credit_rows(top_rated_movies(spark, folder), Warehouse(spark, folder).credits)
-    return movies.agg(ranking.mean_per_credit().alias("mean_per_credit"), F.avg("average_rating").alias("mean_per_title"))
+    return movies.agg(
+        ranking.mean_per_credit().alias("mean_per_credit"), F.avg("average_rating").alias("mean_per_title")
+    )
 
 
 PRIOR_MEAN_SQL = f"""
@@ -94,7 +96,8 @@ def top_rated_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 TOP_RATED_BY_GENRE_SQL = f"""
 WITH entries AS (SELECT *, unnest({sql.genres('genres')}) AS genre FROM ({TOP_RATED_MOVIES_SQL})),
-scored AS (SELECT *, {sql.weighted_rating('avg(average_rating) OVER (PARTITION BY genre)')} AS weighted_rating FROM entries)
+scored AS (
+    SELECT *, {sql.weighted_rating('avg(average_rating) OVER (PARTITION BY genre)')} AS weighted_rating FROM entries)
 SELECT genre,
        row_number() OVER (PARTITION BY genre ORDER BY round(weighted_rating, 9) DESC, num_votes DESC, tconst)::INT
            AS genre_rank,

@@ -34,7 +34,8 @@ SELECT tconst, average_rating, num_votes, {sql.weighted_rating('avg(average_rati
 FROM title_basics JOIN ({sql.CURRENT_RATINGS}) USING (tconst) WHERE {sql.IS_TOP_RATED}"""
 TOP_RATED_CHANGES_SQL = f"""
 SELECT tconst,
-       CASE WHEN old_score IS NULL THEN 'entered' WHEN weighted_rating IS NULL THEN 'left' ELSE 'stayed' END AS movement,
+       CASE WHEN old_score IS NULL THEN 'entered' WHEN weighted_rating IS NULL THEN 'left'
+            ELSE 'stayed' END AS movement,
        old_score, weighted_rating AS new_score
 FROM (SELECT tconst, {sql.weighted_rating('avg(average_rating) OVER ()')} AS old_score FROM ({sql.TOP_RATED}))
 FULL JOIN ({UPDATED_TOP_RATED_SQL}) USING (tconst)"""
@@ -47,7 +48,8 @@ def rating_history(spark: SparkSession, folder: str) -> DataFrame:
 
 RATING_HISTORY_SQL = """
 WITH kept AS (
-    SELECT DISTINCT ON (tconst, changed_at) tconst, changed_at, CASE WHEN NOT withdrawn THEN average_rating END AS rating
+    SELECT DISTINCT ON (tconst, changed_at)
+           tconst, changed_at, CASE WHEN NOT withdrawn THEN average_rating END AS rating
     FROM rating_updates ORDER BY update_id DESC),
 runs AS (
     SELECT *, row_number() OVER (PARTITION BY tconst ORDER BY changed_at)

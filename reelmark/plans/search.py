@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelmark.models.offline import keyword_tagger
 from reelmark.operators import estimates, tag_search
@@ -10,6 +11,7 @@ from reelmark.operators.tag_overlap import best_movies
 from reelmark.operators.tagging import Tagger
 from reelmark.plans import sql
 from reelmark.plans.tagging import WISHED_TAGS_SQL
+from reelmark.sources.scratch import materialize
 from reelmark.sources.warehouse import Warehouse
 
 # A query as visitors type them, with a stray word, a wrong capital and a repeat.
@@ -79,8 +81,9 @@ SEARCH_BY_TAGS_SQL = f"SELECT * REPLACE (hit_rank::INT AS hit_rank) FROM ({RANKE
 def search_cache(spark: SparkSession, folder: str) -> DataFrame:
     """The hits of each distinct query mask, as deep as any logged request went: a cache for serving."""
     tables = Warehouse(spark, folder)
-    hits = best_movies(tag_search.as_searches(tables.requests, tables.vocabulary), tables.catalog)
-    return hits.withColumnRenamed("score", "match_count")
+    searches = tag_search.as_searches(tables.requests, tables.vocabulary)
+    deepest = materialize(searches.groupBy("query_mask").agg(F.max("depth").alias("depth")))
+    return best_movies(deepest, tables.catalog).drop("depth").withColumnRenamed("score", "match_count")
 
 
 SEARCH_CACHE_SQL = f"SELECT DISTINCT query_mask, hit_rank, movie_id, match_count FROM {_hits_sql(_SEARCHES)}"
@@ -128,14 +131,16 @@ def search_by_rare_tags(spark: SparkSession, folder: str) -> DataFrame:
 
 SEARCH_BY_RARE_TAGS_SQL = f"""
 WITH weighted AS (
-    SELECT *, ln(1 + (SELECT count(*) FROM movie_catalog WHERE tag_mask <> 0) / count(*) OVER (PARTITION BY tag)) AS weight
+    SELECT *, ln(1 + (SELECT count(*) FROM movie_catalog WHERE tag_mask <> 0) / count(*) OVER (PARTITION BY tag))
+              AS weight
     FROM {sql.MOVIE_TAGS}),
 scored AS (
     SELECT request_id, coalesce(max_hits, 5) AS depth, movie_id, rating, sum(weight) AS score
     FROM (SELECT request_id, max_hits, unnest(list_distinct(query_tags)) AS tag FROM {sql.REQUESTS})
     JOIN weighted USING (tag) GROUP BY ALL)
 SELECT request_id,
-       row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rating DESC, movie_id)::INT AS hit_rank,
+       row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rating DESC, movie_id)::INT
+           AS hit_rank,
        movie_id, score
 FROM scored QUALIFY hit_rank <= depth"""
 

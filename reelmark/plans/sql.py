@@ -69,7 +69,8 @@ def is_valid_answer(values: str) -> str:
 def dry_run_tags(title: str, release_year: str) -> str:
     """The dry-run tagger's first answer as a list, or null where it fails."""
     seed = f"(coalesce(length({title}), 0) + coalesce({release_year}, 0))"
-    return f"CASE WHEN {seed} % 29 <> 0 THEN list_transform(range(6), lambda n: all_tags[({seed} + 7 * n) % 50 + 1]) END"
+    picked = f"list_transform(range(6), lambda n: all_tags[({seed} + 7 * n) % 50 + 1])"
+    return f"CASE WHEN {seed} % 29 <> 0 THEN {picked} END"
 
 
 def dry_run_summary(title: str, release_year: str) -> str:

@@ -64,7 +64,8 @@ def retagged_lines(spark: SparkSession, folder: str) -> DataFrame:
 RETAGGED_LINES_SQL = f"""
 SELECT line_id, tconst, primary_title, start_year, {sql.dry_run_summary('primary_title', 'start_year')} AS summary,
        {sql.dry_run_tags('primary_title', 'start_year')} IS NULL AS failed
-FROM (SELECT line_id, tconst, primary_title, {sql.year('start_year')} AS start_year FROM tagged_movies), {sql.WORD_LISTS}"""
+FROM (SELECT line_id, tconst, primary_title, {sql.year('start_year')} AS start_year FROM tagged_movies),
+     {sql.WORD_LISTS}"""
 
 
 def tag_movies_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +93,8 @@ def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 RENDER_PROMPTS_SQL = f"""
 SELECT answer_id,
-       'Tag "' || coalesce(title, 'unknown') || '" (' || coalesce(release_year::VARCHAR, 'unknown') || ') with 5 to 10 of: '
+       'Tag "' || coalesce(title, 'unknown') || '" (' || coalesce(release_year::VARCHAR, 'unknown')
+           || ') with 5 to 10 of: '
            || (SELECT string_agg(tag, ', ' ORDER BY tag_index) FROM tag_vocabulary WHERE offered) AS classify_prompt,
        'Repair: ' || first_answer AS repair_prompt
 FROM {sql.ANSWERS}"""
@@ -100,7 +102,8 @@ FROM {sql.ANSWERS}"""
 
 def text_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The requests whose text is more than white space, and so worth a model call."""
-    return Warehouse(spark, folder).requests.where(~is_blank("query_text")).select("request_id", "query_text").distinct()
+    requests = Warehouse(spark, folder).requests
+    return requests.where(~is_blank("query_text")).select("request_id", "query_text").distinct()
 
 
 TEXT_REQUESTS_SQL = f"SELECT request_id, query_text FROM {sql.REQUESTS} WHERE {sql.strip('query_text')} <> ''"
@@ -121,7 +124,8 @@ FROM (SELECT *, {sql.known_tags(sql.replace_synonyms(sql.words('query_text')))}
       FROM {sql.REQUESTS}, {sql.WORD_LISTS} WHERE query_text IS NOT NULL)"""
 QUERY_TO_TAGS_SQL = f"""
 SELECT request_id,
-       CASE WHEN {sql.strip('query_text')} = '' THEN 'blank' WHEN len(wished) < 5 THEN 'too_few' ELSE 'ok' END AS status,
+       CASE WHEN {sql.strip('query_text')} = '' THEN 'blank' WHEN len(wished) < 5 THEN 'too_few'
+            ELSE 'ok' END AS status,
        {sql.joined('wished')} AS tags, len(wished)::INT AS tag_count
 FROM ({WISHED_TAGS_SQL})"""
 

@@ -24,7 +24,8 @@ _SEARCHES = f"""(
       AND len(list_filter(query_vector, lambda x: x <> 0)) > 0)"""
 _SCORED = f"""(
     SELECT *, list_cosine_similarity(direction, embedding::DOUBLE[]) AS score
-    FROM {_SEARCHES} JOIN movie_vectors USING (collection_name) WHERE len(list_filter(embedding, lambda x: x <> 0)) > 0)"""
+    FROM {_SEARCHES} JOIN movie_vectors USING (collection_name)
+    WHERE len(list_filter(embedding, lambda x: x <> 0)) > 0)"""
 _HIT_RANK = "row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, point_id)::INT AS hit_rank"
 _HITS = f"(SELECT *, {_HIT_RANK} FROM {_SCORED} QUALIFY hit_rank <= 5)"
 _HEADING = "printf('**%d. Match (Score: %.4f)**', hit_rank, score)"
@@ -69,7 +70,9 @@ CONTENT_PREVIEWS_SQL = f"SELECT point_id, {_PREVIEW} AS preview FROM movie_vecto
 def hit_headings(spark: SparkSession, folder: str) -> DataFrame:
     """The line with rank and score that introduces each vector hit."""
     tables = Warehouse(spark, folder)
-    return vector_search.search(tables.requests, tables.points).select("request_id", "point_id", hit_heading().alias("heading"))
+    return vector_search.search(tables.requests, tables.points).select(
+        "request_id", "point_id", hit_heading().alias("heading")
+    )
 
 
 HIT_HEADINGS_SQL = f"SELECT request_id, point_id, {_HEADING} AS heading FROM {_HITS}"

@@ -28,7 +28,9 @@ def health_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, _HEALTH, key=["model_name", "window_start"])
 
 
-def watch_model_health(answers: DataFrame, vocabulary: Vocabulary, target: StoredTable, schedule: Schedule) -> StreamingQuery:
+def watch_model_health(
+    answers: DataFrame, vocabulary: Vocabulary, target: StoredTable, schedule: Schedule
+) -> StreamingQuery:
     """Keep each model's hourly attempts, failures, invalid answers and latency in ``target``.
 
     There is no watermark, because an answer counts once however late or often it comes. The state

@@ -48,7 +48,9 @@ class Schedule:
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run))
 
 
-def arriving_rows(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def arriving_rows(
+    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The rows of Parquet files as they land in a folder, oldest file first."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 

@@ -81,7 +81,11 @@ def count_tag_demand(
 
 
 def keep_sessions(
-    requests: DataFrame, vocabulary: Vocabulary, target: StoredTable, schedule: Schedule, pause_seconds: int = PAUSE_SECONDS
+    requests: DataFrame,
+    vocabulary: Vocabulary,
+    target: StoredTable,
+    schedule: Schedule,
+    pause_seconds: int = PAUSE_SECONDS,
 ) -> StreamingQuery:
     """Keep every visitor's sessions in ``target``, open ones included.
 

@@ -81,7 +81,9 @@ class _Draw(random.Random):
         for update_id in self._ids(300):
             changed_at = self._instant() + timedelta(weeks=self.choice([0, 0, 0, 2]))
             arrived_at = changed_at + timedelta(days=self.choice([0, 0, 20]))
-            updates.append((update_id, self._title_id(), *self._figures(), self.random() < 0.15, changed_at, arrived_at))
+            updates.append(
+                (update_id, self._title_id(), *self._figures(), self.random() < 0.15, changed_at, arrived_at)
+            )
         return self._with_copies(updates)
 
     def model_answers(self):
@@ -100,7 +102,14 @@ class _Draw(random.Random):
         movie = [["movie", None], [*NAMES, "two\r\nlines", *MISSING], [*YEARS, "2001\n"], GENRES]
         credit = [["nm1", None], CATEGORIES, ["a\nb", *MISSING], ['["Self"]', *MISSING], scores]
         return [
-            (line_id, self._title_id(), *map(self.choice, movie), *self._figures(), *map(self.choice, credit), self._answer())
+            (
+                line_id,
+                self._title_id(),
+                *map(self.choice, movie),
+                *self._figures(),
+                *map(self.choice, credit),
+                self._answer(),
+            )
             for line_id in self._ids(300)
         ]
 
@@ -108,7 +117,12 @@ class _Draw(random.Random):
         keys = self.sample([(name, year) for name in [*NAMES, "", "\\N"] for year in (2001, 1999, 1950)], 45)
         ratings = [Decimal("7.445"), Decimal("8.000"), Decimal("10.000")]
         return [
-            (2**33 + 3 * number, *key, self.choice(ratings), DEFAULT_VOCABULARY.mask_of(self._tags(0, 0, 1, 1, 3, 5, 7)))
+            (
+                2**33 + 3 * number,
+                *key,
+                self.choice(ratings),
+                DEFAULT_VOCABULARY.mask_of(self._tags(0, 0, 1, 1, 3, 5, 7)),
+            )
             for number, key in enumerate(keys)
         ]
 
@@ -126,7 +140,15 @@ class _Draw(random.Random):
 
     def search_requests(self):
         usable = [self._vector() for _ in range(12)]
-        vectors = [*usable, None, [], [0.0] * 32, [1.0] * 31, [1.0] * 33, *([odd] + [1.0] * 31 for odd in (NAN, INFINITY, None))]
+        vectors = [
+            *usable,
+            None,
+            [],
+            [0.0] * 32,
+            [1.0] * 31,
+            [1.0] * 33,
+            *([odd] + [1.0] * 31 for odd in (NAN, INFINITY, None)),
+        ]
         limits = [None, None, -1, 0, 1, 3, 20, 2**31 - 1]
         collections = [*COLLECTIONS, None, "", f"{WIDE_SPACE}shelf\t", "tiny", "Movies"]
         delays = [timedelta(hours=hours) for hours in (0, 0, 0, 1, -5, 60)] + [timedelta(hours=1, microseconds=1)]
@@ -137,12 +159,16 @@ class _Draw(random.Random):
             asked = self.choice([None, tags, tags, [*tags, *tags, None, f" {TAGS[4]}", "glum"], list(TAGS)])
             times = asked_at if self.random() < 0.9 else None, asked_at + self.choice(delays)
             visitor_id = self.choice([None, 7, 7, 7, 8, 9, 10, 2**40])
-            requests.append((request_id, visitor_id, *times, text, asked, *map(self.choice, [vectors, limits, collections])))
+            requests.append(
+                (request_id, visitor_id, *times, text, asked, *map(self.choice, [vectors, limits, collections]))
+            )
         return self._with_copies(requests)
 
     def landed_lines(self):
         header = "tconst,titleType,primaryTitle,startYear,genres"
-        movie = {"tconst": "tt1", "primaryTitle": 'A "b"\n🍿', "startYear": 2001, "weightedRating": 7.5, "summary": " raw "}
+        movie = {
+            "tconst": "tt1", "primaryTitle": 'A "b"\n🍿', "startYear": 2001, "weightedRating": 7.5, "summary": " raw "
+        }
         changes = [
             *[{"startYear": year} for year in ("0417", 2001.0, "2001 ", 20011, None, [2001], True)],
             *[{"weightedRating": rating} for rating in (7, "7.5", 1e-9, None, {"value": 1})],
@@ -155,7 +181,9 @@ class _Draw(random.Random):
                 *['tt3,movie,"open,2001,War', 'tt4,movie,"a"b,2001,War', "tt5,movie", "tt6,a,b,1,c,d", ',,"",-5,', " "],
                 f'tt7,movie,"{"long, " * 5000}",2001,"\\N"',
             ],
-            "year=2025/titles.tsv.gz": ["startYear\tscore\ttconst", "2001\t7.5\ttt1", '1999\t-3\t"tt2', "\t\t", "1\t2", "1\t2"],
+            "year=2025/titles.tsv.gz": [
+                "startYear\tscore\ttconst", "2001\t7.5\ttt1", '1999\t-3\t"tt2', "\t\t", "1\t2", "1\t2"
+            ],
             "quoted.csv.gz": ['"tconst","primaryTitle",n', "tt1,A,1.", "tt1,A,1.", "tconst,primaryTitle,n"],
             "only_header.tsv": [header.replace(",", "\t")],
             "titles.tsv.bak": [header, "tt9,movie,Old,2001,War"],
@@ -174,7 +202,9 @@ class _Draw(random.Random):
         return "tt1" if self.random() < 1 / 3 else f"tt{self.randrange(160)}"
 
     def _figures(self):
-        return self.choice([7.0, 7.1, 7.1, 8.5, 8.5, 10.0, 6.5, None]), self.choice([10_000, 10_001, 30_000, 2**33] * 2 + [1, None])
+        return self.choice([7.0, 7.1, 7.1, 8.5, 8.5, 10.0, 6.5, None]), self.choice(
+            [10_000, 10_001, 30_000, 2**33] * 2 + [1, None]
+        )
 
     def _instant(self):
         return START + timedelta(minutes=30 * self.randrange(14), microseconds=self.choice([0, 0, 1, 2]))

@@ -55,7 +55,9 @@ def assert_same_rows(actual: DataFrame | list[tuple], expected: list[tuple]) ->
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema]
+    return [
+        (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type)) for field in table.schema
+    ]
 
 
 def _rows(table: pa.Table) -> list[tuple]:
@@ -63,7 +65,9 @@ def _rows(table: pa.Table) -> list[tuple]:
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value) if not hasattr(value, "timestamp") else str(value) for value in row if not isinstance(value, float)]
+    exact = [
+        repr(value) if not hasattr(value, "timestamp") else str(value) for value in row if not isinstance(value, float)
+    ]
     return exact, [f"{value:.6f}" for value in row if isinstance(value, float)]
 
 

@@ -31,7 +31,12 @@ def quarantine(tmp_path):
 
 def test_a_load_inserts_first_lines_once_and_quarantines_the_rest(spark, table, catalog, quarantine):
     valid = [(9, "New", "2001", 9.0, "raw"), (5, "New", "2001", 7.4445, "tense, bleak"), (6, "Old", "1990", 1.0, "raw")]
-    invalid = [(1, None, "2001", 8.0, ""), (2, "New", "\\N", 8.0, ""), (3, "New", "2001", 10.5, ""), (4, "New", "2001", 8.0, None)]
+    invalid = [
+        (1, None, "2001", 8.0, ""),
+        (2, "New", "\\N", 8.0, ""),
+        (3, "New", "2001", 10.5, ""),
+        (4, "New", "2001", 8.0, None),
+    ]
     lines = table(LINES, [*valid, *invalid, (8, "old", "1990", 10.0, NO_SUMMARY)])
     assert catalog.load(lines, quarantine) == range(2**33 + 1, 2**33 + 3)
     assert not catalog.load(lines, quarantine)
@@ -55,15 +60,23 @@ def test_lines_without_ids_load_in_file_order(spark, catalog, tmp_path, quaranti
     line = '{"primaryTitle": "%s", "startYear": 2001, "weightedRating": 8, "summary": "%s"}\n'
     (tmp_path / "in").mkdir()
     # The last line of the first file is cut off on purpose.
-    (tmp_path / "in" / "1.json").write_text(line % ("Z", "tense") + line % ("Z", "raw") + line % ("F", NO_SUMMARY) + '{"prim')
+    (tmp_path / "in" / "1.json").write_text(
+        line % ("Z", "tense") + line % ("Z", "raw") + line % ("F", NO_SUMMARY) + '{"prim'
+    )
     (tmp_path / "in" / "2.json").write_text(line % ("A", "bleak") + line % ("Z", "bleak") * 50)
     catalog.load(without_failed_tagging(read_tagged_lines(spark, str(tmp_path / "in"))), quarantine, FILE_ORDER)
-    assert [(row.title, row.tag_mask) for row in catalog.read().orderBy("movie_id").collect()[2:]] == [("Z", 4), ("A", 1)]
-    assert_same_rows(spark.read.parquet(quarantine).select("refusal", "line_text"), [("corrupt", '{"prim'), ("no_summary", None)])
+    assert [
+        (row.title, row.tag_mask) for row in catalog.read().orderBy("movie_id").collect()[2:]
+    ] == [("Z", 4), ("A", 1)]
+    assert_same_rows(
+        spark.read.parquet(quarantine).select("refusal", "line_text"), [("corrupt", '{"prim'), ("no_summary", None)]
+    )
 
 
 def test_an_upsert_keeps_ids_and_tags_and_can_be_repeated(table, catalog, quarantine):
-    lines = table(LINES, [(1, "Old", "1990", 5.0, "raw"), (2, "Old", "1990", 6.0, NO_SUMMARY), (3, "New", "2001", 8.0, "raw")])
+    lines = table(
+        LINES, [(1, "Old", "1990", 5.0, "raw"), (2, "Old", "1990", 6.0, NO_SUMMARY), (3, "New", "2001", 8.0, "raw")]
+    )
     assert_same_rows(catalog.upsert(lines, quarantine), [(7, "updated"), (2**33 + 1, "inserted")])
     assert catalog.upsert(lines, quarantine).isEmpty()
     changed = [(7, "Old", 1990, Decimal("6.000"), 0b100), (2**33 + 1, "New", 2001, Decimal("8.000"), 0b010)]
@@ -71,9 +84,13 @@ def test_an_upsert_keeps_ids_and_tags_and_can_be_repeated(table, catalog, quaran
 
 
 def test_filling_changes_only_the_masks_of_untagged_movies(table, catalog):
-    answers = [(1, "Untagged", 1991, "raw", None), (2, "Untagged", 1991, "chatter", None), (3, "Old", 1990, "raw", None)]
+    answers = [
+        (1, "Untagged", 1991, "raw", None), (2, "Untagged", 1991, "chatter", None), (3, "Old", 1990, "raw", None)
+    ]
     answers.append((4, "Untagged", 1991, "bleak", "timeout"))
-    log = [(number, title, year, "model", START, None, final, error, 1) for number, title, year, final, error in answers]
+    log = [
+        (number, title, year, "model", START, None, final, error, 1) for number, title, year, final, error in answers
+    ]
     catalog.fill_untagged(table(MODEL_ANSWERS, log))
     assert_same_rows(catalog.read(), [STORED[0], (*STORED[1][:4], 0b010)])
 
@@ -95,7 +112,9 @@ def test_a_catalog_is_stored_with_its_vocabulary(spark, catalog, tmp_path):
 def test_title_variants_match_a_plain_python_grouping(spark, awkward_warehouse):
     groups = defaultdict(list)
     for movie_id, title, year, _, mask in awkward_tables()["movie_catalog"]:
-        plain = "".join(sign for sign in unicodedata.normalize("NFKD", title).lower() if sign.isalpha() or sign.isdecimal())
+        plain = "".join(
+            sign for sign in unicodedata.normalize("NFKD", title).lower() if sign.isalpha() or sign.isdecimal()
+        )
         groups[plain, year].append((movie_id, title, mask))
     expected = [
         (movie_id, title, year, min(group)[0], len(group), reduce(or_, [mask for *_, mask in group]))

@@ -55,7 +55,9 @@ def components_in_python():
 def test_islands(table):
     roots = components_in_python()
     titles, people = Counter(roots.values()), Counter({person: roots[title] for title, person in EDGES}.values())
-    assert_same_rows(islands(table(CREDITS, EDGES)), [(title, root, titles[root], people[root]) for title, root in roots.items()])
+    assert_same_rows(
+        islands(table(CREDITS, EDGES)), [(title, root, titles[root], people[root]) for title, root in roots.items()]
+    )
 
 
 def test_components_do_not_depend_on_how_much_a_task_sees(table):
@@ -83,13 +85,17 @@ def test_nearest_seeds_at_any_distance(table):
     seeds = ["tt30", "tt4", "tt77", "uncredited", CHAIN[0], CHAIN[20]]
     listed = sorted({title for title, _ in EDGES} - set(CHAIN[5:9]) | {"uncredited", "unreached"})
     reached = spread_in_python({seed: seed for seed in seeds}, EDGES, min)
-    nearest = nearest_seeds(table("tconst string", zip(listed)), table("tconst string", zip(seeds)), table(CREDITS, EDGES))
+    nearest = nearest_seeds(
+        table("tconst string", zip(listed)), table("tconst string", zip(seeds)), table(CREDITS, EDGES)
+    )
     assert_same_rows(nearest, [(title, *reached.get(title, (None, None))[::-1]) for title in listed])
 
 
 def test_tags_spread_by_majority(table):
     vocabulary = Vocabulary(("tense", "raw", "bleak"))
-    lines = [("tt30", "bleak, raw, bleak"), ("tt4", "bleak"), ("tt4", "tense,bleak"), ("tt77", "tense"), ("tt9", "bleak")]
+    lines = [
+        ("tt30", "bleak, raw, bleak"), ("tt4", "bleak"), ("tt4", "tense,bleak"), ("tt77", "tense"), ("tt9", "bleak")
+    ]
     lines += [("tt5", None), ("tt6", "Raw"), ("uncredited", "raw"), (CHAIN[0], "bleak"), (CHAIN[20], "raw")]
     seeds = {"tt30": 1, "tt4": 2, "tt77": 0, "tt9": 2, "uncredited": 1, CHAIN[0]: 2, CHAIN[20]: 1}
     reached = spread_in_python(seeds, EDGES, commonest)
@@ -101,5 +107,7 @@ def test_tags_spread_by_majority(table):
 
 def test_waves_stay_on_spark_while_a_piece_is_too_large_for_a_task(table):
     seeds = {"tt30": 1, "tt4": 2, "tt77": 0}
-    reached = spread_labels(table("tconst string, label int", seeds.items()), table(CREDITS, set(TANGLE)), CommonestLabel(), 0)
+    reached = spread_labels(
+        table("tconst string, label int", seeds.items()), table(CREDITS, set(TANGLE)), CommonestLabel(), 0
+    )
     assert_same_rows(reached, [(title, *found) for title, found in spread_in_python(seeds, TANGLE, commonest).items()])

@@ -31,9 +31,12 @@ def test_vote_quantiles(spark, folder):
 def test_people_per_genre(spark, folder):
     exact = f"""
         SELECT genre, coalesce({sql.present('category')}, 'unknown'), count(*), count(DISTINCT nconst)
-        FROM (SELECT tconst, unnest({sql.genres('genres')}) AS genre FROM title_basics) JOIN title_credits USING (tconst)
+        FROM (SELECT tconst, unnest({sql.genres('genres')}) AS genre FROM title_basics)
+        JOIN title_credits USING (tconst)
         GROUP BY 1, 2"""
-    pairs = list(zip(sorted(approx_people_by_genre(spark, folder).collect()), sorted(sql_rows(exact, folder)), strict=True))
+    pairs = list(
+        zip(sorted(approx_people_by_genre(spark, folder).collect()), sorted(sql_rows(exact, folder)), strict=True)
+    )
     assert all(got[:3] == true[:3] and abs(got[3] - true[3]) <= max(2, 0.05 * true[3]) for got, true in pairs)
 
 
@@ -43,4 +46,6 @@ def test_popular_searches(spark, folder):
     total = sum(counts.values())
     popular = dict(approx_popular_searches(spark, folder).collect())
     assert {mask for mask, count in counts.items() if count >= 0.005 * total} <= set(popular)
-    assert all(counts[mask] >= 0.004 * total and abs(count - counts[mask]) <= 0.001 * total for mask, count in popular.items())
+    assert all(
+        counts[mask] >= 0.004 * total and abs(count - counts[mask]) <= 0.001 * total for mask, count in popular.items()
+    )

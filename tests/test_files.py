@@ -38,7 +38,9 @@ def drop_folder(tmp_path):
 
 
 def test_a_gzipped_dump_has_no_quoting_and_its_own_null_marker(spark, tmp_path):
-    dump = write_lines(tmp_path / "t.tsv.gz", ["primaryTitle\tstartYear\ttconst", '"Lone\t\\N\ttt1', "NA\t\ttt2", " a\\ \t1894\ttt3"])
+    dump = write_lines(
+        tmp_path / "t.tsv.gz", ["primaryTitle\tstartYear\ttconst", '"Lone\t\\N\ttt1', "NA\t\ttt2", " a\\ \t1894\ttt3"]
+    )
     rows = read_delimited(spark, dump, NAMED)
     assert rows.columns == ["primary_title", "start_year", "tconst"]
     assert_same_rows(rows, [('"Lone', None, "tt1"), ("NA", None, "tt2"), (" a\\ ", "1894", "tt3")])
@@ -85,11 +87,15 @@ def test_a_single_file_export_is_ordinary_csv(table, tmp_path):
 
 def test_json_lines_keep_null_fields_under_camel_case_keys(table, tmp_path):
     write_json_lines(table(NAMED, [("tt1", None)]), str(tmp_path))
-    assert json.loads("".join(part.read_text() for part in tmp_path.glob("part-*"))) == {"tconst": "tt1", "primaryTitle": None}
+    assert json.loads(
+        "".join(part.read_text() for part in tmp_path.glob("part-*"))
+    ) == {"tconst": "tt1", "primaryTitle": None}
 
 
 def test_projection_keeps_file_order_and_a_filter_keeps_the_order_asked_for(table):
-    rows = table("tconst string, kind string, year int", [("tt1", "short", 1894), ("tt2", "movie", 1892), ("tt3", None, None)])
+    rows = table(
+        "tconst string, kind string, year int", [("tt1", "short", 1894), ("tt2", "movie", 1892), ("tt3", None, None)]
+    )
     assert keep_columns(rows, ["year", "tconst"]).columns == ["tconst", "year"]
     for test in (F.col("kind") == "short", lambda row: row["kind"].startswith("s"), lambda row: row["year"] > 1893):
         assert_same_rows(filter_then_select(rows, test, ["year", "tconst"]), [(1894, "tt1")])
@@ -134,7 +140,9 @@ def test_a_drop_folder_without_data_files_is_an_error(spark, tmp_path):
 
 def test_json_values_of_the_wrong_type_are_null_and_other_lines_corrupt(spark, drop_folder, tmp_path):
     quarantine = str(tmp_path / "corrupt")
-    usual = {"tconst": "tt1", "primary_title": 'A "b"\n🍿', "start_year": 2001, "weighted_rating": 7.5, "summary": " raw "}
+    usual = {
+        "tconst": "tt1", "primary_title": 'A "b"\n🍿', "start_year": 2001, "weighted_rating": 7.5, "summary": " raw "
+    }
     changes = [
         *[{"start_year": year} for year in (417, None, None, None, None, None, None)],
         *[{"weighted_rating": rating} for rating in (7.0, None, 1e-9, None, None)],

@@ -51,7 +51,9 @@ def test_a_lookup_matches_null_keys(table):
 
 def test_the_rank_job_spreads_a_crowd_film_over_tasks(skewed):
     def with_columns(rows, schema, **values):
-        return rows.select([values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema])
+        return rows.select(
+            [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
+        )
 
     films, tconst = skewed.select("key").distinct(), F.col("key")
     ranked = rank_movies(

@@ -43,7 +43,9 @@ def assert_beats_commonest_tags(learned, labels, margin):
     precision = np.mean([tag in labels[key] for key in tested for tag in tags[key]])
     baseline = np.mean([tag in labels[key] for key in tested for tag, _ in commonest])
     assert precision > baseline + margin
-    assert learned.report == pytest.approx({"test_rows": len(tested), "precision": precision, "baseline_precision": baseline})
+    assert learned.report == pytest.approx(
+        {"test_rows": len(tested), "precision": precision, "baseline_precision": baseline}
+    )
     return tags
 
 
@@ -93,7 +95,8 @@ def test_predicted_ratings_beat_the_mean(spark, table, tables, tmp_path):
     assert len(rows) == tables.titles.count() and rows.predicted_rating.between(1, 10).all()
     assert learned.report == pytest.approx({"test_rows": len(test), "rmse": error, "baseline_rmse": baseline})
     unknown = table(schemas.TITLE_BASICS, [("tt0", *[None] * 8)])
-    assert 1 <= rating_model.RatingModel.load(spark, str(tmp_path)).predict(unknown, table(schemas.CREW, [])).first()[1] <= 10
+    saved = rating_model.RatingModel.load(spark, str(tmp_path))
+    assert 1 <= saved.predict(unknown, table(schemas.CREW, [])).first()[1] <= 10
 
 
 def test_predicted_ratings_ignore_votes_and_test_ratings(awkward, tmp_path):
@@ -109,7 +112,9 @@ def test_predicted_ratings_ignore_votes_and_test_ratings(awkward, tmp_path):
 
 
 def test_everything_is_predicted_without_any_train_rows(table, awkward, tmp_path):
-    points = vector_tagger.learn(awkward.points, table(schemas.MOVIE_CATALOG, []), DEFAULT_VOCABULARY, str(tmp_path / "a"))
+    points = vector_tagger.learn(
+        awkward.points, table(schemas.MOVIE_CATALOG, []), DEFAULT_VOCABULARY, str(tmp_path / "a")
+    )
     untagged = awkward.requests.withColumn("query_tags", F.array(F.lit("stray")))
     texts = request_tagger.learn(untagged, DEFAULT_VOCABULARY, str(tmp_path / "b"))
     for learned in (points, texts):

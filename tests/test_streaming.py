@@ -101,13 +101,17 @@ def test_finished_batches_are_not_tagged_again(spark, table, landing, land, tagg
     held = table(schemas.MOVIE_CATALOG, [(1, "Held", 2000, Decimal(8), 1)])
     target, schedule = str(tmp_path / "tagged"), Schedule(str(tmp_path / "checkpoint"))
     for names, expected_calls in [(["X", "New", "Held", "Unrated"], 3), (["Later"], 2)]:
-        titles = [{"tconst": name, "title_type": "movie", "primary_title": name, "start_year": "2000"} for name in names]
+        titles = [
+            {"tconst": name, "title_type": "movie", "primary_title": name, "start_year": "2000"} for name in names
+        ]
         land(schemas.TITLE_BASICS, titles)
         arriving = arriving_rows(spark, str(landing), schemas.TITLE_BASICS)
         catalog.tag_new_movies(arriving, rated, held, tagger, target, schedule).awaitTermination()
         assert len(calls.take()) == expected_calls
     tagged = read_json_lines(spark, target, catalog.NEWLY_TAGGED)
-    assert_same_rows(tagged.select("title", tagged["summary"] == NO_SUMMARY), [("X", True), ("New", False), ("Later", False)])
+    assert_same_rows(
+        tagged.select("title", tagged["summary"] == NO_SUMMARY), [("X", True), ("New", False), ("Later", False)]
+    )
 
 
 def test_each_search_is_answered_once(spark, table, run_with_crash, tmp_path):
@@ -142,7 +146,8 @@ def test_a_late_update_never_undoes_a_newer_one(spark, table, run_with_crash, tm
 
 
 def test_demand_sets_aside_late_and_untimed_requests(spark, run_with_crash, tmp_path):
-    demand, aside = searches.demand_table(spark, str(tmp_path / "demand")), searches.set_aside_table(spark, str(tmp_path / "aside"))
+    demand = searches.demand_table(spark, str(tmp_path / "demand"))
+    aside = searches.set_aside_table(spark, str(tmp_path / "aside"))
     punctual, late = request(1, at(0), ["a", "a", " b", None], at(60)), request(2, at(0), ["a"], at(60, 1))
     run_with_crash(
         lambda requests, schedule: searches.count_tag_demand(requests, VOCABULARY, demand, aside, schedule),

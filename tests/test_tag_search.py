@@ -29,7 +29,7 @@ def random_mask():
 
 
 MOVIES = [(number, "Title", number, Decimal(draw.choice([7, 8, 9])), random_mask()) for number in range(250)]
-SEARCHES = {random_mask(): draw.choice([0, 1, 3, 5, 20, 400]) for _ in range(120)} | {1 << 40: 5}
+SEARCHES = {(random_mask(), draw.choice([0, 1, 3, 5, 20, 400])) for _ in range(120)} | {(1 << 40, 5)}
 
 
 @pytest.mark.parametrize("weights", [None, WEIGHTS], ids=["counted", "weighted"])
@@ -39,27 +39,27 @@ def test_best_movies(table, method, weights):
         return sum(weights[bit] for bit in BITS if shared >> bit & 1) if weights else shared.bit_count()
 
     expected = []
-    for query, depth in SEARCHES.items():
+    for query, depth in SEARCHES:
         scored = [(score(mask & query), rating, movie_id) for movie_id, _, _, rating, mask in MOVIES if mask & query]
         scored.sort(key=lambda hit: (-round(hit[0], 9), -hit[1], hit[2]))
-        expected += [(query, rank, movie_id, value) for rank, (value, _, movie_id) in enumerate(scored[:depth], 1)]
-    searches = table("query_mask long, depth int", SEARCHES.items())
+        expected += [(query, depth, rank, hit[2], hit[0]) for rank, hit in enumerate(scored[:depth], 1)]
+    searches = table("query_mask long, depth int", SEARCHES)
     assert_same_rows(best_movies(searches, table(MOVIE_CATALOG, MOVIES), weights, METHODS[method]), expected)
 
 
 @pytest.mark.parametrize("method", METHODS)
 def test_match_counts(table, method):
-    expected = []
-    for query in SEARCHES:
+    queries, expected = {query for query, _ in SEARCHES}, []
+    for query in queries:
         if shared := [mask & query for *_, mask in MOVIES if mask & query]:
             expected.append((query, len(shared), shared.count(query), max(map(int.bit_count, shared))))
-    masks = table("query_mask long", [(query,) for query in SEARCHES])
+    masks = table("query_mask long", zip(queries))
     assert_same_rows(count_matches(masks, table(MOVIE_CATALOG, MOVIES), METHODS[method]), expected)
 
 
 @pytest.mark.parametrize(("queries", "movies", "width"), [(10**3, 10**3, 0), (10, 10**10, 0), (10**9, 10**10, 10)])
 def test_the_subset_join_takes_over_when_both_tables_are_large(queries, movies, width):
-    counts = MaskCounts({5: queries, 10: queries}, {7: movies, 40: 5}, depth=5, joinable_depth=5)
+    counts = MaskCounts({5: queries, 10: queries}, {7: movies, 40: 5})
     assert counts.cheapest_join_width(OverlapCosts()) == width
 
 
@@ -67,4 +67,6 @@ def test_a_query_of_unknown_tags_has_hits_only_on_request(table):
     catalog = table(MOVIE_CATALOG, MOVIES)
     assert search(catalog, VOCABULARY, ["nonlinear", None]).isEmpty()
     best_rated = [(movie_id, 0) for movie_id, _, _, rating, _ in MOVIES if rating == 9][:3]
-    assert_same_rows(search(catalog, VOCABULARY, ["nonlinear"], 3, min_match=0).select("movie_id", "match_count"), best_rated)
+    assert_same_rows(
+        search(catalog, VOCABULARY, ["nonlinear"], 3, min_match=0).select("movie_id", "match_count"), best_rated
+    )

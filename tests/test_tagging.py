@@ -65,11 +65,15 @@ def test_five_calls_are_in_flight_per_worker(table):
 
         return reply
 
-    answers = Tagger(Model("slow", connect, workers=1), VOCABULARY).classify(table(MOVIES, [("A", year) for year in range(40)]))
+    answers = Tagger(Model("slow", connect, workers=1), VOCABULARY).classify(
+        table(MOVIES, [("A", year) for year in range(40)])
+    )
     assert max(int(row.first_answer) for row in answers.collect()) == 5
 
 
-def test_a_stopped_run_keeps_its_answers_and_later_runs_retry_only_failures(spark, table, tagger, calls, tmp_path, monkeypatch):
+def test_a_stopped_run_keeps_its_answers_and_later_runs_retry_only_failures(
+    spark, table, tagger, calls, tmp_path, monkeypatch
+):
     movies = table(MOVIES, [("A", 1990), ("B", 1991), ("C", None), (None, 1993), FAILING])
     store = answer_store(spark, str(tmp_path / "answers"))
     append = store.append
@@ -93,12 +97,16 @@ def test_a_stopped_run_keeps_its_answers_and_later_runs_retry_only_failures(spar
 
 
 def test_the_job_keeps_every_column_and_null_field(spark, tagger, tmp_path):
-    (tmp_path / "ranked.csv").write_text('primaryTitle,startYear,numVotes,note\nX,2000,12000,\n"Two\nlines",19??,,kept\n')
+    (tmp_path / "ranked.csv").write_text(
+        'primaryTitle,startYear,numVotes,note\nX,2000,12000,\n"Two\nlines",19??,,kept\n'
+    )
     store = answer_store(spark, str(tmp_path / "answers"))
     tag_file(spark, str(tmp_path / "ranked.csv"), str(tmp_path / "tagged"), tagger, store)
     lines = sorted(line for part in (tmp_path / "tagged").glob("part-*") for line in part.read_text().splitlines())
     answered, failed = map(json.loads, lines)
-    assert failed == dict(primaryTitle="X", startYear="2000", numVotes=12000, note=None, summary=NO_SUMMARY, failed=True)
+    assert failed == dict(
+        primaryTitle="X", startYear="2000", numVotes=12000, note=None, summary=NO_SUMMARY, failed=True
+    )
     assert (answered["primaryTitle"], answered["startYear"], answered["note"]) == ("Two\nlines", None, "kept")
 
 
@@ -109,7 +117,9 @@ def test_blank_wishes_are_never_sent_and_equal_ones_only_once(table, calls):
     requests = table("request_id long, query_text string", enumerate(["war", "war", " \n", None, "other", "all"]))
     tagged = tag_wishes(requests, Tagger(calls.around(Model("lookup", lambda: reply)), VOCABULARY))
     few, enough = ["raw", "tense"], list(VOCABULARY.tags[:5])
-    assert_same_rows(tagged, [(0, "too_few", few), (1, "too_few", few), (2, "blank", []), (4, "failed", []), (5, "ok", enough)])
+    assert_same_rows(
+        tagged, [(0, "too_few", few), (1, "too_few", few), (2, "blank", []), (4, "failed", []), (5, "ok", enough)]
+    )
     assert len(calls.take()) == 3
 
 
@@ -124,7 +134,9 @@ def test_a_hosted_model_is_called_from_the_executors(table):
     assert row.summary == "https://models.example/v1/chat/completions tagger ['system', 'user']"
 
 
-@pytest.mark.parametrize(("statuses", "sent", "succeeds"), [([429, 503], 3, True), ([401], 1, False), ([500] * 9, 4, False)])
+@pytest.mark.parametrize(
+    ("statuses", "sent", "succeeds"), [([429, 503], 3, True), ([401], 1, False), ([500] * 9, 4, False)]
+)
 def test_only_passing_errors_are_retried(monkeypatch, statuses, sent, succeeds):
     monkeypatch.setenv("REELMARK_API_KEY", "made-up-key")
     requests = []
@@ -135,7 +147,9 @@ def test_only_passing_errors_are_retried(monkeypatch, statuses, sent, succeeds):
             raise HTTPError(request.full_url, statuses[len(requests) - 1], "refused", {}, None)
         return io.StringIO(json.dumps({"data": [{"embedding": [0.5, 0.5]}]}))
 
-    embed = embedding_model(Endpoint("https://models.example", first_pause_seconds=0, open_url=open_url), "small", 2).connect()
+    embed = embedding_model(
+        Endpoint("https://models.example", first_pause_seconds=0, open_url=open_url), "small", 2
+    ).connect()
     if succeeds:
         assert embed("text") == [0.5, 0.5]
     else:

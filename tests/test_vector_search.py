@@ -79,7 +79,9 @@ def test_text_search_matches_brute_force(spark, awkward_warehouse):
 def test_embeddings_match_plain_word_hashing(spark, awkward_warehouse):
     def components(texts):
         vectors = {key: hashed(text) for key, text in texts.items() if hashed(text) is not None}
-        return [(key, place, float(value)) for key, vector in vectors.items() for place, value in enumerate(vector) if value]
+        return [
+            (key, place, float(value)) for key, vector in vectors.items() for place, value in enumerate(vector) if value
+        ]
 
     tables = awkward_tables()
     contents = {point_id: payload["content"] for point_id, *_, payload in tables["movie_vectors"] if payload}
@@ -91,7 +93,9 @@ def test_embeddings_match_plain_word_hashing(spark, awkward_warehouse):
 def test_a_failed_embedding_affects_only_its_request(table, calls):
     vectors = {"good": AXIS, "short": [1.0], "wordless": None}
     embedder = calls.around(Model("lookup", lambda: vectors.__getitem__))
-    requests = table(WISHES, [(number, text, None) for number, text in enumerate(["good", "short", "other", "wordless", " "])])
+    requests = table(
+        WISHES, [(number, text, None) for number, text in enumerate(["good", "short", "other", "wordless", " "])]
+    )
     points = table(MOVIE_VECTORS, [(1, "movies", 1, AXIS, {"title": "A", "release_year": None, "content": "x" * 201})])
 
     statuses = vector_search.search_texts(requests, points, embedder).select("request_id", "status")
@@ -127,7 +131,9 @@ def test_vectors_of_the_wrong_size_stop_the_embedding_job(table, tmp_path):
 def test_approximate_search_reaches_its_recall(spark, data_root, awkward_warehouse, warehouse):
     folder = awkward_warehouse if warehouse == "awkward" else str(data_root / warehouse)
     collections, cosines = collections_in(folder), {}
-    for request_id, vector, name in sql_rows("SELECT request_id, query_vector, collection_name FROM search_requests", folder):
+    for request_id, vector, name in sql_rows(
+        "SELECT request_id, query_vector, collection_name FROM search_requests", folder
+    ):
         vector = np.array(vector or [], np.float64)
         if len(vector) == 32 and np.isfinite(vector).all() and vector.any():
             points = collections[(name or "").strip() or "movies"]
@@ -145,6 +151,8 @@ def test_neighbours_reach_their_recall_without_clusters_and_with_a_third_of_copi
         asker: {other: score for other, score in enumerate(row) if other != asker and names[other] == names[asker]}
         for asker, row in enumerate((units @ units.T).tolist())
     }
-    points = table(MOVIE_VECTORS, [(number, names[number], None, vector.tolist(), None) for number, vector in enumerate(vectors)])
+    points = table(
+        MOVIE_VECTORS, [(number, names[number], None, vector.tolist(), None) for number, vector in enumerate(vectors)]
+    )
     settings = IndexSettings(shard_points=200, tiles=TileLimits(max_queries=400, max_items=150))
     assert recall_of(vector_index.neighbours(points, settings=settings), cosines) >= 0.93
