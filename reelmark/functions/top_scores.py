@@ -1,0 +1,61 @@
+"""Pick the highest entries of score matrices, inside a task."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# Scores are computed a small matrix at a time, so that they stay in the processor's cache.
+_MATRIX_CELLS = 1 << 17
+_FEWEST_MATRIX_ROWS = 16
+_DEEPEST_SCAN = 64
+
+
+def row_chunks(rows: int, columns: int) -> Iterator[slice]:
+    """Slices of the rows that each make a small matrix with this many columns."""
+    step = max(_FEWEST_MATRIX_ROWS, _MATRIX_CELLS // columns)
+    return (slice(start, start + step) for start in range(0, rows, step))
+
+
+def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns and values of each row's ``count`` highest scores, ties going to the first column.
+
+    ``scores`` is overwritten.
+    """
+    count = min(count, scores.shape[1])
+    if count > _DEEPEST_SCAN:
+        columns = np.argsort(-scores, axis=1, kind="stable")[:, :count]
+        return columns, np.take_along_axis(scores, columns, axis=1)
+    # A few vectorised scans for the maximum are much faster than sorting or partitioning.
+    rows = np.arange(len(scores))
+    columns = np.empty((len(scores), count), np.int64)
+    values = np.empty((len(scores), count), scores.dtype)
+    for place in range(count):
+        best = columns[:, place] = scores.argmax(axis=1)
+        values[:, place] = scores[rows, best]
+        scores[rows, best] = -np.inf
+    return columns, values
+
+
+class RunningBest:
+    """The best ``items`` so far for each query, with their ``scores``. Ties go to the earlier offer."""
+
+    def __init__(self, queries: int, count: int):
+        self.scores = np.full((queries, count), -np.inf)
+        self.items = np.zeros((queries, count), np.int64)
+
+    def offer(self, rows: np.ndarray, first_item: int, scores: np.ndarray) -> None:
+        """Take the scores of some queries for consecutive items, compared as whole numbers."""
+        improves = np.rint(scores.max(axis=1)) > self.scores[rows, -1]
+        if not improves.any():
+            return
+        rows, count = rows[improves], self.scores.shape[1]
+        columns, self.scores[rows] = best_columns(np.rint(np.hstack([self.scores[rows], scores[improves]])), count)
+        earlier = np.take_along_axis(self.items[rows], np.minimum(columns, count - 1), axis=1)
+        self.items[rows] = np.where(columns < count, earlier, first_item + columns - count)
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The query and item of every place that has been filled."""
+        rows, places = np.nonzero(self.scores > -np.inf)
+        return rows, self.items[rows, places]

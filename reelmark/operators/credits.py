@@ -22,7 +22,7 @@ def credit_cards(movies: DataFrame, credits: DataFrame, cast_size: int = 3) -> D
     Credits are reduced to one row per person first, and only the names that are printed are
     gathered per movie, so a film with an enormous cast needs no large task.
     """
-    movies = movies.select("tconst")
+    movies = materialize(movies.select("tconst"))
     people = materialize(
         lookup(credits, movies, "tconst", "left_semi")
         .groupBy("tconst", "nconst")
@@ -50,7 +50,7 @@ def leaderboard(movies: DataFrame, credits: DataFrame, count: int = 20) -> DataF
     """For each credit category, the people credited on the most of ``movies``."""
     roles = credits.where(present("category").isNotNull()).select("category", "nconst", "tconst").distinct()
     people = (
-        lookup(roles, movies.select("tconst", "average_rating", "num_votes"), "tconst", "left")
+        lookup(roles, materialize(movies.select("tconst", "average_rating", "num_votes")), "tconst", "left")
         .groupBy("category", "nconst")
         .agg(
             F.count("num_votes").alias("top_movies"),
@@ -79,7 +79,7 @@ def repeat_collaborations(
     movies = with_ratings(titles.where(thresholds.has_type()).select("tconst"), ratings).select(
         "tconst", "average_rating", thresholds.are_exceeded().alias("is_top")
     )
-    roles = _roles_of_returning_people(movies, credits)
+    roles = _roles_of_returning_people(materialize(movies), credits)
 
     def side(name: str, directs: bool, *figures: str) -> DataFrame:
         paired = roles.where((F.col("directs") == directs) & (F.col("tconst") != F.col("held_back.tconst")))

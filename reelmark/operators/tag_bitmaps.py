@@ -1,0 +1,118 @@
+"""Score one tile of queries and movies, 64 movies per machine word.
+
+The tile's movies become one bitmap per tag. Adding up the bitmaps of a query's tags in binary
+counters gives every movie's number of shared tags without touching the movies one by one.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+
+from reelmark.functions.ratings import COMPARED_DECIMALS
+
+_WORDS_PER_CHUNK = 1 << 15
+
+
+def best_in_tile(queries: pa.Table, movies: pa.Table, bit_weights: Sequence[float] | None) -> dict:
+    """Each query's best ``depth`` movies, with the mask of the tags they have ``shared``."""
+    movies = movies.sort_by([("rating", "descending"), ("movie_id", "ascending")])
+    query_masks, depths = queries["query_mask"].to_numpy(), queries["depth"].to_numpy()
+    # Of many movies with one mask, only the best few can be anyone's hits.
+    masks = movies["tag_mask"].to_pandas()
+    movies = movies.filter((masks.groupby(masks).cumcount() < depths.max()).to_numpy())
+    movie_masks = movies["tag_mask"].to_numpy()
+    weights = np.ones(64) if bit_weights is None else np.pad(bit_weights, (0, 64 - len(bit_weights)))
+
+    found = []
+    for chunk, levels in _match_levels(query_masks, movie_masks):
+        rows, columns = _best_pairs(query_masks[chunk], depths[chunk], movie_masks, levels, weights)
+        found.append((chunk[rows], columns))
+    query_rows, movie_rows = np.concatenate(found, axis=1)
+    return {
+        "query_mask": query_masks[query_rows],
+        "depth": depths[query_rows],
+        "movie_id": movies["movie_id"].take(movie_rows),
+        "rating": movies["rating"].take(movie_rows),
+        "shared": query_masks[query_rows] & movie_masks[movie_rows],
+    }
+
+
+def count_in_tile(queries: pa.Table, movies: pa.Table) -> dict:
+    """For each query, the movies with any and with all of its tags, and the most that one movie has."""
+    query_masks = queries["query_mask"].to_numpy()
+    movies_any, movies_all, best_match = np.zeros((3, len(query_masks)), np.int64)
+    for chunk, levels in _match_levels(query_masks, movies["tag_mask"].to_numpy()):
+        per_level = np.array([np.bitwise_count(bitmap).sum(axis=1, dtype=np.int64) for bitmap in levels])
+        movies_any[chunk], movies_all[chunk] = per_level.sum(axis=0), per_level[0]
+        best_match[chunk] = (per_level.cumsum(axis=0) > 0).sum(axis=0)
+    return {"query_mask": query_masks, "movies_any": movies_any, "movies_all": movies_all, "best_match": best_match}
+
+
+def _match_levels(query_masks: np.ndarray, movie_masks: np.ndarray) -> Iterator[tuple[np.ndarray, Iterator]]:
+    """Chunks of queries with n tags, each with bitmaps of the movies that share exactly n, n - 1, ..., 1."""
+    padded = np.pad(movie_masks, (0, -len(movie_masks) % 64))
+    holders = np.packbits(_bits(padded).T.copy(), axis=1, bitorder="little").view(np.uint64)
+
+    def levels(tags: np.ndarray) -> Iterator[np.ndarray]:
+        digits = []
+        for added, tag in enumerate(tags.T, 1):
+            carry = holders[tag]
+            for digit in digits:
+                digit ^= carry
+                carry &= ~digit
+            if added.bit_length() > len(digits):
+                digits.append(carry)
+        for count in range(tags.shape[1], 0, -1):
+            yield reduce(np.bitwise_and, [digit if count >> at & 1 else ~digit for at, digit in enumerate(digits)])
+
+    widths, step = np.bitwise_count(query_masks), max(_WORDS_PER_CHUNK // holders.shape[1], 1)
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        for chunk in np.split(alike, range(step, len(alike), step)):
+            yield chunk, levels(np.nonzero(_bits(query_masks[chunk]))[1].reshape(len(chunk), -1))
+
+
+def _best_pairs(
+    query_masks: np.ndarray, depths: np.ndarray, movie_masks: np.ndarray, levels: Iterator, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Go down the levels until sharing fewer tags, even the heaviest, cannot reach a query's last hit."""
+    weights = weights * 10.0**COMPARED_DECIMALS
+    byte_weights = weights.reshape(8, 8) @ _bits(np.arange(256))[:, :8].T
+    heaviest_first = -np.sort(-weights * _bits(query_masks), axis=1)[:, : np.bitwise_count(query_masks[0])]
+    rows = columns = scores = np.empty(0, np.int64)
+    last_hit = np.zeros(len(query_masks))
+    for ceiling in heaviest_first.cumsum(axis=1).T[::-1]:
+        hopeful = np.flatnonzero(ceiling + 1 >= last_hit)
+        if not len(hopeful):
+            break
+        row, column = _set_bits(next(levels)[hopeful])
+        row = hopeful[row]
+        shared = (query_masks[row] & movie_masks[column]).view(np.uint8).reshape(-1, 8)
+        score = np.rint(sum(table[byte] for table, byte in zip(byte_weights, shared.T)))
+        contends = score >= last_hit[row]
+        rows, columns, scores = (
+            np.append(old, new[contends]) for old, new in ((rows, row), (columns, column), (scores, score))
+        )
+
+        order = np.lexsort((columns, -scores, rows))
+        room = depths[rows[order]] - (np.arange(len(order)) - np.searchsorted(rows[order], rows[order]))
+        last, kept = order[room == 1], order[room > 0]
+        last_hit[rows[last]] = scores[last]
+        rows, columns, scores = rows[kept], columns[kept], scores[kept]
+    return rows, columns
+
+
+def _bits(words: np.ndarray) -> np.ndarray:
+    """A row of 64 zeros and ones per word, lowest bit first."""
+    return np.unpackbits(words.view(np.uint8), bitorder="little").reshape(-1, 64)
+
+
+def _set_bits(bitmaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row and position of every set bit."""
+    words = np.flatnonzero(bitmaps != 0)
+    word, bit = np.divmod(np.flatnonzero(_bits(bitmaps.ravel()[words]).view(bool)), 64)
+    return np.divmod(words[word] * 64 + bit, bitmaps.shape[1] * 64)

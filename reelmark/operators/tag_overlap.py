@@ -5,8 +5,8 @@ There are two exact methods, and each mask is handled by the cheaper one for the
 * **Subset join.** A query and a movie overlap in a subset of both their masks. Listing the subsets
   of every mask turns the search into an equi-join, whose cost is linear in both tables. A mask of
   n tags has 2^n subsets, so this suits the usual five to ten tags once both tables are large.
-* **Tiles.** Counting shared bits in numpy matrices takes about a nanosecond per pair. That wins
-  while either table is small, and takes care of the rare masks with very many tags.
+* **Tiles.** Bitmaps compare a block of queries with a block of movies in a few nanoseconds per
+  pair. That wins while either table is small, and takes care of the rare masks with very many tags.
 """
 
 from __future__ import annotations
@@ -15,18 +15,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import constant
-from reelmark.functions.ratings import COMPARED_DECIMALS, comparable
+from reelmark.functions.ratings import comparable
 from reelmark.functions.tags import MAX_TAGS, tag_count
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.partitions import spread
-from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, best_columns, compare_in_tiles, row_chunks
+from reelmark.operators.tag_bitmaps import best_in_tile, count_in_tile
+from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.sources.schemas import DOUBLE, INT, LONG, record
 from reelmark.sources.scratch import materialize
 
@@ -44,7 +43,7 @@ class OverlapCosts:
     Masks with more than ``max_tags`` tags, and searches for more than ``max_depth`` hits, use tiles.
     """
 
-    pairs_per_subset: float = 2_000
+    pairs_per_subset: float = 10_000
     max_tags: int = 16
     max_depth: int = 100
     tiles: TileLimits = DEFAULT_TILES
@@ -70,10 +69,10 @@ def best_movies(
     hits_per_query = min(sizes.mean_depth, costs.tiles.max_items)
     limits = replace(costs.tiles, max_queries=min(costs.tiles.max_queries, int(_HITS_PER_TILE / hits_per_query)))
 
-    score_tile = partial(_best_in_tile, bit_weights=bit_weights)
+    score_tile = partial(best_in_tile, bit_weights=bit_weights)
     by_tiles = partial(compare_in_tiles, score_tile=score_tile, schema=_CANDIDATES, limits=limits)
     by_subsets = partial(_best_by_subsets, depth=sizes.joinable_depth, bit_weights=bit_weights)
-    candidates = _by_cheaper_method(queries, movies, "movie_id", sizes, costs, by_subsets, by_tiles)
+    candidates = _by_cheaper_method(queries, movies, sizes, costs, by_subsets, by_tiles)
     scored = candidates.withColumn("score", _score("shared", bit_weights))
     order = [comparable("score").desc(), F.desc("rating"), "movie_id"]
     ranked = top_per_key(scored, SEARCH_KEY, order, sizes.depth, "hit_rank")
@@ -83,11 +82,11 @@ def best_movies(
 def count_matches(masks: DataFrame, catalog: DataFrame, costs: OverlapCosts = DEFAULT_COSTS) -> DataFrame:
     """For each ``query_mask`` (listed once) with a match: ``movies_any``, ``movies_all``, ``best_match``."""
     queries = masks.where(F.col("query_mask") != 0).select("query_mask", F.lit(1).alias("depth"))
-    movies = catalog.where(F.col("tag_mask") != 0).groupBy("tag_mask").agg(F.count("*").alias("movies"))
-    by_tiles = partial(compare_in_tiles, score_tile=_count_in_tile, schema=_COVERAGE, limits=costs.tiles)
+    movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", "tag_mask")
+    by_tiles = partial(compare_in_tiles, score_tile=count_in_tile, schema=_COVERAGE, limits=costs.tiles)
     sizes = MaskCounts.measure(queries, movies, costs)
     return (
-        _by_cheaper_method(queries, movies, "tag_mask", sizes, costs, _count_by_subsets, by_tiles)
+        _by_cheaper_method(queries, movies, sizes, costs, _count_by_subsets, by_tiles)
         .groupBy("query_mask")
         .agg(
             F.sum("movies_any").alias("movies_any"),
@@ -155,7 +154,6 @@ def _query_width(costs: OverlapCosts) -> Column:
 def _by_cheaper_method(
     queries: DataFrame,
     movies: DataFrame,
-    movie_id: str,
     sizes: MaskCounts,
     costs: OverlapCosts,
     by_subsets: Callable[[DataFrame, DataFrame], DataFrame],
@@ -172,10 +170,10 @@ def _by_cheaper_method(
         narrow = Side(queries.where(is_narrow_query), "query_mask", narrow_queries)
         parts.append(by_subsets(narrow.rows, movies.where(is_narrow_movie)))
         if narrow_movies < all_movies:
-            parts.append(by_tiles(narrow, Side(movies.where(~is_narrow_movie), movie_id, all_movies - narrow_movies)))
+            parts.append(by_tiles(narrow, Side(movies.where(~is_narrow_movie), "movie_id", all_movies - narrow_movies)))
     if narrow_queries < all_queries or not parts:
         wide = Side(queries.where(~is_narrow_query), "query_mask", all_queries - narrow_queries)
-        parts.append(by_tiles(wide, Side(movies, movie_id, all_movies)))
+        parts.append(by_tiles(wide, Side(movies, "movie_id", all_movies)))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -224,7 +222,8 @@ def _best_by_subsets(
 
 def _count_by_subsets(queries: DataFrame, movies: DataFrame) -> DataFrame:
     """Coverage terms from the number of movies with each subset, to be summed by inclusion-exclusion."""
-    holders = _with_subsets(movies, "tag_mask").groupBy("subset").agg(F.sum("movies").alias("movies"))
+    per_mask = movies.groupBy("tag_mask").count()
+    holders = _with_subsets(per_mask, "tag_mask").groupBy("subset").agg(F.sum("count").alias("movies"))
     size, holding = tag_count("subset"), F.col("movies")
     return lookup(_with_subsets(queries, "query_mask"), holders, "subset").select(
         "query_mask",
@@ -232,57 +231,3 @@ def _count_by_subsets(queries: DataFrame, movies: DataFrame) -> DataFrame:
         F.when(F.col("subset") == F.col("query_mask"), holding).otherwise(0).alias("movies_all"),
         size.alias("best_match"),
     )
-
-
-def _best_in_tile(queries: pa.Table, movies: pa.Table, bit_weights: Sequence[float] | None) -> dict:
-    queries = queries.sort_by("depth")
-    movies = movies.sort_by([("rating", "descending"), ("movie_id", "ascending")])
-    query_masks, depths = queries["query_mask"].to_numpy(), queries["depth"].to_numpy()
-    movie_masks = movies["tag_mask"].to_numpy()
-    if bit_weights is not None:
-        bits = np.arange(len(bit_weights))
-        scaled = np.asarray(bit_weights)[:, None] * 10.0**COMPARED_DECIMALS
-        weighted_movies = ((movie_masks >> bits[:, None]) & 1) * scaled
-
-    found_queries, found_movies = [], []
-    for chunk in row_chunks(len(query_masks), len(movie_masks)):
-        if bit_weights is None:
-            scores = _shared_counts(query_masks[chunk], movie_masks)
-        else:
-            scores = np.rint(((query_masks[chunk, None] >> bits) & 1).astype(np.float64) @ weighted_movies)
-        columns, values = best_columns(scores, depths[chunk].max())
-        rows, places = np.nonzero((values > 0) & (np.arange(columns.shape[1]) < depths[chunk, None]))
-        found_queries.append(rows + chunk.start)
-        found_movies.append(columns[rows, places])
-    query_rows, movie_rows = np.concatenate(found_queries), np.concatenate(found_movies)
-    return {
-        "query_mask": query_masks[query_rows],
-        "depth": depths[query_rows],
-        "movie_id": movies["movie_id"].take(movie_rows),
-        "rating": movies["rating"].take(movie_rows),
-        "shared": query_masks[query_rows] & movie_masks[movie_rows],
-    }
-
-
-def _count_in_tile(queries: pa.Table, movies: pa.Table) -> dict:
-    movies = movies.sort_by("movies")
-    query_masks, movie_masks = queries["query_mask"].to_numpy(), movies["tag_mask"].to_numpy()
-    # Most masks belong to one movie and only need counting; the others are weighted.
-    copies = movies["movies"].to_numpy()
-    singles = np.searchsorted(copies, 2)
-
-    def movies_where(matches: np.ndarray) -> np.ndarray:
-        counted = np.bitwise_count(np.packbits(matches[:, :singles], axis=1)).sum(axis=1, dtype=np.int64)
-        return counted + matches[:, singles:] @ copies[singles:]
-
-    movies_any, movies_all, best_match = np.zeros((3, len(query_masks)), np.int64)
-    for chunk in row_chunks(len(query_masks), len(movie_masks)):
-        shared = _shared_counts(query_masks[chunk], movie_masks)
-        movies_any[chunk] = movies_where(shared > 0)
-        movies_all[chunk] = movies_where(shared == np.bitwise_count(query_masks[chunk, None]).view(np.int8))
-        best_match[chunk] = shared.max(axis=1)
-    return {"query_mask": query_masks, "movies_any": movies_any, "movies_all": movies_all, "best_match": best_match}
-
-
-def _shared_counts(query_masks: np.ndarray, movie_masks: np.ndarray) -> np.ndarray:
-    return np.bitwise_count((query_masks[:, None] & movie_masks).view(np.uint64)).view(np.int8)

@@ -8,10 +8,9 @@ cut by id, so a group that holds most of the rows is simply cut into more tiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -22,19 +21,15 @@ from reelmark.operators.joins import lookup
 from reelmark.operators.partitions import spread, task_count
 from reelmark.sources.scratch import materialize_measured
 
-# Queries are scored a few at a time, so that their matrix stays in the processor's cache.
-_MATRIX_CELLS = 1 << 18
-_FEWEST_MATRIX_ROWS = 16
-_DEEPEST_SCAN = 64
-
 
 @dataclass(frozen=True)
 class TileLimits:
-    """Bounds on a tile: the maximums fit a task's memory, and ``min_pairs`` makes it worth a task."""
+    """Bounds on a tile: its rows must fit a task's memory, and its pairs set a task's running time."""
 
     max_queries: int = 131_072
-    max_items: int = 65_536
+    max_items: int = 131_072
     min_pairs: int = 1 << 22
+    max_pairs: int = 1 << 32
 
 
 DEFAULT_TILES = TileLimits()
@@ -72,12 +67,13 @@ def compare_in_tiles(
     else:
         sizes, pairs = None, queries.count * items.count
     cores = spark.sparkContext.defaultParallelism
-    blocks = _block_counts(max(pairs / cores, limits.min_pairs), limits, split_items)
-    tile = [*group, "query_block", "item_block"]
-    # A tile's cost is its pairs and not its bytes, so the number of tasks is fixed here. Spare
-    # partitions make it unlikely that two tiles hash into the same task while a core idles.
+    blocks = _block_counts(min(max(pairs / cores, limits.min_pairs), limits.max_pairs), limits, split_items)
     is_heavy = pairs > cores * limits.min_pairs
+    # A tile's cost is its pairs and not its bytes, so the tiles are dealt out to tasks in turn.
     tasks = max(task_count(spark), 4 * cores) if is_heavy else cores
+    first_task = F.hash(*group) if group else F.lit(0)
+    turn = first_task + F.col("query_block") * blocks["item_block"] + F.col("item_block")
+    task = F.pmod(turn, F.lit(tasks)).cast("int").alias("task")
 
     def in_tiles(side: Side, own: str, other: str) -> GroupedData:
         rows = spread(side.rows, side.id_column) if is_heavy else side.rows
@@ -85,13 +81,14 @@ def compare_in_tiles(
             rows = lookup(rows, sizes, group)
         else:
             rows = rows.withColumns({"queries": F.lit(max(queries.count, 1)), "items": F.lit(max(items.count, 1))})
-        copies = rows.select(
+        return (
+            rows.withColumn(own, F.pmod(F.xxhash64(side.id_column), blocks[own]))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
             # Fresh column identities let both sides derive from the same table.
-            *[F.col(name).alias(name) for name in side.rows.columns],
-            F.pmod(F.xxhash64(side.id_column), blocks[own]).alias(own),
-            F.explode(F.sequence(F.lit(0), blocks[other] - 1)).alias(other),
+            .select(*[F.col(name).alias(name) for name in side.rows.columns], own, other, task)
+            .repartitionById(tasks, "task")
+            .groupBy("task", "query_block", "item_block", *group)
         )
-        return copies.repartition(tasks, *tile).groupBy(*tile)
 
     arrow_schema = to_arrow_schema(schema)
 
@@ -126,30 +123,3 @@ def _block_counts(tile_pairs: float, limits: TileLimits, split_items: bool) -> d
     item_blocks = F.ceil(items / tile_items)
     tile_queries = F.least(F.lit(limits.max_queries), F.ceil(float(tile_pairs) * item_blocks / items))
     return {"query_block": F.ceil(queries / tile_queries), "item_block": item_blocks}
-
-
-def row_chunks(rows: int, columns: int) -> Iterator[slice]:
-    """Slices of a tile's queries whose score matrices are small."""
-    step = max(_FEWEST_MATRIX_ROWS, _MATRIX_CELLS // columns)
-    return (slice(start, start + step) for start in range(0, rows, step))
-
-
-def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """The columns and values of each row's ``count`` highest scores, ties going to the first column.
-
-    ``scores`` must have a signed type and is overwritten.
-    """
-    count = min(count, scores.shape[1])
-    if count > _DEEPEST_SCAN:
-        columns = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        return columns, np.take_along_axis(scores, columns, axis=1)
-    # A few vectorised scans for the maximum are much faster than sorting or partitioning.
-    taken = -np.inf if scores.dtype.kind == "f" else np.iinfo(scores.dtype).min
-    rows = np.arange(len(scores))
-    columns = np.empty((len(scores), count), np.int64)
-    values = np.empty((len(scores), count), scores.dtype)
-    for place in range(count):
-        best = columns[:, place] = scores.argmax(axis=1)
-        values[:, place] = scores[rows, best]
-        scores[rows, best] = taken
-    return columns, values

@@ -20,14 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
+from reelmark.functions.top_scores import best_columns, row_chunks
 from reelmark.functions.vectors import DIMENSIONS, matrix_rows, unit_matrix
 from reelmark.operators.hits import without_self
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
-from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, best_columns, compare_in_tiles, row_chunks
+from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.operators.vector_search import (
     CANDIDATES,
     DEFAULT_HITS,
+    TileSearch,
     as_vector_searches,
     distinct_queries,
     hand_out,
@@ -201,26 +203,12 @@ def _with_nearest_cells(rows: DataFrame, id_column: str, cells: DataFrame, setti
 def _nearest_in_cells(queries: pa.Table, points: pa.Table, count: int) -> dict:
     """Each query's best points among the cells that it probes, scoring one cell at a time."""
     points = points.sort_by([("cell", "ascending"), ("point_id", "ascending")])
-    query_matrix, point_matrix = unit_matrix(queries["vector"]), unit_matrix(points["vector"])
     probed = queries["cells"].combine_chunks()
     probed_cells = probed.flatten().to_numpy()
     by_cell = np.argsort(probed_cells, kind="stable")
     probed_cells, probers = probed_cells[by_cell], pc.list_parent_indices(probed).to_numpy()[by_cell]
 
-    best_scores = np.full((len(query_matrix), count), -np.inf)
-    best_points = np.zeros((len(query_matrix), count), np.int64)
+    tile = TileSearch(queries, points, count)
     for cell, start, size in zip(*np.unique(points["cell"].to_numpy(), return_index=True, return_counts=True)):
-        askers = probers[slice(*np.searchsorted(probed_cells, [cell, cell + 1]))]
-        for chunk in row_chunks(len(askers), size):
-            scores = query_matrix[askers[chunk]] @ point_matrix[start : start + size].T
-            improves = scores.max(axis=1) > best_scores[askers[chunk], -1]
-            rows = askers[chunk][improves]
-            columns, values = best_columns(scores[improves], count)
-            kept, best_scores[rows] = best_columns(np.hstack([best_scores[rows], values]), count)
-            best_points[rows] = np.take_along_axis(np.hstack([best_points[rows], columns + start]), kept, axis=1)
-    rows, places = np.nonzero(best_scores > -np.inf)
-    return {
-        "query_key": queries["query_key"].take(rows),
-        "point_id": points["point_id"].take(best_points[rows, places]),
-        "score": best_scores[rows, places],
-    }
+        tile.compare(probers[slice(*np.searchsorted(probed_cells, [cell, cell + 1]))], start, start + size)
+    return tile.candidates()

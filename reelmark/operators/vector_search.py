@@ -14,18 +14,20 @@ from reelmark.functions.columns import digest
 from reelmark.functions.ratings import COMPARED_DECIMALS, comparable
 from reelmark.functions.tags import Vocabulary, shared_tag_count
 from reelmark.functions.text import is_blank
+from reelmark.functions.top_scores import RunningBest, row_chunks
 from reelmark.functions.vectors import DIMENSIONS, has_direction, is_usable, requested_collection, unit_matrix
 from reelmark.models.base import EmbeddingClient, Model
 from reelmark.operators.embedding import embed_texts
 from reelmark.operators.hits import BLANK_QUERY, ERROR, render_pages
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
-from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, best_columns, compare_in_tiles, row_chunks
+from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.sources.schemas import DOUBLE, LONG, record
 from reelmark.sources.scratch import materialize
 
 DEFAULT_HITS = 5
 CANDIDATES = record(query_key=BinaryType(), point_id=LONG, score=DOUBLE)
+_POINTS_PER_MATRIX = 512
 
 
 def query_key(*columns: str) -> Column:
@@ -188,27 +190,35 @@ def _with_payloads(hits: DataFrame, points: DataFrame) -> DataFrame:
     return lookup(hits, points.select("point_id", "payload"), "point_id")
 
 
+class TileSearch:
+    """The search within one tile: compare queries with runs of points, then take the candidates."""
+
+    def __init__(self, queries: pa.Table, points: pa.Table, count: int):
+        self.query_keys, self.point_ids = queries["query_key"], points["point_id"]
+        self.queries, self.points = unit_matrix(queries["vector"]), unit_matrix(points["vector"])
+        self.best = RunningBest(queries.num_rows, count)
+        self.masks = None
+        if "query_mask" in queries.column_names:
+            self.masks = queries["query_mask"].to_numpy(), points["tag_mask"].to_numpy()
+
+    def compare(self, query_rows: np.ndarray, start: int, stop: int) -> None:
+        for first in range(start, stop, _POINTS_PER_MATRIX):
+            run = slice(first, min(first + _POINTS_PER_MATRIX, stop))
+            scaled = self.points[run].T * 10.0**COMPARED_DECIMALS
+            for chunk in row_chunks(len(query_rows), scaled.shape[1]):
+                rows = query_rows[chunk]
+                scores = self.queries[rows] @ scaled
+                if self.masks:
+                    np.putmask(scores, (self.masks[0][rows, None] & self.masks[1][run]) == 0, -np.inf)
+                self.best.offer(rows, first, scores)
+
+    def candidates(self) -> dict:
+        rows, columns = self.best.pairs()
+        cosines = np.einsum("ij,ij->i", self.queries[rows], self.points[columns])
+        return {"query_key": self.query_keys.take(rows), "point_id": self.point_ids.take(columns), "score": cosines}
+
+
 def _nearest_in_tile(queries: pa.Table, points: pa.Table, count: int) -> dict:
-    points = points.sort_by("point_id")
-    query_matrix, point_matrix = unit_matrix(queries["vector"]), unit_matrix(points["vector"])
-    scaled_points = np.ascontiguousarray(point_matrix.T) * 10.0**COMPARED_DECIMALS
-    within_tags = "query_mask" in queries.column_names
-    if within_tags:
-        query_masks, tag_masks = queries["query_mask"].to_numpy(), points["tag_mask"].to_numpy()
-
-    found_queries, found_points, cosines = [], [], []
-    for chunk in row_chunks(len(query_matrix), len(point_matrix)):
-        scores = query_matrix[chunk] @ scaled_points
-        np.rint(scores, out=scores)
-        if within_tags:
-            np.putmask(scores, (query_masks[chunk, None] & tag_masks) == 0, -np.inf)
-        columns, values = best_columns(scores, count)
-        rows, places = np.nonzero(values > -np.inf)
-        found_queries.append(rows + chunk.start)
-        found_points.append(columns[rows, places])
-        cosines.append((query_matrix[found_queries[-1]] * point_matrix[found_points[-1]]).sum(axis=1))
-    return {
-        "query_key": queries["query_key"].take(np.concatenate(found_queries)),
-        "point_id": points["point_id"].take(np.concatenate(found_points)),
-        "score": np.concatenate(cosines),
-    }
+    tile = TileSearch(queries, points.sort_by("point_id"), count)
+    tile.compare(np.arange(queries.num_rows), 0, points.num_rows)
+    return tile.candidates()
