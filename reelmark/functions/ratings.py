@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.columns import ColumnOrName, as_column
 
-# Scores are compared at this many decimals, so that floating-point noise never decides a tie.
-COMPARED_DECIMALS = 9
-
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -34,11 +31,3 @@ class Thresholds:
 
 
 TOP_RATED = Thresholds()
-
-
-def comparable(score: ColumnOrName) -> Column:
-    """An ordering key that is equal for scores that agree to ``COMPARED_DECIMALS`` places.
-
-    It stays in floating point, where ``round`` would build a big decimal for every row.
-    """
-    return F.rint(as_column(score) * 10.0**COMPARED_DECIMALS)

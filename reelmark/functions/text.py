@@ -9,7 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import ColumnOrName, as_column
-from reelmark.functions.ratings import comparable
 
 MISSING_MARKER = "\\N"
 UNKNOWN = "unknown"
@@ -83,12 +82,6 @@ def preview(text: ColumnOrName, length: int = PREVIEW_LENGTH) -> Column:
     return F.when(F.length(text) > length, F.concat(F.substring(text, 1, length), F.lit("..."))).otherwise(text)
 
 
-def format_score(score: ColumnOrName) -> Column:
-    """A score with four decimals, ties going to the even digit. Noise around zero gets no sign."""
-    sign = F.when(comparable(score) < 0, "-").otherwise("")
-    return F.format_string("%s%.4f", sign, F.bround(F.abs(score), 4))
-
-
 def fill_template(template: str, **values: Column) -> Column:
     """Fill the ``{name}`` slots of a template. Inserted text is taken literally; a null gives null."""
     parts = []

@@ -10,18 +10,11 @@ from pyspark.sql import functions as F
 from reelmark.functions.text import format_year, parse_year
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import next_id, number_rows
-from reelmark.operators.tagging import (
-    MOVIE_KEY,
-    Tagger,
-    distinct_movies,
-    reusable_answers,
-    summary,
-    tag_rows,
-    with_summaries,
-)
+from reelmark.operators.tagging import Tagger, distinct_movies, reusable_answers, summary, tag_rows, with_summaries
 from reelmark.sources import schemas, storage
 from reelmark.sources.delimited import read_delimited
 from reelmark.sources.json_lines import read_json_lines, write_json_lines
+from reelmark.sources.schemas import MOVIE_KEY
 from reelmark.sources.scratch import scratch_scope
 from reelmark.sources.stored_table import StoredTable
 

@@ -21,6 +21,7 @@ from reelmark.functions.tags import (
 )
 from reelmark.functions.text import item_set, split_items
 from reelmark.operators.joins import lookup
+from reelmark.sources.schemas import MOVIE_KEY
 
 
 def has_failed() -> Column:
@@ -182,6 +183,30 @@ def suggest_synonyms(log: DataFrame, vocabulary: Vocabulary, synonyms: DataFrame
     )
 
 
+def tag_reliability(log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Per tag, the chance that another answer about the same movie has it too, given that one has.
+
+    This comes from counts and not from pairs of answers: if v of a movie's n answers have the tag,
+    the chance is (v - 1) / (n - 1). Every movie weighs the same, however often it was asked about.
+    """
+    movies = (
+        log.where(~has_failed())
+        .select("answer_id", *MOVIE_KEY, vocabulary.encode_text("final_answer").alias("tag_mask"))
+        .distinct()
+        .groupBy(MOVIE_KEY)
+        .agg(F.count_if(F.col("tag_mask") != 0).alias("answers"), vocabulary.count_each("tag_mask").alias("each"))
+        .where(F.col("answers") > 1)
+    )
+    share = F.col("votes") / F.col("answers")
+    confirmed = share * (F.col("votes") - 1) / (F.col("answers") - 1)
+    return (
+        movies.select("answers", F.posexplode("each").alias("tag_index", "votes"))
+        .where(F.col("votes") > 0)
+        .groupBy(vocabulary.tag_at("tag_index").alias("tag"))
+        .agg(F.count("*").alias("movies"), (F.sum(confirmed) / F.sum(share)).alias("agreement"))
+    )
+
+
 def _repairs(log: DataFrame) -> DataFrame:
     """The item sets before and after each repair call, and the items it ``added`` and ``removed``."""
     return (

@@ -10,11 +10,10 @@ from pyspark.sql.types import StringType
 
 from reelmark.functions.tags import Vocabulary
 from reelmark.functions.text import parse_year
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import lookup, touched_by
 from reelmark.operators.ordering import first_per_key, last_per_key
-from reelmark.sources import schemas
+from reelmark.sources.schemas import MOVIE_KEY, RATING
 
-KEY = ["title", "release_year"]
 LINE_ORDER = ("line_id",)
 
 
@@ -39,38 +38,39 @@ def accepted(checked: DataFrame) -> DataFrame:
 
 def refused(checked: DataFrame) -> DataFrame:
     """The refused lines as they came, with the reason."""
-    return checked.where(F.isnotnull("refusal")).drop(*KEY)
+    return checked.where(F.isnotnull("refusal")).drop(*MOVIE_KEY)
 
 
 def as_catalog_rows(lines: DataFrame, vocabulary: Vocabulary, *kept: str) -> DataFrame:
     """Accepted lines in the catalog's columns and types, followed by the ``kept`` columns."""
-    rating = F.col("weighted_rating").cast(schemas.RATING)
-    return lines.select(*KEY, rating.alias("rating"), vocabulary.encode_text("summary").alias("tag_mask"), *kept)
+    rating = F.col("weighted_rating").cast(RATING)
+    return lines.select(*MOVIE_KEY, rating.alias("rating"), vocabulary.encode_text("summary").alias("tag_mask"), *kept)
 
 
 def first_lines(checked: DataFrame, order: Sequence[str] = LINE_ORDER) -> DataFrame:
     """The first accepted line of each title and year."""
-    return first_per_key(accepted(checked).select(*KEY, "weighted_rating", "summary", *order), KEY, order)
+    return first_per_key(accepted(checked).select(*MOVIE_KEY, "weighted_rating", "summary", *order), MOVIE_KEY, order)
 
 
 def not_stored(movies: DataFrame, catalog: DataFrame) -> DataFrame:
-    return lookup(movies, catalog.select(KEY), KEY, "left_anti")
+    return lookup(movies, catalog.select(MOVIE_KEY), MOVIE_KEY, "left_anti")
 
 
 def new_movies(
     checked: DataFrame, catalog: DataFrame, vocabulary: Vocabulary, order: Sequence[str] = LINE_ORDER
 ) -> DataFrame:
     """The rows that a load inserts, still without ids. Only their summaries are parsed."""
-    return as_catalog_rows(not_stored(first_lines(checked, order), catalog), vocabulary, *order)
+    held = touched_by(catalog, checked, MOVIE_KEY)
+    return as_catalog_rows(first_lines(checked, order).join(held, MOVIE_KEY, "left_anti"), vocabulary, *order)
 
 
 def load_outcomes(checked: DataFrame, catalog: DataFrame) -> DataFrame:
     """For each line, whether a load would refuse it, find it stored, skip it as a repeat or insert it."""
     fates = (
         accepted(checked)
-        .groupBy(KEY)
+        .groupBy(MOVIE_KEY)
         .agg(F.min("line_id").alias("first_line_id"))
-        .join(catalog.select(*KEY, F.col("movie_id").alias("stored_id")), KEY, "left")
+        .join(catalog.select(*MOVIE_KEY, F.col("movie_id").alias("stored_id")), MOVIE_KEY, "left")
         .withColumn("first_line_id", F.when(F.isnull("stored_id"), F.col("first_line_id")))
     )
     is_accepted = F.isnull("refusal")
@@ -80,7 +80,7 @@ def load_outcomes(checked: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("line_id") > F.col("first_line_id"), "repeat")
         .otherwise("insert")
     )
-    return lookup(checked, fates, KEY, "left").select(
+    return lookup(checked, fates, MOVIE_KEY, "left").select(
         "line_id",
         outcome.alias("outcome"),
         *[F.when(is_accepted, F.col(name)).alias(name) for name in ("stored_id", "first_line_id")],
@@ -94,11 +94,12 @@ def refreshed_movies(
 
     A line without tags never erases stored tags, and movies that would not change are left out.
     """
-    last = last_per_key(accepted(checked).select(*KEY, "weighted_rating", "summary", *order), KEY, order)
-    stored = catalog.select(*KEY, "movie_id", F.struct("rating", "tag_mask").alias("stored"))
+    last = last_per_key(accepted(checked).select(*MOVIE_KEY, "weighted_rating", "summary", *order), MOVIE_KEY, order)
+    held = touched_by(catalog, checked, MOVIE_KEY)
+    stored = held.select(*MOVIE_KEY, "movie_id", F.struct("rating", "tag_mask").alias("stored"))
     return (
         as_catalog_rows(last, vocabulary, *order)
-        .join(stored, KEY, "left")
+        .join(stored, MOVIE_KEY, "left")
         .withColumn("tag_mask", F.coalesce(F.nullifzero("tag_mask"), "stored.tag_mask", F.lit(0)))
         .where(~F.struct("rating", "tag_mask").eqNullSafe(F.col("stored")))
         .drop("stored")
@@ -109,12 +110,12 @@ def fill_from_answers(catalog: DataFrame, log: DataFrame, vocabulary: Vocabulary
     """The untagged movies, each with the mask and ``answer_id`` of its latest usable logged answer."""
     untagged = catalog.where(F.col("tag_mask") == 0).drop("tag_mask")
     candidates = (
-        lookup(log.where(F.isnull("error_kind")), untagged, KEY, "left_semi")
-        .select(*KEY, "answered_at", "answer_id", vocabulary.encode_text("final_answer").alias("tag_mask"))
+        lookup(log.where(F.isnull("error_kind")), untagged, MOVIE_KEY, "left_semi")
+        .select(*MOVIE_KEY, "answered_at", "answer_id", vocabulary.encode_text("final_answer").alias("tag_mask"))
         .withColumn("has_tags", F.col("tag_mask") != 0)
     )
-    latest = last_per_key(candidates, KEY, ["has_tags", "answered_at", "answer_id"]).where("has_tags")
-    return untagged.join(latest, KEY, "left").fillna({"tag_mask": 0}).select(*catalog.columns, "answer_id")
+    latest = last_per_key(candidates, MOVIE_KEY, ["has_tags", "answered_at", "answer_id"]).where("has_tags")
+    return untagged.join(latest, MOVIE_KEY, "left").fillna({"tag_mask": 0}).select(*catalog.columns, "answer_id")
 
 
 def translate_mask(mask: str, old: Vocabulary, new: Vocabulary) -> Column:

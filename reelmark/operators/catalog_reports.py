@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.text import plain_form
 from reelmark.functions.vectors import DEFAULT_COLLECTION, has_direction
-from reelmark.operators.catalog import KEY
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import last_per_key
+from reelmark.sources.schemas import MOVIE_KEY
 from reelmark.sources.scratch import materialize
 
 
 def with_catalog_key(typed_titles: DataFrame) -> DataFrame:
     """The titles that have both a name and a year, under the catalog's names for them."""
     keyed = typed_titles.withColumnsRenamed({"primary_title": "title", "start_year": "release_year"})
-    return keyed.dropna(subset=KEY)
+    return keyed.dropna(subset=MOVIE_KEY)
 
 
 def title_variants(catalog: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def title_variants(catalog: DataFrame) -> DataFrame:
 def tagging_backlog(movies: DataFrame, catalog: DataFrame, log: DataFrame) -> DataFrame:
     """Those of ``movies`` that tag search cannot find yet, with their past tagging attempts."""
     attempts = (
-        log.select("answer_id", *KEY, "answered_at", F.isnotnull("error_kind").alias("failed"))
+        log.select("answer_id", *MOVIE_KEY, "answered_at", F.isnotnull("error_kind").alias("failed"))
         .distinct()
-        .groupBy(KEY)
+        .groupBy(MOVIE_KEY)
         .agg(
             F.count("*").alias("attempts"),
             F.count_if("failed").alias("failures"),
@@ -50,12 +50,12 @@ def tagging_backlog(movies: DataFrame, catalog: DataFrame, log: DataFrame) -> Da
     reason = F.when(F.isnull("tag_mask"), "absent").when(F.col("tag_mask") == 0, "untagged")
     return (
         with_catalog_key(movies)
-        .groupBy(KEY)
+        .groupBy(MOVIE_KEY)
         .agg(F.max("num_votes").alias("max_votes"))
-        .join(catalog, KEY, "left")
-        .select(*KEY, reason.alias("reason"), "max_votes")
+        .join(catalog, MOVIE_KEY, "left")
+        .select(*MOVIE_KEY, reason.alias("reason"), "max_votes")
         .where(F.isnotnull("reason"))
-        .join(attempts, KEY, "left")
+        .join(attempts, MOVIE_KEY, "left")
         .fillna({"attempts": 0, "failures": 0})
     )
 
@@ -70,7 +70,7 @@ def collection_diff(catalog: DataFrame, points: DataFrame, collection: str = DEF
         "movie_id", "point_id", F.struct("payload.title", "payload.release_year").alias("shown")
     )
     movies = catalog.join(last_per_key(usable, ["movie_id"], ["point_id"]), "movie_id", "left")
-    task = F.when(F.isnull("point_id"), "embed").when(F.col("shown") != F.struct(*KEY), "refresh")
+    task = F.when(F.isnull("point_id"), "embed").when(F.col("shown") != F.struct(*MOVIE_KEY), "refresh")
     outdated = movies.select(task.alias("task"), "movie_id", "point_id").where(F.isnotnull("task"))
     current = usable.groupBy("movie_id").agg(F.max("point_id").alias("point_id")).join(catalog, "movie_id", "left_semi")
     surplus = members.join(current, "point_id", "left_anti")

@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelmark.functions.text import format_score, preview
+from reelmark.functions.scores import format_score
+from reelmark.functions.text import preview
 from reelmark.operators.joins import lookup
 
+DEFAULT_HITS = 5
+
 # The fixed texts of a result page, and the payload fields that are shortened on it.
 PAGE_HEADING = "🔍 **Search Results:**"
 HIT_HEADING = "**%d. Match (Score: %s)**"

@@ -1,4 +1,4 @@
-"""The join to use when a few keys may hold most of the rows."""
+"""Joins for lopsided inputs: hot keys, and small batches against large tables."""
 
 from __future__ import annotations
 
@@ -23,3 +23,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``stored`` rows whose keys occur in ``batch``.
+
+    An outer or anti join from a small batch would shuffle the whole stored table. Cutting that
+    table down first lets Spark broadcast the batch's keys, when they are few, and only scan it.
+    """
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import constant
-from reelmark.functions.ratings import TOP_RATED, Thresholds, comparable
+from reelmark.functions.ratings import TOP_RATED, Thresholds
+from reelmark.functions.scores import comparable
 from reelmark.functions.text import UNKNOWN, or_unknown, parse_genres, parse_year, present
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_rows, top_per_key

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.ratings import TOP_RATED
 from reelmark.functions.time import time_slot, utc_week_start
+from reelmark.operators.joins import touched_by
 from reelmark.operators.ordering import last_per_key, top_per_key
 
 VERSION = ("changed_at", "update_id")
@@ -21,7 +22,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
 
 def newer_than_stored(updates: DataFrame, stored: DataFrame) -> DataFrame:
     """The latest updates that beat the ``changed_at`` and ``update_id`` stored for their title."""
-    versions = stored.where(F.isnotnull("changed_at")).select("tconst", F.struct(*VERSION).alias("stored"))
+    updated_before = touched_by(stored.where(F.isnotnull("changed_at")), updates, ["tconst"])
+    versions = updated_before.select("tconst", F.struct(*VERSION).alias("stored"))
     compared = latest_updates(updates).join(versions, "tconst", "left")
     return compared.where(F.isnull("stored") | (F.struct(*VERSION) > F.col("stored"))).drop("stored")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.tags import tag_count
 from reelmark.functions.time import is_more_than, time_slot
+from reelmark.operators.joins import touched_by
 
 PAUSE_SECONDS = 30 * 60
 
@@ -30,9 +31,7 @@ def session_changes(requests: DataFrame, sessions: DataFrame, pause_seconds: int
         )
         .drop("slot")
     )
-    earlier = sessions.join(requests.select("visitor_id").distinct(), "visitor_id", "left_semi").select(
-        *pieces.columns, F.col("session_start").alias("stored_start")
-    )
+    earlier = touched_by(sessions, requests, ["visitor_id"]).withColumn("stored_start", F.col("session_start"))
 
     in_order = Window.partitionBy("visitor_id").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

@@ -12,7 +12,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 
-from reelmark.functions.ratings import COMPARED_DECIMALS
+from reelmark.functions.scores import COMPARED_DECIMALS
 
 _WORDS_PER_CHUNK = 1 << 15
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import constant
-from reelmark.functions.ratings import comparable
+from reelmark.functions.scores import comparable
 from reelmark.functions.tags import MAX_TAGS, tag_count
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
@@ -194,6 +194,11 @@ def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
     return spread(rows, mask).withColumn("subset", F.explode(subsets)).where(F.col("subset") != 0)
 
 
+def _join_subsets(asked: DataFrame, table: DataFrame) -> DataFrame:
+    """Join by shuffle. Spark sizes an exploded table like its input, and might otherwise broadcast it."""
+    return lookup(asked, table.hint("merge"), "subset")
+
+
 def _best_by_subsets(
     queries: DataFrame, movies: DataFrame, depth: int, bit_weights: Sequence[float] | None
 ) -> DataFrame:
@@ -213,7 +218,7 @@ def _best_by_subsets(
     floors = queries.join(filling.groupBy(SEARCH_KEY).agg(F.max("level").alias("floor")), SEARCH_KEY, "left")
     needed = _with_subsets(floors, "query_mask").where(level >= F.zeroifnull("floor"))
     return (
-        lookup(needed, index, "subset")
+        _join_subsets(needed, index)
         .withColumn("shared", F.col("query_mask").bitwiseAND(F.col("tag_mask")))
         .where((F.col("shared") == F.col("subset")) & (F.col("place") <= F.col("depth")))
         .select(_CANDIDATES.names)
@@ -225,7 +230,7 @@ def _count_by_subsets(queries: DataFrame, movies: DataFrame) -> DataFrame:
     per_mask = movies.groupBy("tag_mask").count()
     holders = _with_subsets(per_mask, "tag_mask").groupBy("subset").agg(F.sum("count").alias("movies"))
     size, holding = tag_count("subset"), F.col("movies")
-    return lookup(_with_subsets(queries, "query_mask"), holders, "subset").select(
+    return _join_subsets(_with_subsets(queries, "query_mask"), holders).select(
         "query_mask",
         F.when(size % 2 == 1, holding).otherwise(-holding).alias("movies_any"),
         F.when(F.col("subset") == F.col("query_mask"), holding).otherwise(0).alias("movies_all"),

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelmark.functions.tags import Vocabulary, shared_tag_count, tag_count
-from reelmark.operators.hits import without_self
+from reelmark.functions.tags import Vocabulary, replace_synonyms, shared_tag_count, tag_count
+from reelmark.functions.text import strip
+from reelmark.operators.hits import DEFAULT_HITS, without_self
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_rows
 from reelmark.operators.tag_overlap import SEARCH_KEY, best_movies, count_matches
@@ -17,7 +18,6 @@ from reelmark.operators.tag_statistics import tag_frequencies
 from reelmark.operators.tagging import Tagger, tag_wishes
 from reelmark.sources.scratch import materialize
 
-DEFAULT_HITS = 5
 _HIT_COLUMNS = ("movie_id", "title", "release_year", "rating", "match_count")
 
 
@@ -49,6 +49,12 @@ def rank_all_matches(catalog: DataFrame, vocabulary: Vocabulary, tags: Iterable[
     return numbered.select("hit_rank", *_HIT_COLUMNS)
 
 
+def with_mended_tags(requests: DataFrame, synonyms: Mapping[str, str]) -> DataFrame:
+    """Forgive what visitors type: strip and lower-case each of the ``query_tags``, then apply the synonyms."""
+    tidied = F.transform("query_tags", lambda tag: F.lower(strip(tag)))
+    return requests.withColumn("query_tags", replace_synonyms(tidied, synonyms))
+
+
 def as_searches(requests: DataFrame, vocabulary: Vocabulary, *kept: str) -> DataFrame:
     """Logged requests as ``request_id``, ``query_mask`` and ``depth``, the number of hits wanted."""
     depth = F.coalesce("max_hits", F.lit(DEFAULT_HITS))

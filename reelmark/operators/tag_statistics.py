@@ -13,10 +13,10 @@ from reelmark.functions.columns import constant
 from reelmark.functions.ratings import TOP_RATED
 from reelmark.functions.tags import Vocabulary, tag_count
 from reelmark.functions.text import parse_genres, parse_year
-from reelmark.operators.catalog import KEY
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_per_key
 from reelmark.operators.partitions import spread
+from reelmark.sources.schemas import MOVIE_KEY
 from reelmark.sources.scratch import materialize_measured
 
 
@@ -57,6 +57,22 @@ def cooccurrence(catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
 
 
+def supply_and_demand(catalog: DataFrame, requests: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Every tag, and every other word that is searched for as one, with its ``requests`` and ``movies``."""
+    demand = (
+        requests.where(F.isnotnull("query_tags"))
+        .select("request_id", F.array_distinct(F.array_compact("query_tags")).alias("words"))
+        .distinct()
+        .select(F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("requests"))
+    )
+    per_tag = F.map_from_arrays(vocabulary.as_array(), vocabulary.count_each("tag_mask"))
+    supply = catalog.agg(per_tag.alias("per_tag")).select(F.explode("per_tag").alias("word", "movies"))
+    both = demand.join(supply, "word", "full")
+    return both.select("word", F.isnotnull("movies").alias("is_tag"), "requests", "movies").fillna(0)
+
+
 def genre_profile(catalog: DataFrame, titles: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each genre and tag: the movies with both, their share of the genre and their mean rating."""
     genres = titles.where(TOP_RATED.has_type()).select(
@@ -64,7 +80,7 @@ def genre_profile(catalog: DataFrame, titles: DataFrame, vocabulary: Vocabulary)
         parse_year("start_year").alias("release_year"),
         F.explode(parse_genres("genres")).alias("genre"),
     )
-    members = lookup(genres.distinct(), _tagged(catalog), KEY)
+    members = lookup(genres.distinct(), _tagged(catalog), MOVIE_KEY)
     # A null tag stands for the whole genre, so that both counts come from one aggregation.
     tags = F.array_append(vocabulary.decode("tag_mask"), F.lit(None).cast("string"))
     counts = (

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.tags import FEWEST_ANSWER_TAGS, Vocabulary
 from reelmark.functions.text import UNKNOWN, fill_template, is_blank, split_items
+from reelmark.functions.time import SECONDS_PER_HOUR
 from reelmark.models.base import CLASSIFY, DEFAULT_TEMPLATES, INTERPRET, REPAIR, ChatClient, Model, Prompt, Templates
 from reelmark.operators.joins import lookup
 from reelmark.operators.model_calls import Call, call_model
 from reelmark.operators.ordering import last_per_key
-from reelmark.sources import schemas
+from reelmark.sources.schemas import MOVIE_KEY, STRING
 from reelmark.sources.scratch import materialize
 
 # The summary of a movie whose tagging failed.
 NO_SUMMARY = "Summary unavailable"
-MOVIE_KEY = ["title", "release_year"]
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ class Tagger:
                 raise TypeError("The model's reply is not text")
             return reply.encode(errors="replace").decode()
 
-        return Call(column, schemas.STRING, ask)
+        return Call(column, STRING, ask)
 
 
 def summary() -> Column:
@@ -104,6 +104,23 @@ def reusable_answers(log: DataFrame) -> DataFrame:
     return last_per_key(successes.select(*MOVIE_KEY, "final_answer", *order), MOVIE_KEY, order)
 
 
+def call_forecast(rows: DataFrame, log: DataFrame) -> DataFrame:
+    """What tagging ranked rows would cost if the answers in ``log`` were reused, before any call is paid for.
+
+    ``call_hours`` is the time that the open movies would take one after another, at the logged latency.
+    """
+    movies = rows.groupBy(F.col("primary_title").alias("title"), F.col("start_year").alias("release_year")).count()
+    latency_ms = log.select("answer_id", "latency_ms").distinct().agg(F.avg("latency_ms")).scalar()
+    totals = lookup(movies, reusable_answers(log), MOVIE_KEY, "left").agg(
+        F.zeroifnull(F.sum("count")).alias("ranked_rows"),
+        F.count("*").alias("movies"),
+        F.count_if(F.isnull("answer_id")).alias("open_movies"),
+    )
+    return totals.withColumns(
+        {"calls": 2 * F.col("open_movies"), "call_hours": F.col("open_movies") * latency_ms / 1000 / SECONDS_PER_HOUR}
+    )
+
+
 def tag_wishes(requests: DataFrame, tagger: Tagger) -> DataFrame:
     """``request_id``, ``status`` and ``tags`` for each request that has a text.
 

@@ -9,7 +9,7 @@ Neighbouring cells form shards, and a query is copied once per shard instead of
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -20,18 +20,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
-from reelmark.functions.top_scores import best_columns, row_chunks
 from reelmark.functions.vectors import DIMENSIONS, matrix_rows, unit_matrix
-from reelmark.operators.hits import without_self
-from reelmark.operators.joins import lookup
+from reelmark.operators.hits import DEFAULT_HITS, without_self
+from reelmark.operators.joins import lookup, touched_by
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
+from reelmark.operators.top_scores import best_columns, row_chunks
 from reelmark.operators.vector_search import (
     CANDIDATES,
-    DEFAULT_HITS,
     TileSearch,
     as_vector_searches,
-    distinct_queries,
     hand_out,
     query_key,
     rank_candidates,
@@ -45,6 +43,7 @@ MAX_CELLS = 4096
 _SAMPLE_PER_CELL = 48
 _CALIBRATION_QUERIES = 1024
 _TRAINING_STEPS = 8
+_ROUTED_PER_TILE = 16_384
 _CELLS = record(collection_name=STRING, cell=INT, centre=ArrayType(DOUBLE), probes=INT)
 
 
@@ -69,7 +68,7 @@ def search(
 ) -> DataFrame:
     """Near points, with their true cosines, for every request with a usable vector."""
     searches = as_vector_searches(requests, dimensions)
-    queries = materialize(distinct_queries(searches))
+    queries = materialize(searches.groupBy("query_key", "collection_name", "vector").agg(F.count("*").alias("askers")))
     contenders = materialize(_first_copies(_keyed_by_vector(points), count).drop("query_key", "copy"))
     return hand_out(near_points(queries, contenders, count, settings), searches)
 
@@ -78,7 +77,8 @@ def neighbours(points: DataFrame, count: int = DEFAULT_HITS, settings: IndexSett
     """Near neighbours of every point within its own collection."""
     members = _keyed_by_vector(points)
     contenders = materialize(_first_copies(members, count + 1))
-    queries = contenders.where(F.col("copy") == 1).drop("point_id", "copy")
+    askers = members.groupBy("query_key").agg(F.count("*").alias("askers"))
+    queries = materialize(contenders.where(F.col("copy") == 1).drop("point_id", "copy").join(askers, "query_key"))
     hits = near_points(queries, contenders.drop("query_key", "copy"), count + 1, settings)
     return without_self(members.select("point_id", "query_key"), hits, "query_key", "point_id", count)
 
@@ -86,19 +86,21 @@ def neighbours(points: DataFrame, count: int = DEFAULT_HITS, settings: IndexSett
 def near_points(queries: DataFrame, points: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
     """``count`` near points for each query, or the whole collection if it is smaller."""
     cells = materialize(_train_cells(queries, points, count, settings))
-    placed = materialize(_with_nearest_cells(points, "point_id", cells.withColumn("probes", F.lit(1)), settings))
-    placed = placed.withColumn("cell", F.col("cells")[0]).withColumn("shard", _shard_of(F.col("cell"))).drop("cells")
+    in_own_cell = _with_nearest_cells(points, "point_id", cells.withColumn("probes", F.lit(1)), F.lit(1), settings)
+    placed = materialize(in_own_cell.withColumn("cell", F.col("cells")[0]).drop("cells"))
 
     # Probing at least ``count`` occupied cells guarantees enough candidates.
-    occupied = cells.join(placed.select("collection_name", "cell").distinct(), ["collection_name", "cell"], "left_semi")
+    occupied = touched_by(cells, placed, ["collection_name", "cell"])
+    # A miss on a popular query is a miss for everyone who asks it, so such a query probes further.
+    effort = 1 + F.floor(F.log2("askers") / 2)
     probing = (
-        materialize(_with_nearest_cells(queries, "query_key", occupied, settings))
+        materialize(_with_nearest_cells(queries, "query_key", occupied, effort, settings))
         .withColumn("shard", F.explode(F.array_distinct(F.transform("cells", _shard_of))))
         .withColumn("cells", F.filter("cells", lambda cell: _shard_of(cell) == F.col("shard")))
     )
     candidates = compare_in_tiles(
         Side(probing, "query_key"),
-        Side(placed, "point_id"),
+        Side(placed.withColumn("shard", _shard_of(F.col("cell"))), "point_id"),
         partial(_nearest_in_cells, count=count),
         CANDIDATES,
         ["collection_name", "shard"],
@@ -186,18 +188,26 @@ def _probes_for_recall(queries: np.ndarray, points: np.ndarray, centres: np.ndar
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _with_nearest_cells(rows: DataFrame, id_column: str, cells: DataFrame, settings: IndexSettings) -> DataFrame:
-    """Add ``cells``: as many of the collection's cells as its ``probes`` says, nearest first."""
+def _with_nearest_cells(
+    rows: DataFrame, id_column: str, cells: DataFrame, effort: Column, settings: IndexSettings
+) -> DataFrame:
+    """Add ``cells``: the row's nearest ones, as many as ``effort`` times the collection's ``probes``."""
     names = rows.columns
 
     def route(block: pa.Table, centres: pa.Table) -> dict:
-        centres = centres.sort_by("cell")
-        closest = _closest(unit_matrix(block["vector"]), unit_matrix(centres["centre"]), centres["probes"][0].as_py())
-        return {name: block[name] for name in names} | {"cells": matrix_rows(centres["cell"].to_numpy()[closest])}
-
+        block, centres = block.sort_by("effort"), centres.sort_by("cell")
+        vectors, efforts = unit_matrix(block["vector"]), block["effort"].to_numpy()
+        targets, numbers, probes = unit_matrix(centres["centre"]), centres["cell"].to_numpy(), centres["probes"][0]
+        nearest = [
+            matrix_rows(numbers[_closest(vectors[efforts == times], targets, times * probes.as_py())])
+            for times in np.unique(efforts)
+        ]
+        return {name: block[name] for name in names} | {"cells": pa.chunked_array(nearest)}
+
+    sides = Side(rows.withColumn("effort", effort), id_column), Side(cells, "cell")
+    limits = replace(settings.tiles, max_queries=min(settings.tiles.max_queries, _ROUTED_PER_TILE))
     schema = extended(rows.schema, cells=ArrayType(INT))
-    sides = Side(rows, id_column), Side(cells, "cell")
-    return compare_in_tiles(*sides, route, schema, ["collection_name"], settings.tiles, split_items=False)
+    return compare_in_tiles(*sides, route, schema, ["collection_name"], limits, split_items=False)
 
 
 def _nearest_in_cells(queries: pa.Table, points: pa.Table, count: int) -> dict:

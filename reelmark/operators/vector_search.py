@@ -11,21 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
 from reelmark.functions.columns import digest
-from reelmark.functions.ratings import COMPARED_DECIMALS, comparable
+from reelmark.functions.scores import COMPARED_DECIMALS, comparable
 from reelmark.functions.tags import Vocabulary, shared_tag_count
 from reelmark.functions.text import is_blank
-from reelmark.functions.top_scores import RunningBest, row_chunks
 from reelmark.functions.vectors import DIMENSIONS, has_direction, is_usable, requested_collection, unit_matrix
 from reelmark.models.base import EmbeddingClient, Model
 from reelmark.operators.embedding import embed_texts
-from reelmark.operators.hits import BLANK_QUERY, ERROR, render_pages
+from reelmark.operators.hits import BLANK_QUERY, DEFAULT_HITS, ERROR, render_pages
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
+from reelmark.operators.top_scores import RunningBest, row_chunks
 from reelmark.sources.schemas import DOUBLE, LONG, record
 from reelmark.sources.scratch import materialize
 
-DEFAULT_HITS = 5
 CANDIDATES = record(query_key=BinaryType(), point_id=LONG, score=DOUBLE)
 _POINTS_PER_MATRIX = 512
 
@@ -176,7 +175,7 @@ def _search_texts(
         .distinct()
         .select("*", query_key("collection_name", "query_text"), is_blank("query_text").alias("is_blank"))
     )
-    vectors = embed_texts(requests, "query_text", embedder, dimensions)
+    vectors = materialize(embed_texts(requests, "query_text", embedder, dimensions))
     searches = materialize(lookup(wishes, vectors, "query_text", "left").drop("query_text"))
     queries = searches.where(has_direction("vector")).select("query_key", "collection_name", "vector").distinct()
     return searches, nearest_points(queries, searchable_points(points), count)

@@ -168,3 +168,19 @@ WITH votes AS (
 SELECT word, first(tag ORDER BY n DESC, tag_index) AS suggested_tag, max(n) AS votes, sum(n)::BIGINT AS swaps,
        replacement AS listed_replacement
 FROM votes LEFT JOIN tag_synonyms USING (word) GROUP BY ALL"""
+
+
+def tag_reliability(spark: SparkSession, folder: str) -> DataFrame:
+    """How consistently the model gives each tag when it is asked about a movie again."""
+    tables = Warehouse(spark, folder)
+    return answers.tag_reliability(tables.answers, tables.vocabulary)
+
+
+TAG_RELIABILITY_SQL = f"""
+WITH tagged AS (
+    SELECT *, count(*) OVER (PARTITION BY title, release_year) AS n FROM {_ANSWER_ITEMS}
+    WHERE error_kind IS NULL AND list_has_any(all_tags, final_items)),
+votes AS (
+    SELECT title, release_year, n, tag, count(*) AS v
+    FROM tagged JOIN tag_vocabulary ON list_contains(final_items, tag) WHERE n > 1 GROUP BY ALL)
+SELECT tag, count(*) AS movies, sum(v * (v - 1) / (n * (n - 1))) / sum(v / n) AS agreement FROM votes GROUP BY ALL"""

@@ -45,7 +45,7 @@ FIRST_LINE_PER_MOVIE_SQL = sql.FIRST_LINES
 def lines_not_stored(spark: SparkSession, folder: str) -> DataFrame:
     """The acceptable lines whose title and year the catalog lacks."""
     lines = catalog.accepted(_checked_lines(spark, folder))
-    return catalog.not_stored(lines, Warehouse(spark, folder).catalog).select("line_id", *catalog.KEY)
+    return catalog.not_stored(lines, Warehouse(spark, folder).catalog).select("line_id", *schemas.MOVIE_KEY)
 
 
 LINES_NOT_STORED_SQL = f"""

@@ -98,6 +98,21 @@ def search_by_tags_batch(spark: SparkSession, folder: str) -> DataFrame:
 SEARCH_BY_TAGS_BATCH_SQL = f"SELECT request_id, hit_rank, movie_id, title, match_count FROM {_hits_sql(_SEARCHES)}"
 
 
+def search_with_synonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """The hits of every logged tag search once its padded, capitalised and stray tags are mended."""
+    tables = Warehouse(spark, folder)
+    mended = tag_search.with_mended_tags(tables.requests, tables.synonyms)
+    return tag_search.search_batch(mended, tables.catalog, tables.vocabulary)
+
+
+_MENDED_SEARCHES = f"""(
+    SELECT request_id, {sql.mask(sql.replace_synonyms('tidied'))} AS query_mask, coalesce(max_hits, 5) AS depth
+    FROM (SELECT *, list_transform(query_tags, lambda tag: lower({sql.strip('tag')})) AS tidied FROM {sql.REQUESTS}),
+         {sql.WORD_LISTS})"""
+SEARCH_WITH_SYNONYMS_SQL = f"""
+SELECT request_id, hit_rank, movie_id, title, match_count FROM {_hits_sql(_MENDED_SEARCHES)}"""
+
+
 def recommend_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """Five movies for each free-text wish, with the offline keyword model reading the text."""
     tables = Warehouse(spark, folder)

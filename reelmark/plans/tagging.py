@@ -10,8 +10,9 @@ from reelmark.jobs.tag import answer_store, resume_tagging
 from reelmark.models.base import Templates
 from reelmark.models.offline import dry_run_tagger, keyword_tagger
 from reelmark.operators import tagging
-from reelmark.operators.tagging import MOVIE_KEY, Tagger
+from reelmark.operators.tagging import Tagger
 from reelmark.plans import sql
+from reelmark.sources.schemas import MOVIE_KEY
 from reelmark.sources.scratch import scratch_path
 from reelmark.sources.warehouse import Warehouse
 
@@ -85,6 +86,19 @@ FROM ({MOVIE_SUMMARIES_SQL}) m
 LEFT JOIN reusable r ON m.title IS NOT DISTINCT FROM r.title AND m.release_year IS NOT DISTINCT FROM r.release_year"""
 
 
+def tagging_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """How many model calls, and how much calling time, a resumed tagging run would need."""
+    tables = Warehouse(spark, folder)
+    return tagging.call_forecast(_lines(tables), tables.answers)
+
+
+TAGGING_COST_FORECAST_SQL = f"""
+SELECT (SELECT count(*) FROM tagged_movies) AS ranked_rows, count(*) AS movies,
+       count(*) FILTER (origin <> 'stored') AS open_movies, 2 * open_movies AS calls,
+       open_movies * (SELECT avg(latency_ms) FROM {sql.ANSWERS}) / 3600000 AS call_hours
+FROM ({TAG_MOVIES_RESUME_SQL})"""
+
+
 def render_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """The tagging and repair prompts of every logged attempt, ready to replay as a batch."""
     tables = Warehouse(spark, folder)

@@ -45,6 +45,21 @@ SELECT a.tag AS tag_a, b.tag AS tag_b, a.movies AS movies_a, b.movies AS movies_
 FROM tags a JOIN tags b ON a.movie_id = b.movie_id AND a.tag_index < b.tag_index GROUP BY 1, 2, 3, 4"""
 
 
+def tag_supply_and_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Searches and movies per word: which tags are underserved, and which words the vocabulary lacks."""
+    tables = Warehouse(spark, folder)
+    return tag_statistics.supply_and_demand(tables.catalog, tables.requests, tables.vocabulary)
+
+
+TAG_SUPPLY_AND_DEMAND_SQL = f"""
+WITH asked AS (SELECT DISTINCT request_id, unnest(query_tags) AS word FROM search_requests),
+supply AS (
+    SELECT tag AS word, count(movie_id) AS n
+    FROM tag_vocabulary LEFT JOIN movie_catalog ON tag_mask & {sql.TAG_BIT} <> 0 GROUP BY ALL)
+SELECT word, n IS NOT NULL AS is_tag, count(request_id) AS requests, coalesce(n, 0) AS movies
+FROM asked FULL JOIN supply USING (word) WHERE word IS NOT NULL GROUP BY word, n"""
+
+
 def tag_genre_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Which of the model's tags mark the catalog movies of each of the dump's genres."""
     tables = Warehouse(spark, folder)

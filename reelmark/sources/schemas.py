@@ -12,6 +12,9 @@ BOOLEAN = T.BooleanType()
 TIMESTAMP = T.TimestampType()
 RATING = T.DecimalType(5, 3)
 
+# What identifies a movie to the catalog and to the language model.
+MOVIE_KEY = ["title", "release_year"]
+
 
 def record(**fields: T.DataType) -> T.StructType:
     """A struct with the given fields, in the order written."""

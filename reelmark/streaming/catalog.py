@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.jobs.catalog import FILE_ORDER, Catalog, parse_in_file_order
-from reelmark.operators.catalog import KEY, not_stored
+from reelmark.operators.catalog import not_stored
 from reelmark.operators.catalog_reports import with_catalog_key
 from reelmark.operators.ranking import top_rated
 from reelmark.operators.tagging import Tagger, summary
 from reelmark.sources import storage
 from reelmark.sources.json_lines import with_json_keys
-from reelmark.sources.schemas import INT, STRING, record
+from reelmark.sources.schemas import INT, MOVIE_KEY, STRING, record
 from reelmark.streaming.runner import Schedule
 
 NEWLY_TAGGED = record(tconst=STRING, title=STRING, release_year=INT, summary=STRING)
@@ -45,7 +45,7 @@ def tag_new_movies(
 
     The file sink records finished batches, so a restart does not call the model for them again.
     """
-    movies = not_stored(with_catalog_key(top_rated(titles, ratings, thresholds)), catalog).select("tconst", *KEY)
-    tagged = tagger.classify_and_repair(movies).select("tconst", *KEY, summary())
+    movies = not_stored(with_catalog_key(top_rated(titles, ratings, thresholds)), catalog).select("tconst", *MOVIE_KEY)
+    tagged = tagger.classify_and_repair(movies).select("tconst", *MOVIE_KEY, summary())
     writer = with_json_keys(tagged).writeStream.format("json").options(path=target, ignoreNullFields=False)
     return schedule.start(writer)

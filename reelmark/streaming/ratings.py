@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.jobs.ratings import RatingsStore
+from reelmark.operators.joins import touched_by
 from reelmark.operators.ranking import top_rated, with_weighted_rating
 from reelmark.sources import schemas
 from reelmark.sources.scratch import materialize
@@ -32,15 +33,14 @@ def keep_top_rated(
     since any change moves the mean that they are weighted towards.
     """
 
-    def members(current: DataFrame) -> DataFrame:
-        return top_rated(titles, current, thresholds).select(schemas.TITLE_RATINGS.names)
+    def members(current: DataFrame, listed: DataFrame) -> DataFrame:
+        return top_rated(listed, current, thresholds).select(schemas.TITLE_RATINGS.names)
 
     def refresh(batch: DataFrame, label: str) -> None:
         ratings.merge(batch)
-        touched = batch.select("tconst").distinct()
-        staying = target.read().drop("weighted_rating").join(touched, "tconst", "left_anti")
-        retested = members(ratings.read().join(touched, "tconst", "left_semi"))
+        staying = target.read().drop("weighted_rating").join(batch.select("tconst").distinct(), "tconst", "left_anti")
+        retested = members(touched_by(ratings.read(), batch, ["tconst"]), touched_by(titles, batch, ["tconst"]))
         target.replace(with_weighted_rating(materialize(staying.unionByName(retested)), thresholds), label)
 
-    target.create(with_weighted_rating(members(ratings.read()), thresholds))
+    target.create(with_weighted_rating(members(ratings.read(), titles), thresholds))
     return schedule.for_each_batch(updates, refresh)

@@ -2,16 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmark.functions.default_tags import DEFAULT_VOCABULARY as VOCABULARY
+from reelmark.functions.scores import format_score
 from reelmark.functions.tags import Vocabulary, mask_from_bit_string, replace_synonyms, shared_tag_count
-from reelmark.functions.text import (
-    fill_template,
-    format_score,
-    format_year,
-    parse_year,
-    plain_form,
-    preview,
-    split_items,
-)
+from reelmark.functions.text import fill_template, format_year, parse_year, plain_form, preview, split_items
 from reelmark.sources.schemas import TAG_VOCABULARY
 from reelmark.sources.warehouse import load_vocabulary
 from tests.awkward_tables import ACUTE, NO_BREAK_SPACE
