@@ -68,4 +68,4 @@ def resume_tagging(
 
     origin = F.when(F.isnull("answer_id"), "failed").when(F.col("answer_id") < first_id, "stored").otherwise("called")
     answered = lookup(movies, reusable_answers(store.read()), MOVIE_KEY, "left")
-    return answered.select(*MOVIE_KEY, summary(), origin.alias("origin"), "final_answer")
+    return answered.select(*movies.columns, summary(), origin.alias("origin"), "final_answer")

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.sources.scratch import materialize
+
+ROWS_PER_SALT = 100_000
+MOST_SALTED_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
@@ -25,6 +30,28 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner"
+) -> DataFrame:
+    """``lookup`` for a stored ``table`` with one row per key, whose ``row_count`` says how many rows have it.
+
+    The rows of a hot key are dealt out over several salts and its table row is copied to each, so
+    the join is even whatever the session's adaptive settings are. Only the hottest keys are salted,
+    which bounds the broadcast: no other key can hold more than 1 / ``MOST_SALTED_KEYS`` of the rows.
+    """
+    hot = table.where(F.col(row_count) > ROWS_PER_SALT)
+    if hot.isEmpty():
+        return lookup(rows, table, keys, how)
+    hottest = hot.orderBy(F.desc(row_count), *keys).limit(MOST_SALTED_KEYS)
+    salts = F.broadcast(hottest.select(*keys, F.ceil(F.col(row_count) / ROWS_PER_SALT).alias("_salts")))
+    # A hash, unlike a random number, sends a row to the same task when it has to be computed again.
+    own_salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
+    dealt = lookup(rows, salts, keys, "left").withColumn("_salt", own_salt).drop("_salts")
+    copied = materialize(lookup(table, salts, keys, "left").withColumn("_salt", every_salt).drop("_salts"))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``stored`` rows whose keys occur in ``batch``.
 

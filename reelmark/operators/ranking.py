@@ -12,7 +12,7 @@ from reelmark.functions.columns import constant
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.functions.scores import comparable
 from reelmark.functions.text import UNKNOWN, or_unknown, parse_genres, parse_year, present
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import lookup, salted_lookup
 from reelmark.operators.ordering import number_rows, top_per_key
 from reelmark.sources.scratch import materialize
 
@@ -59,12 +59,11 @@ def with_credit_rows(movies: DataFrame, credits: DataFrame) -> DataFrame:
 def with_credits(counted_movies: DataFrame, credits: DataFrame) -> DataFrame:
     """One row per movie and credit, or one with null credit columns where ``credit_rows`` is 0.
 
-    This is a left join written in two parts, since Spark cannot split a hot key on the right side
-    of a left join and one film can hold a large share of all credits.
+    This is a left join written in two parts, so that the credits of a crowd film can be salted.
     """
     slim = credits.select("tconst", *[present(name).alias(name) for name in CREDIT_COLUMNS])
     uncredited = counted_movies.where(F.col("credit_rows") == 0)
-    credited = lookup(slim, counted_movies, "tconst")
+    credited = salted_lookup(slim, counted_movies, ["tconst"], "credit_rows")
     return uncredited.unionByName(credited, allowMissingColumns=True).drop("credit_rows")
 
 

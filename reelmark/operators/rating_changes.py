@@ -11,7 +11,7 @@ from reelmark.operators.joins import touched_by
 from reelmark.operators.ordering import last_per_key, top_per_key
 
 VERSION = ("changed_at", "update_id")
-HISTORY_SLOT_SECONDS = 10
+HISTORY_SLOT_SECONDS = 300
 
 
 def latest_updates(updates: DataFrame) -> DataFrame:
@@ -38,9 +38,9 @@ def apply_updates(ratings: DataFrame, updates: DataFrame) -> DataFrame:
 def rating_periods(updates: DataFrame, slot_seconds: int = HISTORY_SLOT_SECONDS) -> DataFrame:
     """Each title's successive ratings with ``valid_from``, ``valid_to`` and their number of updates.
 
-    No window spans all of a title's updates. Periods are first formed within short time slots; a
-    slot holds at most one update per microsecond. Then only the first and last period of each
-    slot are compared across the title, which is bounded by the length of its history.
+    No window spans all of a title's updates. Periods are first formed within short time slots.
+    Then only the first and last period of each slot are compared across the title, and their number
+    is bounded by the length of its history, whatever the number of its updates.
     """
     rating = F.when(~F.col("withdrawn"), F.col("average_rating"))
     instants = (

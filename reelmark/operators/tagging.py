@@ -12,7 +12,7 @@ from reelmark.functions.tags import FEWEST_ANSWER_TAGS, Vocabulary
 from reelmark.functions.text import UNKNOWN, fill_template, is_blank, split_items
 from reelmark.functions.time import SECONDS_PER_HOUR
 from reelmark.models.base import CLASSIFY, DEFAULT_TEMPLATES, INTERPRET, REPAIR, ChatClient, Model, Prompt, Templates
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import lookup, salted_lookup
 from reelmark.operators.model_calls import Call, call_model
 from reelmark.operators.ordering import last_per_key
 from reelmark.sources.schemas import MOVIE_KEY, STRING
@@ -78,23 +78,25 @@ def summary() -> Column:
 
 
 def distinct_movies(rows: DataFrame) -> DataFrame:
-    """The distinct titles and years among ranked rows, which repeat each movie once per credit."""
-    return rows.select(F.col("primary_title").alias("title"), F.col("start_year").alias("release_year")).distinct()
+    """Each title and year among ranked rows, which repeat a movie per credit, with its ``ranked_rows``."""
+    movie = F.col("primary_title").alias("title"), F.col("start_year").alias("release_year")
+    return rows.groupBy(*movie).agg(F.count("*").alias("ranked_rows"))
 
 
-def with_summaries(rows: DataFrame, answers: DataFrame) -> DataFrame:
-    """Give each ranked row the ``summary`` of its movie, and mark it ``failed`` if there is none."""
-    per_movie = answers.select(
-        F.col("title").alias("primary_title"), F.col("release_year").alias("start_year"), "final_answer"
-    )
-    answered = lookup(rows.drop("summary", "failed"), per_movie, ["primary_title", "start_year"], "left")
-    return answered.select("*", summary(), F.isnull("final_answer").alias("failed")).drop("final_answer")
+def with_summaries(rows: DataFrame, answered_movies: DataFrame) -> DataFrame:
+    """Give each ranked row the ``summary`` of its movie, and mark it ``failed`` if there is none.
+
+    The answers are stored before they are joined, so no retry of the join can repeat a call.
+    """
+    key = ["primary_title", "start_year"]
+    answers = answered_movies.select(*MOVIE_KEY, "ranked_rows", summary(), F.isnull("final_answer").alias("failed"))
+    stored = materialize(answers.withColumnsRenamed(dict(zip(MOVIE_KEY, key))))
+    return salted_lookup(rows.drop("summary", "failed"), stored, key, "ranked_rows", "left").drop("ranked_rows")
 
 
 def tag_rows(rows: DataFrame, tagger: Tagger) -> DataFrame:
     """Tag ranked rows with two calls per movie, however many rows each movie has."""
-    answers = tagger.classify_and_repair(distinct_movies(rows)).select(*MOVIE_KEY, "final_answer")
-    return with_summaries(rows, materialize(answers))
+    return with_summaries(rows, tagger.classify_and_repair(distinct_movies(rows)))
 
 
 def reusable_answers(log: DataFrame) -> DataFrame:
@@ -109,10 +111,9 @@ def call_forecast(rows: DataFrame, log: DataFrame) -> DataFrame:
 
     ``call_hours`` is the time that the open movies would take one after another, at the logged latency.
     """
-    movies = rows.groupBy(F.col("primary_title").alias("title"), F.col("start_year").alias("release_year")).count()
     latency_ms = log.select("answer_id", "latency_ms").distinct().agg(F.avg("latency_ms")).scalar()
-    totals = lookup(movies, reusable_answers(log), MOVIE_KEY, "left").agg(
-        F.zeroifnull(F.sum("count")).alias("ranked_rows"),
+    totals = lookup(distinct_movies(rows), reusable_answers(log), MOVIE_KEY, "left").agg(
+        F.zeroifnull(F.sum("ranked_rows")).alias("ranked_rows"),
         F.count("*").alias("movies"),
         F.count_if(F.isnull("answer_id")).alias("open_movies"),
     )

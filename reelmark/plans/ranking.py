@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.ratings import TOP_RATED
 from reelmark.operators import estimates, quality, ranking
 from reelmark.plans import sql
+from reelmark.sources.scratch import materialize
 from reelmark.sources.warehouse import Warehouse
 
 
@@ -44,7 +45,8 @@ TOP_RATED_MOVIES_SQL = f"{TITLES_WITH_RATINGS_SQL} WHERE {sql.IS_TOP_RATED}"
 def top_rated_with_credits(spark: SparkSession, folder: str) -> DataFrame:
     """Each top-rated movie once per credit, or once if it has none."""
     credits = Warehouse(spark, folder).credits
-    return ranking.with_credits(ranking.with_credit_rows(top_rated_movies(spark, folder), credits), credits)
+    movies = materialize(ranking.with_credit_rows(top_rated_movies(spark, folder), credits))
+    return ranking.with_credits(movies, credits)
 
 
 TOP_RATED_WITH_CREDITS_SQL = f"""

@@ -73,7 +73,7 @@ def tag_movies_resume(spark: SparkSession, folder: str) -> DataFrame:
     """A tagging run resumed from a copy of the answer log, calling only for movies without an answer."""
     tables = Warehouse(spark, folder)
     store = answer_store(spark, scratch_path(spark, "answers")).create(tables.answers)
-    return resume_tagging(_movies(tables), store, _dry_run(tables)).drop("final_answer")
+    return resume_tagging(_movies(tables), store, _dry_run(tables)).select(*MOVIE_KEY, "summary", "origin")
 
 
 TAG_MOVIES_RESUME_SQL = f"""

@@ -11,7 +11,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2,000 partitions Spark averages shuffle block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "3",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The streams remember an id per request, which is more than should live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

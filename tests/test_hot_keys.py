@@ -3,10 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from reelmark.operators import joins
 from reelmark.operators.credits import repeat_collaborations
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_per_key, number_rows, top_per_key
 from reelmark.operators.ranking import rank_movies
+from reelmark.operators.tagging import tag_rows
 from reelmark.plans.ranking import top_rated_movies
 from reelmark.plans.search import search_by_tags
 from reelmark.sources import schemas
@@ -34,7 +36,9 @@ def skewed(spark, configure):
 
 def largest_task_share(rows):
     sizes = rows.select(F.spark_partition_id().alias("task"), *rows.columns).toArrow()["task"].value_counts()
-    return max(sizes.field("counts").to_pylist()) / ROWS
+    counts = sizes.field("counts").to_pylist()
+    assert sum(counts) == ROWS
+    return max(counts) / ROWS
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -49,7 +53,19 @@ def test_a_lookup_matches_null_keys(table):
     assert_same_rows(lookup(rows, names, "key", "left"), [(None, "none"), (0, None), (1, "one")])
 
 
-def test_the_rank_job_spreads_a_crowd_film_over_tasks(skewed):
+@pytest.fixture
+def without_adaptive_help(configure, monkeypatch):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+
+
+def test_the_tagging_job_spreads_a_crowd_film_over_tasks(skewed, without_adaptive_help, tagger):
+    ranked = skewed.select("id", F.col("key").alias("primary_title"), F.lit(None).cast("int").alias("start_year"))
+    tagged = tag_rows(ranked, tagger)
+    assert largest_task_share(tagged) < 0.1 and tagged.where("NOT failed").count() == ROWS
+
+
+def test_the_rank_job_spreads_a_crowd_film_over_tasks(skewed, without_adaptive_help):
     def with_columns(rows, schema, **values):
         return rows.select(
             [values.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schema]
