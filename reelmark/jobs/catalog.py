@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,34 +16,48 @@ from reelmark.operators.ordering import next_id, number_rows
 from reelmark.operators.tagging import NO_SUMMARY
 from reelmark.sources import schemas, storage
 from reelmark.sources.json_lines import parse_tagged_movies, text_lines
+from reelmark.sources.quarantine import set_aside
 from reelmark.sources.scratch import materialize
 from reelmark.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
-# Lines are ordered by their own lineId. Where files have none, their place in the files decides.
-FILE_ORDER = ("line_id", "file_uri", "split_start", "read_order")
 
+@dataclass(frozen=True)
+class TaggedBatch:
+    """Tagged lines for the catalog, the folder for those it refuses, and the columns that order them."""
 
-def parse_in_file_order(lines: DataFrame) -> DataFrame:
-    """Parse lines straight from a text scan as tagged movies, with the columns of ``FILE_ORDER``.
-
-    The result is stored, since a load reads it twice and parsing costs more than the rest of it.
-    Only lines that the catalog will refuse keep their text.
-    """
-    parsed = parse_tagged_movies(lines.withColumn("read_order", F.monotonically_increasing_id()))
-    text_if_refused = F.when(F.isnotnull("refusal"), F.col("line_text"))
-    return materialize(changes.check_lines(parsed).withColumn("line_text", text_if_refused).select(parsed.columns))
-
+    lines: DataFrame
+    quarantine: str
+    order: Sequence[str] = changes.LINE_ORDER
+    label: str = ""
 
-def read_tagged_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The tagged movies in a JSON Lines file or folder, with the columns of ``FILE_ORDER``."""
-    return parse_in_file_order(text_lines(spark.read.text(path)))
+    @classmethod
+    def read(cls, spark: SparkSession, path: str, quarantine: str) -> TaggedBatch:
+        """The lines of a JSON Lines file or folder."""
+        return cls.parse(text_lines(spark.read.text(path)), quarantine)
 
+    @classmethod
+    def parse(cls, scanned: DataFrame, quarantine: str, label: str = "") -> TaggedBatch:
+        """Lines straight from a text scan, ordered by their ``lineId`` or else by their place in the files.
 
-def without_failed_tagging(lines: DataFrame) -> DataFrame:
-    """Make the catalog refuse lines whose tagging failed, so that a later load can still add them."""
-    return lines.withColumn("summary", F.nullif("summary", F.lit(NO_SUMMARY)))
+        The parsed lines are stored, since parsing costs more than the rest of a load. Only those
+        that will be refused keep their text.
+        """
+        parsed = parse_tagged_movies(scanned.withColumn("read_order", F.monotonically_increasing_id()))
+        text_if_refused = F.when(F.isnotnull("refusal"), F.col("line_text"))
+        lines = changes.check_lines(parsed).withColumn("line_text", text_if_refused).select(parsed.columns)
+        return cls(materialize(lines), quarantine, ("line_id", "file_uri", "split_start", "read_order"), label)
+
+    def without_failed_tagging(self) -> TaggedBatch:
+        """Have lines whose tagging failed refused, so that a later load can still add their movies."""
+        return replace(self, lines=self.lines.withColumn("summary", F.nullif("summary", F.lit(NO_SUMMARY))))
+
+    def screen(self) -> DataFrame:
+        """Quarantine the lines that the catalog cannot take, and return all lines with their ``refusal``."""
+        checked = changes.check_lines(self.lines)
+        set_aside(changes.refused(checked), self.quarantine, self.label)
+        return checked
 
 
 @dataclass(frozen=True)
@@ -76,20 +90,15 @@ class Catalog:
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def load(
-        self, lines: DataFrame, quarantine: str, order: Sequence[str] = changes.LINE_ORDER, commits: int = 1
-    ) -> range:
+    def load(self, batch: TaggedBatch, commits: int = 1) -> range:
         """Insert the first valid line of each movie that is not stored yet, and return the new ids.
 
-        Stored rows never change, so loading the same lines again inserts nothing. Refused lines
-        replace the Parquet table at ``quarantine``.
+        Stored rows never change, so loading the same lines again inserts nothing.
         """
-        steps = list(self.load_in_steps(lines, quarantine, order, commits))
+        steps = list(self.load_in_steps(batch, commits))
         return range(steps[0].start, steps[-1].stop) if steps else range(0)
 
-    def load_in_steps(
-        self, lines: DataFrame, quarantine: str, order: Sequence[str] = changes.LINE_ORDER, commits: int = 1
-    ) -> Iterator[range]:
+    def load_in_steps(self, batch: TaggedBatch, commits: int) -> Iterator[range]:
         """``load`` in several commits, yielding the ids that each has stored.
 
         Ids count up in line order and are committed in that order. So a load that is stopped and
@@ -97,8 +106,8 @@ class Catalog:
         """
         stored = self.read()
         first_id = next_id(stored, "movie_id")
-        fresh = changes.new_movies(self._checked(lines, quarantine), stored, self.vocabulary, order)
-        numbered, total = number_rows(fresh, order, "movie_id", first_id)
+        fresh = changes.new_movies(batch.screen(), stored, self.vocabulary, batch.order)
+        numbered, total = number_rows(fresh, batch.order, "movie_id", first_id)
         step = max(math.ceil(total / commits), 1)
         for start in range(first_id, first_id + total, step):
             ids = range(start, min(start + step, first_id + total))
@@ -106,17 +115,16 @@ class Catalog:
             log.info("Stored %d of %d new movies", ids.stop - first_id, total)
             yield ids
 
-    def upsert(self, lines: DataFrame, quarantine: str, order: Sequence[str] = changes.LINE_ORDER) -> DataFrame:
+    def upsert(self, batch: TaggedBatch) -> DataFrame:
         """Update and insert from the last valid line of each movie, in one commit. Ids stay as they are.
 
         Returns the ``movie_id`` and ``outcome``, "updated" or "inserted", of the rows that changed.
         """
         stored = self.read()
-        refreshed = materialize(
-            changes.refreshed_movies(self._checked(lines, quarantine), stored, self.vocabulary, order)
-        )
-        inserted, _ = number_rows(refreshed.where(F.isnull("movie_id")), order, "movie_id", next_id(stored, "movie_id"))
-        updated = refreshed.where(F.isnotnull("movie_id")).withColumn("outcome", F.lit("updated"))
+        refreshed = materialize(changes.refreshed_movies(batch.screen(), stored, self.vocabulary, batch.order))
+        is_new = F.isnull("movie_id")
+        inserted, _ = number_rows(refreshed.where(is_new), batch.order, "movie_id", next_id(stored, "movie_id"))
+        updated = refreshed.where(~is_new).withColumn("outcome", F.lit("updated"))
         written = updated.unionByName(inserted.withColumn("outcome", F.lit("inserted")))
         self.table.merge(written)
         return written.select("movie_id", "outcome")
@@ -136,12 +144,6 @@ class Catalog:
         losses = migrated.where(F.col("dropped_tags") != "").select("movie_id", "dropped_tags")
         return Catalog.create(spark, target, vocabulary, migrated), losses
 
-    def _checked(self, lines: DataFrame, quarantine: str) -> DataFrame:
-        storage.require_apart(self.table.spark, quarantine, self.table.path)
-        checked = changes.check_lines(lines)
-        changes.refused(checked).write.parquet(quarantine, mode="overwrite")
-        return checked
-
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, schemas.MOVIE_CATALOG, key=["movie_id"])

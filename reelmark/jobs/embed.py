@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def embed_collection(
     points: DataFrame, target: str, collection: str, embedder: Model[EmbeddingClient], dimensions: int = DIMENSIONS
 ) -> DataFrame:
-    """Replace ``target`` with one new vector per point that has something to embed, and return it.
+    """Write a new vector for each point that has something to embed to the new folder ``target``.
 
     Equal texts are embedded once. A failed call costs only its own points, but a vector of the
     wrong size means the wrong model, and stops the job before anything is written.
@@ -43,5 +43,5 @@ def embed_collection(
             F.col("vector").alias("embedding"),
             "payload",
         )
-        embedded.write.parquet(target, mode="overwrite")
+        embedded.write.parquet(target)
     return spark.read.schema(embedded.schema).parquet(target)

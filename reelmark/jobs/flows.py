@@ -6,17 +6,18 @@ Each stage stores its output in the run's work folder, and a failed stage stops
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
-from reelmark.jobs.catalog import Catalog, read_tagged_lines
+from reelmark.jobs.catalog import Catalog, TaggedBatch
 from reelmark.jobs.ingest import DATASETS, ingest_datasets
 from reelmark.jobs.rank import rank_datasets
 from reelmark.jobs.tag import tag_file
 from reelmark.operators.tagging import Tagger
 from reelmark.sources import storage
+from reelmark.sources.scratch import scratch_scope
 from reelmark.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -79,7 +80,9 @@ class Flow:
         return tag_file(self.spark, self.ranked_path, self.tagged_path, self.tagger, self.answers)
 
     def _load(self, catalog: Catalog) -> None:
-        catalog.load(read_tagged_lines(self.spark, self.tagged_path), self.quarantine_path, order=["tconst"])
+        with scratch_scope(self.spark):
+            batch = TaggedBatch.read(self.spark, self.tagged_path, self.quarantine_path)
+            catalog.load(replace(batch, order=["tconst"]))
 
     def _claim_work_folder(self, catalog_path: str) -> None:
         """Refuse to resume from stages that were run with other settings."""

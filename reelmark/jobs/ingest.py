@@ -64,5 +64,5 @@ def profile_datasets(spark: SparkSession, folder: str, datasets: Sequence[Datase
 def ingest_titles(spark: SparkSession, dump: str, target: str) -> DataFrame:
     """Replace ``target`` with the title dump as a typed Parquet dataset, and return it."""
     storage.require_apart(spark, target, dump)
-    typed_titles(read_delimited(spark, dump, TITLES.schema)).write.parquet(target, mode="overwrite")
+    storage.replacing(typed_titles(read_delimited(spark, dump, TITLES.schema)), target).format("parquet").save()
     return spark.read.schema(schemas.TYPED_TITLES).parquet(target)

@@ -35,9 +35,6 @@ def publish_dataset(spark: SparkSession, source: str, location: str, name: str |
     file_name = posixpath.basename(source.rstrip("/"))
     target = storage.qualified(spark, storage.child(location, _target_name(name or file_name.split(".")[0])))
     storage.require_apart(spark, target, source)
-    if storage.is_file(spark, target):
-        raise NotADirectoryError(f"{target} is a file, so it is not an earlier publication to replace")
-
     if file_name.endswith(".parquet"):
         rows = spark.read.parquet(source)
     else:

@@ -39,7 +39,8 @@ class RatingsStore:
 
 
 def write_rating_history(updates: DataFrame, target: str) -> DataFrame:
-    """Replace ``target`` with the periods for which each rating held, and return them."""
+    """Make the periods for which each rating held the content of the stored table at ``target``."""
     periods = rating_periods(updates)
-    periods.write.parquet(target, mode="overwrite")
-    return updates.sparkSession.read.schema(periods.schema).parquet(target)
+    history = StoredTable(updates.sparkSession, target, periods.schema)
+    history.replace(periods)
+    return history.read()

@@ -1 +1,4 @@
-"""Models learned from the service's own tables, to stand in for paid calls or missing data."""
+"""Models learned from the service's own tables, to stand in for paid calls or missing data.
+
+Each learner saves its model and its test report in a new folder that the caller names.
+"""

@@ -17,7 +17,7 @@ _MEANS = "cell int, points bigint, mean array<double>"
 def cluster_points(points: DataFrame, means_path: str, cells: int = 16, seed: int = 1) -> DataFrame:
     """Each non-zero point's ``cell`` under k-means on unit vectors, and its squared distance to the mean.
 
-    The cells' sizes and exact means replace the Parquet table at ``means_path``.
+    The cells' sizes and exact means are written to a new Parquet table at ``means_path``.
     """
     units, counted = materialize_measured(
         points.where(has_direction("embedding")).select("point_id", unit_length("embedding").alias("unit")),
@@ -30,9 +30,7 @@ def cluster_points(points: DataFrame, means_path: str, cells: int = 16, seed: in
         assigned = units.withColumn("cell", F.lit(0))
 
     mean = vector_to_array(Summarizer.mean(F.col("features")))
-    assigned.groupBy("cell").agg(
-        F.count("*").alias("points"), mean.alias("mean")
-    ).write.parquet(means_path, "overwrite")
+    assigned.groupBy("cell").agg(F.count("*").alias("points"), mean.alias("mean")).write.parquet(means_path)
     means = points.sparkSession.read.schema(_MEANS).parquet(means_path)
     return assigned.join(F.broadcast(means), "cell").select(
         "point_id", "cell", squared_distance("unit", "mean").alias("squared_distance")

@@ -73,7 +73,7 @@ def learn(titles: DataFrame, ratings: DataFrame, credits: DataFrame, folder: str
         .groupBy("nconst")
         .agg(F.count("*").alias("rated_titles"), F.sum("own_surplus").alias("surplus"))
     )
-    people.write.parquet(storage.child(folder, "people"), mode="overwrite")
+    people.write.parquet(storage.child(folder, "people"))
     people = _read_people(spark, folder)
     features = materialize(_with_track_records(described, roles, people))
 
@@ -81,7 +81,7 @@ def learn(titles: DataFrame, ratings: DataFrame, credits: DataFrame, folder: str
     if train["titles"] >= _FEWEST_TRAIN_TITLES and train["spread"] > 1e-6:
         trainer = LinearRegression(labelCol="average_rating", regParam=0.02, solver="normal")
         regression = trainer.fit(_vectorized(features.where(is_train)))
-        regression.write().overwrite().save(storage.child(folder, "regression"))
+        regression.save(storage.child(folder, "regression"))
     storage.write_json(spark, storage.child(folder, "model.json"), {"mean": mean, "is_fitted": regression is not None})
 
     scored = RatingModel(mean, people, regression)._score(features)

@@ -55,7 +55,7 @@ class RequestTagger:
             .agg(F.count("*").alias("texts"), vocabulary.count_each("tag_mask").alias("together"))
         )
         weights = F.zip_with("together", constant(priors, "array<double>"), weight)
-        counts.select("word", weights.alias("weights")).write.parquet(storage.child(folder, "words"), mode="overwrite")
+        counts.select("word", weights.alias("weights")).write.parquet(storage.child(folder, "words"))
         storage.write_json(spark, storage.child(folder, "model.json"), {"tags": vocabulary.tags, "priors": priors})
         return cls.load(spark, folder)
 

@@ -43,7 +43,7 @@ def learn(
     matches = strays.select("word", "answers", F.transform(closest, vocabulary.tag_at).alias("tags"))
 
     path = storage.child(folder, "words")
-    matches.write.parquet(path, mode="overwrite")
+    matches.write.parquet(path)
     matches = log.sparkSession.read.schema(matches.schema).parquet(path)
     tested = matches.where(F.col("answers") >= _FEWEST_TEST_ANSWERS).join(
         synonyms.where(vocabulary.is_tag("replacement")), "word"

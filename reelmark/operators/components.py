@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.joins import lookup
+from reelmark.operators.partitions import in_blocks
 from reelmark.sources.scratch import materialize_measured
 
 BLOCK_EDGES = 1_000_000
@@ -39,10 +39,16 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     With links sorted by their lesser end, a pass does the work of the large-star and small-star
     steps of Kiveris et al. (2014), so even long chains take few passes. A hub has one root per
     block that it occurs in, so it needs no more memory for having more edges.
+
+    ``edges`` should come from files or a sort, so that a retried task cuts the same blocks again.
     """
+
+    def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(_merge_block, in_blocks(batches, block_edges))
+
     passes = []
     while True:
-        local = edges.mapInArrow(partial(_merge_blocks, block_edges=block_edges), "node string, root string")
+        local = edges.mapInArrow(merge_blocks, "node string, root string")
         merged, found = materialize_measured(
             local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")),
             conflicts=F.count_if(F.size("roots") > 1),
@@ -61,19 +67,6 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels
 
 
-def _merge_blocks(batches: Iterator[pa.RecordBatch], block_edges: int) -> Iterator[pa.RecordBatch]:
-    block, size = [], 0
-    for batch in batches:
-        for start in range(0, batch.num_rows, block_edges):
-            block.append(batch.slice(start, block_edges))
-            size += block[-1].num_rows
-            if size >= block_edges:
-                yield _merge_block(pa.Table.from_batches(block))
-                block, size = [], 0
-    if block:
-        yield _merge_block(pa.Table.from_batches(block))
-
-
 def _merge_block(edges: pa.Table) -> pa.RecordBatch:
     """Union-find over one block, vectorised: hook greater roots under lesser ones, then flatten."""
     ends = pa.concat_arrays(edges.column(0).chunks + edges.column(1).chunks).dictionary_encode()

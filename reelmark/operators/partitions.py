@@ -1,7 +1,10 @@
-"""Task counts for work whose cost does not show in the size of its input."""
+"""Sizing tasks and blocks for work whose cost does not show in the bytes of its input."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -13,3 +16,17 @@ def task_count(spark: SparkSession) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out to all cores before a step that multiplies them. Spark will not merge these partitions."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
+def in_blocks(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """Regroup a task's Arrow batches into tables of about ``rows`` rows, however long the partition is."""
+    block, size = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            block.append(batch.slice(start, rows))
+            size += block[-1].num_rows
+            if size >= rows:
+                yield pa.Table.from_batches(block)
+                block, size = [], 0
+    if block:
+        yield pa.Table.from_batches(block)

@@ -8,17 +8,17 @@ cut by id, so a group that holds most of the rows is simply cut into more tiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelmark.operators.joins import lookup
-from reelmark.operators.partitions import spread, task_count
+from reelmark.operators.partitions import in_blocks, spread, task_count
 from reelmark.sources.scratch import materialize_measured
 
 
@@ -30,6 +30,7 @@ class TileLimits:
     max_items: int = 131_072
     min_pairs: int = 1 << 22
     max_pairs: int = 1 << 32
+    max_broadcast_queries: int = 2_048
 
 
 DEFAULT_TILES = TileLimits()
@@ -58,6 +59,28 @@ def compare_in_tiles(
     ``score_tile`` returns the columns of ``schema`` by name. Without a group, both counts must be
     given. With ``split_items`` off, every tile has all the group's items, which must be few.
     """
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
+        if not query_block.num_rows or not item_block.num_rows:
+            return arrow_schema.empty_table()
+        return pa.table(score_tile(query_block, item_block), schema=arrow_schema)
+
+    if not group and queries.count <= limits.max_broadcast_queries:
+        # So few queries can travel with every task, and then the items need no shuffle at all.
+        few_queries = queries.rows.toArrow()
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for item_block in in_blocks(batches, limits.max_items):
+                yield from run(few_queries, item_block).to_batches()
+
+        return items.rows.mapInArrow(scan, schema)
+    return _shuffled_tiles(queries, items, group, limits, split_items).applyInArrow(run, schema)
+
+
+def _shuffled_tiles(
+    queries: Side, items: Side, group: Sequence[str], limits: TileLimits, split_items: bool
+) -> PandasCogroupedOps:
     spark = queries.rows.sparkSession
     if group:
         sizes, measured = materialize_measured(
@@ -90,15 +113,7 @@ def compare_in_tiles(
             .groupBy("task", "query_block", "item_block", *group)
         )
 
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
-        if not query_block.num_rows or not item_block.num_rows:
-            return arrow_schema.empty_table()
-        return pa.table(score_tile(query_block, item_block), schema=arrow_schema)
-
-    tiles = in_tiles(queries, "query_block", "item_block").cogroup(in_tiles(items, "item_block", "query_block"))
-    return tiles.applyInArrow(run, schema)
+    return in_tiles(queries, "query_block", "item_block").cogroup(in_tiles(items, "item_block", "query_block"))
 
 
 def _group_sizes(queries: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.functions.tags import Vocabulary
-from reelmark.jobs.catalog import Catalog
+from reelmark.jobs.catalog import Catalog, TaggedBatch
 from reelmark.operators import catalog, catalog_reports
 from reelmark.operators.ordering import next_id, number_rows
 from reelmark.operators.ranking import top_rated
@@ -76,7 +76,7 @@ def catalog_after_load(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the catalog after the tagged movies that it lacks have been inserted."""
     tables = Warehouse(spark, folder)
     stored = _stored_copy(tables)
-    stored.load(tables.tagged, scratch_path(spark, "refused"))
+    stored.load(_tagged_batch(tables))
     return stored.read()
 
 
@@ -86,13 +86,13 @@ CATALOG_AFTER_LOAD_SQL = f"SELECT * FROM movie_catalog UNION ALL {sql.NEW_MOVIES
 def catalog_load_restart(spark: SparkSession, folder: str) -> DataFrame:
     """A catalog built from nothing by a load that is stopped halfway and then run again."""
     tables = Warehouse(spark, folder)
-    path, quarantine = scratch_path(spark, "catalog"), scratch_path(spark, "refused")
-    interrupted = Catalog.create(spark, path, tables.vocabulary).load_in_steps(tables.tagged, quarantine, commits=2)
+    path, batch = scratch_path(spark, "catalog"), _tagged_batch(tables)
+    interrupted = Catalog.create(spark, path, tables.vocabulary).load_in_steps(batch, commits=2)
     next(interrupted, None)
     interrupted.close()
 
     restarted = Catalog.create(spark, path, tables.vocabulary)
-    restarted.load(tables.tagged, quarantine)
+    restarted.load(batch)
     return restarted.read()
 
 
@@ -121,7 +121,7 @@ def catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """A stored copy of the catalog refreshed from the tagged movies, with what happened to each row."""
     tables = Warehouse(spark, folder)
     stored = _stored_copy(tables)
-    outcomes = stored.upsert(tables.tagged, scratch_path(spark, "refused"))
+    outcomes = stored.upsert(_tagged_batch(tables))
     return stored.read().join(outcomes, "movie_id", "left").fillna({"outcome": "unchanged"})
 
 
@@ -223,5 +223,9 @@ def _checked_lines(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.check_lines(Warehouse(spark, folder).tagged)
 
 
+def _tagged_batch(tables: Warehouse) -> TaggedBatch:
+    return TaggedBatch(tables.tagged, scratch_path(tables.spark, "refused"))
+
+
 def _stored_copy(tables: Warehouse) -> Catalog:
     return Catalog.create(tables.spark, scratch_path(tables.spark, "catalog"), tables.vocabulary, tables.catalog)

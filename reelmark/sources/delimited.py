@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from reelmark.functions.text import MISSING_MARKER
-from reelmark.sources import schemas
+from reelmark.sources import schemas, storage
 
 _CSV = {
     "escape": '"',
@@ -90,7 +90,7 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     writes them all.
     """
     parts = rows.repartition(1) if single_file else rows
-    parts.write.options(header=True, lineSep="\n", **_CSV).csv(path, mode="overwrite")
+    storage.replacing(parts, path).format("csv").options(header=True, lineSep="\n", **_CSV).save()
 
 
 def _reader(spark: SparkSession, path: str):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelmark.functions.text import parse_year, strip
+from reelmark.sources import storage
 
 # A variant keeps the JSON type of its value, so that a number is not mistaken for a title.
 _TAGGED_MOVIE = (
@@ -29,7 +30,7 @@ def with_json_keys(rows: DataFrame) -> DataFrame:
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` with one JSON object per row, null fields included."""
-    with_json_keys(rows).write.json(path, mode="overwrite", ignoreNullFields=False)
+    storage.replacing(with_json_keys(rows), path).format("json").option("ignoreNullFields", False).save()
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -6,7 +6,9 @@ import json
 from contextlib import closing
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+FINISHED_MARKER = "_SUCCESS"
 
 
 def child(folder: str, *names: str) -> str:
@@ -36,11 +38,6 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return file_system.exists(path)
 
 
-def is_file(spark: SparkSession, uri: str) -> bool:
-    file_system, path = resolve(spark, uri)
-    return file_system.exists(path) and file_system.getFileStatus(path).isFile()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside ``folder``; none if it does not exist."""
     file_system, path = resolve(spark, folder)
@@ -68,6 +65,19 @@ def read_json(spark: SparkSession, uri: str) -> Any:
         return json.loads(bytes(stream.readAllBytes()))
 
 
+def replacing(rows: DataFrame, target: str) -> DataFrameWriter:
+    """A writer whose output takes the place of an earlier one at ``target``.
+
+    A target that holds anything but a Spark job's output is refused, so a mistyped path costs nothing.
+    """
+    spark = rows.sparkSession
+    if not exists(spark, child(target, FINISHED_MARKER)):
+        foreign = [name for name in list_names(spark, target) if not name.startswith(("part-", "_temporary"))]
+        if foreign:
+            raise FileExistsError(f"{target} is not an earlier output, so it is not replaced: found {foreign[0]}")
+    return rows.write.mode("overwrite").option("path", target)
+
+
 def require_apart(spark: SparkSession, target: str, *sources: str) -> None:
     """Refuse a target that is, or contains, one of the inputs that are read to fill it."""
     replaced = child(qualified(spark, target), "")

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
-from reelmark.jobs.catalog import FILE_ORDER, Catalog, parse_in_file_order
+from reelmark.jobs.catalog import Catalog, TaggedBatch
 from reelmark.operators.catalog import not_stored
 from reelmark.operators.catalog_reports import with_catalog_key
 from reelmark.operators.ranking import top_rated
 from reelmark.operators.tagging import Tagger, summary
-from reelmark.sources import storage
 from reelmark.sources.json_lines import with_json_keys
 from reelmark.sources.schemas import INT, MOVIE_KEY, STRING, record
 from reelmark.streaming.runner import Schedule
@@ -27,7 +26,7 @@ def load_continuously(lines: DataFrame, catalog: Catalog, quarantine: str, sched
     """
 
     def load(batch: DataFrame, label: str) -> None:
-        catalog.load(parse_in_file_order(batch), storage.child(quarantine, f"batch={label}"), FILE_ORDER)
+        catalog.load(TaggedBatch.parse(batch, quarantine, label))
 
     return schedule.for_each_batch(lines, load)
 

@@ -43,7 +43,9 @@ class Schedule:
             # A new checkpoint counts batches from 0 again, under a new query id.
             label = f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
             with scratch_scope(spark):
-                handle(materialize(batch, spark) if store else batch, label)
+                rows = materialize(batch, spark) if store else batch
+                if not (store and rows.isEmpty()):
+                    handle(rows, label)
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(run))
 

@@ -5,6 +5,7 @@ Every value here is made up for the tests, including the deliberately corrupted
 
 from __future__ import annotations
 
+import gzip
 import json
 import random
 from datetime import datetime, timedelta, timezone
@@ -36,6 +37,14 @@ CATEGORIES = ["director"] * 4 + ["actor", "actress"] * 3 + ["Actor", "self", *MI
 COLLECTIONS = ["movies"] * 6 + ["shelf"] * 3
 
 
+def write_lines(path: Path, lines: list[str]) -> str:
+    """Write a text file, gzipped if its name says so."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    content = "".join(f"{line}\n" for line in lines).encode()
+    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
+    return str(path)
+
+
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write a warehouse. The tag tables are always filled, and tables that are not given are empty."""
     fixed = {

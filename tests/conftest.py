@@ -20,6 +20,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
         # Half an hour off UTC, so that hours and weeks taken in local time would fail the tests.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }

@@ -7,7 +7,7 @@ from operator import or_
 import pytest
 
 from reelmark.functions.tags import Vocabulary
-from reelmark.jobs.catalog import FILE_ORDER, Catalog, read_tagged_lines, without_failed_tagging
+from reelmark.jobs.catalog import Catalog, TaggedBatch
 from reelmark.operators.tagging import NO_SUMMARY
 from reelmark.plans.catalog import catalog_title_variants
 from reelmark.sources.schemas import MODEL_ANSWERS, MOVIE_CATALOG
@@ -38,21 +38,21 @@ def test_a_load_inserts_first_lines_once_and_quarantines_the_rest(spark, table,
         (4, "New", "2001", 8.0, None),
     ]
     lines = table(LINES, [*valid, *invalid, (8, "old", "1990", 10.0, NO_SUMMARY)])
-    assert catalog.load(lines, quarantine) == range(2**33 + 1, 2**33 + 3)
-    assert not catalog.load(lines, quarantine)
+    assert catalog.load(TaggedBatch(lines, quarantine)) == range(2**33 + 1, 2**33 + 3)
+    assert not catalog.load(TaggedBatch(lines, quarantine))
     added = [(2**33 + 1, "New", 2001, Decimal("7.445"), 0b101), (2**33 + 2, "old", 1990, Decimal("10.000"), 0)]
     assert_same_rows(catalog.read(), STORED + added)
     reasons = [(1, "no_title"), (2, "bad_year"), (3, "bad_rating"), (4, "no_summary")]
-    assert_same_rows(spark.read.parquet(quarantine).select("line_id", "refusal"), reasons)
+    assert_same_rows(spark.read.parquet(quarantine).select("line_id", "refusal"), reasons * 2)
 
 
 def test_a_stopped_load_leaves_a_valid_catalog_whose_ids_do_not_change(spark, table, tmp_path, quarantine):
     lines = table(LINES, [(100 - number, f"Movie {number}", "2001", 8.0, "raw") for number in range(6)])
     expected = [(6 - number, f"Movie {number}") for number in reversed(range(6))]
     catalog = Catalog.create(spark, str(tmp_path / "catalog"), VOCABULARY)
-    next(catalog.load_in_steps(lines, quarantine, commits=3))
+    next(catalog.load_in_steps(TaggedBatch(lines, quarantine), commits=3))
     assert_same_rows(catalog.read().select("movie_id", "title"), expected[:2])
-    catalog.load(lines, quarantine, commits=3)
+    catalog.load(TaggedBatch(lines, quarantine), commits=3)
     assert_same_rows(catalog.read().select("movie_id", "title"), expected)
 
 
@@ -64,7 +64,7 @@ def test_lines_without_ids_load_in_file_order(spark, catalog, tmp_path, quaranti
         line % ("Z", "tense") + line % ("Z", "raw") + line % ("F", NO_SUMMARY) + '{"prim'
     )
     (tmp_path / "in" / "2.json").write_text(line % ("A", "bleak") + line % ("Z", "bleak") * 50)
-    catalog.load(without_failed_tagging(read_tagged_lines(spark, str(tmp_path / "in"))), quarantine, FILE_ORDER)
+    catalog.load(TaggedBatch.read(spark, str(tmp_path / "in"), quarantine).without_failed_tagging())
     assert [
         (row.title, row.tag_mask) for row in catalog.read().orderBy("movie_id").collect()[2:]
     ] == [("Z", 4), ("A", 1)]
@@ -77,8 +77,8 @@ def test_an_upsert_keeps_ids_and_tags_and_can_be_repeated(table, catalog, quaran
     lines = table(
         LINES, [(1, "Old", "1990", 5.0, "raw"), (2, "Old", "1990", 6.0, NO_SUMMARY), (3, "New", "2001", 8.0, "raw")]
     )
-    assert_same_rows(catalog.upsert(lines, quarantine), [(7, "updated"), (2**33 + 1, "inserted")])
-    assert catalog.upsert(lines, quarantine).isEmpty()
+    assert_same_rows(catalog.upsert(TaggedBatch(lines, quarantine)), [(7, "updated"), (2**33 + 1, "inserted")])
+    assert catalog.upsert(TaggedBatch(lines, quarantine)).isEmpty()
     changed = [(7, "Old", 1990, Decimal("6.000"), 0b100), (2**33 + 1, "New", 2001, Decimal("8.000"), 0b010)]
     assert_same_rows(catalog.read(), [STORED[1], *changed])
 

@@ -1,7 +1,6 @@
 """Readers and writers. The malformed lines here are made up for the tests."""
 
 import csv
-import gzip
 import json
 import random
 from datetime import datetime, timezone
@@ -16,19 +15,12 @@ from reelmark.sources import schemas
 from reelmark.sources.delimited import MissingColumnsError, keep_columns, read_delimited, read_inferred
 from reelmark.sources.drop_folder import read_tagged_files, read_title_files
 from reelmark.sources.json_lines import write_json_lines
-from tests.awkward_tables import awkward_tables
+from tests.awkward_tables import awkward_tables, write_lines
 from tests.comparison import assert_same_rows
 
 NAMED = schemas.record(tconst=schemas.STRING, primary_title=schemas.STRING)
 
 
-def write_lines(path, lines):
-    path.parent.mkdir(parents=True, exist_ok=True)
-    content = "".join(f"{line}\n" for line in lines).encode()
-    path.write_bytes(gzip.compress(content) if path.suffix == ".gz" else content)
-    return str(path)
-
-
 @pytest.fixture
 def drop_folder(tmp_path):
     folder = tmp_path / "drop folder"
@@ -85,6 +77,14 @@ def test_a_single_file_export_is_ordinary_csv(table, tmp_path):
     assert (header, sorted(rows)) == (["a", "b"], [[" x\ny", "2"], ['He said "hi, you"', "1"]])
 
 
+def test_only_an_earlier_output_is_ever_replaced(table, tmp_path):
+    notes = write_lines(tmp_path / "notes.txt", ["keep me"])
+    for target in (notes, str(tmp_path)):
+        with pytest.raises(FileExistsError):
+            export_csv(table(NAMED, []), target)
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+
+
 def test_json_lines_keep_null_fields_under_camel_case_keys(table, tmp_path):
     write_json_lines(table(NAMED, [("tt1", None)]), str(tmp_path))
     assert json.loads(
@@ -155,4 +155,4 @@ def test_json_values_of_the_wrong_type_are_null_and_other_lines_corrupt(spark, d
         read_tagged_files(spark, drop_folder, quarantine).drop("file_path"),
         [(False, *(usual | change).values()) for change in changes] + [(True, *[None] * 5)] * len(corrupt),
     )
-    assert_same_rows(spark.read.parquet(quarantine), [("deep/er/tagged.json", line) for line in corrupt])
+    assert_same_rows(spark.read.parquet(quarantine).drop("batch"), [("deep/er/tagged.json", line) for line in corrupt])

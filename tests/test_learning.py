@@ -124,7 +124,7 @@ def test_everything_is_predicted_without_any_train_rows(table, awkward, tmp_path
 
 
 def test_cells_are_tight_and_their_means_are_stored(spark, tables, tmp_path):
-    cells = clustering.cluster_points(tables.points, str(tmp_path)).toArrow().to_pandas()
+    cells = clustering.cluster_points(tables.points, str(tmp_path / "means")).toArrow().to_pandas()
     embeddings = dict(sql_rows("SELECT point_id, embedding FROM movie_vectors", tables.folder))
     assert sorted(cells.point_id) == sorted(point_id for point_id, embedding in embeddings.items() if any(embedding))
     units = np.array([embeddings[point_id] for point_id in cells.point_id])
@@ -134,10 +134,14 @@ def test_cells_are_tight_and_their_means_are_stored(spark, tables, tmp_path):
     assert np.allclose(cells.squared_distance, distances[np.arange(len(units)), cells.cell])
     assert np.mean(distances.argmin(axis=1) == cells.cell) >= 0.97
     assert cells.squared_distance.sum() <= 0.7 * ((units - units.mean(axis=0)) ** 2).sum()
-    assert np.allclose([row.mean for row in spark.read.parquet(str(tmp_path)).orderBy("cell").collect()], means)
+    assert np.allclose(
+        [row.mean for row in spark.read.parquet(str(tmp_path / "means")).orderBy("cell").collect()], means
+    )
 
 
 @pytest.mark.parametrize("copies", [0, 1, 3])
 def test_fewer_points_than_cells(table, tmp_path, copies):
     points = table("point_id long, embedding array<float>", [(-1, [0.0, 0.0]), *enumerate([[3.0, 4.0]] * copies)])
-    assert_same_rows(clustering.cluster_points(points, str(tmp_path)), [(number, 0, 0.0) for number in range(copies)])
+    assert_same_rows(
+        clustering.cluster_points(points, str(tmp_path / "means")), [(number, 0, 0.0) for number in range(copies)]
+    )

@@ -12,9 +12,10 @@ from reelmark.operators.tiles import TileLimits
 from reelmark.sources.schemas import MOVIE_CATALOG
 from tests.comparison import assert_same_rows
 
-SMALL_TILES = TileLimits(max_queries=40, max_items=70, min_pairs=1)
+SMALL_TILES = TileLimits(max_queries=40, max_items=70, min_pairs=1, max_broadcast_queries=0)
 METHODS = {
     "tiles": OverlapCosts(max_tags=0, tiles=SMALL_TILES),
+    "scan": OverlapCosts(max_tags=0, tiles=TileLimits(max_items=70)),
     "subsets": OverlapCosts(pairs_per_subset=0, max_depth=1000),
     "mixed": OverlapCosts(pairs_per_subset=0, max_tags=4, max_depth=5, tiles=SMALL_TILES),
 }
