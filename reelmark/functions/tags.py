@@ -59,15 +59,15 @@ class Vocabulary:
         return constant(self.tags, "array<string>")
 
     def is_tag(self, item: ColumnOrName) -> Column:
-        return F.array_contains(self.as_array(), as_column(item))
+        return as_column(item).isin(*self.tags)
 
     def known(self, items: ColumnOrName) -> Column:
         """The distinct items that are tags, in their own order."""
-        return F.array_intersect(items, self.as_array())
+        return F.array_distinct(F.filter(items, self.is_tag))
 
     def unknown(self, items: ColumnOrName) -> Column:
         """The distinct items that are not tags, in their own order."""
-        return F.array_except(items, self.as_array())
+        return F.array_distinct(F.filter(items, lambda item: ~self.is_tag(item)))
 
     def encode(self, items: ColumnOrName) -> Column:
         """The mask of an array of items. Null, unknown and repeated items add nothing."""
@@ -118,6 +118,12 @@ def mask_from_bit_string(bit_string: ColumnOrName) -> Column:
     return F.conv(bit_string, 2, 10).cast("long")
 
 
+def set_bits(mask: ColumnOrName) -> Column:
+    """The powers of two that add up to a mask, highest first."""
+    every_bit = constant([1 << bit for bit in reversed(range(MAX_TAGS))], "array<bigint>")
+    return F.filter(every_bit, lambda bit: as_column(mask).bitwiseAND(bit) != 0)
+
+
 def tag_count(mask: ColumnOrName) -> Column:
     return F.bit_count(mask).cast("int")
 

@@ -51,7 +51,7 @@ def best_by_linear_score(
 
 def one_row_per_tag(predictions: DataFrame, key: str, described_by: str) -> DataFrame:
     """Spread the ``tags`` array over rows with a ``tag_rank`` from 1."""
-    ranked = predictions.select(key, described_by, F.posexplode("tags").alias("position", "tag"))
+    ranked = predictions.select(key, described_by, F.posexplode_outer("tags").alias("position", "tag"))
     return ranked.select(key, (F.col("position") + 1).alias("tag_rank"), described_by, "tag")
 
 

@@ -33,7 +33,7 @@ def learn(
         .distinct()
         .select(item_set("first_answer").alias("items"))
         .withColumn("tag_mask", vocabulary.encode("items"))
-        .select("tag_mask", F.explode("items").alias("word"))
+        .select("tag_mask", F.explode_outer("items").alias("word"))
         .groupBy("word")
         .agg(F.count("*").alias("answers"), vocabulary.count_each("tag_mask").alias("neighbours"))
     )

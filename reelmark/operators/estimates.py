@@ -31,19 +31,17 @@ def vote_quantiles(
     )
 
 
-def people_per_genre(titles: DataFrame, credits: DataFrame, sketch_bits: int = 14) -> DataFrame:
-    """Credits and estimated distinct people per genre and category.
-
-    A HyperLogLog sketch of 2^14 buckets has a standard error of 0.8%.
-    """
+def people_per_genre(titles: DataFrame, credits: DataFrame, standard_error: float = 0.0125) -> DataFrame:
+    """Credits per genre and category, and a HyperLogLog estimate of their distinct people."""
     genres = titles.select("tconst", parse_genres("genres").alias("genres"))
     return (
         lookup(credits, genres, "tconst")
-        .select(F.explode("genres").alias("genre"), or_unknown("category").alias("category"), "nconst")
+        .select(F.explode_outer("genres").alias("genre"), or_unknown("category").alias("category"), "nconst")
+        .where(F.isnotnull("genre"))
         .groupBy("genre", "category")
         .agg(
             F.count("*").alias("credit_rows"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("nconst"), sketch_bits)).alias("people"),
+            F.approx_count_distinct("nconst", standard_error).alias("people"),
         )
     )
 

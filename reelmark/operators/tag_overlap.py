@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.columns import constant
 from reelmark.functions.scores import comparable
-from reelmark.functions.tags import MAX_TAGS, tag_count
+from reelmark.functions.tags import MAX_TAGS, set_bits, tag_count
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.partitions import spread
@@ -185,9 +185,8 @@ def _score(mask: str, bit_weights: Sequence[float] | None) -> Column:
 
 def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
     """One row per non-empty ``subset`` of each mask."""
-    every_bit = constant([1 << bit for bit in range(MAX_TAGS)], "array<bigint>")
     subsets = F.aggregate(
-        F.filter(every_bit, lambda bit: F.col(mask).bitwiseAND(bit) != 0),
+        set_bits(mask),
         constant([0], "array<bigint>"),
         lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset.bitwiseOR(bit))),
     )

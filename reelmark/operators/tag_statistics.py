@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.columns import constant
 from reelmark.functions.ratings import TOP_RATED
-from reelmark.functions.tags import Vocabulary, tag_count
+from reelmark.functions.tags import Vocabulary, set_bits, tag_count
 from reelmark.functions.text import parse_genres, parse_year
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import number_per_key
@@ -41,7 +41,7 @@ def cooccurrence(catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return (
         _tagged(catalog)
         .select(vocabulary.indexes("tag_mask").alias("indexes"))
-        .select("indexes", F.posexplode("indexes").alias("position", "a"))
+        .select("indexes", F.posexplode_outer("indexes").alias("position", "a"))
         .select("a", F.explode(F.slice("indexes", F.col("position") + 2, vocabulary.width)).alias("b"))
         .groupBy("a", "b")
         .count()
@@ -100,14 +100,14 @@ def frequent_sets(
     Sets grow one tag at a time, and only frequent sets grow further (the Apriori principle). A set
     is a mask and is only extended by lower bits, so each is reached exactly once per movie.
     """
-    per_mask = _tagged(catalog).groupBy("tag_mask").agg(F.count("*").alias("movies"))
-    masks, totals = materialize_measured(spread(per_mask, "tag_mask", "movies"), tagged=F.sum("movies"))
+    per_mask = spread(_tagged(catalog).groupBy("tag_mask").agg(F.count("*").alias("movies")), "tag_mask", "movies")
+    masks, totals = materialize_measured(
+        per_mask.select("movies", set_bits("tag_mask").alias("lower_bits")), tagged=F.sum("movies")
+    )
     tagged = totals["tagged"] or 1
     needed = max(min_movies, math.ceil(tagged * min_share))
 
-    all_bits = constant(list(vocabulary.bits.values()), "array<bigint>")
-    own_bits = F.filter(all_bits, lambda bit: F.col("tag_mask").bitwiseAND(bit) != 0)
-    occurrences = _extend(masks.select("movies", own_bits.alias("lower_bits"), F.lit(0).cast("long").alias("tag_set")))
+    occurrences = _extend(masks.withColumn("tag_set", F.lit(0).cast("long")))
     levels = []
     while True:
         occurrences = _extend(occurrences)

@@ -187,3 +187,13 @@ def test_a_late_request_merges_the_sessions_on_both_sides(spark, run_with_crash,
     )
     expected = [(7, at(0), at(60), 3, 3), (7, at(90, 1), at(90, 1), 1, 0), (8, at(1), at(20), 2, 0)]
     assert_same_rows(sessions.read().drop("tag_mask"), expected)
+
+
+def test_a_stream_with_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, landing, land, tmp_path):
+    sessions = searches.session_table(spark, str(tmp_path / "sessions"))
+    for number in range(2):
+        land(schemas.SEARCH_REQUESTS, [request(number, at(number), [])])
+        arriving = arriving_rows(spark, f"{landing}/file-{number}*", schemas.SEARCH_REQUESTS)
+        schedule = Schedule(str(tmp_path / f"checkpoint-{number}"))
+        searches.keep_sessions(arriving, VOCABULARY, sessions, schedule).awaitTermination()
+    assert_same_rows(sessions.read().select("requests"), [(2,)])
