@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.text import or_unknown, parse_genres, parse_year
 from reelmark.learning import common
 from reelmark.operators.credits import DIRECTOR, PERFORMERS
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.sources import storage
 from reelmark.sources.scratch import materialize, materialize_measured
 
@@ -67,7 +67,7 @@ def learn(titles: DataFrame, ratings: DataFrame, credits: DataFrame, folder: str
     mean = train["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
 
     surpluses = described.where(is_train).select("tconst", (F.col("average_rating") - mean).alias("own_surplus"))
-    roles = materialize(lookup(_roles(credits), surpluses, "tconst", "left"))
+    roles = materialize(lookup(_roles(credits), surpluses, "tconst", "left", find_hot_keys(credits, "tconst")))
     people = (
         roles.where(F.isnotnull("own_surplus"))
         .groupBy("nconst")
@@ -121,7 +121,8 @@ def _with_track_records(titles: DataFrame, roles: DataFrame, people: DataFrame)
     others = F.col("rated_titles") - F.isnotnull("own_surplus").cast("int")
     record = F.zeroifnull((F.col("surplus") - F.zeroifnull("own_surplus")) / (others + _SMOOTHING))
     by_role = [F.avg(F.when(F.col("role") == role, record)).alias(name) for role, name in enumerate(_TRACK_RECORDS)]
-    records = lookup(roles, people, "nconst", "left").groupBy("tconst").agg(*by_role)
+    hubs = find_hot_keys(roles, "nconst")
+    records = lookup(roles, people, "nconst", "left", hubs).groupBy("tconst").agg(*by_role)
     return titles.join(records, "tconst", "left").fillna(0.0, list(_TRACK_RECORDS))
 
 

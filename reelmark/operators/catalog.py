@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 
 from reelmark.functions.tags import Vocabulary
 from reelmark.functions.text import parse_year
-from reelmark.operators.joins import lookup, touched_by
+from reelmark.operators.joins import find_hot_keys, lookup, touched_by
 from reelmark.operators.ordering import first_per_key, last_per_key
 from reelmark.sources.schemas import MOVIE_KEY, RATING
 
@@ -80,7 +80,8 @@ def load_outcomes(checked: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("line_id") > F.col("first_line_id"), "repeat")
         .otherwise("insert")
     )
-    return lookup(checked, fates, MOVIE_KEY, "left").select(
+    lines = checked.select("line_id", "refusal", *MOVIE_KEY)
+    return lookup(lines, fates, MOVIE_KEY, "left", find_hot_keys(lines, *MOVIE_KEY)).select(
         "line_id",
         outcome.alias("outcome"),
         *[F.when(is_accepted, F.col(name)).alias(name) for name in ("stored_id", "first_line_id")],

@@ -10,9 +10,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.partitions import in_blocks
-from reelmark.sources.scratch import materialize_measured
+from reelmark.sources.scratch import materialize, materialize_measured
 
 BLOCK_EDGES = 1_000_000
 # Prefixes that keep the two kinds of id apart, and sort every title before every person.
@@ -62,8 +62,9 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
 
     labels = passes.pop()
     for earlier in reversed(passes):
-        final = labels.select(F.col("node").alias("root"), F.col("root").alias("final_root"))
-        labels = lookup(earlier, final, "root", "left").select("node", F.coalesce("final_root", "root").alias("root"))
+        final = materialize(labels.select(F.col("node").alias("root"), F.col("root").alias("final_root")))
+        relabelled = lookup(earlier, final, "root", "left", find_hot_keys(earlier, "root"))
+        labels = relabelled.select("node", F.coalesce("final_root", "root").alias("root"))
     return labels
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.functions.text import present
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.ranking import with_ratings
 from reelmark.sources.scratch import materialize
@@ -23,8 +23,9 @@ def credit_cards(movies: DataFrame, credits: DataFrame, cast_size: int = 3) -> D
     gathered per movie, so a film with an enormous cast needs no large task.
     """
     movies = materialize(movies.select("tconst"))
+    billed = credits.select("tconst", "nconst", "category", "ordering")
     people = materialize(
-        lookup(credits, movies, "tconst", "left_semi")
+        lookup(billed, movies, "tconst", "left_semi", find_hot_keys(credits, "tconst"))
         .groupBy("tconst", "nconst")
         .agg(
             F.count("*").alias("credit_rows"),
@@ -49,8 +50,9 @@ def credit_cards(movies: DataFrame, credits: DataFrame, cast_size: int = 3) -> D
 def leaderboard(movies: DataFrame, credits: DataFrame, count: int = 20) -> DataFrame:
     """For each credit category, the people credited on the most of ``movies``."""
     roles = credits.where(present("category").isNotNull()).select("category", "nconst", "tconst").distinct()
+    figures = materialize(movies.select("tconst", "average_rating", "num_votes"))
     people = (
-        lookup(roles, materialize(movies.select("tconst", "average_rating", "num_votes")), "tconst", "left")
+        lookup(roles, figures, "tconst", "left", find_hot_keys(credits, "tconst"))
         .groupBy("category", "nconst")
         .agg(
             F.count("num_votes").alias("top_movies"),
@@ -122,15 +124,16 @@ def _roles_of_returning_people(movies: DataFrame, credits: DataFrame) -> DataFra
     cast_and_directors = credits.where(F.col("category").isin(DIRECTOR, *PERFORMERS)).select(
         "tconst", "nconst", (F.col("category") == DIRECTOR).alias("directs")
     )
-    roles = materialize(lookup(cast_and_directors, movies, "tconst").distinct())
+    crowds, hubs = find_hot_keys(credits, "tconst"), find_hot_keys(cast_and_directors, "nconst", "directs")
+    roles = materialize(lookup(cast_and_directors, movies, "tconst", hot_keys=crowds).distinct())
     crowding = roles.groupBy("tconst").agg(
         (F.count_if("directs").cast("double") * F.count_if(~F.col("directs"))).alias("pairs")
     )
     returning = (
-        lookup(roles, crowding.where(F.col("pairs") > 0), "tconst")
+        lookup(roles, crowding.where(F.col("pairs") > 0), "tconst", hot_keys=crowds)
         .groupBy("nconst", "directs")
         .agg(F.count("*").alias("movies"), F.max(F.struct("pairs", "tconst")).alias("held_back"))
         .where(F.col("movies") >= 2)
         .drop("movies")
     )
-    return materialize(lookup(roles, returning, ["nconst", "directs"]))
+    return materialize(lookup(roles, returning, ["nconst", "directs"], hot_keys=hubs))

@@ -13,6 +13,7 @@ from reelmark.functions.columns import constant
 from reelmark.functions.text import present
 from reelmark.operators.joins import lookup
 from reelmark.operators.ranking import typed_titles
+from reelmark.sources.scratch import materialize
 
 # Header names that a title file needs, and the columns they become.
 TITLE_HEADERS = {
@@ -39,7 +40,7 @@ def attach_headers(numbered_lines: DataFrame) -> DataFrame:
     """The lines of the delimited files in a ``(file_path, line_no, line_text)`` table, with headers."""
     lines = numbered_lines.where(F.col("file_path").rlike(r"\.[ct]sv(\.gz)?\z"))
     headers = lines.where(F.col("line_no") == 1).select("file_path", F.col("line_text").alias("header_text"))
-    return lookup(lines.drop("line_no"), with_header_fields(headers), "file_path")
+    return lookup(lines.drop("line_no"), materialize(with_header_fields(headers)), "file_path")
 
 
 def classify(lines: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.columns import constant
 from reelmark.functions.tags import Vocabulary
 from reelmark.functions.text import or_unknown, parse_genres
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 
 PERCENTILES = (50, 75, 90, 95, 99)
 
@@ -34,8 +34,9 @@ def vote_quantiles(
 def people_per_genre(titles: DataFrame, credits: DataFrame, standard_error: float = 0.0125) -> DataFrame:
     """Credits per genre and category, and a HyperLogLog estimate of their distinct people."""
     genres = titles.select("tconst", parse_genres("genres").alias("genres"))
+    roles = credits.select("tconst", "nconst", "category")
     return (
-        lookup(credits, genres, "tconst")
+        lookup(roles, genres, "tconst", hot_keys=find_hot_keys(roles, "tconst"))
         .select(F.explode_outer("genres").alias("genre"), or_unknown("category").alias("category"), "nconst")
         .where(F.isnotnull("genre"))
         .groupBy("genre", "category")

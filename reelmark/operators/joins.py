@@ -7,49 +7,57 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.sources.scratch import materialize
+from reelmark.operators.partitions import task_count
 
-ROWS_PER_SALT = 100_000
-MOST_SALTED_KEYS = 10_000
+# A key is hot above this many rows. Beyond the hottest thousand, no key can hold over 0.1% of a table.
+HOT_KEY_ROWS = 20_000
+MOST_HOT_KEYS = 1_000
+_SAMPLED_SHARE = 0.002
+_SALTS_PER_TASK = 16
+_MOST_COPIES = 500_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
+def find_hot_keys(rows: DataFrame, *keys: str, row_count: str | None = None) -> list[int]:
+    """Hashes of the keys that are worth salting in a ``lookup``. They affect its speed, never its result.
 
-    Null keys match each other. Nothing is broadcast on trust: Spark broadcasts a side that is
-    small, and otherwise shuffles both and splits the partitions of hot keys across tasks.
-
-    Adaptive execution only splits a join that owns both of its shuffles, which a plain join next
-    to an aggregation on the same key does not. A null-safe join shuffles on keys of its own, so
-    it can always be split, and an aggregation after it still combines rows before it shuffles.
+    Keys are counted in a sample, unless ``rows`` has one row per key with its ``row_count``.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"The left side of a {how} join cannot be split")
-    renamed = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    key = F.xxhash64(*keys).alias("key")
+    if row_count:
+        counts = rows.select(key, F.col(row_count).alias("rows"))
+    else:
+        sample = rows.select(*keys).sample(_SAMPLED_SHARE, seed=1)
+        counts = sample.groupBy(key).agg((F.count("*") / _SAMPLED_SHARE).alias("rows"))
+    return [row.key for row in counts.where(F.col("rows") > HOT_KEY_ROWS).orderBy(F.desc("rows")).take(MOST_HOT_KEYS)]
 
 
-def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], row_count: str, how: str = "inner"
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", hot_keys: Sequence[int] = ()
 ) -> DataFrame:
-    """``lookup`` for a stored ``table`` with one row per key, whose ``row_count`` says how many rows have it.
+    """Join ``rows``, in which a few keys may dominate, to a ``table`` with few rows per key.
 
-    The rows of a hot key are dealt out over several salts and its table row is copied to each, so
-    the join is even whatever the session's adaptive settings are. Only the hottest keys are salted,
-    which bounds the broadcast: no other key can hold more than 1 / ``MOST_SALTED_KEYS`` of the rows.
+    Null keys match each other. Nothing is broadcast on trust: Spark broadcasts a side that it
+    knows to be small, and otherwise shuffles both.
+
+    The rows of the given ``hot_keys`` are salted over all tasks, and their table rows copied to
+    each salt. Any other skew is left to adaptive execution. That only splits a join which owns both
+    of its shuffles, and a plain join next to an aggregation on the same key does not. A null-safe
+    join shuffles on keys of its own, so it can be split, and an aggregation after it still combines
+    rows before it shuffles.
     """
-    hot = table.where(F.col(row_count) > ROWS_PER_SALT)
-    if hot.isEmpty():
-        return lookup(rows, table, keys, how)
-    hottest = hot.orderBy(F.desc(row_count), *keys).limit(MOST_SALTED_KEYS)
-    salts = F.broadcast(hottest.select(*keys, F.ceil(F.col(row_count) / ROWS_PER_SALT).alias("_salts")))
-    # A hash, unlike a random number, sends a row to the same task when it has to be computed again.
-    own_salt = F.when(F.isnull("_salts"), 0).otherwise(F.pmod(F.xxhash64(*rows.columns), "_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1))
-    dealt = lookup(rows, salts, keys, "left").withColumn("_salt", own_salt).drop("_salts")
-    copied = materialize(lookup(table, salts, keys, "left").withColumn("_salt", every_salt).drop("_salts"))
-    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"The left side of a {how} join cannot be split")
+    keys = [on] if isinstance(on, str) else list(on)
+    if hot_keys:
+        is_hot = F.xxhash64(*keys).isin(*hot_keys)
+        salts = min(_SALTS_PER_TASK * task_count(rows.sparkSession), _MOST_COPIES // len(hot_keys))
+        # A hash, unlike a random number, sends a row to the same task when it has to be computed again.
+        rows = rows.withColumn("_salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0))
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+        keys.append("_salt")
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(table.withColumnsRenamed(renamed), matches, how).drop("_salt", *renamed.values())
 
 
 def touched_by(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.tags import MAX_TAGS
 from reelmark.operators.components import credit_components
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.sources import schemas
 from reelmark.sources.scratch import materialize, materialize_measured
 
@@ -23,12 +23,17 @@ _FIRST_LOOK_AT_REMAINDER = 3
 class LabelRule(Protocol):
     """Picks one ``label`` per ``node`` from the labels offered to it, on Spark or inside a task."""
 
+    # Whether a repeated credit would change the choice, so that repeats have to be removed first.
+    counts_offers: bool
+
     def choose(self, offers: DataFrame, node: str) -> DataFrame: ...
 
     def choose_in_task(self, offers: pd.DataFrame, node: str) -> pd.DataFrame: ...
 
 
 class SmallestLabel:
+    counts_offers = False
+
     def choose(self, offers: DataFrame, node: str) -> DataFrame:
         return offers.groupBy(node).agg(F.min("label").alias("label"))
 
@@ -39,6 +44,8 @@ class SmallestLabel:
 class CommonestLabel:
     """The tag index that is offered most often; ties go to the lowest."""
 
+    counts_offers = True
+
     def choose(self, offers: DataFrame, node: str) -> DataFrame:
         votes = offers.groupBy(node, "label").count()
         return votes.groupBy(node).agg(F.max_by("label", F.col("count") * MAX_TAGS - F.col("label")).alias("label"))
@@ -49,7 +56,7 @@ class CommonestLabel:
 
 
 def spread_labels(
-    seeds: DataFrame, edges: DataFrame, rule: LabelRule, edges_per_task: int = EDGES_PER_TASK
+    seeds: DataFrame, credits: DataFrame, rule: LabelRule, edges_per_task: int = EDGES_PER_TASK
 ) -> DataFrame:
     """Every title within reach of the ``seeds``, with its ``label`` and the ``wave`` that gave it.
 
@@ -59,6 +66,10 @@ def spread_labels(
     A few waves use up the well-connected core. What is left then falls into many small pieces,
     such as long thin chains, which tasks finish side by side instead of paying a Spark job per hop.
     """
+    crowds, hubs = find_hot_keys(credits, "tconst"), find_hot_keys(credits, "nconst")
+    edges = credits.select("tconst", "nconst")
+    if rule.counts_offers:
+        edges = edges.distinct()
     titles = materialize(seeds)
     reached = [titles.withColumn("wave", F.lit(0))]
     next_look = _FIRST_LOOK_AT_REMAINDER
@@ -68,8 +79,9 @@ def spread_labels(
             if rest is not None:
                 return reduce(DataFrame.union, [*reached, rest])
             reached, next_look = [materialize(reduce(DataFrame.union, reached))], 2 * wave
-        people = rule.choose(lookup(edges, titles, "tconst"), "nconst")
-        offers = materialize(lookup(lookup(edges, titles, "tconst", "left_anti"), people, "nconst", "left"))
+        people = rule.choose(lookup(edges, titles, "tconst", hot_keys=crowds), "nconst")
+        unused = lookup(edges, titles, "tconst", "left_anti", crowds)
+        offers = materialize(lookup(unused, people, "nconst", "left", hubs))
         titles, found = materialize_measured(
             rule.choose(offers.where(F.isnotnull("label")), "tconst"), titles=F.count("*")
         )

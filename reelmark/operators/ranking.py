@@ -12,7 +12,7 @@ from reelmark.functions.columns import constant
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.functions.scores import comparable
 from reelmark.functions.text import UNKNOWN, or_unknown, parse_genres, parse_year, present
-from reelmark.operators.joins import lookup, salted_lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import number_rows, top_per_key
 from reelmark.sources.scratch import materialize
 
@@ -63,7 +63,8 @@ def with_credits(counted_movies: DataFrame, credits: DataFrame) -> DataFrame:
     """
     slim = credits.select("tconst", *[present(name).alias(name) for name in CREDIT_COLUMNS])
     uncredited = counted_movies.where(F.col("credit_rows") == 0)
-    credited = salted_lookup(slim, counted_movies, ["tconst"], "credit_rows")
+    crowds = find_hot_keys(counted_movies, "tconst", row_count="credit_rows")
+    credited = lookup(slim, counted_movies, "tconst", hot_keys=crowds)
     return uncredited.unionByName(credited, allowMissingColumns=True).drop("credit_rows")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from reelmark.functions.tags import Vocabulary, replace_synonyms, shared_tag_count, tag_count
 from reelmark.functions.text import strip
 from reelmark.operators.hits import DEFAULT_HITS, without_self
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import number_rows
 from reelmark.operators.tag_overlap import SEARCH_KEY, best_movies, count_matches
 from reelmark.operators.tag_statistics import tag_frequencies
@@ -68,8 +68,7 @@ def answer_searches(searches: DataFrame, catalog: DataFrame, *movie_columns: str
     hits = best_movies(searches, catalog).withColumnRenamed("score", "match_count")
     if movie_columns:
         hits = lookup(hits, catalog.select("movie_id", *movie_columns), "movie_id")
-    answered = lookup(searches, hits, SEARCH_KEY)
-    return answered.select("request_id", "hit_rank", "movie_id", *movie_columns, "match_count")
+    return _hand_out(hits, searches).select("request_id", "hit_rank", "movie_id", *movie_columns, "match_count")
 
 
 def search_batch(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -90,7 +89,7 @@ def search_by_rarity(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabu
     tagged, frequencies = tag_frequencies(catalog, vocabulary)
     bit_weights = [math.log(1 + tagged / max(movies, 1)) for movies in reversed(frequencies)]
     searches = _logged_searches(requests, vocabulary)
-    hits = lookup(searches, best_movies(searches, catalog, bit_weights), SEARCH_KEY)
+    hits = _hand_out(best_movies(searches, catalog, bit_weights), searches)
     return hits.select("request_id", "hit_rank", "movie_id", "score")
 
 
@@ -138,6 +137,11 @@ def _hit_order() -> list[Column]:
     return [F.desc("match_count"), F.desc("rating"), F.asc("movie_id")]
 
 
+def _hand_out(hits: DataFrame, searches: DataFrame) -> DataFrame:
+    """Give each request the hits of its search. A popular search is salted."""
+    return lookup(searches, hits, SEARCH_KEY, hot_keys=find_hot_keys(searches, *SEARCH_KEY))
+
+
 def _logged_searches(requests: DataFrame, vocabulary: Vocabulary, *kept: str) -> DataFrame:
     """``as_searches`` without repeats, stored so that the wide log is read and encoded only once."""
     return materialize(as_searches(requests, vocabulary, *kept).distinct())

@@ -12,7 +12,7 @@ from reelmark.functions.tags import FEWEST_ANSWER_TAGS, Vocabulary
 from reelmark.functions.text import UNKNOWN, fill_template, is_blank, split_items
 from reelmark.functions.time import SECONDS_PER_HOUR
 from reelmark.models.base import CLASSIFY, DEFAULT_TEMPLATES, INTERPRET, REPAIR, ChatClient, Model, Prompt, Templates
-from reelmark.operators.joins import lookup, salted_lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.model_calls import Call, call_model
 from reelmark.operators.ordering import last_per_key
 from reelmark.sources.schemas import MOVIE_KEY, STRING
@@ -91,7 +91,8 @@ def with_summaries(rows: DataFrame, answered_movies: DataFrame) -> DataFrame:
     key = ["primary_title", "start_year"]
     answers = answered_movies.select(*MOVIE_KEY, "ranked_rows", summary(), F.isnull("final_answer").alias("failed"))
     stored = materialize(answers.withColumnsRenamed(dict(zip(MOVIE_KEY, key))))
-    return salted_lookup(rows.drop("summary", "failed"), stored, key, "ranked_rows", "left").drop("ranked_rows")
+    crowds = find_hot_keys(stored, *key, row_count="ranked_rows")
+    return lookup(rows.drop("summary", "failed"), stored.drop("ranked_rows"), key, "left", crowds)
 
 
 def tag_rows(rows: DataFrame, tagger: Tagger) -> DataFrame:

@@ -3,16 +3,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from reelmark.operators import joins
 from reelmark.operators.credits import repeat_collaborations
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import number_per_key, number_rows, top_per_key
 from reelmark.operators.ranking import rank_movies
 from reelmark.operators.tagging import tag_rows
 from reelmark.plans.ranking import top_rated_movies
 from reelmark.plans.search import search_by_tags
 from reelmark.sources import schemas
-from tests.comparison import assert_same_rows, physical_plan
+from tests.comparison import assert_same_rows, assert_same_table, physical_plan
 
 ROWS = 90_000
 
@@ -54,9 +53,18 @@ def test_a_lookup_matches_null_keys(table):
 
 
 @pytest.fixture
-def without_adaptive_help(configure, monkeypatch):
+def without_adaptive_help(configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 500)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_a_sampled_hot_key_and_changes_no_result(table, skewed, without_adaptive_help, how):
+    hot_keys = find_hot_keys(skewed, "key")
+    assert len(hot_keys) == 1
+    some = table("key string, note int", [("0", 1), ("0", 2), ("1", 3), ("unused", 4)])
+    assert_same_table(lookup(skewed, some, "key", how, hot_keys).toArrow(), lookup(skewed, some, "key", how).toArrow())
+    keys = table("key string", [("unused",)]) if how == "left_anti" else skewed.select("key").distinct()
+    assert largest_task_share(lookup(skewed, keys, "key", how, hot_keys)) < 0.1
 
 
 def test_the_tagging_job_spreads_a_crowd_film_over_tasks(skewed, without_adaptive_help, tagger):
