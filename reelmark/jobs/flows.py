@@ -86,9 +86,7 @@ class Flow:
 
     def _claim_work_folder(self, catalog_path: str) -> None:
         """Refuse to resume from stages that were run with other settings."""
-        settings = {
-            "dumps": self.dumps, "catalog": catalog_path, "model": self.tagger.model.name
-        } | asdict(self.thresholds)
+        settings = dict(asdict(self.thresholds), dumps=self.dumps, catalog=catalog_path, model=self.tagger.model.name)
         record = self._path("_settings.json")
         if not storage.exists(self.spark, self._path("_finished")):
             storage.write_json(self.spark, record, settings)

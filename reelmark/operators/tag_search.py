@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.tags import Vocabulary, replace_synonyms, shared_tag_count, tag_count
@@ -39,7 +39,8 @@ def search(
     With ``min_match=0``, well-rated movies that share no tag fill up a short result.
     """
     best = with_match_count(catalog, vocabulary.mask_of(tags), min_match).orderBy(*_hit_order()).limit(max(limit, 0))
-    return best.select(F.row_number().over(Window.orderBy(*_hit_order())).alias("hit_rank"), *_HIT_COLUMNS)
+    # The hits leave the limit as one sorted partition, in which row ids count from 0.
+    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("hit_rank"), *_HIT_COLUMNS)
 
 
 def rank_all_matches(catalog: DataFrame, vocabulary: Vocabulary, tags: Iterable[str | None]) -> DataFrame:

@@ -1,7 +1,9 @@
 """CSV and TSV files with a header line, plain or gzipped.
 
-The CSV dialect is lossless: inner quotes are doubled, a null is an empty field and empty text is
-``""``. The TSV dialect is that of the dumps: nothing is quoted and ``\\N`` marks a missing value.
+In the CSV dialect, inner quotes are doubled, a null is an empty field and empty text is ``""``.
+That is lossless except in a file of one column, where readers would skip a null as a blank line:
+there both are written as ``""`` and read as null. The TSV dialect is that of the dumps: nothing is
+quoted and ``\\N`` marks a missing value.
 """
 
 from __future__ import annotations
@@ -74,6 +76,8 @@ def read_delimited(
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
     """Read back what ``write_csv`` wrote with this schema, failing on any row that does not fit."""
     reader = spark.read.options(header=True, enforceSchema=False, **_CSV_READ)
+    if len(schema) == 1:
+        reader = reader.option("nullValue", "")
     return reader.csv(path, schema, multiLine=multiline, lineSep="\n", mode="FAILFAST")
 
 
@@ -90,7 +94,8 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     writes them all.
     """
     parts = rows.repartition(1) if single_file else rows
-    storage.replacing(parts, path).format("csv").options(header=True, lineSep="\n", **_CSV).save()
+    options = {**_CSV, "header": True, "lineSep": "\n", "quoteAll": len(rows.columns) == 1}
+    storage.replacing(parts, path).format("csv").options(**options).save()
 
 
 def _reader(spark: SparkSession, path: str):

@@ -1,7 +1,7 @@
 """Parquet tables that a job can change without ever exposing a half-written state.
 
 Every write goes to a new folder and is published by creating an empty marker file of the same
-name. Nothing is renamed or overwritten, so this also holds on object stores, and a job that stops
+name. Published files are never touched again, so even on an object store a job that stops
 early leaves the table as it was. A table takes one writer at a time.
 """
 
@@ -48,8 +48,12 @@ class StoredTable:
 
     def create(self, rows: DataFrame | None = None) -> StoredTable:
         """Start the table with ``rows``, or empty, unless it exists already."""
-        if not self.exists():
-            self._commit("replace", None if rows is None else self._conform(rows), "")
+        if self.exists():
+            return self
+        if rows is None:
+            self._commit("empty", None, "")
+        else:
+            self.replace(rows)
         return self
 
     def read(self) -> DataFrame:
@@ -102,7 +106,7 @@ class StoredTable:
         if label and any(commit.label == label for commit in commits):
             return
         number = len(commits)
-        name = f"{number:010d}.{kind if rows is not None else 'empty'}.{uuid.uuid4().hex[:12]}.{label or 'data'}"
+        name = f"{number:010d}.{kind}.{uuid.uuid4().hex[:12]}.{label or 'data'}"
         if kind == "merge":
             rows = rows.withColumn("commit_number", F.lit(number).cast("long"))
         if rows is not None:

@@ -69,6 +69,11 @@ def test_any_text_survives_a_csv_export(table, tmp_path):
     assert_same_rows(export_csv(table("a string, at timestamp, b string", rows), target), rows)
 
 
+def test_an_export_of_one_column_loses_no_row(table, tmp_path):
+    rows = [("a",), (None,), (" ",)]
+    assert_same_rows(export_csv(table("x string", rows), str(tmp_path)), rows)
+
+
 def test_a_single_file_export_is_ordinary_csv(table, tmp_path):
     export_csv(table("a string, b int", [('He said "hi, you"', 1), (" x\ny", 2)]), str(tmp_path), single_file=True)
     (part,) = tmp_path.glob("part-*")
