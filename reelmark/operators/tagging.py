@@ -131,7 +131,8 @@ def tag_wishes(requests: DataFrame, tagger: Tagger) -> DataFrame:
     """
     wishes = requests.where(F.isnotnull("query_text")).select("request_id", "query_text")
     texts = wishes.where(~is_blank("query_text")).select("query_text").distinct()
-    answered = lookup(wishes.distinct(), materialize(tagger.interpret(texts)), "query_text", "left")
+    popular = find_hot_keys(wishes, "query_text")
+    answered = lookup(wishes.distinct(), materialize(tagger.interpret(texts)), "query_text", "left", popular)
     status = (
         F.when(F.isnull("tags"), "blank")
         .when(F.isnotnull("error_kind"), "failed")

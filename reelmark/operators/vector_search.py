@@ -18,7 +18,7 @@ from reelmark.functions.vectors import DIMENSIONS, has_direction, is_usable, req
 from reelmark.models.base import EmbeddingClient, Model
 from reelmark.operators.embedding import embed_texts
 from reelmark.operators.hits import BLANK_QUERY, DEFAULT_HITS, ERROR, render_pages
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.operators.top_scores import RunningBest, row_chunks
@@ -176,7 +176,8 @@ def _search_texts(
         .select("*", query_key("collection_name", "query_text"), is_blank("query_text").alias("is_blank"))
     )
     vectors = materialize(embed_texts(requests, "query_text", embedder, dimensions))
-    searches = materialize(lookup(wishes, vectors, "query_text", "left").drop("query_text"))
+    popular = find_hot_keys(requests.where(F.isnotnull("query_text")), "query_text")
+    searches = materialize(lookup(wishes, vectors, "query_text", "left", popular).drop("query_text"))
     queries = searches.where(has_direction("vector")).select("query_key", "collection_name", "vector").distinct()
     return searches, nearest_points(queries, searchable_points(points), count)
 

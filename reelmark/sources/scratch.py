@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from reelmark.sources import storage
 
-_run_folders: dict[str, str] = {}
+_run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -66,12 +66,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
 
 def _run_folder(spark: SparkSession) -> str:
     """This application's own subfolder, made on first use and removed when the JVM exits."""
-    application = spark.sparkContext.applicationId
+    root = checkpoint_root(spark)
+    run = spark.sparkContext.applicationId, root
     with _run_folders_lock:
-        if application not in _run_folders:
-            folder = storage.child(checkpoint_root(spark), f"reelmark-{uuid.uuid4().hex}")
+        if run not in _run_folders:
+            folder = storage.child(root, f"reelmark-{uuid.uuid4().hex}")
             file_system, path = storage.resolve(spark, folder)
             file_system.mkdirs(path)
             file_system.deleteOnExit(path)
-            _run_folders[application] = folder
-        return _run_folders[application]
+            _run_folders[run] = folder
+        return _run_folders[run]
