@@ -32,7 +32,7 @@ def credit_components(credits: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
-    """Each ``node`` of the two-column text table ``edges`` with its ``root``, its component's least node.
+    """Each ``node`` of the two-column table ``edges`` with its ``root``, its component's least node.
 
     Every pass contracts the graph. Tasks first merge what they can see within blocks of edges.
     A node that got several roots then links them, and those links are the next, smaller graph.
@@ -46,9 +46,10 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     def merge_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_merge_block, in_blocks(batches, block_edges))
 
+    node_type = edges.dtypes[0][1]
     passes = []
     while True:
-        local = edges.mapInArrow(merge_blocks, "node string, root string")
+        local = edges.mapInArrow(merge_blocks, f"node {node_type}, root {node_type}")
         merged, found = materialize_measured(
             local.groupBy("node").agg(F.sort_array(F.collect_set("root")).alias("roots")),
             conflicts=F.count_if(F.size("roots") > 1),
@@ -68,17 +69,19 @@ def connected_components(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> Da
     return labels
 
 
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Vectorised union-find: link each pair of nodes, and leave every node's least relative in ``roots``."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(flatter := roots[roots], roots):
+            roots[:] = flatter
+
+
 def _merge_block(edges: pa.Table) -> pa.RecordBatch:
-    """Union-find over one block, vectorised: hook greater roots under lesser ones, then flatten."""
     ends = pa.concat_arrays(edges.column(0).chunks + edges.column(1).chunks).dictionary_encode()
     order = pc.sort_indices(ends.dictionary).to_numpy()
     nodes = ends.dictionary.take(order)
-    left, right = np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1)
     roots = np.arange(len(nodes))
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while not np.array_equal(flatter := roots[roots], roots):
-            roots = flatter
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
+    unite(roots, *np.argsort(order)[ends.indices.to_numpy()].reshape(2, -1))
     return pa.record_batch({"node": nodes, "root": nodes.take(roots)})

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -16,6 +17,7 @@ from reelmark.sources import storage
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -54,7 +56,9 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     """
     path = scratch_path(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    _table_folders[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -64,6 +68,13 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that ``materialize`` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, path = storage.resolve(table.sparkSession, _table_folders.pop(table))
+        file_system.delete(path, True)
+
+
 def _run_folder(spark: SparkSession) -> str:
     """This application's own subfolder, made on first use and removed when the JVM exits."""
     root = checkpoint_root(spark)
