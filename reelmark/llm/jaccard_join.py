@@ -134,7 +134,8 @@ def _connect(placed: DataFrame, similarity: Similarity) -> DataFrame:
     first_visits = materialize(placed.select("id", "block").unionByName(promising))
     components = _components_of(_links(placed, first_visits, similarity))
 
-    labelled = postings.join(components, "id", "left").select("id", "token", F.coalesce("component", "id").alias("group"))
+    group = F.coalesce("component", "id").alias("group")
+    labelled = postings.join(components, "id", "left").select("id", "token", group)
     labelled = materialize(counted_lookup(labelled, scattered, "token", "left_semi"))
     largest = labelled.groupBy("token", F.col("group").alias("largest")).agg(F.count("*").alias("rows"))
     contested = materialize(_most_common(largest, "largest"))

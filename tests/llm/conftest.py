@@ -26,4 +26,8 @@ def documents(table):
 def words():
     """Draws words that are made up for the test. They are so many that passages never agree by chance."""
     generator = random.Random(7)
-    return lambda count: ["".join(generator.choices("abcdefghijklmnopé", k=generator.randint(3, 8))) for _ in range(count)]
+
+    def word() -> str:
+        return "".join(generator.choices("abcdefghijklmnopé", k=generator.randint(3, 8)))
+
+    return lambda count: [word() for _ in range(count)]

@@ -43,7 +43,9 @@ def brute_force(texts, items, matching):
                 yield doc_id, item_id, -min(close)[0], *min(close)[1:]
 
 
-@pytest.mark.parametrize(("matching", "broadcast_bytes"), [(DEFAULT_MATCHING, BROADCAST_BYTES), (Matching(2, 0.6, 7), 0)])
+@pytest.mark.parametrize(
+    ("matching", "broadcast_bytes"), [(DEFAULT_MATCHING, BROADCAST_BYTES), (Matching(2, 0.6, 7), 0)]
+)
 def test_skipping_windows_gives_the_same_leaks_as_trying_all(table, documents, words, matching, broadcast_bytes):
     generator = random.Random(4)
     template = words(9)

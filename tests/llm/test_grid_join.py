@@ -42,7 +42,8 @@ def test_odd_vectors_ids_and_columns(table):
     rows = [*enumerate(unusable + unusable), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0])]
     rows += [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e300, -0.0]), (22, [1e-300, 0.0])]
     vectors = table(f"{SCHEMA}, id int, kept int", [(*row, 7, 8) for row in rows])
-    expected = [(key, 0, key, True) for key in [*range(12), None, 30]] + [(key, 3, 20, key == 20) for key in (20, 20, 21, 22)]
+    expected = [(key, 0, key, True) for key in [*range(12), None, 30]]
+    expected += [(key, 3, 20, key == 20) for key in (20, 20, 21, 22)]
     assert Counter(outcomes(link_near_vectors(vectors).where("id = 7"))) == Counter(expected)
 
 

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from math import ceil
 
 import pyarrow as pa
 import pytest
@@ -43,7 +44,7 @@ def outcomes(result):
 )
 def test_no_prefix_level_loses_a_link(members, threshold):
     rows = [
-        {"id": key, "size": len(tokens), "tokens": sorted(tokens), "level": min(level, -(-len(tokens) * threshold // 1))}
+        {"id": key, "size": len(tokens), "tokens": sorted(tokens), "level": min(level, ceil(len(tokens) * threshold))}
         for key, (tokens, level) in enumerate(members)
     ]
     links = link_sets(pa.Table.from_pylist([row | {"probes": True, "indexed": True} for row in rows]), threshold)

@@ -7,7 +7,7 @@ from sentencepiece import SentencePieceProcessor
 from reelmark.llm import queries
 from reelmark.llm.piece_coding import PieceModel, decode, encode
 
-ODD_TEXTS = ["", " ", "  two  spaces  ", "<s><0x41></s>", "\0\t\r\n", "ﬁ 梦🦩🦩 é", " " * 70 + "x", "f(a);\r\n", "lol" * 20_000]
+ODD_TEXTS = ["", " ", "  two  spaces  ", "<s><0x41></s>", "\0\t\r\n", "ﬁ 梦🦩🦩 é", " " * 70 + "x", "f(a);\r\n"]
 
 
 @pytest.fixture(scope="module")
@@ -20,7 +20,7 @@ def texts(model):
     generator = random.Random(8)
     pieces = [piece.piece.replace("▁", " ") for piece in model.parsed().pieces]
     jumbles = ["".join(generator.choices(pieces[: generator.choice([900, None])], k=40)) for _ in range(400)]
-    return ODD_TEXTS + jumbles + ["".join(generator.choices("ae. -=\n", k=80)) for _ in range(100)]
+    return [*ODD_TEXTS, "lol" * 20_000, *jumbles] + ["".join(generator.choices("ae. -=\n", k=80)) for _ in range(100)]
 
 
 def as_unigram(model: PieceModel, byte_fallback: bool) -> PieceModel:

@@ -97,8 +97,8 @@ def test_null_and_repeated_ids_and_clashing_columns(table):
     rows = [(None, "éabcd1"), (None, "2©abcd"), (1, "twice"), (1, "twice"), (1, "other")]
     docs = table("doc_id long, text string, id int, _ID int, kept int", [(*row, 7, 8, 9) for row in rows])
     result = remove_repeats(docs, 5).select("text", "kept_text", "id", "_ID").collect()
-    expected = ["\ufffd1", "2\ufffd", "", "", "other"]
-    assert Counter(map(tuple, result)) == Counter((row[1], kept, 7, 8) for row, kept in zip(rows, expected, strict=True))
+    expected = [("éabcd1", "\ufffd1"), ("2©abcd", "2\ufffd"), ("twice", ""), ("twice", ""), ("other", "other")]
+    assert Counter(map(tuple, result)) == Counter((*row, 7, 8) for row in expected)
 
 
 def test_an_empty_table(documents):
