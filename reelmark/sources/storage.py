@@ -18,7 +18,7 @@ def child(folder: str, *names: str) -> str:
 
 def resolve(spark: SparkSession, uri: str):
     """The Hadoop ``FileSystem`` and fully qualified ``Path`` behind a URI."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
     file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(path)
 
@@ -46,6 +46,39 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def find_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The relative paths of the files at any depth whose names match a glob, hidden ones included."""
+    hadoop = spark._jvm.org.apache.hadoop
+    file_system, root = resolve(spark, folder)
+    matches, prefix, found = hadoop.fs.GlobFilter(pattern), child(root.toString(), ""), []
+    listing = file_system.listFiles(root, True)
+    while listing.hasNext():
+        if matches.accept(path := listing.next().getPath()):
+            found.append(path.toString().removeprefix(prefix))
+    return found
+
+
+def total_bytes(spark: SparkSession, uri: str) -> int:
+    file_system, path = resolve(spark, uri)
+    return file_system.getContentSummary(path).getLength()
+
+
+def change_stamp(spark: SparkSession, uri: str) -> list[int]:
+    """The size and latest change time of a file or a folder of parts; nothing if it is absent."""
+    file_system, path = resolve(spark, uri)
+    if not file_system.exists(path):
+        return []
+    times = [status.getModificationTime() for status in file_system.listStatus(path)]
+    return [total_bytes(spark, uri), max(times, default=0)]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = resolve(spark, target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(resolve(spark, source)[1], path):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def create_marker(spark: SparkSession, uri: str) -> None:
     """Create an empty file, and fail if it is already there."""
     file_system, path = resolve(spark, uri)

@@ -1,12 +1,13 @@
 """Parquet tables that a job can change without ever exposing a half-written state.
 
-Every write goes to a new folder and is published by creating an empty marker file of the same
-name. Published files are never touched again, so even on an object store a job that stops
-early leaves the table as it was. A table takes one writer at a time.
+Every write goes to a new folder, and is published by a numbered commit that lists the table's folders.
+Published files are never changed, so a job that stops early leaves the table as it was. Only the latest
+commit is needed to read the table. It takes one writer at a time, and a second one is refused.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -20,118 +21,184 @@ from reelmark.sources import schemas, storage
 from reelmark.sources.literals import small_table
 
 DELETED = "is_deleted"
-MERGES_BEFORE_COMPACTION = 16
+MOST_FOLDERS = 16
+RETENTION_SECONDS = 24 * 3_600
+_REMEMBERED_LABELS = 100
+_FOLDER_PREFIX = "rows-"
+
+
+class _Folder(NamedTuple):
+    name: str
+    holds_changes: bool
+    bytes: int
 
 
 class _Commit(NamedTuple):
-    number: int
-    kind: str
-    label: str
-    folder: str
+    number: int = -1
+    folders: Sequence[_Folder] = ()
+    labels: Sequence[str] = ()
 
 
 class StoredTable:
     """A table at ``path``. ``key`` names its unique columns, which only ``merge`` needs.
 
-    Each write takes an optional ``label``. A label that was committed before makes the write a
-    no-op, which is what lets a stream replay a batch safely.
+    Each write takes an optional ``label``. A label that one of the last hundred writes had makes the write
+    a no-op, which is what lets a stream replay a batch safely.
+
+    Small folders are folded together as they pile up. A folder that this object wrote is removed once it
+    has been out of use for ``retention_seconds``, so readers must finish within that time. Folders of
+    earlier runs are never removed; ``unused_folders`` lists them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        retention_seconds: float = RETENTION_SECONDS,
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema
         self.key = list(key)
+        self.retention_seconds = retention_seconds
+        self._last_seen = _Commit()
+        self._own_folders_last_used: dict[str, float] = {}
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._latest().number >= 0
 
     def create(self, rows: DataFrame | None = None) -> StoredTable:
         """Start the table with ``rows``, or empty, unless it exists already."""
-        if self.exists():
-            return self
-        if rows is None:
-            self._commit("empty", None, "")
-        else:
-            self.replace(rows)
+        if not self.exists():
+            self._commit(_Commit(), [], None if rows is None else self._conform(rows))
         return self
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change the returned frame."""
-        commits = _since_last_replace(self._commits())
-        rows = self._scan([commit for commit in commits if commit.kind != "merge"], self.schema)
-        merges = [commit for commit in commits if commit.kind == "merge"]
-        if not merges:
+        folders = self._latest().folders
+        rows = self._scan([folder for folder in folders if not folder.holds_changes], self.schema)
+        if not _has_changes(folders):
             return rows
-        changes = self._scan(
-            merges, schemas.extended(self.schema, is_deleted=schemas.BOOLEAN, commit_number=schemas.LONG)
-        )
-        if len(merges) > 1:
-            changes = last_per_key(changes, self.key, ["commit_number"])
+        changes = self._last_changes([folder for folder in folders if folder.holds_changes])
         untouched = rows.join(changes, self.key, "left_anti").select(self.schema.names)
         return untouched.union(changes.where(~F.col(DELETED)).select(self.schema.names))
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table. They may be derived from ``read()``."""
-        self._commit("replace", self._conform(rows), label)
+        self._commit(self._latest(), [], self._conform(rows), label)
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Add rows whose keys are not stored yet."""
-        if self._open_merges():
+        latest = self._latest()
+        if _has_changes(latest.folders):
             self.merge(rows, label)
         else:
-            self._commit("append", self._conform(rows), label)
+            self._commit(latest, latest.folders, self._conform(rows), label)
+            self._fold_small_folders()
 
     def merge(self, rows: DataFrame, label: str = "") -> None:
         """Insert or update one row per key; a true ``is_deleted`` column removes the key instead.
 
-        Only the changed rows are written. They are folded into the table every few merges.
+        Only the changed rows are written.
         """
         if not self.key:
             raise ValueError("Only a table with a key can be merged into")
         deleted = F.col(DELETED) if DELETED in rows.columns else F.lit(False)
-        self._commit("merge", self._conform(rows, deleted.alias(DELETED)), label)
-        if self._open_merges() >= MERGES_BEFORE_COMPACTION:
-            self.compact()
+        latest = self._latest()
+        self._commit(latest, latest.folders, self._conform(rows, deleted.alias(DELETED)), label)
+        self._fold_small_folders()
 
     def compact(self) -> None:
         """Rewrite the table as one folder, so that reads have nothing to combine."""
-        self.replace(self.read())
+        self._commit(self._latest(), [], self.read())
+
+    def unused_folders(self) -> list[str]:
+        """The folders that the table no longer needs. They can go when no job is reading or writing it."""
+        in_use = {folder.name for folder in self._latest().folders}
+        names = set(storage.list_names(self.spark, self.path)) - in_use
+        return sorted(storage.child(self.path, name) for name in names if name.startswith(_FOLDER_PREFIX))
 
     def _conform(self, rows: DataFrame, *extra) -> DataFrame:
         return rows.select(*[F.col(field.name).cast(field.dataType) for field in self.schema], *extra)
 
-    def _commit(self, kind: str, rows: DataFrame | None, label: str) -> None:
-        commits = self._commits()
-        if label and any(commit.label == label for commit in commits):
+    def _fold_small_folders(self) -> None:
+        """Fold the newest folders into one. An older one joins in only if they outweigh it, so it rarely does."""
+        latest = self._latest()
+        folders, start = latest.folders, len(latest.folders) - 2
+        if len(folders) <= MOST_FOLDERS:
             return
-        number = len(commits)
-        name = f"{number:010d}.{kind}.{uuid.uuid4().hex[:12]}.{label or 'data'}"
-        if kind == "merge":
-            rows = rows.withColumn("commit_number", F.lit(number).cast("long"))
+        while start and folders[start - 1].bytes <= sum(folder.bytes for folder in folders[start:]):
+            start -= 1
+        if not start:
+            self.compact()
+        elif _has_changes(folders):
+            self._commit(latest, folders[:start], self._last_changes(folders[start:]))
+        else:
+            self._commit(latest, folders[:start], self._scan(folders[start:], self.schema))
+
+    def _commit(self, base: _Commit, kept: Sequence[_Folder], rows: DataFrame | None, label: str = "") -> None:
+        """Follow ``base`` with a commit of the ``kept`` folders and a new one with ``rows``."""
+        if label in base.labels:
+            return
+        name, number, folders = f"{_FOLDER_PREFIX}{uuid.uuid4().hex}", base.number + 1, list(kept)
         if rows is not None:
-            rows.write.parquet(storage.child(self.path, name))
-        if len(self._commits()) != number:
+            holds_changes, path = DELETED in rows.columns, storage.child(self.path, name)
+            if holds_changes:
+                rows = rows.withColumn("commit_number", F.lit(number).cast("long"))
+            rows.write.parquet(path)
+            folders.append(_Folder(name, holds_changes, storage.total_bytes(self.spark, path)))
+        commit = _Commit(number, folders, list(filter(None, [*base.labels, label]))[-_REMEMBERED_LABELS:])
+
+        # Renaming a folder claims the number in one step: a rename never replaces another writer's folder.
+        draft = storage.child(self.path, "_drafts", name)
+        storage.write_json(self.spark, storage.child(draft, "commit.json"), commit._asdict())
+        if not storage.exists(self.spark, self._commit_folder(number)):
+            storage.rename(self.spark, draft, self._commit_folder(number))
+        if self._latest() != commit:
             raise RuntimeError(f"Another job changed {self.path} during this write")
-        storage.create_marker(self.spark, storage.child(self.path, "_commits", name))
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for name in storage.list_names(self.spark, storage.child(self.path, "_commits")):
-            number, kind, _, label = name.split(".", 3)
-            commits.append(_Commit(int(number), kind, label, storage.child(self.path, name)))
-        return commits
-
-    def _open_merges(self) -> int:
-        return sum(commit.kind == "merge" for commit in _since_last_replace(self._commits()))
-
-    def _scan(self, commits: list[_Commit], schema: StructType) -> DataFrame:
-        folders = [commit.folder for commit in commits if commit.kind != "empty"]
+        self._own_folders_last_used[name] = time.monotonic()
+        self._expire_own_folders([*base.folders, *folders])
+
+    def _expire_own_folders(self, just_used: Sequence[_Folder]) -> None:
+        now, names = time.monotonic(), {folder.name for folder in just_used}
+        for name, last_used in list(self._own_folders_last_used.items()):
+            if name in names:
+                self._own_folders_last_used[name] = now
+            elif now - last_used > self.retention_seconds:
+                file_system, path = storage.resolve(self.spark, storage.child(self.path, name))
+                file_system.delete(path, True)
+                del self._own_folders_last_used[name]
+
+    def _latest(self) -> _Commit:
+        """The commits are listed once. After that, only the numbers past the last one seen are tried."""
+        number = self._last_seen.number
+        if number < 0 or not storage.exists(self.spark, self._commit_folder(number)):
+            number = max(map(int, storage.list_names(self.spark, storage.child(self.path, "_commits"))), default=-1)
+        while number >= 0 and storage.exists(self.spark, self._commit_folder(number + 1)):
+            number += 1
+        if number < 0:
+            self._last_seen = _Commit()
+        elif number != self._last_seen.number:
+            saved = storage.read_json(self.spark, storage.child(self._commit_folder(number), "commit.json"))
+            self._last_seen = _Commit(number, [_Folder(*folder) for folder in saved["folders"]], saved["labels"])
+        return self._last_seen
+
+    def _commit_folder(self, number: int) -> str:
+        return storage.child(self.path, "_commits", f"{number:010d}")
+
+    def _last_changes(self, folders: Sequence[_Folder]) -> DataFrame:
+        """The latest change to each key. Plain rows are older than any change, and count as inserts."""
+        schema = schemas.extended(self.schema, is_deleted=schemas.BOOLEAN, commit_number=schemas.LONG)
+        changes = self._scan(folders, schema).fillna({DELETED: False, "commit_number": -1})
+        return last_per_key(changes, self.key, ["commit_number"]) if len(folders) > 1 else changes
+
+    def _scan(self, folders: Sequence[_Folder], schema: StructType) -> DataFrame:
         if not folders:
             return small_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.read.schema(schema).parquet(*[storage.child(self.path, folder.name) for folder in folders])
 
 
-def _since_last_replace(commits: list[_Commit]) -> list[_Commit]:
-    start = max((commit.number for commit in commits if commit.kind == "replace"), default=0)
-    return commits[start:]
+def _has_changes(folders: Sequence[_Folder]) -> bool:
+    return any(folder.holds_changes for folder in folders)

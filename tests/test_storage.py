@@ -1,10 +1,11 @@
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from reelmark.sources import stored_table
+from reelmark.sources import storage, stored_table
 from reelmark.sources.schemas import LONG, STRING, record
 from reelmark.sources.scratch import checkpoint_root, materialize, scratch_path, scratch_scope
 from reelmark.sources.storage import create_marker, require_apart
@@ -27,7 +28,7 @@ def test_a_table_is_created_only_if_it_is_absent(spark, stored, tmp_path):
 
 
 def test_merges_update_delete_and_are_compacted(stored, table, monkeypatch):
-    monkeypatch.setattr(stored_table, "MERGES_BEFORE_COMPACTION", 3)
+    monkeypatch.setattr(stored_table, "MOST_FOLDERS", 3)
     before = stored.read()
     stored.merge(table(CHANGES, [(1, None, True), (2, "c", False), (3, "d", False)]))
     assert_same_rows(stored.read(), [(2, "c"), (3, "d")])
@@ -35,10 +36,56 @@ def test_merges_update_delete_and_are_compacted(stored, table, monkeypatch):
     assert_same_rows(stored.read(), [(1, "back"), (2, "c"), (3, "d")])
     stored.merge(table(CHANGES, [(3, None, True)]))
     assert_same_rows(stored.read(), [(1, "back"), (2, "c")])
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) <= 3
+    stored.compact()
+    assert_same_rows(stored.read(), [(1, "back"), (2, "c")])
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
     assert_same_rows(before, [(1, "a"), (2, "b")])
 
 
+def test_the_folders_read_and_kept_stay_bounded_over_many_writes(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MOST_FOLDERS", 4)
+    large = spark.range(100, 5_100).select(F.col("id").alias("key"), F.md5(F.col("id").cast("string")).alias("value"))
+    growing = StoredTable(spark, str(tmp_path), PAIRS, ["key"], retention_seconds=0).create(large)
+    first_files = set(growing.read().inputFiles())
+    for number in range(8):
+        growing.append(table(PAIRS, [(number, "new")]))
+    for number in range(6):
+        growing.merge(table(CHANGES, [(number, "changed", number % 2 == 0)]))
+    expected = [(1, "changed"), (3, "changed"), (5, "changed"), (6, "new"), (7, "new")]
+    assert_same_rows(growing.read().where("key < 100"), expected)
+    assert len({Path(file).parent for file in growing.read().inputFiles()}) <= 4
+    assert len(growing.unused_folders()) <= 4 and first_files <= set(growing.read().inputFiles())
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, stored, table):
+    (earlier,) = Path(stored.path).glob("rows-*")
+    later_run = StoredTable(spark, stored.path, PAIRS, retention_seconds=0)
+    for _ in range(3):
+        later_run.replace(table(PAIRS, [(3, "c")]))
+    assert earlier.exists() and str(earlier) in later_run.unused_folders()
+
+
+def test_only_the_latest_commit_is_needed(spark, stored, table, tmp_path):
+    stored.append(table(PAIRS, [(3, "c")]))
+    pruned = shutil.copytree(stored.path, tmp_path / "pruned", ignore=shutil.ignore_patterns("0000000000"))
+    assert StoredTable(spark, str(pruned), PAIRS).read().count() == 3
+
+
+def test_the_slower_of_two_writers_is_refused(spark, stored, table, monkeypatch):
+    rename = storage.rename
+
+    def let_another_writer_finish_first(*paths):
+        monkeypatch.undo()
+        StoredTable(spark, stored.path, PAIRS).replace(table(PAIRS, [(8, "faster")]))
+        rename(*paths)
+
+    monkeypatch.setattr(storage, "rename", let_another_writer_finish_first)
+    with pytest.raises(RuntimeError, match="Another job"):
+        stored.replace(table(PAIRS, [(9, "slower")]))
+    assert_same_rows(stored.read(), [(8, "faster")])
+
+
 def test_a_label_is_committed_once(stored, table):
     for _ in range(2):
         stored.append(table(PAIRS, [(3, "c")]), label="batch-0")
