@@ -1,7 +1,8 @@
 """Turn the raw, gzipped TSV dumps into the slim datasets that the other jobs read.
 
 A dump may be one file or a folder of parts under the same name. Gzip cannot be split, so a large
-dump should come as many parts: each is read by its own task.
+dump should come as many parts: each is read by its own task. If the parts are large all the same, their
+rows are dealt out to other tasks for writing.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from reelmark.sources.delimited import keep_columns, read_delimited, write_csv
 
 log = logging.getLogger(__name__)
 
+LARGE_PART_BYTES = 64 << 20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -44,10 +47,11 @@ DATASETS = (TITLES, RATINGS, CREW)
 def ingest_datasets(spark: SparkSession, dumps: str, target: str, datasets: Sequence[Dataset] = DATASETS) -> None:
     """Replace each dataset under ``target`` with its dump's kept columns, stopping at the first failure.
 
-    Values pass through as text, so even junk reaches the dataset unchanged.
+    Values pass through as text, so even junk reaches the dataset unchanged. A line with another
+    number of fields than the header is a failure.
     """
     for dataset in datasets:
-        dump = read_delimited(spark, storage.child(dumps, dataset.dump), schemas.as_text(dataset.schema))
+        dump = _read_dump(spark, storage.child(dumps, dataset.dump), schemas.as_text(dataset.schema))
         write_csv(keep_columns(dump, dataset.schema.names), dataset.path_in(target))
         log.info("Ingested %s into %s", dataset.dump, dataset.path_in(target))
 
@@ -64,5 +68,11 @@ def profile_datasets(spark: SparkSession, folder: str, datasets: Sequence[Datase
 def ingest_titles(spark: SparkSession, dump: str, target: str) -> DataFrame:
     """Replace ``target`` with the title dump as a typed Parquet dataset, and return it."""
     storage.require_apart(spark, target, dump)
-    storage.replacing(typed_titles(read_delimited(spark, dump, TITLES.schema)), target).format("parquet").save()
+    storage.replacing(typed_titles(_read_dump(spark, dump, TITLES.schema)), target).format("parquet").save()
     return spark.read.schema(schemas.TYPED_TITLES).parquet(target)
+
+
+def _read_dump(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    rows = read_delimited(spark, path, schema)
+    has_large_parts = storage.total_bytes(spark, path) > LARGE_PART_BYTES * len(rows.inputFiles())
+    return rows.hint("rebalance") if has_large_parts and path.rstrip("/").endswith(".gz") else rows

@@ -38,7 +38,7 @@ def publish_dataset(spark: SparkSession, source: str, location: str, name: str |
     if file_name.endswith(".parquet"):
         rows = spark.read.parquet(source)
     else:
-        rows = read_delimited(spark, source, record(), multiline=True)
+        rows = read_delimited(spark, source, record(), multiline=None)
     write_csv(rows, target)
     return Publication(read_csv_export(spark, target, rows.schema).count(), target)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -10,26 +10,50 @@ from pyspark.sql import Column, DataFrame
 
 from reelmark.sources.delimited import require_columns
 
-RowTest = Column | Callable[[dict[str, Any]], Any]
+RowTest = Column | Callable[[Mapping[str, Any]], Any]
+
+
+class _WatchedRow(Mapping):
+    """A row that remembers whether it was asked for a null value, or for a column that it does not have."""
+
+    def __init__(self, values: dict[str, Any]):
+        self._values = values
+        self.gave_null = self.lacked_column = False
+
+    def __getitem__(self, column: str) -> Any:
+        self.lacked_column = column not in self._values
+        self.gave_null |= self._values[column] is None
+        return self._values[column]
+
+    def __contains__(self, column: object) -> bool:
+        return column in self._values
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._values)
+
+    def __len__(self) -> int:
+        return len(self._values)
 
 
 def filter_then_select(rows: DataFrame, test: RowTest, columns: Sequence[str]) -> DataFrame:
     """The rows that pass ``test``, cut down to ``columns`` in the order given.
 
     The test sees the whole row, including columns that are dropped. A column expression runs in
-    the JVM and can reach the scan, so prefer one. A Python function gets each row as a dict with
-    ``None`` for null. As in SQL, a row fails if its test gives null or trips over a null value.
+    the JVM and can reach the scan, so prefer one. A Python function gets each row as a mapping with
+    ``None`` for null. As in SQL, a row fails if its test gives null, or raises after reading a null
+    value. Any other exception, such as that of a mistyped column name, stops the job.
     """
     require_columns(rows.columns, columns, "The input")
     columns = list(columns)
     if isinstance(test, Column):
         return rows.where(test).select(columns)
 
-    def passes(row: dict[str, Any]) -> bool:
+    def passes(values: dict[str, Any]) -> bool:
+        row = _WatchedRow(values)
         try:
             return bool(test(row))
-        except (TypeError, AttributeError) as error:
-            if None in row.values() and "NoneType" in str(error):
+        except Exception:
+            if row.gave_null and not row.lacked_column:
                 return False
             raise
 

@@ -12,6 +12,7 @@ import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from reelmark.functions.text import MISSING_MARKER
@@ -52,14 +53,21 @@ def keep_columns(rows: DataFrame, wanted: Sequence[str]) -> DataFrame:
 
 
 def read_delimited(
-    spark: SparkSession, path: str, schema: StructType, required: Sequence[str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    required: Sequence[str] | None = None,
+    multiline: bool | None = False,
 ) -> DataFrame:
     """Read a file, or a folder of parts, as TSV if ``path`` ends in .tsv or .tsv.gz and else as CSV.
 
     Columns bind to ``schema`` by name, in camelCase or snake_case, and come back in file order.
     The ``required`` columns, by default all declared ones, must be present; undeclared columns are
-    read as text. Every part must have the same header. ``multiline`` allows line breaks inside
-    quotes, at the price of one task per file.
+    read as text. Every part must have the same header. A line with too many or too few fields, or
+    with a value of the wrong type in a column that is used, fails the job.
+
+    ``multiline`` allows line breaks inside quotes, at the price of one task per file. With None, a
+    parallel scan first finds out whether any quoted value spans lines.
     """
     header = _reader(spark, path).csv(path).columns
     names = [snake_case(name) for name in header]
@@ -70,7 +78,12 @@ def read_delimited(
             for raw, name in zip(header, names)
         ]
     )
-    return _reader(spark, path).csv(path, declared, multiLine=multiline).toDF(*names)
+    if multiline is None:
+        multiline = not _is_tsv(path) and _has_open_quotes(spark.read.text(path))
+    # The parser only checks a line that it reads in full and that no filter discards first. So columns
+    # are not pruned, and a test that Spark may not move keeps later filters out of the parser.
+    strict = _reader(spark, path).options(mode="FAILFAST", columnPruning=False)
+    return strict.csv(path, declared, multiLine=multiline).where(F.spark_partition_id() >= 0).toDF(*names)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
@@ -98,6 +111,14 @@ def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     storage.replacing(parts, path).format("csv").options(**options).save()
 
 
+def _is_tsv(path: str) -> bool:
+    return path.rstrip("/").endswith((".tsv", ".tsv.gz"))
+
+
+def _has_open_quotes(lines: DataFrame) -> bool:
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return lines.agg(F.bool_or(quotes % 2 == 1)).first()[0] is True
+
+
 def _reader(spark: SparkSession, path: str):
-    is_tsv = path.rstrip("/").endswith((".tsv", ".tsv.gz"))
-    return spark.read.options(header=True, enforceSchema=False, **(_TSV_READ if is_tsv else _CSV_READ))
+    return spark.read.options(header=True, enforceSchema=False, **(_TSV_READ if _is_tsv(path) else _CSV_READ))

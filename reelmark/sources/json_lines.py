@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelmark.functions.text import parse_year, strip
+from reelmark.functions.text import parse_year
 from reelmark.sources import storage
 
 # A variant keeps the JSON type of its value, so that a number is not mistaken for a title.
@@ -36,7 +36,7 @@ def write_json_lines(rows: DataFrame, path: str) -> None:
 def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read well-formed files with a declared schema, failing on any line that does not fit."""
     keys = StructType([StructField(camel_case(field.name), field.dataType) for field in schema])
-    return spark.read.json(path, keys, mode="FAILFAST").toDF(*schema.names)
+    return spark.read.json(path, keys, mode="FAILFAST", recursiveFileLookup=True).toDF(*schema.names)
 
 
 def text_lines(files: DataFrame) -> DataFrame:
@@ -54,14 +54,14 @@ def parse_tagged_movies(lines: DataFrame) -> DataFrame:
     ``is_corrupt`` marks a line that is not exactly one JSON object; its fields are null. A value
     of the wrong type is null in its own column only.
     """
-    # Spark's parser stops after the first value on a line. As the first item of a two-item array,
-    # the line only parses if nothing follows that value.
-    wrapped = F.concat(F.lit("["), "line_text", F.lit(",null]"))
+    # Spark's parser stops after the first value on a line. As the first item of a two-item array, the
+    # line only parses if nothing follows that value. The second item is its hash, which it cannot forge.
+    seal = F.xxhash64("line_text").cast("string")
+    wrapped = F.concat(F.lit("["), "line_text", F.lit(',{"lineId":"'), seal, F.lit('"}]'))
     parsed = F.from_json(wrapped, f"array<{_TAGGED_MOVIE}>", _STRICT_JSON)
 
     def only_object(items: Column) -> Column:
-        is_whole_line = (F.size(items) == 2) & F.get(items, 1).isNull() & strip("line_text").endswith("}")
-        return F.when(is_whole_line, F.get(items, 0))
+        return F.when((F.size(items) == 2) & (F.get(items, 1)["lineId"] == seal), F.get(items, 0))
 
     return (
         lines.where(F.col("line_text").rlike(r"[^ \t]"))

@@ -13,7 +13,7 @@ from reelmark.jobs.export import export_csv, export_filtered
 from reelmark.operators.filters import filter_then_select
 from reelmark.sources import schemas
 from reelmark.sources.delimited import MissingColumnsError, keep_columns, read_delimited, read_inferred
-from reelmark.sources.drop_folder import read_tagged_files, read_title_files
+from reelmark.sources.drop_folder import list_title_files, read_tagged_files, read_title_files
 from reelmark.sources.json_lines import write_json_lines
 from tests.awkward_tables import awkward_tables, write_lines
 from tests.comparison import assert_same_rows
@@ -161,3 +161,44 @@ def test_json_values_of_the_wrong_type_are_null_and_other_lines_corrupt(spark, d
         [(False, *(usual | change).values()) for change in changes] + [(True, *[None] * 5)] * len(corrupt),
     )
     assert_same_rows(spark.read.parquet(quarantine).drop("batch"), [("deep/er/tagged.json", line) for line in corrupt])
+
+
+def test_hidden_and_empty_files_of_a_drop_folder_are_read_and_listed(spark, tmp_path):
+    names = ["a.tsv", "_late/b.tsv", "_c 100%.tsv.gz", ".d.tsv", "_day=1/e.tsv"]
+    for name in names:
+        write_lines(tmp_path / "drop" / name, ["primaryTitle\ttconst", f"{name}\ttt1"])
+    write_lines(tmp_path / "drop" / "only_header.csv", ["tconst"])
+    write_lines(tmp_path / "drop" / "_b.json", ['{"tconst":"tt1"}', '{"tconst":"tt2"},null] {}', '{},{"lineId":"1"}]'])
+    folder, quarantine = str(tmp_path / "drop"), str(tmp_path / "bad")
+    titles = read_title_files(spark, folder, quarantine)
+    assert_same_rows(titles.select("file_path", "primary_title"), [(name, name) for name in names])
+    listed = list_title_files(spark, folder, quarantine)
+    assert_same_rows(listed, [(name, 1) for name in names] + [("only_header.csv", 0)])
+    tagged = read_tagged_files(spark, folder, quarantine).select("is_corrupt", "tconst")
+    assert_same_rows(tagged, [(False, "tt1"), (True, None), (True, None)])
+
+
+@pytest.mark.parametrize("line", ["tt2\t1.0\t9\t30000", "tt2\t9.0", "tt2\t9.0\t20000.0"])
+def test_a_long_short_or_mistyped_line_fails_the_read(spark, tmp_path, line):
+    dump = write_lines(tmp_path / "t.tsv", ["tconst\taverageRating\tnumVotes", "tt1\t8.0\t30000", line])
+    ratings = read_delimited(spark, dump, schemas.TITLE_RATINGS)
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        ratings.where("average_rating > 7").select("num_votes").collect()
+
+
+def test_a_csv_is_split_over_tasks_unless_a_value_spans_lines(spark, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    lines = ["tconst,primaryTitle", *['tt1,"A, ""B"""'] * 500]
+    plain = read_delimited(spark, write_lines(tmp_path / "plain.csv", lines), NAMED, multiline=None)
+    assert plain.select(F.spark_partition_id()).distinct().count() > 4
+    broken = read_delimited(spark, write_lines(tmp_path / "t.csv", [*lines, 'tt2,"A', 'B"']), NAMED, multiline=None)
+    assert_same_rows(broken.distinct(), [("tt1", 'A, "B"'), ("tt2", "A\nB")])
+
+
+def test_a_row_test_that_trips_over_a_null_fails_only_that_row(table):
+    rows = table(NAMED, [("tt1", None), ("tt2", "1999")])
+    tests = [lambda row: datetime.strptime(row["primary_title"], "%Y"), lambda row: {"1999": 1}[row["primary_title"]]]
+    for test in tests:
+        assert_same_rows(filter_then_select(rows, test, ["tconst"]), [("tt2",)])
+    with pytest.raises(Exception, match="KeyError"):
+        filter_then_select(rows, lambda row: row["primary_title"] or row["mistyped"], ["tconst"]).collect()
