@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +9,7 @@ from reelmark.functions.vectors import DIMENSIONS
 from reelmark.models.base import EmbeddingClient, Model
 from reelmark.operators.embedding import MalformedVectorError, embed_texts
 from reelmark.operators.joins import lookup
-from reelmark.sources.scratch import materialize_measured, scratch_scope
-
-log = logging.getLogger(__name__)
+from reelmark.sources.scratch import scratch_scope
 
 
 def embed_collection(
@@ -27,15 +23,9 @@ def embed_collection(
     spark = points.sparkSession
     texts = points.withColumn("content", F.col("payload.content"))
     with scratch_scope(spark):
-        vectors, counted = materialize_measured(
-            embed_texts(texts, "content", embedder, dimensions),
-            failed=F.count("error_kind"),
-            malformed=F.count_if(F.col("error_kind") == MalformedVectorError.__name__),
-        )
-        if counted["malformed"]:
-            raise MalformedVectorError(f"{counted['malformed']} vectors are not {dimensions} finite numbers")
-        if counted["failed"]:
-            log.warning("%d texts could not be embedded; their points are left out", counted["failed"])
+        vectors = embed_texts(texts, "content", embedder, dimensions)
+        if malformed := vectors.where(F.col("error_kind") == MalformedVectorError.__name__).count():
+            raise MalformedVectorError(f"{malformed} vectors are not {dimensions} finite numbers")
         embedded = lookup(texts, vectors.where(F.isnotnull("vector")), "content").select(
             "point_id",
             F.lit(collection).alias("collection_name"),

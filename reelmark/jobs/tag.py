@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.functions.text import format_year, parse_year
+from reelmark.jobs.failures import TOLERATE_ALL, FailurePolicy
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import next_id, number_rows
-from reelmark.operators.tagging import Tagger, distinct_movies, reusable_answers, summary, tag_rows, with_summaries
+from reelmark.operators.tagging import Tagger, distinct_movies, reusable_answers, summary, with_summaries
 from reelmark.sources import schemas, storage
 from reelmark.sources.delimited import read_delimited
 from reelmark.sources.json_lines import read_json_lines, write_json_lines
 from reelmark.sources.schemas import MOVIE_KEY
-from reelmark.sources.scratch import scratch_scope
+from reelmark.sources.scratch import materialize, scratch_scope
 from reelmark.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -29,27 +30,48 @@ def answer_store(spark: SparkSession, path: str) -> StoredTable:
 
 
 def tag_file(
-    spark: SparkSession, source: str, target: str, tagger: Tagger, store: StoredTable | None = None
+    spark: SparkSession,
+    source: str,
+    target: str,
+    tagger: Tagger,
+    store: StoredTable | None = None,
+    failures: FailurePolicy = TOLERATE_ALL,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Replace ``target`` with every row of ``source`` plus ``summary`` and ``failed``, and return it.
 
-    With an answer ``store``, the model is only asked about movies that have no answer there yet.
+    With an answer ``store``, the model is only asked about movies that have no answer there yet. If it
+    fails more often than ``failures`` allows, ``target`` stays as it was. A file is split over many tasks
+    unless its values hold line breaks, which is looked up if ``multiline`` does not say.
     """
     storage.require_apart(spark, target, source)
-    ranked = read_delimited(spark, source, schemas.TAGGED_MOVIES, ["primary_title", "start_year"], multiline=True)
-    ranked = ranked.withColumn("start_year", parse_year("start_year"))
+    ranked = read_delimited(spark, source, schemas.TAGGED_MOVIES, ["primary_title", "start_year"], multiline)
     with scratch_scope(spark):
-        if store is None:
-            tagged = tag_rows(ranked, tagger)
-        else:
-            tagged = with_summaries(ranked, resume_tagging(distinct_movies(ranked), store, tagger))
-        written = tagged.withColumn("start_year", format_year("start_year"))
+        parsed = materialize(ranked.withColumn("start_year", parse_year("start_year")))
+        written = tag_ranked(parsed, tagger, store, failures).withColumn("start_year", format_year("start_year"))
         write_json_lines(written, target)
     return read_json_lines(spark, target, written.schema).withColumn("start_year", parse_year("start_year"))
 
 
+def tag_ranked(
+    ranked: DataFrame, tagger: Tagger, store: StoredTable | None = None, failures: FailurePolicy = TOLERATE_ALL
+) -> DataFrame:
+    """Add ``summary`` and ``failed`` to ranked rows, with two calls per movie that ``store`` cannot answer."""
+    movies = distinct_movies(ranked)
+    if store is not None:
+        answered = resume_tagging(materialize(movies), store, tagger, failures=failures)
+        return with_summaries(ranked, materialize(answered))
+    attempts = tagger.classify_and_repair(movies)
+    failures.review(attempts)
+    return with_summaries(ranked, attempts)
+
+
 def resume_tagging(
-    movies: DataFrame, store: StoredTable, tagger: Tagger, movies_per_commit: int = MOVIES_PER_COMMIT
+    movies: DataFrame,
+    store: StoredTable,
+    tagger: Tagger,
+    movies_per_commit: int = MOVIES_PER_COMMIT,
+    failures: FailurePolicy = TOLERATE_ALL,
 ) -> DataFrame:
     """Tag the distinct ``movies`` that have no successful answer in the store, and return all of them.
 
@@ -60,11 +82,14 @@ def resume_tagging(
     first_id = next_id(earlier, "answer_id")
     unanswered = lookup(movies, reusable_answers(earlier), MOVIE_KEY, "left_anti")
     pending, total = number_rows(unanswered, MOVIE_KEY, "answer_id", first_id)
+    all_movies, failed = movies.count(), 0
     for done in range(0, total, movies_per_commit):
         instalment = pending.where((F.col("answer_id") - first_id).between(done, done + movies_per_commit - 1))
         stamps = {"model_name": F.lit(tagger.model.name), "answered_at": F.current_timestamp()}
-        store.append(tagger.classify_and_repair(instalment).withColumns(stamps))
+        attempts = tagger.classify_and_repair(instalment)
+        store.append(attempts.withColumns(stamps))
         log.info("Saved attempts for %d of %d movies", min(done + movies_per_commit, total), total)
+        failed = failures.review(attempts, all_movies, failed)
 
     origin = F.when(F.isnull("answer_id"), "failed").when(F.col("answer_id") < first_id, "stored").otherwise("called")
     answered = lookup(movies, reusable_answers(store.read()), MOVIE_KEY, "left")

@@ -39,7 +39,10 @@ class Model(Generic[Client]):
 
 @dataclass(frozen=True)
 class Templates:
-    """Prompt wording. ``{tags}`` is the list of offered tags and may be used in every template."""
+    """Prompt wording. ``{tags}`` is the list of offered tags and may be used in every template.
+
+    ``system`` is the system prompt of each call that has none of its own.
+    """
 
     system: str = (
         "You label films with tags from a fixed list: {tags}. Reply with 5 to 10 of these tags, spelled "
@@ -48,6 +51,19 @@ class Templates:
     classify: str = 'Which tags fit the film "{title}" ({year})?'
     repair: str = "Correct this draft, putting the closest listed tag in place of any other word: {input}"
     interpret: str = "Which tags fit the film that this viewer is asking for? {input}"
+    classify_system: str | None = None
+    repair_system: str | None = (
+        "You proofread lists of film tags. Only these tags are allowed: {tags}. Keep the allowed tags of a "
+        "draft, and reply with 5 to 10 tags separated by commas, and with nothing else."
+    )
+    interpret_system: str | None = (
+        "You turn what a viewer is in the mood for into tags from a fixed list: {tags}. Reply with 5 to 10 "
+        "of these tags, the best fitting first and separated by commas, and with nothing else."
+    )
+
+    def for_task(self, task: str) -> tuple[str, str]:
+        """The system prompt and the template of one kind of call."""
+        return getattr(self, f"{task}_system") or self.system, getattr(self, task)
 
 
 DEFAULT_TEMPLATES = Templates()

@@ -20,6 +20,7 @@ _WORD = re.compile(r"[A-Za-z-]+")
 _TAGS_PER_ANSWER = 6
 _TAG_STRIDE = 7
 _FAILURE_PERIOD = 29
+_UNREPAIRABLE_PERIOD = 25
 
 
 def dry_run_tagger(vocabulary: Vocabulary) -> Model[ChatClient]:
@@ -29,7 +30,7 @@ def dry_run_tagger(vocabulary: Vocabulary) -> Model[ChatClient]:
     def reply(prompt: Prompt) -> str:
         if prompt.task == REPAIR:
             return ", ".join(reversed(prompt.inputs["input"].split(", ")))
-        seed = len(prompt.inputs["title"] or "") + (prompt.inputs["year"] or 0)
+        seed = _seed(prompt)
         if seed % _FAILURE_PERIOD == 0:
             raise ConnectionError("The dry-run model fails on purpose for this movie")
         return ", ".join(offered[(seed + _TAG_STRIDE * n) % len(offered)] for n in range(_TAGS_PER_ANSWER))
@@ -37,6 +38,22 @@ def dry_run_tagger(vocabulary: Vocabulary) -> Model[ChatClient]:
     return Model("dry-run", lambda: reply)
 
 
+def unreliable_tagger(vocabulary: Vocabulary) -> Model[ChatClient]:
+    """The dry-run tagger with a hosted service's errors in both calls, to rehearse the handling of failures."""
+    dry_run = dry_run_tagger(vocabulary).connect()
+    unrepairable = vocabulary.tags[::_UNREPAIRABLE_PERIOD]
+
+    def reply(prompt: Prompt) -> str:
+        if prompt.task == REPAIR:
+            if (first := prompt.inputs["input"].partition(",")[0]) in unrepairable:
+                raise ConnectionError(f"500 cannot repair {first}")
+        elif _seed(prompt) % _FAILURE_PERIOD == 0:
+            raise ConnectionError("429 rate limit" if _seed(prompt) % 2 else "401 key refused")
+        return dry_run(prompt)
+
+    return Model("unreliable", lambda: reply)
+
+
 def keyword_tagger(vocabulary: Vocabulary, synonyms: Mapping[str, str]) -> Model[ChatClient]:
     """Answers a wish with the first ten tags that it names, directly or by a synonym."""
     tags = frozenset(vocabulary.tags)
@@ -61,5 +78,9 @@ def hashing_embedder(dimensions: int = DIMENSIONS) -> Model[EmbeddingClient]:
     return Model("word-hashes", lambda: embed, max_in_flight=1)
 
 
+def _seed(prompt: Prompt) -> int:
+    return len(prompt.inputs["title"] or "") + (prompt.inputs["year"] or 0)
+
+
 def _words(text: str) -> list[str]:
     return [word.lower() for word in _WORD.findall(text)]

@@ -37,4 +37,5 @@ def embed_texts(
         return vector
 
     texts = rows.where(~is_blank(column)).select(column).distinct()
-    return call_model(texts, model, [Call("vector", ArrayType(DoubleType()), embed)]).drop("latency_ms")
+    embedded = call_model(texts, model, [Call("vector", ArrayType(DoubleType()), embed)])
+    return embedded.select(column, "vector", "error_kind")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -9,11 +10,23 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
 from reelmark.models.base import Model
 from reelmark.sources import schemas
+from reelmark.sources.scratch import materialize_measured
+
+log = logging.getLogger(__name__)
+
+OUTCOME = {
+    "failed_call": schemas.INT,
+    "error_kind": schemas.STRING,
+    "error_message": schemas.STRING,
+    "latency_ms": schemas.LONG,
+}
+_LOGGED_MESSAGES = 10
 
 
 class Call(NamedTuple):
@@ -25,23 +38,26 @@ class Call(NamedTuple):
 
 
 def call_model(rows: DataFrame, model: Model, calls: Sequence[Call]) -> DataFrame:
-    """Make the calls in turn for each row, adding their columns, ``error_kind`` and ``latency_ms``.
+    """Make the calls in turn for each row, adding their columns and those of ``OUTCOME``.
 
-    A call sees the results of those before it. An exception ends the calls for that row only: its
-    class is the ``error_kind`` and the remaining columns are null.
+    A call sees the results of those before it. An exception ends the calls for that row only: the
+    remaining columns are null, ``failed_call`` is its number from 1, and ``error_kind`` and
+    ``error_message`` are its class and text. Failures are counted and logged.
 
-    The result is lazy and Spark may evaluate it more than once, so store it before using it twice.
+    The calls are made now and their answers stored, so nothing done with the result can repeat one.
     """
-    added = {call.column: call.data_type for call in calls} | {"error_kind": schemas.STRING, "latency_ms": schemas.LONG}
+    added = {call.column: call.data_type for call in calls} | OUTCOME
     added_fields = to_arrow_schema(schemas.record(**added))
 
     def attempt(client: Any, row: dict[str, Any]) -> dict[str, Any]:
         started = time.monotonic()
-        try:
-            for call in calls:
+        for number, call in enumerate(calls, 1):
+            try:
                 row[call.column] = call.ask(client, row)
-        except Exception as error:
-            row["error_kind"] = type(error).__name__
+            except Exception as error:
+                message = str(error).encode(errors="replace").decode()
+                row.update(failed_call=number, error_kind=type(error).__name__, error_message=message)
+                break
         row["latency_ms"] = int((time.monotonic() - started) * 1000)
         return row
 
@@ -56,4 +72,11 @@ def call_model(rows: DataFrame, model: Model, calls: Sequence[Call]) -> DataFram
 
     # Calls are slow and their rows small, so the number of tasks must not follow from the bytes.
     workers = model.workers or rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(workers, *rows.columns).mapInArrow(answer, schemas.extended(rows.schema, **added))
+    pending = rows.repartition(workers, *rows.columns).mapInArrow(answer, schemas.extended(rows.schema, **added))
+    answered, counted = materialize_measured(pending, asked=F.count("*"), failed=F.count("failed_call"))
+    if counted["failed"]:
+        log.warning("%s failed for %d of %d rows", model.name, counted["failed"], counted["asked"])
+        errors = answered.dropna(subset="failed_call").groupBy("error_kind", "error_message").count()
+        for kind, message, times in errors.orderBy(F.desc("count")).take(_LOGGED_MESSAGES):
+            log.warning("%d times %s: %s", times, kind, message)
+    return answered

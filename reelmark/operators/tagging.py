@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelmark.functions.tags import FEWEST_ANSWER_TAGS, Vocabulary
+from reelmark.functions.tags import FEWEST_ANSWER_TAGS, Vocabulary, replace_synonyms
 from reelmark.functions.text import UNKNOWN, fill_template, is_blank, split_items
 from reelmark.functions.time import SECONDS_PER_HOUR
 from reelmark.models.base import CLASSIFY, DEFAULT_TEMPLATES, INTERPRET, REPAIR, ChatClient, Model, Prompt, Templates
@@ -16,7 +17,6 @@ from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.model_calls import Call, call_model
 from reelmark.operators.ordering import last_per_key
 from reelmark.sources.schemas import MOVIE_KEY, STRING
-from reelmark.sources.scratch import materialize
 
 # The summary of a movie whose tagging failed.
 NO_SUMMARY = "Summary unavailable"
@@ -24,11 +24,15 @@ NO_SUMMARY = "Summary unavailable"
 
 @dataclass(frozen=True)
 class Tagger:
-    """A language model together with the vocabulary and prompts that it works with."""
+    """A language model together with the vocabulary and prompts that it works with.
+
+    ``synonyms`` rescue the words outside the vocabulary in its reading of a wish, which has no repair call.
+    """
 
     model: Model[ChatClient]
     vocabulary: Vocabulary
     templates: Templates = DEFAULT_TEMPLATES
+    synonyms: Mapping[str, str] = field(default_factory=dict)
 
     def classify(self, movies: DataFrame) -> DataFrame:
         """Add ``first_answer``: the model's tags for each ``title`` and ``release_year``."""
@@ -44,20 +48,23 @@ class Tagger:
 
     def interpret(self, wishes: DataFrame) -> DataFrame:
         """Add ``tags``: the vocabulary tags in the model's reading of each ``query_text``."""
-        call = self._call("answer", INTERPRET, self.templates.interpret, input="query_text")
+        call = self._call("answer", INTERPRET, input="query_text")
         answers = call_model(wishes, self.model, [call])
-        return answers.withColumn("tags", self.vocabulary.known(split_items("answer"))).drop("answer")
+        strays = {word: tag for word, tag in self.synonyms.items() if word not in self.vocabulary.tags}
+        tags = self.vocabulary.known(replace_synonyms(split_items("answer"), strays))
+        return answers.withColumn("tags", tags).drop("answer")
 
     def _classify_call(self) -> Call:
-        return self._call("first_answer", CLASSIFY, self.templates.classify, title="title", year="release_year")
+        return self._call("first_answer", CLASSIFY, title="title", year="release_year")
 
     def _repair_call(self) -> Call:
-        return self._call("final_answer", REPAIR, self.templates.repair, input="first_answer")
+        return self._call("final_answer", REPAIR, input="first_answer")
 
-    def _call(self, column: str, task: str, template: str, **slots: str) -> Call:
+    def _call(self, column: str, task: str, **slots: str) -> Call:
         """A call whose prompt has each of the template's ``slots`` filled from the named column."""
         tags = ", ".join(self.vocabulary.offered)
-        system = self.templates.system.format(tags=tags)
+        system, template = self.templates.for_task(task)
+        system = system.format(tags=tags)
         # A mistyped slot should stop the job here instead of failing every row.
         template.format(tags=tags, **slots)
 
@@ -84,13 +91,10 @@ def distinct_movies(rows: DataFrame) -> DataFrame:
 
 
 def with_summaries(rows: DataFrame, answered_movies: DataFrame) -> DataFrame:
-    """Give each ranked row the ``summary`` of its movie, and mark it ``failed`` if there is none.
-
-    The answers are stored before they are joined, so no retry of the join can repeat a call.
-    """
+    """Give each ranked row the ``summary`` of its movie, and mark it ``failed`` if there is none."""
     key = ["primary_title", "start_year"]
     answers = answered_movies.select(*MOVIE_KEY, "ranked_rows", summary(), F.isnull("final_answer").alias("failed"))
-    stored = materialize(answers.withColumnsRenamed(dict(zip(MOVIE_KEY, key))))
+    stored = answers.withColumnsRenamed(dict(zip(MOVIE_KEY, key)))
     crowds = find_hot_keys(stored, *key, row_count="ranked_rows")
     return lookup(rows.drop("summary", "failed"), stored.drop("ranked_rows"), key, "left", crowds)
 
@@ -132,7 +136,7 @@ def tag_wishes(requests: DataFrame, tagger: Tagger) -> DataFrame:
     wishes = requests.where(F.isnotnull("query_text")).select("request_id", "query_text")
     texts = wishes.where(~is_blank("query_text")).select("query_text").distinct()
     popular = find_hot_keys(wishes, "query_text")
-    answered = lookup(wishes.distinct(), materialize(tagger.interpret(texts)), "query_text", "left", popular)
+    answered = lookup(wishes.distinct(), tagger.interpret(texts), "query_text", "left", popular)
     status = (
         F.when(F.isnull("tags"), "blank")
         .when(F.isnotnull("error_kind"), "failed")

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.functions.text import is_blank, parse_year
+from reelmark.jobs.failures import FailurePolicy, read_failure_log
 from reelmark.jobs.tag import answer_store, resume_tagging
 from reelmark.models.base import Templates
-from reelmark.models.offline import dry_run_tagger, keyword_tagger
+from reelmark.models.offline import dry_run_tagger, keyword_tagger, unreliable_tagger
 from reelmark.operators import tagging
 from reelmark.operators.tagging import Tagger
 from reelmark.plans import sql
@@ -86,6 +87,29 @@ FROM ({MOVIE_SUMMARIES_SQL}) m
 LEFT JOIN reusable r ON m.title IS NOT DISTINCT FROM r.title AND m.release_year IS NOT DISTINCT FROM r.release_year"""
 
 
+def tagging_failure_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The failure log of tagging every movie with an unreliable model: which call failed, and what it said."""
+    tables = Warehouse(spark, folder)
+    tagger = Tagger(unreliable_tagger(tables.vocabulary), tables.vocabulary)
+    policy = FailurePolicy(log_folder=scratch_path(spark, "failures"))
+    policy.review(tagger.classify_and_repair(_movies(tables)))
+    return read_failure_log(spark, policy.log_folder)
+
+
+TAGGING_FAILURE_REPORT_SQL = f"""
+WITH movies AS (
+    SELECT primary_title AS title, {sql.year('start_year')} AS release_year, count(*) AS line_count
+    FROM tagged_movies GROUP BY ALL),
+attempts AS (
+    SELECT *, coalesce(length(title), 0) + coalesce(release_year, 0) AS n,
+           CASE WHEN n % 29 = 0 THEN if(n % 2 = 0, '401 key refused', '429 rate limit')
+                WHEN n % 25 = 0 THEN '500 cannot repair ' || all_tags[n % 50 + 1] END AS message
+    FROM movies, {sql.WORD_LISTS})
+SELECT title, release_year, if(n % 29 = 0, 1, 2) AS failed_call, message, line_count,
+       count(*) OVER (PARTITION BY message) / (SELECT count(*) FROM movies) AS message_share
+FROM attempts WHERE message IS NOT NULL"""
+
+
 def tagging_cost_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """How many model calls, and how much calling time, a resumed tagging run would need."""
     tables = Warehouse(spark, folder)
