@@ -6,22 +6,29 @@ Each stage stores its output in the run's work folder, and a failed stage stops
 from __future__ import annotations
 
 import logging
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.jobs.catalog import Catalog, TaggedBatch
+from reelmark.jobs.failures import TOLERATE_ALL, FailurePolicy
 from reelmark.jobs.ingest import DATASETS, ingest_datasets
 from reelmark.jobs.rank import rank_datasets
-from reelmark.jobs.tag import tag_file
+from reelmark.jobs.tag import tag_file, tag_ranked
+from reelmark.operators.ranking import score_movies
 from reelmark.operators.tagging import Tagger
-from reelmark.sources import storage
+from reelmark.sources import schemas, storage
+from reelmark.sources.delimited import read_delimited
 from reelmark.sources.scratch import scratch_scope
 from reelmark.sources.stored_table import StoredTable
 
 log = logging.getLogger(__name__)
 
+_SCORED = schemas.narrowed(schemas.RANKED_MOVIES, "tconst", "primary_title", "start_year", "weighted_rating")
+_TAGGED = schemas.extended(_SCORED, summary=schemas.STRING)
+
 
 @dataclass(frozen=True)
 class Flow:
@@ -33,38 +40,36 @@ class Flow:
     tagger: Tagger
     thresholds: Thresholds = TOP_RATED
     answers: StoredTable | None = None
+    failures: FailurePolicy = TOLERATE_ALL
 
     def to_tagged_movies(self) -> DataFrame:
-        """Ingest, rank and tag. Every stage replaces its output, so no earlier run shows through."""
+        """Ingest, rank and tag, with a row per credit. Each stage replaces its output, so no old run shows through."""
         self._ingest()
-        self._rank()
-        return self._tag()
+        datasets = (dataset.path_in(self.work_folder) for dataset in DATASETS)
+        ranked, tagged = self._path("top_rated_weighted.csv"), self._path("tagged_movies.json")
+        rank_datasets(self.spark, *datasets, ranked, self.thresholds)
+        return tag_file(self.spark, ranked, tagged, self.tagger, self.answers, self.failures, multiline=False)
 
     def to_catalog(self, path: str) -> Catalog:
         """Ingest, rank, tag and load, skipping the stages that this work folder has already finished.
 
-        Of several films with one title and year, the one with the smallest ``tconst`` is loaded.
+        The catalog needs only the number of credits, so each stage after the first stores one row per
+        movie. Of several films with one title and year, the one with the smallest ``tconst`` is loaded.
+
+        A stopped run resumes with the dumps as it ingested them. A finished one refuses changed dumps.
         """
         self._claim_work_folder(path)
         catalog = Catalog.create(self.spark, path, self.tagger.vocabulary)
         stages = {"ingest": self._ingest, "rank": self._rank, "tag": self._tag, "load": lambda: self._load(catalog)}
         for name, stage in stages.items():
-            marker = self._path("_finished", name)
-            if storage.exists(self.spark, marker):
+            if self._has_finished(name):
                 log.info("Skipping the finished stage %s", name)
                 continue
-            stage()
-            storage.create_marker(self.spark, marker)
+            with scratch_scope(self.spark):
+                stage()
+            storage.create_marker(self.spark, self._path("_finished", name))
         return catalog
 
-    @property
-    def ranked_path(self) -> str:
-        return self._path("top_rated_weighted.csv")
-
-    @property
-    def tagged_path(self) -> str:
-        return self._path("tagged_movies.json")
-
     @property
     def quarantine_path(self) -> str:
         return self._path("refused_lines.parquet")
@@ -73,25 +78,40 @@ class Flow:
         ingest_datasets(self.spark, self.dumps, self.work_folder)
 
     def _rank(self) -> None:
-        titles, ratings, crew = (dataset.path_in(self.work_folder) for dataset in DATASETS)
-        rank_datasets(self.spark, titles, ratings, crew, self.ranked_path, self.thresholds)
+        datasets = (read_delimited(self.spark, each.path_in(self.work_folder), each.schema) for each in DATASETS)
+        self._store("ranked_movies", score_movies(*datasets, self.thresholds), _SCORED)
 
-    def _tag(self) -> DataFrame:
-        return tag_file(self.spark, self.ranked_path, self.tagged_path, self.tagger, self.answers)
+    def _tag(self) -> None:
+        ranked = self._stored("ranked_movies", _SCORED)
+        self._store("tagged_movies", tag_ranked(ranked, self.tagger, self.answers, self.failures), _TAGGED)
 
     def _load(self, catalog: Catalog) -> None:
-        with scratch_scope(self.spark):
-            batch = TaggedBatch.read(self.spark, self.tagged_path, self.quarantine_path)
-            catalog.load(replace(batch, order=["tconst"]))
+        catalog.load(TaggedBatch(self._stored("tagged_movies", _TAGGED), self.quarantine_path, ["tconst"]))
+
+    def _store(self, name: str, rows: DataFrame, schema: StructType) -> None:
+        storage.replacing(rows.select(schema.names), self._path(f"{name}.parquet")).format("parquet").save()
+
+    def _stored(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._path(f"{name}.parquet"))
+
+    def _has_finished(self, stage: str) -> bool:
+        return storage.exists(self.spark, self._path("_finished", stage))
 
     def _claim_work_folder(self, catalog_path: str) -> None:
-        """Refuse to resume from stages that were run with other settings."""
+        """Refuse to resume from stages that were run with other settings, or to pass over new dumps."""
         settings = dict(asdict(self.thresholds), dumps=self.dumps, catalog=catalog_path, model=self.tagger.model.name)
-        record = self._path("_settings.json")
-        if not storage.exists(self.spark, self._path("_finished")):
-            storage.write_json(self.spark, record, settings)
-        elif storage.read_json(self.spark, record) != settings:
+        stamps = [storage.change_stamp(self.spark, storage.child(self.dumps, dataset.dump)) for dataset in DATASETS]
+        record = self._path("_run.json")
+        if not self._has_finished("ingest"):
+            storage.write_json(self.spark, record, {"settings": settings, "dumps": stamps})
+            return
+        earlier = storage.read_json(self.spark, record)
+        if earlier["settings"] != settings:
             raise ValueError(f"{self.work_folder} belongs to a run with other settings; use a new work folder")
+        if earlier["dumps"] != stamps:
+            if self._has_finished("load"):
+                raise ValueError(f"The dumps have changed since {self.work_folder} was filled; use a new work folder")
+            log.warning("The dumps have changed; this run finishes with those that it ingested")
 
     def _path(self, *names: str) -> str:
         return storage.child(self.work_folder, *names)

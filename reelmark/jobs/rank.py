@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.functions.text import format_year
+from reelmark.operators.joins import lookup
 from reelmark.operators.ranking import rank_movies
 from reelmark.sources import schemas, storage
 from reelmark.sources.delimited import read_csv_export, read_delimited, write_csv
 from reelmark.sources.literals import small_table
-from reelmark.sources.scratch import scratch_scope
+from reelmark.sources.scratch import materialize, scratch_scope
 
 
 def rank_datasets(
@@ -26,12 +27,11 @@ def rank_datasets(
     """Replace ``target`` with the ranked rows and return them. Without ``crew``, each movie has one row."""
     storage.require_apart(spark, target, *filter(None, (titles, ratings, crew)))
     with scratch_scope(spark):
-        ranked = rank_movies(
-            read_delimited(spark, titles, schemas.BASIC_TITLES),
-            read_delimited(spark, ratings, schemas.TITLE_RATINGS),
-            read_delimited(spark, crew, schemas.CREW) if crew else small_table(spark, [], schemas.CREW),
-            thresholds,
-            mean_per_title,
-        )
+        figures = read_delimited(spark, ratings, schemas.TITLE_RATINGS).where(thresholds.are_exceeded())
+        credits = read_delimited(spark, crew, schemas.CREW) if crew else small_table(spark, [], schemas.CREW)
+        # The credits are by far the largest input. They are parsed once, and cut to the titles that may rank.
+        credits = materialize(lookup(credits, figures, "tconst", "left_semi"))
+        listed = read_delimited(spark, titles, schemas.BASIC_TITLES)
+        ranked = rank_movies(listed, figures, credits, thresholds, mean_per_title)
         write_csv(ranked.withColumn("start_year", format_year("start_year")), target, single_file)
     return read_csv_export(spark, target, schemas.RANKED_MOVIES, multiline=False)

@@ -86,6 +86,18 @@ def with_weighted_rating(
     return movies.withColumn("weighted_rating", thresholds.weighted_rating(prior))
 
 
+def score_movies(
+    titles: DataFrame,
+    ratings: DataFrame,
+    credits: DataFrame,
+    thresholds: Thresholds = TOP_RATED,
+    mean_per_title: bool = False,
+) -> DataFrame:
+    """One row per top-rated movie, with its ``credit_rows`` and the weighted rating that ``rank_movies`` gives."""
+    movies = materialize(with_credit_rows(top_rated(titles, ratings, thresholds), credits))
+    return with_weighted_rating(movies, thresholds, None if mean_per_title else mean_per_credit())
+
+
 def rank_movies(
     titles: DataFrame,
     ratings: DataFrame,
@@ -98,9 +110,7 @@ def rank_movies(
     The prior is the mean rating over these rows, unless ``mean_per_title`` counts each movie once.
     Either comes from the movies and their credit counts, so the wide join runs only once.
     """
-    movies = materialize(with_credit_rows(top_rated(titles, ratings, thresholds), credits))
-    scored = with_weighted_rating(movies, thresholds, None if mean_per_title else mean_per_credit())
-    rows = with_credits(scored, credits)
+    rows = with_credits(score_movies(titles, ratings, credits, thresholds, mean_per_title), credits)
     return rows.select(*[name for name in rows.columns if name != "weighted_rating"], "weighted_rating")
 
 
@@ -116,7 +126,8 @@ def best_per_genre(
     titles: DataFrame, ratings: DataFrame, count: int = 10, thresholds: Thresholds = TOP_RATED
 ) -> DataFrame:
     """The best movies of each genre, weighted towards that genre's own mean."""
-    entries = top_rated(titles, ratings, thresholds).withColumn("genre", F.explode(parse_genres("genres")))
+    movies = materialize(top_rated(titles, ratings, thresholds))
+    entries = movies.withColumn("genre", F.explode(parse_genres("genres")))
     means = entries.groupBy("genre").agg(F.avg("average_rating").alias("genre_mean"))
     scored = lookup(entries, means, "genre").withColumn("weighted_rating", thresholds.weighted_rating("genre_mean"))
     best = top_per_key(scored, ["genre"], _best_first(), count, "genre_rank")
