@@ -1,21 +1,19 @@
-"""Exact overlap between many query masks and a whole catalog.
+"""Exact overlap between many query masks and a whole catalog, by equi-joins inside the JVM.
 
-There are two exact methods, and each mask is handled by the cheaper one for the sizes at hand.
+A query and a movie overlap in a subset of both their masks. Listing the subsets of every mask turns the
+search into a join whose cost is linear in both tables, at any size.
 
-* **Subset join.** A query and a movie overlap in a subset of both their masks. Listing the subsets
-  of every mask turns the search into an equi-join, whose cost is linear in both tables. A mask of
-  n tags has 2^n subsets, so this suits the usual five to ten tags once both tables are large.
-* **Tiles.** Bitmaps compare a block of queries with a block of movies in a few nanoseconds per
-  pair. That wins while either table is small, and takes care of the rare masks with very many tags.
+A mask of n tags has 2^n subsets, so the rare masks with very many tags are joined on single tags
+instead, and so are searches for very many hits. That costs a row per pair that shares a tag.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import constant
@@ -23,158 +21,117 @@ from reelmark.functions.scores import comparable
 from reelmark.functions.tags import MAX_TAGS, set_bits, tag_count
 from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
-from reelmark.operators.partitions import spread
-from reelmark.operators.tag_bitmaps import best_in_tile, count_in_tile
-from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
-from reelmark.sources.schemas import DOUBLE, INT, LONG, record
-from reelmark.sources.scratch import materialize
+from reelmark.operators.partitions import spread, task_count
 
 SEARCH_KEY = ["query_mask", "depth"]
-_HITS_PER_TILE = 4_000_000
-_CANDIDATES = record(query_mask=LONG, depth=INT, movie_id=LONG, rating=DOUBLE, shared=LONG)
-_COVERAGE = record(query_mask=LONG, movies_any=LONG, movies_all=LONG, best_match=INT)
+_CANDIDATE = [*SEARCH_KEY, "movie_id", "rating", "shared"]
+_FIRST_HALF_TAGS = 4
 
 
 @dataclass(frozen=True)
-class OverlapCosts:
-    """What decides between the two methods. It never changes a result.
+class SubsetLimits:
+    """The most tags of a mask, and the most hits of a search, that subsets serve. They never change a result."""
 
-    ``pairs_per_subset`` is how many pairs a tile scores in the time Spark needs for one subset row.
-    Masks with more than ``max_tags`` tags, and searches for more than ``max_depth`` hits, use tiles.
-    """
-
-    pairs_per_subset: float = 10_000
-    max_tags: int = 16
-    max_depth: int = 100
-    tiles: TileLimits = DEFAULT_TILES
+    tags: int = 12
+    depth: int = 100
 
 
-DEFAULT_COSTS = OverlapCosts()
+DEFAULT_LIMITS = SubsetLimits()
 
 
 def best_movies(
     searches: DataFrame,
     catalog: DataFrame,
     bit_weights: Sequence[float] | None = None,
-    costs: OverlapCosts = DEFAULT_COSTS,
+    limits: SubsetLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """For each distinct ``query_mask`` and ``depth``, the first ``depth`` movies with ``hit_rank`` and ``score``.
 
     The score is the number of shared tags, or the sum of their positive ``bit_weights`` (lowest bit
     first). Ties go to the better rating and then the lower id. Movies sharing nothing are left out.
     """
-    queries = searches.select(SEARCH_KEY).where((F.col("query_mask") != 0) & (F.col("depth") > 0)).distinct()
+    queries = searches.select(SEARCH_KEY).where((F.col("query_mask") != 0) & (F.col("depth") > 0))
     movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", F.col("rating").cast("double"), "tag_mask")
-    sizes = MaskCounts.measure(queries, movies, costs)
-    hits_per_query = min(sizes.mean_depth, costs.tiles.max_items)
-    limits = replace(costs.tiles, max_queries=min(costs.tiles.max_queries, int(_HITS_PER_TILE / hits_per_query)))
-
-    score_tile = partial(best_in_tile, bit_weights=bit_weights)
-    by_tiles = partial(compare_in_tiles, score_tile=score_tile, schema=_CANDIDATES, limits=limits)
-    by_subsets = partial(_best_by_subsets, depth=sizes.joinable_depth, bit_weights=bit_weights)
-    candidates = _by_cheaper_method(queries, movies, sizes, costs, by_subsets, by_tiles)
+    extremes = _extremes(queries, movies, limits)
+    by_subsets = partial(_best_by_subsets, depth=extremes.usual_depth or 1, bit_weights=bit_weights)
+    candidates = _overlaps(queries.distinct(), movies, extremes, limits, by_subsets, lambda pairs: pairs[_CANDIDATE])
     scored = candidates.withColumn("score", _score("shared", bit_weights))
     order = [comparable("score").desc(), F.desc("rating"), "movie_id"]
-    ranked = top_per_key(scored, SEARCH_KEY, order, sizes.depth, "hit_rank")
+    ranked = top_per_key(scored, SEARCH_KEY, order, extremes.depth or 1, "hit_rank")
     return ranked.where(F.col("hit_rank") <= F.col("depth")).select(*SEARCH_KEY, "hit_rank", "movie_id", "score")
 
 
-def count_matches(masks: DataFrame, catalog: DataFrame, costs: OverlapCosts = DEFAULT_COSTS) -> DataFrame:
+def count_matches(masks: DataFrame, catalog: DataFrame, limits: SubsetLimits = DEFAULT_LIMITS) -> DataFrame:
     """For each ``query_mask`` (listed once) with a match: ``movies_any``, ``movies_all``, ``best_match``."""
+
+    def count_pairs(pairs: DataFrame) -> DataFrame:
+        holds_all = F.when(F.col("shared") == F.col("query_mask"), F.col("movies")).otherwise(0)
+        return pairs.select("query_mask", "movies", holds_all, tag_count("shared"))
+
     queries = masks.where(F.col("query_mask") != 0).select("query_mask", F.lit(1).alias("depth"))
-    movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", "tag_mask")
-    by_tiles = partial(compare_in_tiles, score_tile=count_in_tile, schema=_COVERAGE, limits=costs.tiles)
-    sizes = MaskCounts.measure(queries, movies, costs)
+    movies = catalog.where(F.col("tag_mask") != 0).groupBy("tag_mask").agg(F.count("*").alias("movies"))
     return (
-        _by_cheaper_method(queries, movies, sizes, costs, _count_by_subsets, by_tiles)
+        _overlaps(queries, movies, _extremes(queries, catalog, limits), limits, _count_by_subsets, count_pairs)
         .groupBy("query_mask")
         .agg(
             F.sum("movies_any").alias("movies_any"),
             F.sum("movies_all").alias("movies_all"),
             F.max("best_match").alias("best_match"),
         )
-        .where(F.col("best_match") > 0)
     )
 
 
-@dataclass(frozen=True)
-class MaskCounts:
-    """How many queries and movies there are for each number of tags, and the deepest searches."""
-
-    queries: dict[int, int]
-    movies: dict[int, int]
-    depth: int = 1
-    joinable_depth: int = 1
-    mean_depth: float = 1
-
-    @classmethod
-    def measure(cls, queries: DataFrame, movies: DataFrame, costs: OverlapCosts) -> MaskCounts:
-        rows = (
-            queries.select(F.lit(True).alias("is_query"), _query_width(costs).alias("width"), "depth")
-            .union(movies.select(F.lit(False), tag_count("tag_mask"), F.lit(1)))
-            .groupBy("is_query", "width")
-            .agg(
-                F.count("*").alias("masks"),
-                F.max("depth").alias("depth"),
-                F.sum(F.least("depth", F.lit(costs.tiles.max_items))).alias("hits"),
-            )
-            .collect()
-        )
-        asked = [row for row in rows if row.is_query]
-        return cls(
-            queries={row.width: row.masks for row in asked},
-            movies={row.width: row.masks for row in rows if not row.is_query},
-            depth=max((row.depth for row in asked), default=1),
-            joinable_depth=max((row.depth for row in asked if row.width <= costs.max_tags), default=1),
-            mean_depth=sum(row.hits for row in asked) / sum(row.masks for row in asked) if asked else 1,
-        )
-
-    def up_to(self, width: int) -> tuple[int, int]:
-        """The number of queries and of movies with at most ``width`` tags."""
-        return tuple(sum(n for tags, n in side.items() if tags <= width) for side in (self.queries, self.movies))
-
-    def cheapest_join_width(self, costs: OverlapCosts) -> int:
-        """The most tags that a mask may have to go through the subset join; 0 leaves it unused."""
+def _is_usual_query(limits: SubsetLimits) -> Column:
+    return (tag_count("query_mask") <= limits.tags) & (F.col("depth") <= limits.depth)
 
-        def pairs_saved(width: int) -> float:
-            queries, movies = self.up_to(width)
-            subsets = sum(
-                n << tags for side in (self.queries, self.movies) for tags, n in side.items() if tags <= width
-            )
-            return queries * movies - subsets * costs.pairs_per_subset
 
-        return max(range(costs.max_tags + 1), key=pairs_saved)
+def _is_usual_movie(limits: SubsetLimits) -> Column:
+    return tag_count("tag_mask") <= limits.tags
 
 
-def _query_width(costs: OverlapCosts) -> Column:
-    """A query's number of tags, or more than any mask has if it is too deep for the subset join."""
-    return F.when(F.col("depth") > costs.max_depth, MAX_TAGS + 1).otherwise(tag_count("query_mask"))
+def _extremes(queries: DataFrame, movies: DataFrame, limits: SubsetLimits) -> Row:
+    """The deepest searches, and whether any query or movie lies beyond the limits."""
+    both = queries.unionByName(movies.select("tag_mask"), allowMissingColumns=True)
+    return both.agg(
+        F.max("depth").alias("depth"),
+        F.max(F.when(_is_usual_query(limits), F.col("depth"))).alias("usual_depth"),
+        F.bool_or(~_is_usual_query(limits)).alias("has_odd_queries"),
+        F.bool_or(~_is_usual_movie(limits)).alias("has_odd_movies"),
+    ).first()
 
 
-def _by_cheaper_method(
+def _overlaps(
     queries: DataFrame,
     movies: DataFrame,
-    sizes: MaskCounts,
-    costs: OverlapCosts,
+    extremes: Row,
+    limits: SubsetLimits,
     by_subsets: Callable[[DataFrame, DataFrame], DataFrame],
-    by_tiles: Callable[[Side, Side], DataFrame],
+    from_pairs: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Cover each query and movie pair once: by subsets if both are narrow, and else by tiles."""
-    width = sizes.cheapest_join_width(costs)
-    all_queries, all_movies = sizes.up_to(MAX_TAGS + 1)
-    narrow_queries, narrow_movies = sizes.up_to(width)
-    is_narrow_query, is_narrow_movie = _query_width(costs) <= width, tag_count("tag_mask") <= width
-
-    parts = []
-    if narrow_queries:
-        narrow = Side(queries.where(is_narrow_query), "query_mask", narrow_queries)
-        parts.append(by_subsets(narrow.rows, movies.where(is_narrow_movie)))
-        if narrow_movies < all_movies:
-            parts.append(by_tiles(narrow, Side(movies.where(~is_narrow_movie), "movie_id", all_movies - narrow_movies)))
-    if narrow_queries < all_queries or not parts:
-        wide = Side(queries.where(~is_narrow_query), "query_mask", all_queries - narrow_queries)
-        parts.append(by_tiles(wide, Side(movies, "movie_id", all_movies)))
-    return reduce(DataFrame.unionByName, parts)
+    """Cover each query and movie once: by subsets if both are within the limits, and else as a pair."""
+    usual_queries = queries.where(_is_usual_query(limits))
+    parts = [by_subsets(usual_queries, movies.where(_is_usual_movie(limits)))]
+    if extremes.has_odd_movies:
+        odd_movies = movies.where(~_is_usual_movie(limits))
+        parts.append(from_pairs(_pairs_by_tag(odd_movies, "tag_mask", usual_queries, "query_mask")))
+    if extremes.has_odd_queries:
+        odd_queries = queries.where(~_is_usual_query(limits))
+        parts.append(from_pairs(_pairs_by_tag(odd_queries, "query_mask", movies, "tag_mask")))
+    return reduce(DataFrame.union, parts)
+
+
+def _pairs_by_tag(few: DataFrame, few_mask: str, many: DataFrame, many_mask: str) -> DataFrame:
+    """Each pair with a ``shared`` tag, found under the lowest one. Every tag is a hot key, so all are salted."""
+    salts = task_count(many.sparkSession)
+
+    def by_tag(rows: DataFrame, mask: str, salt: Column) -> DataFrame:
+        return spread(rows.withColumn("bit", F.explode(set_bits(mask))).withColumn("salt", salt), "bit", "salt")
+
+    copied = by_tag(few, few_mask, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = by_tag(many, many_mask, F.pmod(F.hash(*many.columns), F.lit(salts)))
+    shared = F.col(few_mask).bitwiseAND(F.col(many_mask))
+    pairs = dealt.join(copied.hint("merge"), ["bit", "salt"])
+    return pairs.where(F.col("bit") == shared.bitwiseAND(-shared)).withColumn("shared", shared)
 
 
 def _score(mask: str, bit_weights: Sequence[float] | None) -> Column:
@@ -184,18 +141,30 @@ def _score(mask: str, bit_weights: Sequence[float] | None) -> Column:
 
 
 def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
-    """One row per non-empty ``subset`` of each mask."""
-    subsets = F.aggregate(
-        set_bits(mask),
-        constant([0], "array<bigint>"),
-        lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset.bitwiseOR(bit))),
+    """One row per non-empty ``subset`` of each mask. Only the subsets of its two halves are built as arrays."""
+
+    def subsets_of(bits: Column) -> Column:
+        return F.aggregate(
+            bits,
+            constant([0], "array<bigint>"),
+            lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset.bitwiseOR(bit))),
+        )
+
+    bits = set_bits(mask)
+    halves = {"high": F.slice(bits, 1, _FIRST_HALF_TAGS), "low": F.slice(bits, _FIRST_HALF_TAGS + 1, MAX_TAGS)}
+    return (
+        spread(rows, *rows.columns)
+        .withColumns({name: subsets_of(half) for name, half in halves.items()})
+        .withColumn("high", F.explode_outer("high"))
+        .withColumn("low", F.explode_outer("low"))
+        .select(*rows.columns, F.col("high").bitwiseOR(F.col("low")).alias("subset"))
+        .where(F.col("subset") != 0)
     )
-    return spread(rows, mask).withColumn("subset", F.explode(subsets)).where(F.col("subset") != 0)
 
 
-def _join_subsets(asked: DataFrame, table: DataFrame) -> DataFrame:
+def _join_subsets(queries: DataFrame, table: DataFrame) -> DataFrame:
     """Join by shuffle. Spark sizes an exploded table like its input, and might otherwise broadcast it."""
-    return lookup(asked, table.hint("merge"), "subset")
+    return lookup(_with_subsets(queries, "query_mask"), table.hint("merge"), "subset")
 
 
 def _best_by_subsets(
@@ -204,32 +173,29 @@ def _best_by_subsets(
     """Candidates from an index of the best-rated movies that have each subset of tags.
 
     A hit is always in the index under the tags it shares with the query, because every movie ahead
-    of it there shares at least those tags and so is ahead of it in the result too.
+    of it there shares at least those tags and so is ahead of it in the result too. Once one subset
+    fills a query's result on its own, the subsets that score lower are not opened.
     """
-    best_first = [F.desc("rating"), "movie_id"]
-    contenders = top_per_key(movies, ["tag_mask"], best_first, depth, "place").drop("place")
-    index = materialize(top_per_key(_with_subsets(contenders, "tag_mask"), ["subset"], best_first, depth, "place"))
+    best = top_per_key(_with_subsets(movies, "tag_mask"), ["subset"], [F.desc("rating"), "movie_id"], depth, "place")
+    entries = F.sort_array(F.collect_list(F.struct("place", "movie_id", "rating", "tag_mask")))
     level = comparable(_score("subset", bit_weights))
-    asked = _with_subsets(queries, "query_mask").withColumn("level", level)
-
-    # Once one subset fills a query's result on its own, subsets that score lower cannot matter.
-    filling = lookup(asked, index.select("subset", F.col("place").alias("depth")), ["subset", "depth"], "left_semi")
-    floors = queries.join(filling.groupBy(SEARCH_KEY).agg(F.max("level").alias("floor")), SEARCH_KEY, "left")
-    needed = _with_subsets(floors, "query_mask").where(level >= F.zeroifnull("floor"))
+    floor = F.max(F.when(F.size("entries") == F.col("depth"), level)).over(Window.partitionBy(SEARCH_KEY))
     return (
-        _join_subsets(needed, index)
-        .withColumn("shared", F.col("query_mask").bitwiseAND(F.col("tag_mask")))
-        .where((F.col("shared") == F.col("subset")) & (F.col("place") <= F.col("depth")))
-        .select(_CANDIDATES.names)
+        _join_subsets(queries, best.groupBy("subset").agg(entries.alias("entries")))
+        .withColumn("entries", F.slice("entries", 1, F.col("depth")))
+        .withColumn("floor", floor)
+        .where(level >= F.zeroifnull("floor"))
+        .select(*SEARCH_KEY, F.col("subset").alias("shared"), F.inline("entries"))
+        .where(F.col("query_mask").bitwiseAND(F.col("tag_mask")) == F.col("shared"))
+        .select(_CANDIDATE)
     )
 
 
 def _count_by_subsets(queries: DataFrame, movies: DataFrame) -> DataFrame:
     """Coverage terms from the number of movies with each subset, to be summed by inclusion-exclusion."""
-    per_mask = movies.groupBy("tag_mask").count()
-    holders = _with_subsets(per_mask, "tag_mask").groupBy("subset").agg(F.sum("count").alias("movies"))
+    holders = _with_subsets(movies, "tag_mask").groupBy("subset").agg(F.sum("movies").alias("movies"))
     size, holding = tag_count("subset"), F.col("movies")
-    return _join_subsets(_with_subsets(queries, "query_mask"), holders).select(
+    return _join_subsets(queries, holders).select(
         "query_mask",
         F.when(size % 2 == 1, holding).otherwise(-holding).alias("movies_any"),
         F.when(F.col("subset") == F.col("query_mask"), holding).otherwise(0).alias("movies_all"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelmark.functions.tags import Vocabulary, replace_synonyms, shared_tag_count, tag_count
@@ -39,8 +39,9 @@ def search(
     With ``min_match=0``, well-rated movies that share no tag fill up a short result.
     """
     best = with_match_count(catalog, vocabulary.mask_of(tags), min_match).orderBy(*_hit_order()).limit(max(limit, 0))
-    # The hits leave the limit as one sorted partition, in which row ids count from 0.
-    return best.select((F.monotonically_increasing_id() + 1).cast("int").alias("hit_rank"), *_HIT_COLUMNS)
+    # Only the few hits reach the window. Its constant key says so to Spark, which would otherwise warn.
+    hit_rank = F.row_number().over(Window.partitionBy(F.isnull("match_count")).orderBy(*_hit_order()))
+    return best.select(hit_rank.alias("hit_rank"), *_HIT_COLUMNS)
 
 
 def rank_all_matches(catalog: DataFrame, vocabulary: Vocabulary, tags: Iterable[str | None]) -> DataFrame:
@@ -120,7 +121,7 @@ def exposure(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) ->
     repeats = searches.groupBy(*SEARCH_KEY, "visitor_id").agg(F.count("*").alias("requests"))
     shown, rank = F.col("requests"), F.col("hit_rank")
     totals = (
-        lookup(repeats, best_movies(searches, catalog), SEARCH_KEY)
+        lookup(repeats, best_movies(searches, catalog), SEARCH_KEY, hot_keys=find_hot_keys(searches, *SEARCH_KEY))
         .groupBy("movie_id")
         .agg(
             F.sum(shown).alias("times_shown"),

@@ -6,18 +6,16 @@ from decimal import Decimal
 import pytest
 
 from reelmark.functions.default_tags import DEFAULT_VOCABULARY as VOCABULARY
-from reelmark.operators.tag_overlap import MaskCounts, OverlapCosts, best_movies, count_matches
+from reelmark.operators.tag_overlap import SubsetLimits, best_movies, count_matches
 from reelmark.operators.tag_search import search
-from reelmark.operators.tiles import TileLimits
 from reelmark.sources.schemas import MOVIE_CATALOG
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 
-SMALL_TILES = TileLimits(max_queries=40, max_items=70, min_pairs=1, max_broadcast_queries=0)
 METHODS = {
-    "tiles": OverlapCosts(max_tags=0, tiles=SMALL_TILES),
-    "scan": OverlapCosts(max_tags=0, tiles=TileLimits(max_items=70)),
-    "subsets": OverlapCosts(pairs_per_subset=0, max_depth=1000),
-    "mixed": OverlapCosts(pairs_per_subset=0, max_tags=4, max_depth=5, tiles=SMALL_TILES),
+    "usual": SubsetLimits(),
+    "single_tags": SubsetLimits(tags=0),
+    "subsets": SubsetLimits(depth=1000),
+    "mixed": SubsetLimits(tags=4, depth=5),
 }
 BITS = [0, 1, 2, 3, 7, 20, 31, 32, 33, 50, 51, 62]
 WEIGHTS = [0.7 + bit % 3 for bit in range(63)]
@@ -58,10 +56,19 @@ def test_match_counts(table, method):
     assert_same_rows(count_matches(masks, table(MOVIE_CATALOG, MOVIES), METHODS[method]), expected)
 
 
-@pytest.mark.parametrize(("queries", "movies", "width"), [(10**3, 10**3, 0), (10, 10**10, 0), (10**9, 10**10, 10)])
-def test_the_subset_join_takes_over_when_both_tables_are_large(queries, movies, width):
-    counts = MaskCounts({5: queries, 10: queries}, {7: movies, 40: 5})
-    assert counts.cheapest_join_width(OverlapCosts()) == width
+def test_masks_of_any_width_are_searched_by_equi_joins_without_python(table):
+    every_tag = (1 << 63) - 1
+    catalog = table(MOVIE_CATALOG, [(1, "All", 1, Decimal(7), every_tag), (2, "Two", 2, Decimal(8), 0b11)])
+    hits = best_movies(table("query_mask long, depth int", [(every_tag, 5), (0b1, 5)]), catalog)
+    assert_same_rows(hits, [(every_tag, 5, 1, 1, 63), (every_tag, 5, 2, 2, 2), (0b1, 5, 1, 2, 1), (0b1, 5, 2, 1, 1)])
+    assert not any(word in physical_plan(hits) for word in ("Arrow", "Python", "NestedLoop", "Cartesian"))
+
+
+def test_one_search_ranks_a_tiny_catalog_without_adaptive_execution(table, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    catalog = table(MOVIE_CATALOG, [(number, "Title", number, Decimal(number), 1) for number in range(4)])
+    hits = search(catalog, VOCABULARY, VOCABULARY.tags[-1:]).select("hit_rank", "movie_id")
+    assert_same_rows(hits, [(1, 3), (2, 2), (3, 1), (4, 0)])
 
 
 def test_a_query_of_unknown_tags_has_hits_only_on_request(table):
