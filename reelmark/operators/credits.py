@@ -88,8 +88,9 @@ def repeat_collaborations(
         return paired.select("tconst", F.col("nconst").alias(name), F.col("held_back").alias(f"{name}_held"), *figures)
 
     director_holds = F.col("director_held") <= F.col("performer_held")
+    crowds = find_hot_keys(_crowding(roles), "tconst", row_count="pairs")
     pairs = (
-        lookup(side("performer", False), side("director", True, "average_rating", "is_top"), "tconst")
+        lookup(side("performer", False), side("director", True, "average_rating", "is_top"), "tconst", hot_keys=crowds)
         .where(F.col("director") != F.col("performer"))
         .groupBy(
             "director",
@@ -126,14 +127,17 @@ def _roles_of_returning_people(movies: DataFrame, credits: DataFrame) -> DataFra
     )
     crowds, hubs = find_hot_keys(credits, "tconst"), find_hot_keys(cast_and_directors, "nconst", "directs")
     roles = materialize(lookup(cast_and_directors, movies, "tconst", hot_keys=crowds).distinct())
-    crowding = roles.groupBy("tconst").agg(
-        (F.count_if("directs").cast("double") * F.count_if(~F.col("directs"))).alias("pairs")
-    )
     returning = (
-        lookup(roles, crowding.where(F.col("pairs") > 0), "tconst", hot_keys=crowds)
+        lookup(roles, _crowding(roles).where(F.col("pairs") > 0), "tconst", hot_keys=crowds)
         .groupBy("nconst", "directs")
         .agg(F.count("*").alias("movies"), F.max(F.struct("pairs", "tconst")).alias("held_back"))
         .where(F.col("movies") >= 2)
         .drop("movies")
     )
     return materialize(lookup(roles, returning, ["nconst", "directs"], hot_keys=hubs))
+
+
+def _crowding(roles: DataFrame) -> DataFrame:
+    """How many ``pairs`` of a director and a performer each movie has."""
+    pairs = F.count_if("directs").cast("double") * F.count_if(~F.col("directs"))
+    return roles.groupBy("tconst").agg(pairs.alias("pairs"))

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from reelmark.functions.scores import format_score
 from reelmark.functions.text import preview
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 
 DEFAULT_HITS = 5
 
@@ -31,7 +31,7 @@ def without_self(items: DataFrame, hits: DataFrame, key: str, id_column: str, co
     lists = hits.groupBy(key).agg(F.sort_array(F.collect_list(hit)).alias("hits"))
     others = F.slice(F.filter("hits", lambda found: found.similar_id != F.col(id_column)), 1, count)
     return (
-        lookup(items, lists, key)
+        lookup(items, lists, key, hot_keys=find_hot_keys(items, key))
         .select(id_column, F.posexplode(others).alias("position", "hit"))
         .select(id_column, (F.col("position") + 1).alias("hit_rank"), "hit.similar_id", "hit.score")
     )
@@ -50,7 +50,7 @@ def render_pages(searches: DataFrame, hits: DataFrame, key: str) -> DataFrame:
         F.count("*").cast("int").alias("hit_count"),
         F.concat_ws("\n", F.lit(PAGE_HEADING), F.lit(""), blocks).alias("page"),
     )
-    return lookup(searches, pages, key, "left").fillna({"hit_count": 0, "page": NO_HITS})
+    return lookup(searches, pages, key, "left", find_hot_keys(searches, key)).fillna({"hit_count": 0, "page": NO_HITS})
 
 
 def _payload_lines(payload_type) -> Column:

@@ -8,7 +8,7 @@ cut by id, so a group that holds most of the rows is simply cut into more tiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelmark.operators.joins import lookup
-from reelmark.operators.partitions import in_blocks, spread, task_count
+from reelmark.operators.joins import HOT_KEY_ROWS, find_hot_keys, lookup
+from reelmark.operators.partitions import task_count
 from reelmark.sources.scratch import materialize_measured
 
 
@@ -30,7 +30,6 @@ class TileLimits:
     max_items: int = 131_072
     min_pairs: int = 1 << 22
     max_pairs: int = 1 << 32
-    max_broadcast_queries: int = 2_048
 
 
 DEFAULT_TILES = TileLimits()
@@ -38,11 +37,10 @@ DEFAULT_TILES = TileLimits()
 
 @dataclass(frozen=True)
 class Side:
-    """One side of a comparison: its rows, a column that identifies them, and their count if known."""
+    """One side of a comparison: its rows, and a column that identifies them."""
 
     rows: DataFrame
     id_column: str
-    count: int | None = None
 
 
 def compare_in_tiles(
@@ -50,14 +48,14 @@ def compare_in_tiles(
     items: Side,
     score_tile: Callable[[pa.Table, pa.Table], dict],
     schema: StructType,
-    group: Sequence[str] = (),
+    group: Sequence[str],
     limits: TileLimits = DEFAULT_TILES,
     split_items: bool = True,
 ) -> DataFrame:
     """Run ``score_tile`` so that each query meets each item of its ``group`` in exactly one tile.
 
-    ``score_tile`` returns the columns of ``schema`` by name. Without a group, both counts must be
-    given. With ``split_items`` off, every tile has all the group's items, which must be few.
+    ``score_tile`` returns the columns of ``schema`` by name. With ``split_items`` off, every tile has all
+    the group's items, which must be few.
     """
     arrow_schema = to_arrow_schema(schema)
 
@@ -66,15 +64,6 @@ def compare_in_tiles(
             return arrow_schema.empty_table()
         return pa.table(score_tile(query_block, item_block), schema=arrow_schema)
 
-    if not group and queries.count <= limits.max_broadcast_queries:
-        # So few queries can travel with every task, and then the items need no shuffle at all.
-        few_queries = queries.rows.toArrow()
-
-        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for item_block in in_blocks(batches, limits.max_items):
-                yield from run(few_queries, item_block).to_batches()
-
-        return items.rows.mapInArrow(scan, schema)
     return _shuffled_tiles(queries, items, group, limits, split_items).applyInArrow(run, schema)
 
 
@@ -82,13 +71,12 @@ def _shuffled_tiles(
     queries: Side, items: Side, group: Sequence[str], limits: TileLimits, split_items: bool
 ) -> PandasCogroupedOps:
     spark = queries.rows.sparkSession
-    if group:
-        sizes, measured = materialize_measured(
-            _group_sizes(queries.rows, items.rows, group), pairs=F.sum(F.col("queries").cast("double") * F.col("items"))
-        )
-        pairs = measured["pairs"] or 0
-    else:
-        sizes, pairs = None, queries.count * items.count
+    sizes, measured = materialize_measured(
+        _group_sizes(queries.rows, items.rows, group),
+        pairs=F.sum(F.col("queries").cast("double") * F.col("items")),
+        most_rows=F.max(F.greatest("queries", "items")),
+    )
+    pairs = measured["pairs"] or 0
     cores = spark.sparkContext.defaultParallelism
     blocks = _block_counts(min(max(pairs / cores, limits.min_pairs), limits.max_pairs), limits, split_items)
     is_heavy = pairs > cores * limits.min_pairs
@@ -98,12 +86,10 @@ def _shuffled_tiles(
     turn = first_task + F.col("query_block") * blocks["item_block"] + F.col("item_block")
     task = F.pmod(turn, F.lit(tasks)).cast("int").alias("task")
 
-    def in_tiles(side: Side, own: str, other: str) -> GroupedData:
-        rows = spread(side.rows, side.id_column) if is_heavy else side.rows
-        if group:
-            rows = lookup(rows, sizes, group)
-        else:
-            rows = rows.withColumns({"queries": F.lit(max(queries.count, 1)), "items": F.lit(max(items.count, 1))})
+    def in_tiles(side: Side, counted_as: str, own: str, other: str) -> GroupedData:
+        has_large_groups = (measured["most_rows"] or 0) > HOT_KEY_ROWS
+        large_groups = find_hot_keys(sizes, *group, row_count=counted_as) if has_large_groups else ()
+        rows = lookup(side.rows, sizes, group, hot_keys=large_groups)
         return (
             rows.withColumn(own, F.pmod(F.xxhash64(side.id_column), blocks[own]))
             .withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1)))
@@ -113,7 +99,8 @@ def _shuffled_tiles(
             .groupBy("task", "query_block", "item_block", *group)
         )
 
-    return in_tiles(queries, "query_block", "item_block").cogroup(in_tiles(items, "item_block", "query_block"))
+    query_tiles = in_tiles(queries, "queries", "query_block", "item_block")
+    return query_tiles.cogroup(in_tiles(items, "items", "item_block", "query_block"))
 
 
 def _group_sizes(queries: DataFrame, items: DataFrame, group: Sequence[str]) -> DataFrame:

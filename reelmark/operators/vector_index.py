@@ -1,14 +1,14 @@
 """Approximate cosine search through an inverted-file index, built per collection.
 
-A collection of n points is divided into about sqrt(n) cells of similar points, and a query is only
-compared with the points of its nearest cells. How many cells that takes is measured for each
-collection, on a sample of the actual queries, to reach the recall that the caller asks for.
+A collection of n points is divided into about sqrt(n) cells of similar points, by k-means steps that
+Spark runs over all of them. A query is only compared with the points of its nearest cells. How many cells
+that takes is measured for each collection, by answering a share of the actual queries exactly.
 Neighbouring cells form shards, and a query is copied once per shard instead of once per cell.
 """
 
 from __future__ import annotations
 
-import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,12 +17,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-from reelmark.functions.vectors import DIMENSIONS, matrix_rows, unit_matrix
+from reelmark.functions.vectors import DIMENSIONS, has_direction, unit_length, unit_matrix
 from reelmark.operators.hits import DEFAULT_HITS, without_self
-from reelmark.operators.joins import lookup, touched_by
+from reelmark.operators.joins import find_hot_keys, lookup, touched_by
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.operators.top_scores import best_columns, row_chunks
@@ -31,20 +30,19 @@ from reelmark.operators.vector_search import (
     TileSearch,
     as_vector_searches,
     hand_out,
+    nearest_points,
     query_key,
     rank_candidates,
     searchable_points,
 )
-from reelmark.sources.schemas import DOUBLE, INT, STRING, extended, record
-from reelmark.sources.scratch import materialize
-
-# A cell's number is its shard times this limit, plus a number below the limit.
-MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 48
-_CALIBRATION_QUERIES = 1024
-_TRAINING_STEPS = 8
+from reelmark.sources.schemas import LONG, STRING, extended, record
+from reelmark.sources.scratch import materialize, materialize_measured
+
+_TRAINING_STEPS = 3
+# Of q queries, this many times sqrt(q) are answered exactly. That costs about as much as routing them all.
+_CALIBRATION_FACTOR = 32
 _ROUTED_PER_TILE = 16_384
-_CELLS = record(collection_name=STRING, cell=INT, centre=ArrayType(DOUBLE), probes=INT)
+_CELL_RANKS = record(collection_name=STRING, rank=LONG)
 
 
 @dataclass(frozen=True)
@@ -85,22 +83,23 @@ def neighbours(points: DataFrame, count: int = DEFAULT_HITS, settings: IndexSett
 
 def near_points(queries: DataFrame, points: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
     """``count`` near points for each query, or the whole collection if it is smaller."""
-    cells = materialize(_train_cells(queries, points, count, settings))
-    in_own_cell = _with_nearest_cells(points, "point_id", cells.withColumn("probes", F.lit(1)), F.lit(1), settings)
-    placed = materialize(in_own_cell.withColumn("cell", F.col("cells")[0]).drop("cells"))
-
-    # Probing at least ``count`` occupied cells guarantees enough candidates.
-    occupied = touched_by(cells, placed, ["collection_name", "cell"])
-    # A miss on a popular query is a miss for everyone who asks it, so such a query probes further.
-    effort = 1 + F.floor(F.log2("askers") / 2)
+    cells = train_cells(points, settings)
+    placed = materialize(_in_nearest_cell(Side(points, "point_id"), cells, settings))
+    occupied = materialize(touched_by(cells, placed, ["collection_name", "cell"]))
+
+    # Probing at least ``count`` occupied cells guarantees enough candidates. A miss on a popular query is a
+    # miss for everyone who asks it, so such a query probes further.
+    probes = F.greatest("probes", F.lit(count)) * (1 + F.floor(F.log2("askers") / 2))
+    calibrated = _per_collection(queries, _probes_for_recall(queries, placed, occupied, count, settings))
+    routed = _with_nearest_cells(Side(calibrated.withColumn("probes", probes), "query_key"), occupied, settings)
     probing = (
-        materialize(_with_nearest_cells(queries, "query_key", occupied, effort, settings))
-        .withColumn("shard", F.explode(F.array_distinct(F.transform("cells", _shard_of))))
-        .withColumn("cells", F.filter("cells", lambda cell: _shard_of(cell) == F.col("shard")))
+        materialize(routed)
+        .withColumn("shard", F.explode(F.array_distinct("cells.shard")))
+        .withColumn("cells", F.filter("cells", lambda cell: cell["shard"] == F.col("shard"))["number"])
     )
     candidates = compare_in_tiles(
         Side(probing, "query_key"),
-        Side(placed.withColumn("shard", _shard_of(F.col("cell"))), "point_id"),
+        Side(placed.withColumns({"shard": F.col("cell.shard"), "cell": F.col("cell.number")}), "point_id"),
         partial(_nearest_in_cells, count=count),
         CANDIDATES,
         ["collection_name", "shard"],
@@ -109,6 +108,26 @@ def near_points(queries: DataFrame, points: DataFrame, count: int, settings: Ind
     return rank_candidates(candidates, count)
 
 
+def train_cells(points: DataFrame, settings: IndexSettings = DEFAULT_INDEX) -> DataFrame:
+    """A stored table of each collection's cells: ``cell`` is its shard and number, and ``vector`` its centre."""
+    key = ["collection_name", "cell"]
+    seeds = _drawn(Side(points, "point_id"), F.sqrt).withColumnRenamed("point_id", "cell").select(*key, "vector")
+    cells, measured = materialize_measured(seeds, dimensions=F.max(F.size("vector")))
+    centre = F.array(*[F.sum(F.get("unit", place)) for place in range(measured["dimensions"] or 1)])
+    for _ in range(_TRAINING_STEPS):
+        members = _in_nearest_cell(Side(points, "point_id"), cells, settings).withColumn("unit", unit_length("vector"))
+        moved = members.groupBy(key).agg(centre.alias("centre"))
+        # A cell that lost its members, or whose members cancel out, stays where it is.
+        vector = F.when(has_direction("centre"), F.col("centre")).otherwise(F.col("vector"))
+        cells = materialize(cells.join(moved, key, "left").select(*key, vector.alias("vector")))
+
+    # c cells hold about c * c points.
+    shards = materialize(_drawn(Side(cells, "cell"), lambda size: size * size / settings.shard_points))
+    sharded = _in_nearest_cell(Side(cells.withColumnRenamed("cell", "number"), "number"), shards, settings)
+    cell = F.struct(F.col("cell").alias("shard"), "number")
+    return materialize(sharded.select("collection_name", cell.alias("cell"), "vector"))
+
+
 def _keyed_by_vector(points: DataFrame) -> DataFrame:
     return searchable_points(points).select("*", query_key("collection_name", "vector"))
 
@@ -118,96 +137,73 @@ def _first_copies(points: DataFrame, count: int) -> DataFrame:
     return top_per_key(points, ["query_key"], ["point_id"], count, "copy")
 
 
-def _shard_of(cell: Column) -> Column:
-    return F.floor(cell / MAX_CELLS)
-
-
-def _train_cells(queries: DataFrame, points: DataFrame, count: int, settings: IndexSettings) -> DataFrame:
-    """Each collection's cell centres and number of probes, from samples of bounded size."""
-
-    def sample(rows: DataFrame, id_column: str, wanted: Column) -> DataFrame:
-        sizes = materialize(rows.groupBy("collection_name").agg(F.count("*").alias("size")))
-        drawn = lookup(rows, sizes, "collection_name").withColumn("draw", F.xxhash64(id_column))
-        kept = drawn.where(F.pmod("draw", "size") < wanted)
-        return kept.select(*[F.col(name).alias(name) for name in ("collection_name", "size", "draw", "vector")])
-
-    schema = to_arrow_schema(_CELLS)
-
-    def train(query_sample: pa.Table, point_sample: pa.Table) -> pa.Table:
-        if not query_sample.num_rows or not point_sample.num_rows:
-            return schema.empty_table()
-        size = point_sample["size"][0].as_py()
-        matrix = unit_matrix(point_sample.sort_by("draw")["vector"])
-        centres = _spherical_k_means(matrix, min(MAX_CELLS, math.isqrt(size)))
-        shards = _nearest(centres, _spherical_k_means(centres, math.ceil(size / settings.shard_points)))
-        # A thinner sample has fewer points within reach of the true neighbours.
-        sought = max(2, math.ceil(count * len(matrix) / size))
-        probes = _probes_for_recall(unit_matrix(query_sample["vector"]), matrix, centres, sought, settings.recall)
-        columns = {
-            "collection_name": pa.repeat(point_sample["collection_name"][0], len(centres)),
-            "cell": shards * MAX_CELLS + np.arange(len(centres)),
-            "centre": matrix_rows(centres),
-            "probes": np.full(len(centres), max(probes, count)),
-        }
-        return pa.table(columns, schema=schema)
-
-    query_samples = sample(queries, "query_key", F.lit(_CALIBRATION_QUERIES))
-    point_samples = sample(points, "point_id", _SAMPLE_PER_CELL * F.least(F.sqrt("size"), F.lit(MAX_CELLS)))
-    by_collection = query_samples.groupBy("collection_name").cogroup(point_samples.groupBy("collection_name"))
-    return by_collection.applyInArrow(train, _CELLS)
-
-
-def _spherical_k_means(matrix: np.ndarray, clusters: int) -> np.ndarray:
-    """Unit-length centres for rows that come in random order."""
-    _, firsts = np.unique(matrix, axis=0, return_index=True)
-    matrix = matrix[np.sort(firsts)]
-    centres = matrix[:clusters].copy()
-    for _ in range(_TRAINING_STEPS):
-        sums = np.zeros_like(centres)
-        np.add.at(sums, _nearest(matrix, centres), matrix)
-        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-        np.divide(sums, lengths, out=centres, where=lengths > 0)
-    return centres
+def _drawn(side: Side, wanted: Callable[[Column], Column]) -> DataFrame:
+    """About ``wanted(size)`` rows of each collection and at least one, picked by a hash of their ids."""
+    sizes = side.rows.groupBy("collection_name").agg(F.count("*").alias("size"), F.min(side.id_column).alias("first"))
+    is_drawn = F.pmod(F.xxhash64(side.id_column, "size"), "size") < wanted(F.col("size"))
+    sized = _per_collection(side.rows, sizes)
+    return sized.where(is_drawn | (F.col(side.id_column) == F.col("first"))).select(side.rows.columns)
 
 
-def _nearest(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return _closest(matrix, centres, 1)[:, 0]
+def _per_collection(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    return lookup(rows, materialize(figures), "collection_name", hot_keys=find_hot_keys(rows, "collection_name"))
 
 
-def _closest(matrix: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
-    """For each row, the positions of the ``count`` targets with the highest cosine."""
-    chunks = row_chunks(len(matrix), len(targets))
-    return np.concatenate([best_columns(matrix[chunk] @ targets.T, count)[0] for chunk in chunks])
+def _probes_for_recall(
+    queries: DataFrame, placed: DataFrame, cells: DataFrame, count: int, settings: IndexSettings
+) -> DataFrame:
+    """How many of its nearest cells a query of each collection must search to reach the wanted recall."""
 
+    def rank_cells(block: pa.Table, centres: pa.Table) -> dict:
+        vectors, targets = unit_matrix(block["vector"]), unit_matrix(centres["vector"])
+        homes = pc.index_in(block["number"], pc.struct_field(centres["cell"], "number")).to_numpy()
+        ranks = []
+        for chunk in row_chunks(len(vectors), len(targets)):
+            cosines = vectors[chunk] @ targets.T
+            ranks.append((cosines >= np.take_along_axis(cosines, homes[chunk, None], axis=1)).sum(axis=1))
+        return {"collection_name": block["collection_name"], "rank": np.concatenate(ranks)}
 
-def _probes_for_recall(queries: np.ndarray, points: np.ndarray, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many of its nearest cells a query must search to meet ``recall`` of its true neighbours."""
-    neighbour_cells = _nearest(points, centres)[_closest(queries, points, count)]
-    cell_ranks = np.argsort(np.argsort(-(queries @ centres.T), axis=1), axis=1)
-    needed = np.take_along_axis(cell_ranks, neighbour_cells, axis=1) + 1
-    return int(np.quantile(needed, recall, method="higher"))
+    tried = materialize(_drawn(Side(queries, "query_key"), lambda size: _CALIBRATION_FACTOR * F.sqrt(size)))
+    exact = nearest_points(tried, placed.drop("cell"), count, settings.tiles)
+    sought = materialize(lookup(exact, placed.select("point_id", "cell.number"), "point_id").join(tried, "query_key"))
+    ranks = _against_cells(Side(sought, "query_key"), cells, rank_cells, _CELL_RANKS, settings)
+    return ranks.groupBy("collection_name").agg(F.ceil(F.percentile("rank", settings.recall)).alias("probes"))
 
 
-def _with_nearest_cells(
-    rows: DataFrame, id_column: str, cells: DataFrame, effort: Column, settings: IndexSettings
-) -> DataFrame:
-    """Add ``cells``: the row's nearest ones, as many as ``effort`` times the collection's ``probes``."""
-    names = rows.columns
+def _in_nearest_cell(side: Side, cells: DataFrame, settings: IndexSettings) -> DataFrame:
+    routed = _with_nearest_cells(replace(side, rows=side.rows.withColumn("probes", F.lit(1))), cells, settings)
+    return routed.select(*side.rows.columns, F.col("cells")[0].alias("cell"))
+
+
+def _with_nearest_cells(side: Side, cells: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Add ``cells``: the row's nearest ones, as many as its ``probes``."""
 
     def route(block: pa.Table, centres: pa.Table) -> dict:
-        block, centres = block.sort_by("effort"), centres.sort_by("cell")
-        vectors, efforts = unit_matrix(block["vector"]), block["effort"].to_numpy()
-        targets, numbers, probes = unit_matrix(centres["centre"]), centres["cell"].to_numpy(), centres["probes"][0]
-        nearest = [
-            matrix_rows(numbers[_closest(vectors[efforts == times], targets, times * probes.as_py())])
-            for times in np.unique(efforts)
-        ]
-        return {name: block[name] for name in names} | {"cells": pa.chunked_array(nearest)}
-
-    sides = Side(rows.withColumn("effort", effort), id_column), Side(cells, "cell")
+        block, centres = block.sort_by("probes"), centres.sort_by("cell")
+        vectors, probes = unit_matrix(block["vector"]), block["probes"].to_numpy().clip(max=len(centres))
+        targets = unit_matrix(centres["vector"])
+        nearest = np.concatenate([_closest(vectors[probes == many], targets, many) for many in np.unique(probes)], None)
+        offsets = pa.array(np.append(0, probes.cumsum()), pa.int32())
+        routes = pa.ListArray.from_arrays(offsets, centres["cell"].combine_chunks().take(nearest))
+        return {name: block[name] for name in block.column_names} | {"cells": routes}
+
+    schema = extended(side.rows.schema, cells=ArrayType(cells.schema["cell"].dataType))
+    return _against_cells(side, cells, route, schema, settings)
+
+
+def _against_cells(
+    side: Side, cells: DataFrame, score_tile: Callable, schema: StructType, settings: IndexSettings
+) -> DataFrame:
+    """Run ``score_tile`` on blocks of rows, each together with all the cells of its collection."""
     limits = replace(settings.tiles, max_queries=min(settings.tiles.max_queries, _ROUTED_PER_TILE))
-    schema = extended(rows.schema, cells=ArrayType(INT))
-    return compare_in_tiles(*sides, route, schema, ["collection_name"], limits, split_items=False)
+    centres = Side(cells, "cell")
+    return compare_in_tiles(side, centres, score_tile, schema, ["collection_name"], limits, split_items=False)
+
+
+def _closest(matrix: np.ndarray, targets: np.ndarray, count: int) -> np.ndarray:
+    """For each row, the positions of the ``count`` targets with the highest cosine."""
+    chunks = row_chunks(len(matrix), len(targets))
+    return np.concatenate([best_columns(matrix[chunk] @ targets.T, count)[0] for chunk in chunks])
 
 
 def _nearest_in_cells(queries: pa.Table, points: pa.Table, count: int) -> dict:

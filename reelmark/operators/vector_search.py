@@ -18,7 +18,7 @@ from reelmark.functions.vectors import DIMENSIONS, has_direction, is_usable, req
 from reelmark.models.base import EmbeddingClient, Model
 from reelmark.operators.embedding import embed_texts
 from reelmark.operators.hits import BLANK_QUERY, DEFAULT_HITS, ERROR, render_pages
-from reelmark.operators.joins import find_hot_keys, lookup
+from reelmark.operators.joins import find_hot_keys, lookup, touched_by
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.operators.top_scores import RunningBest, row_chunks
@@ -35,14 +35,14 @@ def query_key(*columns: str) -> Column:
 
 
 def as_vector_searches(requests: DataFrame, dimensions: int = DIMENSIONS, *more: str) -> DataFrame:
-    """The requests that have a usable ``vector``, with the ``query_key`` that equal searches share."""
+    """A stored table of the requests that have a usable ``vector``, with the ``query_key`` that equal ones share."""
     usable = requests.where(F.isnotnull("query_vector") & is_usable("query_vector", dimensions)).select(
         "request_id",
         requested_collection("collection_name").alias("collection_name"),
         F.col("query_vector").alias("vector"),
         *more,
     )
-    return usable.select("*", query_key("collection_name", "vector", *more))
+    return materialize(usable.select("*", query_key("collection_name", "vector", *more)))
 
 
 def searchable_points(points: DataFrame, *more: str) -> DataFrame:
@@ -52,12 +52,14 @@ def searchable_points(points: DataFrame, *more: str) -> DataFrame:
 
 
 def distinct_queries(searches: DataFrame) -> DataFrame:
-    return searches.drop("request_id").distinct()
+    """A stored table with each query of the searches once."""
+    return materialize(searches.drop("request_id").dropDuplicates(["query_key"]))
 
 
 def hand_out(hits: DataFrame, searches: DataFrame) -> DataFrame:
-    """Give each request the hits of its query."""
-    return lookup(searches.select("request_id", "query_key").distinct(), hits, "query_key").drop("query_key")
+    """Give each request the hits of its query. A popular query is salted."""
+    asked = searches.select("request_id", "query_key").distinct()
+    return lookup(asked, hits, "query_key", hot_keys=find_hot_keys(searches, "query_key")).drop("query_key")
 
 
 def rank_candidates(candidates: DataFrame, count: int) -> DataFrame:
@@ -115,9 +117,9 @@ def search_within_tags(
     searches = as_vector_searches(with_tags, dimensions, "query_mask").where(F.col("query_mask") != 0)
     masks = catalog.where(F.col("tag_mask") != 0).select("movie_id", "tag_mask")
     tagged = materialize(lookup(searchable_points(points, "movie_id"), masks, "movie_id"))
-    hits = nearest_points(distinct_queries(searches), tagged, count)
-    described = lookup(hits, tagged.select("point_id", "movie_id", "tag_mask"), "point_id")
-    return lookup(searches.select("request_id", "query_key", "query_mask").distinct(), described, "query_key").select(
+    queries = distinct_queries(searches)
+    hits = nearest_points(queries, tagged, count).join(queries.select("query_key", "query_mask"), "query_key")
+    return hand_out(_described(hits, tagged, "movie_id", "tag_mask"), searches).select(
         "request_id",
         "hit_rank",
         "point_id",
@@ -146,7 +148,7 @@ def search_texts(
         .when(F.isnotnull("error_kind"), "failed")
         .otherwise("no_hits")
     )
-    return lookup(searches, hits, "query_key", "left").select(
+    return lookup(searches, hits, "query_key", "left", find_hot_keys(searches, "query_key")).select(
         "request_id", F.zeroifnull("hit_rank").alias("hit_rank"), status.alias("status"), "point_id", "score"
     )
 
@@ -161,7 +163,7 @@ def text_search_pages(
     """A result page for every request with a text, or a message if the text is blank or its embedding fails."""
     searches, hits = _search_texts(requests, points, embedder, count, dimensions)
     page = F.when(F.col("is_blank"), BLANK_QUERY).otherwise(F.coalesce(F.concat(F.lit(ERROR), "error_kind"), "page"))
-    pages = render_pages(searches, _with_payloads(hits, points), "query_key")
+    pages = render_pages(searches, _described(hits, points, "payload"), "query_key")
     return pages.select("request_id", "hit_count", page.alias("page"))
 
 
@@ -175,19 +177,22 @@ def _search_texts(
         .distinct()
         .select("*", query_key("collection_name", "query_text"), is_blank("query_text").alias("is_blank"))
     )
-    vectors = materialize(embed_texts(requests, "query_text", embedder, dimensions))
+    vectors = embed_texts(requests, "query_text", embedder, dimensions)
     popular = find_hot_keys(requests.where(F.isnotnull("query_text")), "query_text")
     searches = materialize(lookup(wishes, vectors, "query_text", "left", popular).drop("query_text"))
-    queries = searches.where(has_direction("vector")).select("query_key", "collection_name", "vector").distinct()
+    queries = distinct_queries(searches.where(has_direction("vector")).select("query_key", "collection_name", "vector"))
     return searches, nearest_points(queries, searchable_points(points), count)
 
 
 def _hits_with_payloads(searches: DataFrame, points: DataFrame, count: int) -> DataFrame:
-    return _with_payloads(nearest_points(distinct_queries(searches), searchable_points(points), count), points)
+    return _described(nearest_points(distinct_queries(searches), searchable_points(points), count), points, "payload")
 
 
-def _with_payloads(hits: DataFrame, points: DataFrame) -> DataFrame:
-    return lookup(hits, points.select("point_id", "payload"), "point_id")
+def _described(hits: DataFrame, points: DataFrame, *columns: str) -> DataFrame:
+    """Add columns of the hits' points. The hits are stored, so Spark knows when they are few enough to filter by."""
+    hits = materialize(hits)
+    found = touched_by(points.select("point_id", *columns), hits, ["point_id"])
+    return lookup(hits, found, "point_id", hot_keys=find_hot_keys(hits, "point_id"))
 
 
 class TileSearch:

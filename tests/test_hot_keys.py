@@ -4,10 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelmark.operators.credits import repeat_collaborations
+from reelmark.operators.hits import render_pages, without_self
 from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import number_per_key, number_rows, top_per_key
 from reelmark.operators.ranking import rank_movies
 from reelmark.operators.tagging import tag_rows
+from reelmark.operators.vector_search import hand_out
 from reelmark.plans.ranking import top_rated_movies
 from reelmark.plans.search import search_by_tags
 from reelmark.sources import schemas
@@ -88,6 +90,16 @@ def test_the_rank_job_spreads_a_crowd_film_over_tasks(skewed, without_adaptive_h
     assert largest_task_share(ranked) < 0.1
 
 
+def test_a_popular_query_is_handed_out_by_many_tasks(skewed, without_adaptive_help):
+    searches = skewed.toDF("request_id", "query_key")
+    found = {"hit_rank": F.lit(1), "score": F.lit(0.5), "payload": F.lit("text")}
+    hits = searches.select("query_key").distinct().withColumns(found)
+    assert largest_task_share(hand_out(hits, searches)) < 0.1
+    assert largest_task_share(render_pages(searches, hits, "query_key")) < 0.1
+    others = without_self(searches, hits.withColumn("request_id", F.lit(-1)), "query_key", "request_id", 1)
+    assert largest_task_share(others) < 0.1
+
+
 def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in physical_plan(top_per_key(skewed, ["key"], ["id"], 3, "place"))
 
