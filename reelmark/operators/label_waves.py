@@ -6,30 +6,24 @@ from functools import reduce
 from itertools import count
 from typing import Protocol
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.functions.tags import MAX_TAGS
-from reelmark.operators.components import credit_components
 from reelmark.operators.joins import find_hot_keys, lookup
-from reelmark.sources import schemas
-from reelmark.sources.scratch import materialize, materialize_measured
+from reelmark.sources.scratch import materialize, materialize_measured, release
 
-EDGES_PER_TASK = 500_000
-_FIRST_LOOK_AT_REMAINDER = 3
+_WAVES_PER_TABLE = 32
 
 
 class LabelRule(Protocol):
-    """Picks one ``label`` per ``node`` from the labels offered to it, on Spark or inside a task."""
+    """Picks one ``label`` per ``node`` from the labels offered to it."""
 
     # Whether a repeated credit would change the choice, so that repeats have to be removed first.
     counts_offers: bool
 
     def choose(self, offers: DataFrame, node: str) -> DataFrame: ...
 
-    def choose_in_task(self, offers: pd.DataFrame, node: str) -> pd.DataFrame: ...
-
 
 class SmallestLabel:
     counts_offers = False
@@ -37,9 +31,6 @@ class SmallestLabel:
     def choose(self, offers: DataFrame, node: str) -> DataFrame:
         return offers.groupBy(node).agg(F.min("label").alias("label"))
 
-    def choose_in_task(self, offers: pd.DataFrame, node: str) -> pd.DataFrame:
-        return offers[[node, "label"]].sort_values("label").drop_duplicates(node)
-
 
 class CommonestLabel:
     """The tag index that is offered most often; ties go to the lowest."""
@@ -50,70 +41,38 @@ class CommonestLabel:
         votes = offers.groupBy(node, "label").count()
         return votes.groupBy(node).agg(F.max_by("label", F.col("count") * MAX_TAGS - F.col("label")).alias("label"))
 
-    def choose_in_task(self, offers: pd.DataFrame, node: str) -> pd.DataFrame:
-        votes = offers.groupby([node, "label"], as_index=False).size()
-        return votes.sort_values(["size", "label"], ascending=[False, True]).drop_duplicates(node)[[node, "label"]]
-
 
-def spread_labels(
-    seeds: DataFrame, credits: DataFrame, rule: LabelRule, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def spread_labels(seeds: DataFrame, credits: DataFrame, rule: LabelRule) -> DataFrame:
     """Every title within reach of the ``seeds``, with its ``label`` and the ``wave`` that gave it.
 
-    In each wave, people take a label from their labelled titles, and then titles from their
-    labelled people. A label never changes, so a used edge is dropped and the table keeps shrinking.
-
-    A few waves use up the well-connected core. What is left then falls into many small pieces,
-    such as long thin chains, which tasks finish side by side instead of paying a Spark job per hop.
+    In each wave, people take a label from the titles of the wave before, and then titles from their
+    labelled people. A label never changes, so a used edge is dropped. The table of edges keeps shrinking,
+    and only its latest form is kept. There are as many waves as the farthest title is hops away.
     """
     crowds, hubs = find_hot_keys(credits, "tconst"), find_hot_keys(credits, "nconst")
     edges = credits.select("tconst", "nconst")
     if rule.counts_offers:
         edges = edges.distinct()
-    titles = materialize(seeds)
-    reached = [titles.withColumn("wave", F.lit(0))]
-    next_look = _FIRST_LOOK_AT_REMAINDER
+    frontier = materialize(seeds.withColumn("wave", F.lit(0)))
+    reached, spent = [], []
     for wave in count(1):
-        if wave == next_look:
-            rest = _finish_small_pieces(titles, edges, rule, wave, edges_per_task)
-            if rest is not None:
-                return reduce(DataFrame.union, [*reached, rest])
-            reached, next_look = [materialize(reduce(DataFrame.union, reached))], 2 * wave
-        people = rule.choose(lookup(edges, titles, "tconst", hot_keys=crowds), "nconst")
-        unused = lookup(edges, titles, "tconst", "left_anti", crowds)
+        people = rule.choose(lookup(edges, frontier, "tconst", hot_keys=crowds), "nconst")
+        unused = lookup(edges, frontier, "tconst", "left_anti", crowds)
         offers = materialize(lookup(unused, people, "nconst", "left", hubs))
-        titles, found = materialize_measured(
-            rule.choose(offers.where(F.isnotnull("label")), "tconst"), titles=F.count("*")
-        )
+        release(*spent)
+        spent, reached = [offers], _folded([*reached, frontier])
+        labelled = rule.choose(offers.where(F.isnotnull("label")), "tconst").withColumn("wave", F.lit(wave))
+        frontier, found = materialize_measured(labelled, titles=F.count("*"))
         if not found["titles"]:
+            release(offers, frontier)
             return reduce(DataFrame.union, reached)
         edges = offers.where(F.isnull("label")).drop("label")
-        reached.append(titles.withColumn("wave", F.lit(wave)))
-
-
-def _finish_small_pieces(
-    titles: DataFrame, edges: DataFrame, rule: LabelRule, wave: int, edges_per_task: int
-) -> DataFrame | None:
-    """All further waves, or None while some connected piece of ``edges`` is too large for a task."""
-    pieces = credit_components(edges).where(F.isnotnull("tconst")).join(titles, "tconst", "left")
-    placed = materialize(lookup(edges, pieces, "tconst"))
-    total, largest = placed.groupBy("component").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
-    if largest > edges_per_task:
-        return None
-    groups = max(edges.sparkSession.sparkContext.defaultParallelism, total // edges_per_task)
-    grouped = placed.withColumn("component", F.pmod(F.xxhash64("component"), F.lit(groups))).groupBy("component")
-    schema = schemas.extended(titles.schema, wave=schemas.INT)
-    return grouped.applyInPandas(lambda group: _run_waves(group, rule, wave), schema)
-
-
-def _run_waves(group: pd.DataFrame, rule: LabelRule, first_wave: int) -> pd.DataFrame:
-    edges, titles = group[["tconst", "nconst"]], group[["tconst", "label"]].dropna().drop_duplicates()
-    reached = []
-    for wave in count(first_wave):
-        people = rule.choose_in_task(edges.merge(titles), "nconst")
-        edges = edges[~edges["tconst"].isin(titles["tconst"])]
-        titles = rule.choose_in_task(edges.merge(people), "tconst")
-        edges = edges[~edges["nconst"].isin(people["nconst"])]
-        reached.append(titles.assign(wave=wave))
-        if titles.empty:
-            return pd.concat(reached)
+
+
+def _folded(tables: list[DataFrame]) -> list[DataFrame]:
+    """The same rows in one table once there are many, so that a long chain does not make a long plan."""
+    if len(tables) < _WAVES_PER_TABLE:
+        return tables
+    folded = materialize(reduce(DataFrame.union, tables).hint("rebalance"))
+    release(*tables)
+    return [folded]

@@ -13,11 +13,11 @@ from reelmark.functions.columns import constant
 from reelmark.functions.ratings import TOP_RATED
 from reelmark.functions.tags import Vocabulary, set_bits, tag_count
 from reelmark.functions.text import parse_genres, parse_year
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import number_per_key
 from reelmark.operators.partitions import spread
 from reelmark.sources.schemas import MOVIE_KEY
-from reelmark.sources.scratch import materialize_measured
+from reelmark.sources.scratch import materialize, materialize_measured, release
 
 
 def tag_frequencies(catalog: DataFrame, vocabulary: Vocabulary) -> tuple[int, list[int]]:
@@ -108,7 +108,7 @@ def frequent_sets(
     needed = max(min_movies, math.ceil(tagged * min_share))
 
     occurrences = _extend(masks.withColumn("tag_set", F.lit(0).cast("long")))
-    levels = []
+    levels, stored = [], masks
     while True:
         occurrences = _extend(occurrences)
         counted = occurrences.groupBy("tag_set").agg(F.sum("movies").alias("movies"))
@@ -117,7 +117,12 @@ def frequent_sets(
         # A frequent set of n + 1 tags has n + 1 frequent subsets of n tags.
         if found["sets"] < len(levels) + 2:
             break
-        occurrences = lookup(occurrences, frequent, "tag_set", "left_semi")
+        common = find_hot_keys(frequent, "tag_set", row_count="movies")
+        growing = occurrences.where(F.size("lower_bits") > 0)
+        occurrences = materialize(lookup(growing, frequent, "tag_set", "left_semi", common))
+        release(stored)
+        stored = occurrences
+    release(stored)
     return reduce(DataFrame.union, levels).select(
         F.array_join(vocabulary.decode("tag_set"), ",").alias("tag_set"),
         tag_count("tag_set").alias("set_size"),

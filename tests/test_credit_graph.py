@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 
@@ -9,6 +10,7 @@ from reelmark.functions.tags import Vocabulary
 from reelmark.operators.components import connected_components
 from reelmark.operators.credit_graph import islands, nearest_seeds, page_rank, spread_tags
 from reelmark.operators.label_waves import CommonestLabel, spread_labels
+from reelmark.sources.scratch import scratch_path, scratch_scope
 from tests.comparison import assert_same_rows
 
 CREDITS = "tconst string, nconst string"
@@ -105,9 +107,12 @@ def test_tags_spread_by_majority(table):
     )
 
 
-def test_waves_stay_on_spark_while_a_piece_is_too_large_for_a_task(table):
+def test_waves_leave_only_their_result_in_scratch_space(spark, table):
     seeds = {"tt30": 1, "tt4": 2, "tt77": 0}
-    reached = spread_labels(
-        table("tconst string, label int", seeds.items()), table(CREDITS, set(TANGLE)), CommonestLabel(), 0
-    )
-    assert_same_rows(reached, [(title, *found) for title, found in spread_in_python(seeds, TANGLE, commonest).items()])
+    expected = [(title, *found) for title, found in spread_in_python(seeds, TANGLE, commonest).items()]
+    with scratch_scope(spark):
+        labelled = table("tconst string, label int", seeds.items())
+        reached = spread_labels(labelled, table(CREDITS, set(TANGLE)), CommonestLabel())
+        assert_same_rows(reached, expected)
+        left = {folder.name for folder in Path(scratch_path(spark, "any")).parent.iterdir()}
+        assert left == {Path(file).parent.name for file in reached.inputFiles()}
