@@ -19,8 +19,6 @@ from reelmark.sources.scratch import materialize, materialize_measured
 LOWEST_RATING, HIGHEST_RATING = 1.0, 10.0
 # A person starts out with this many titles of average rating.
 _SMOOTHING = 3.0
-# With fewer train titles than this, every prediction is their mean.
-_FEWEST_TRAIN_TITLES = 20
 _TRAIT_BUCKETS = 512
 _TRACK_RECORDS = ("director_record", "cast_record", "crew_record")
 _PEOPLE = "nconst string, rated_titles bigint, surplus double"
@@ -58,11 +56,11 @@ def learn(titles: DataFrame, ratings: DataFrame, credits: DataFrame, folder: str
     spark = titles.sparkSession
     is_train = common.in_split(common.TRAIN)
     split = common.data_split(F.isnotnull("average_rating"), F.col("tconst").endswith("0"))
+    train_rating = F.when(is_train, F.col("average_rating"))
     described, train = materialize_measured(
         titles.join(ratings, "tconst", "left").select("tconst", split, "average_rating", _traits()),
-        titles=F.count_if(is_train),
-        mean=F.avg(F.when(is_train, F.col("average_rating"))),
-        spread=F.stddev(F.when(is_train, F.col("average_rating"))),
+        mean=F.avg(train_rating),
+        spread=F.max(train_rating) - F.min(train_rating),
     )
     mean = train["mean"] or (LOWEST_RATING + HIGHEST_RATING) / 2
 
@@ -78,7 +76,8 @@ def learn(titles: DataFrame, ratings: DataFrame, credits: DataFrame, folder: str
     features = materialize(_with_track_records(described, roles, people))
 
     regression = None
-    if train["titles"] >= _FEWEST_TRAIN_TITLES and train["spread"] > 1e-6:
+    # Ratings that do not vary leave nothing to fit: their mean is then the exact model.
+    if train["spread"]:
         trainer = LinearRegression(labelCol="average_rating", regParam=0.02, solver="normal")
         regression = trainer.fit(_vectorized(features.where(is_train)))
         regression.save(storage.child(folder, "regression"))

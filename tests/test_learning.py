@@ -111,6 +111,14 @@ def test_predicted_ratings_ignore_votes_and_test_ratings(awkward, tmp_path):
     assert_same_rows(first.select("tconst", "predicted_rating"), second.select("tconst", "predicted_rating").collect())
 
 
+def test_ratings_are_fitted_from_a_handful_of_titles(table, tmp_path):
+    genres = {f"tt{number}": "War" if number % 2 else "Drama" for number in range(1, 7)}
+    titles = table(schemas.TITLE_BASICS, [(tconst, "movie", *[None] * 6, genre) for tconst, genre in genres.items()])
+    rated = [(tconst, 9.0 if genre == "War" else 3.0, 100) for tconst, genre in genres.items()]
+    learned = rating_model.learn(titles, table(schemas.TITLE_RATINGS, rated), table(schemas.CREW, []), str(tmp_path))
+    assert all(abs(row.predicted_rating - row.average_rating) < 0.5 for row in learned.predictions.collect())
+
+
 def test_everything_is_predicted_without_any_train_rows(table, awkward, tmp_path):
     points = vector_tagger.learn(
         awkward.points, table(schemas.MOVIE_CATALOG, []), DEFAULT_VOCABULARY, str(tmp_path / "a")
