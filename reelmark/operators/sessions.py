@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.tags import tag_count
 from reelmark.functions.time import is_more_than, time_slot
-from reelmark.operators.joins import touched_by
 
 PAUSE_SECONDS = 30 * 60
 
@@ -19,7 +18,8 @@ def session_changes(requests: DataFrame, sessions: DataFrame, pause_seconds: int
     bridge stored sessions, which then merge.
 
     Requests within one pause-long time slot always share a session, so they are summed up first.
-    The window then sees a few rows per visitor and hour, even for a robot that never stops.
+    The window then sees a few rows per visitor and hour, even for a robot that never stops, and of the
+    stored sessions only those within a pause of the time that the visitor's new requests span.
     """
     pieces = (
         requests.groupBy("visitor_id", time_slot("requested_at", pause_seconds).alias("slot"))
@@ -31,7 +31,10 @@ def session_changes(requests: DataFrame, sessions: DataFrame, pause_seconds: int
         )
         .drop("slot")
     )
-    earlier = touched_by(sessions, requests, ["visitor_id"]).withColumn("stored_start", F.col("session_start"))
+    spans = pieces.groupBy("visitor_id").agg(F.min("session_start").alias("first"), F.max("session_end").alias("last"))
+    is_far = is_more_than(pause_seconds, "session_end", "first") | is_more_than(pause_seconds, "last", "session_start")
+    near = sessions.join(spans, "visitor_id").where(~is_far)
+    earlier = near.select(*sessions.columns, F.col("session_start").alias("stored_start"))
 
     in_order = Window.partitionBy("visitor_id").orderBy("session_start")
     reach = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))

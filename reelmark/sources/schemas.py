@@ -91,6 +91,12 @@ TAGGED_MOVIES = record(
     summary=STRING,
 )
 MOVIE_CATALOG = record(movie_id=LONG, title=STRING, release_year=INT, rating=RATING, tag_mask=LONG)
+CATALOG_CHANGES = extended(
+    T.StructType([T.StructField("change_id", LONG), *MOVIE_CATALOG]),
+    deleted=BOOLEAN,
+    changed_at=TIMESTAMP,
+    arrived_at=TIMESTAMP,
+)
 MOVIE_VECTORS = record(
     point_id=LONG,
     collection_name=STRING,
@@ -136,6 +142,7 @@ TABLES = {
     "model_answers": MODEL_ANSWERS,
     "tagged_movies": TAGGED_MOVIES,
     "movie_catalog": MOVIE_CATALOG,
+    "catalog_changes": CATALOG_CHANGES,
     "movie_vectors": MOVIE_VECTORS,
     "search_requests": SEARCH_REQUESTS,
 }

@@ -7,12 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
 from reelmark.jobs.catalog import Catalog, TaggedBatch
+from reelmark.jobs.failures import TOLERATE_ALL, FailurePolicy
+from reelmark.jobs.tag import tag_ranked
 from reelmark.operators.catalog import not_stored
 from reelmark.operators.catalog_reports import with_catalog_key
+from reelmark.operators.joins import touched_by
 from reelmark.operators.ranking import top_rated
-from reelmark.operators.tagging import Tagger, summary
-from reelmark.sources.json_lines import with_json_keys
+from reelmark.operators.tagging import Tagger
+from reelmark.sources import storage
+from reelmark.sources.json_lines import write_json_lines
 from reelmark.sources.schemas import INT, MOVIE_KEY, STRING, record
+from reelmark.sources.scratch import materialize
 from reelmark.streaming.runner import Schedule
 
 NEWLY_TAGGED = record(tconst=STRING, title=STRING, release_year=INT, summary=STRING)
@@ -39,12 +44,21 @@ def tag_new_movies(
     target: str,
     schedule: Schedule,
     thresholds: Thresholds = TOP_RATED,
+    failures: FailurePolicy = TOLERATE_ALL,
 ) -> StreamingQuery:
-    """Tag the arriving top-rated titles that the catalog lacks, appending them to JSON Lines files.
+    """Tag the arriving top-rated titles that the catalog lacks, adding a folder of JSON Lines per batch.
 
-    The file sink records finished batches, so a restart does not call the model for them again.
+    A restart does not call the model again for a batch whose folder is complete. A batch with more
+    failures than allowed stops the stream unwritten, and is tried again by the next start.
     """
-    movies = not_stored(with_catalog_key(top_rated(titles, ratings, thresholds)), catalog).select("tconst", *MOVIE_KEY)
-    tagged = tagger.classify_and_repair(movies).select("tconst", *MOVIE_KEY, summary())
-    writer = with_json_keys(tagged).writeStream.format("json").options(path=target, ignoreNullFields=False)
-    return schedule.start(writer)
+
+    def tag(batch: DataFrame, label: str) -> None:
+        folder = storage.child(target, label)
+        if storage.exists(batch.sparkSession, storage.child(folder, storage.FINISHED_MARKER)):
+            return
+        ranked = materialize(with_catalog_key(top_rated(batch, touched_by(ratings, batch, ["tconst"]), thresholds)))
+        fresh = not_stored(ranked, touched_by(catalog, ranked, MOVIE_KEY)).select("tconst", *MOVIE_KEY)
+        tagged = tag_ranked(materialize(fresh.toDF("tconst", "primary_title", "start_year")), tagger, failures=failures)
+        write_json_lines(tagged.drop("failed").toDF(*NEWLY_TAGGED.names), folder)
+
+    return schedule.for_each_batch(titles, tag, store=True)

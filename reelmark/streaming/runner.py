@@ -58,5 +58,6 @@ def arriving_rows(
 
 
 def arriving_lines(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The lines of text files as they land in a folder, oldest file first."""
-    return text_lines(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder))
+    """The lines of text files as they land in a folder or below it, oldest file first."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return text_lines(reader.text(folder))

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.tags import Vocabulary
 from reelmark.functions.time import SECONDS_PER_HOUR, is_more_than, utc_hour_start
+from reelmark.operators.joins import touched_by
 from reelmark.operators.sessions import PAUSE_SECONDS, session_changes
 from reelmark.operators.tag_search import answer_searches, as_searches
 from reelmark.sources.schemas import INT, LONG, SEARCH_REQUESTS, STRING, TIMESTAMP, record
@@ -24,7 +25,8 @@ def hits_table(spark: SparkSession, path: str) -> StoredTable:
 
 
 def demand_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, record(window_start=TIMESTAMP, tag=STRING, requests=LONG))
+    schema = record(window_start=TIMESTAMP, tag=STRING, requests=LONG)
+    return StoredTable(spark, path, schema, key=["window_start", "tag"])
 
 
 def set_aside_table(spark: SparkSession, path: str) -> StoredTable:
@@ -57,12 +59,11 @@ def count_tag_demand(
     set_aside: StoredTable,
     schedule: Schedule,
     grace_seconds: int = SECONDS_PER_HOUR,
-    disorder: str = "3 days",
 ) -> StreamingQuery:
     """Keep hourly request counts per tag. Untimed requests and those logged too late are set aside.
 
-    The log must arrive in ``logged_at`` order, give or take ``disorder``. That lets a watermark
-    expire the remembered ids, so the state does not grow with the log.
+    There is no watermark, since it would drop the requests of a delayed file unseen. Each batch writes
+    only the counts that it changes.
     """
     is_on_time = F.isnotnull("requested_at") & ~is_more_than(grace_seconds, "requested_at", "logged_at")
 
@@ -73,10 +74,10 @@ def count_tag_demand(
             F.explode(vocabulary.known("query_tags")).alias("tag"),
             F.lit(1).alias("requests"),
         )
-        totals = target.read().union(asked).groupBy("window_start", "tag").agg(F.sum("requests").alias("requests"))
-        target.replace(totals, label)
+        earlier = touched_by(target.read(), asked, target.key)
+        target.merge(earlier.unionByName(asked).groupBy(target.key).agg(F.sum("requests").alias("requests")), label)
 
-    uncounted = requests.withWatermark("logged_at", disorder).dropDuplicates(["request_id", "logged_at"])
+    uncounted = requests.dropDuplicates(["request_id"])
     return schedule.for_each_batch(uncounted, count, store=True)
 
 

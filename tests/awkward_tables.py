@@ -59,10 +59,10 @@ def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
     draw = _Draw(seed)
-    tables = {name: getattr(draw, name)() for name in TABLES if not name.startswith("tag_")}
+    tables = {name: getattr(draw, name)() for name in TABLES if not name.startswith(("tag_", "catalog_"))}
     for rows in tables.values():
         draw.shuffle(rows)
-    return tables
+    return tables | {"catalog_changes": draw.catalog_changes()}
 
 
 class _Draw(random.Random):
@@ -74,6 +74,14 @@ class _Draw(random.Random):
         columns = [kinds, NAMES + MISSING, NAMES + MISSING, ["0", "0", "1", None], YEARS, YEARS, minutes, GENRES]
         return [(f"tt{number}", *map(self.choice, columns)) for number in range(150)]
 
+    def catalog_changes(self):
+        def change(change_id):
+            movie = self.randrange(-5, 40), self.choice(NAMES + MISSING), self.choice([2001, None]), Decimal(8)
+            mask = self.choice([None, 0, DEFAULT_VOCABULARY.mask_of(self._tags(2, 5))])
+            return change_id, *movie, mask, self.random() < 0.1, self._instant(), self._instant()
+
+        return self._with_copies([change(change_id) for change_id in self._ids(80)])
+
     def title_ratings(self):
         return [(f"tt{number}", *self._figures()) for number in self.sample(range(160), 140)]
 

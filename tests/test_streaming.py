@@ -15,11 +15,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelmark.functions.tags import Vocabulary
 from reelmark.jobs.catalog import Catalog
+from reelmark.jobs.collection import SyncedCollection
 from reelmark.jobs.ratings import RatingsStore
+from reelmark.models.offline import hashing_embedder
 from reelmark.operators.tagging import NO_SUMMARY
 from reelmark.sources import schemas
 from reelmark.sources.json_lines import read_json_lines
-from reelmark.streaming import catalog, model_health, ratings, searches
+from reelmark.streaming import catalog, collection, model_health, ratings, searches
 from reelmark.streaming.runner import Schedule, arriving_lines, arriving_rows
 from tests.awkward_tables import START
 from tests.comparison import assert_same_rows
@@ -159,6 +161,54 @@ def test_demand_sets_aside_late_and_untimed_requests(spark, run_with_crash, tmp_
     assert_same_rows(aside.read().select("request_id"), [(2,), (5,)])
 
 
+def test_demand_counts_a_file_that_lands_six_days_late(spark, landing, land, tmp_path):
+    demand = searches.demand_table(spark, str(tmp_path / "demand"))
+    aside = searches.set_aside_table(spark, str(tmp_path / "aside"))
+    later, schedule = at(6 * 24 * 60), Schedule(str(tmp_path / "checkpoint"))
+    for number, instant in enumerate([later, later, at(0)]):
+        land(schemas.SEARCH_REQUESTS, [request(number, instant, ["a"])])
+        arriving = arriving_rows(spark, str(landing), schemas.SEARCH_REQUESTS)
+        searches.count_tag_demand(arriving, VOCABULARY, demand, aside, schedule).awaitTermination()
+    assert_same_rows(demand.read(), [(at(0), "a", 1), (later, "a", 2)])
+
+
+def test_a_collection_follows_the_catalog(spark, table, calls, run_with_crash, tmp_path):
+    def change(change_id, movie_id, title, minutes, tag_mask=0b10000, deleted=False):
+        movie = {"movie_id": movie_id, "title": title, "release_year": 1999, "tag_mask": tag_mask}
+        return {"change_id": change_id, "deleted": deleted, "changed_at": at(minutes), **movie}
+
+    def point(point_id, movie_id, embedding=(1.0,) * 32, name="movies"):
+        return point_id, name, movie_id, embedding, {"title": "Outdated", "release_year": 1, "content": "written"}
+
+    movies = table(schemas.MOVIE_CATALOG, [(number, "Old", 2000, Decimal(8), number) for number in (1, 2, 3, 4)])
+    points = [point(10, 1), point(11, 1), point(12, 1, (0.0,) * 32), point(13, 2, name="other"), point(14, 2)]
+    synced = SyncedCollection(spark, str(tmp_path / "collection"), VOCABULARY, calls.around(hashing_embedder()))
+    synced.create(movies, table(schemas.MOVIE_VECTORS, [*points, point(15, None), point(16, 5)]))
+    run_with_crash(
+        lambda changes, schedule: collection.keep_in_line(changes, synced, schedule),
+        schemas.CATALOG_CHANGES,
+        [change(1, 1, "Renamed", 10), change(2, 2, None, 10, deleted=True), change(3, 5, "Fresh", 10)],
+        [
+            change(4, 1, "Too late", 5),
+            change(5, 2, "Stays gone", 20),
+            change(6, 3, "Old", 20, tag_mask=3),
+            change(7, 4, "1984", 20, tag_mask=None),
+            change(8, 5, None, 20),
+        ],
+    )
+    assert_same_rows(
+        synced.read().select("point_id", "movie_id", "is_new", "payload.*"),
+        [
+            (11, 1, False, "Renamed", 1999, "written"),
+            (13, 2, False, "Outdated", 1, "written"),
+            (17, 3, True, "Old", 1999, "Old d e"),
+            (19, 5, True, None, 1999, "a"),
+        ],
+    )
+    assert sorted(calls.take()) == ["1984", "Fresh a", "Old c", "Old d e", "a"]
+    assert synced.read().where("point_id = 19").first().embedding == hashing_embedder().connect()("a")
+
+
 def test_late_answers_correct_their_own_hour(spark, run_with_crash, tmp_path):
     def answer(answer_id, minutes, final_answer, latency_ms):
         outcome = {"final_answer": final_answer, "latency_ms": latency_ms}
