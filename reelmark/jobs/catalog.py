@@ -35,7 +35,7 @@ class TaggedBatch:
     @classmethod
     def read(cls, spark: SparkSession, path: str, quarantine: str) -> TaggedBatch:
         """The lines of a JSON Lines file or folder."""
-        return cls.parse(text_lines(spark.read.text(path)), quarantine)
+        return cls.parse(text_lines(spark.read.text(path, recursiveFileLookup=True)), quarantine)
 
     @classmethod
     def parse(cls, scanned: DataFrame, quarantine: str, label: str = "") -> TaggedBatch:
@@ -135,6 +135,15 @@ class Catalog:
         self.table.merge(filled.where(F.isnotnull("answer_id")))
         return filled
 
+    def rescore(self, ranked: DataFrame) -> DataFrame:
+        """Give stored movies the weighted ratings of today's ``ranked`` movies, in one commit.
+
+        Returns every ``movie_id`` with its ``old_rating``, the ``tconst`` of its source and the ``outcome``.
+        """
+        rescored = materialize(changes.rescored_movies(self.read(), ranked))
+        self.table.merge(rescored.where(F.col("outcome") == "rescored"))
+        return rescored.select("movie_id", "old_rating", "tconst", "outcome")
+
     def migrate(self, target: str, vocabulary: Vocabulary) -> tuple[Catalog, DataFrame]:
         """Write a new catalog in another vocabulary, and list the ``dropped_tags`` of movies that lose any."""
         spark = self.table.spark

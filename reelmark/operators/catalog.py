@@ -119,6 +119,21 @@ def fill_from_answers(catalog: DataFrame, log: DataFrame, vocabulary: Vocabulary
     return untagged.join(latest, MOVIE_KEY, "left").fillna({"tag_mask": 0}).select(*catalog.columns, "answer_id")
 
 
+def rescored_movies(catalog: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Each movie with the rating of the ranked title of its name and year; of several, the least ``tconst``.
+
+    The ``outcome`` is "rescored", "unchanged", or "unranked" for a movie that keeps its rating for want of one.
+    """
+    candidates = ranked.select("primary_title", "start_year", "tconst", F.col("weighted_rating").cast(RATING))
+    sources = first_per_key(candidates.toDF(*MOVIE_KEY, "tconst", "rating"), MOVIE_KEY, ["tconst"])
+    outcome = F.when(F.isnull("tconst"), "unranked").when(F.col("rating") != F.col("old_rating"), "rescored")
+    return (
+        catalog.withColumnRenamed("rating", "old_rating")
+        .join(sources, MOVIE_KEY, "left")
+        .withColumns({"rating": F.coalesce("rating", "old_rating"), "outcome": outcome.otherwise("unchanged")})
+    )
+
+
 def translate_mask(mask: str, old: Vocabulary, new: Vocabulary) -> Column:
     """A mask of the old vocabulary in the bits of the new one, without the tags that it lacks."""
     new_bits = new.bits

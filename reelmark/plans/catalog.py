@@ -9,8 +9,9 @@ from reelmark.functions.tags import Vocabulary
 from reelmark.jobs.catalog import Catalog, TaggedBatch
 from reelmark.operators import catalog, catalog_reports
 from reelmark.operators.ordering import next_id, number_rows
-from reelmark.operators.ranking import top_rated
+from reelmark.operators.ranking import score_movies, top_rated
 from reelmark.plans import sql
+from reelmark.plans.ranking import RANKED_MOVIES_SQL
 from reelmark.sources import schemas
 from reelmark.sources.scratch import scratch_path
 from reelmark.sources.warehouse import Warehouse
@@ -83,21 +84,23 @@ def catalog_after_load(spark: SparkSession, folder: str) -> DataFrame:
 CATALOG_AFTER_LOAD_SQL = f"SELECT * FROM movie_catalog UNION ALL {sql.NEW_MOVIES}"
 
 
-def catalog_load_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """A catalog built from nothing by a load that is stopped halfway and then run again."""
+def catalog_rescore(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored copy of the catalog with its ratings brought up to date from the dumps, and what changed."""
     tables = Warehouse(spark, folder)
-    path, batch = scratch_path(spark, "catalog"), _tagged_batch(tables)
-    interrupted = Catalog.create(spark, path, tables.vocabulary).load_in_steps(batch, commits=2)
-    next(interrupted, None)
-    interrupted.close()
-
-    restarted = Catalog.create(spark, path, tables.vocabulary)
-    restarted.load(batch)
-    return restarted.read()
+    stored = _stored_copy(tables)
+    outcomes = stored.rescore(score_movies(tables.titles, tables.ratings, tables.credits))
+    return stored.read().join(outcomes, "movie_id")
 
 
-CATALOG_LOAD_RESTART_SQL = f"""
-SELECT row_number() OVER (ORDER BY line_id) AS movie_id, * EXCLUDE (line_id) FROM ({sql.FIRST_LINES})"""
+CATALOG_RESCORE_SQL = f"""
+WITH sources AS (
+    SELECT DISTINCT ON (primary_title, start_year) primary_title AS title, start_year AS release_year, tconst,
+           {sql.catalog_rating('weighted_rating')} AS new_rating
+    FROM ({RANKED_MOVIES_SQL}) ORDER BY tconst)
+SELECT movie_id, title, release_year, coalesce(new_rating, rating) AS rating, tag_mask, rating AS old_rating, tconst,
+       CASE WHEN tconst IS NULL THEN 'unranked' WHEN new_rating <> rating THEN 'rescored'
+            ELSE 'unchanged' END AS outcome
+FROM movie_catalog LEFT JOIN sources USING (title, release_year)"""
 
 
 def catalog_load_outcomes(spark: SparkSession, folder: str) -> DataFrame:

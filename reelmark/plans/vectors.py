@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.text import preview
 from reelmark.jobs.embed import embed_collection
-from reelmark.models.offline import hashing_embedder
-from reelmark.operators import vector_index, vector_search
+from reelmark.models.offline import hashing_embedder, keyword_tagger
+from reelmark.operators import hybrid_search, search_quality, vector_index, vector_search
 from reelmark.operators.embedding import embed_texts
 from reelmark.operators.hits import hit_heading
+from reelmark.operators.tagging import Tagger
 from reelmark.plans import sql
 from reelmark.sources.scratch import scratch_path
 from reelmark.sources.warehouse import Warehouse
@@ -53,6 +54,40 @@ SELECT request_id, {_HIT_RANK}, point_id, movie_id, bit_count(query_mask & tag_m
 FROM {_SCORED} JOIN movie_catalog USING (movie_id) WHERE query_mask & tag_mask <> 0 QUALIFY hit_rank <= 5"""
 
 
+def search_by_tags_and_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """The five movies that rank best in a request's tag hits and vector hits taken together."""
+    tables = Warehouse(spark, folder)
+    return hybrid_search.search(tables.requests, tables.catalog, tables.points, tables.vocabulary)
+
+
+SEARCH_BY_TAGS_AND_VECTOR_SQL = f"""
+WITH by_tags AS (
+    SELECT request_id, movie_id, row_number() OVER (
+               PARTITION BY request_id ORDER BY bit_count(query_mask & tag_mask) DESC, rating DESC, movie_id
+           )::INT AS tag_rank
+    FROM {_SEARCHES} JOIN movie_catalog ON query_mask & tag_mask <> 0 QUALIFY tag_rank <= 50),
+by_vector AS (
+    SELECT request_id, movie_id,
+           row_number() OVER (PARTITION BY request_id ORDER BY max(round(score, 9)) DESC, movie_id)::INT AS vector_rank
+    FROM {_SCORED} SEMI JOIN movie_catalog USING (movie_id) WHERE query_mask <> 0
+    GROUP BY request_id, movie_id QUALIFY vector_rank <= 50),
+fused AS (
+    SELECT *, coalesce(1 / (60 + tag_rank), 0) + coalesce(1 / (60 + vector_rank), 0) AS score
+    FROM by_tags FULL JOIN by_vector USING (request_id, movie_id))
+SELECT request_id,
+       row_number() OVER (PARTITION BY request_id ORDER BY round(score, 9) DESC, rating DESC, movie_id)::INT
+           AS hit_rank,
+       movie_id, tag_rank, vector_rank, score
+FROM fused JOIN movie_catalog USING (movie_id) QUALIFY hit_rank <= 5"""
+
+
+def evaluate_text_search(spark: SparkSession, folder: str) -> DataFrame:
+    """How well tags and embeddings each answer every typed request, judged by the visitor's own tags."""
+    tables = Warehouse(spark, folder)
+    tagger = Tagger(keyword_tagger(tables.vocabulary, tables.synonyms), tables.vocabulary)
+    return search_quality.evaluate(tables.requests, tables.catalog, tables.points, tagger, hashing_embedder())
+
+
 def semantic_search_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The five points nearest to each request's text, embedded with the offline model."""
     tables = Warehouse(spark, folder)
