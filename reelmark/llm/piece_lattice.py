@@ -8,6 +8,7 @@ from itertools import pairwise
 from math import inf
 
 _REMEMBERED_PAIRS = 500_000
+_RESUMED_CHARACTERS = 32
 # SentencePiece scores a character that has no piece this far below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -61,7 +62,7 @@ class PieceLattice:
                 if back != -1 and (score := trellis[-1][1] + self._unknown_gain) > best:
                     column = state, score, "", self._code(character), trellis[-1]
                 trellis.append(column)
-            read, column, codes = word, trellis[-1], []
+            read, column, codes = word[:_RESUMED_CHARACTERS], trellis[-1], []
             while column:
                 codes.append(column[3])
                 column = column[4]
