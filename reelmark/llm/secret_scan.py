@@ -119,20 +119,22 @@ class _Scanner:
         self.patterns = [re.compile(kind.pattern, re.ASCII) for kind in kinds]
         self.keywords = ahocorasick.Automaton()
         for number, kind in enumerate(kinds):
-            for keyword in map(_folded, kind.keywords):
-                self.keywords.add_word(keyword, self.keywords.get(keyword, frozenset()) | {(len(keyword), number)})
+            # Cut to one length, a kind's keywords are reported in the order of their starts.
+            size = min(map(len, kind.keywords))
+            for keyword in (_folded(keyword[:size]) for keyword in kind.keywords):
+                self.keywords.add_word(keyword, self.keywords.get(keyword, frozenset()) | {(size, number)})
         self.keywords.make_automaton()
 
     def spans(self, text: str) -> list[tuple[str, int, int]]:
-        found = self.keywords.iter(_folded(text)) if self.kinds else ()
-        hits = sorted((last + 1 - size, number) for last, owners in found for size, number in owners)
-        spans, taken_up_to = [], [0] * len(self.kinds)
-        for start, number in hits:
-            if start >= taken_up_to[number] and (match := self.patterns[number].match(text, start)):
-                taken_up_to[number] = match.end()
-                if self.kinds[number].accepts(match):
-                    spans.append((self.kinds[number].name, start, match.end()))
-        return spans
+        found, taken_up_to = [], [0] * len(self.kinds)
+        for last, owners in self.keywords.iter(_folded(text)) if self.kinds else ():
+            for size, number in owners:
+                start = last + 1 - size
+                if start >= taken_up_to[number] and (match := self.patterns[number].match(text, start)):
+                    taken_up_to[number] = match.end()
+                    if self.kinds[number].accepts(match):
+                        found.append((start, number, match.end()))
+        return [(self.kinds[number].name, start, end) for start, number, end in sorted(found)]
 
 
 def _folded(text: str) -> str:
