@@ -42,7 +42,7 @@ class Similarity:
     """Documents link if their shingles of ``shingle_words`` words have a Jaccard similarity of ``threshold``.
 
     The threshold is read as the decimal that it is written as, and compared in whole numbers.
-    ``block_tokens`` and ``batch_bytes`` bound what a task holds at once, and never change the result.
+    ``block_tokens`` and ``batch_bytes`` set how much a task holds at once, and never change the result.
     """
 
     shingle_words: int = 5

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from fractions import Fraction
 from itertools import pairwise
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -39,7 +40,8 @@ def ranked_sets(texts: DataFrame, words: int, threshold: Fraction, batch_bytes:
     for every document alike, so all sets still follow one order.
     """
     total_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 1
-    batches = -(-total_bytes // batch_bytes)
+    # Beyond some 350 GB, batches grow with the root of the corpus, so that a row still packs a dozen counts.
+    batches = -(-total_bytes // max(batch_bytes, isqrt(48 * total_bytes)))
     bands = np.uint64(-(-batches // _BATCHES_PER_BAND))
 
     def counter_keys(tokens: np.ndarray) -> np.ndarray:
