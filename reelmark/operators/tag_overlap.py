@@ -32,7 +32,7 @@ _FIRST_HALF_TAGS = 4
 class SubsetLimits:
     """The most tags of a mask, and the most hits of a search, that subsets serve. They never change a result."""
 
-    tags: int = 12
+    tags: int = 16
     depth: int = 100
 
 
@@ -143,22 +143,19 @@ def _score(mask: str, bit_weights: Sequence[float] | None) -> Column:
 def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
     """One row per non-empty ``subset`` of each mask. Only the subsets of its two halves are built as arrays."""
 
-    def subsets_of(bits: Column) -> Column:
-        return F.aggregate(
-            bits,
-            constant([0], "array<bigint>"),
-            lambda found, bit: F.concat(found, F.transform(found, lambda subset: subset.bitwiseOR(bit))),
-        )
+    def subsets_of(first: int, count: int) -> Column:
+        doubled = "(found, bit) -> concat(found, transform(found, subset -> subset | bit))"
+        return F.expr(f"aggregate(slice(bits, {first}, {count}), array(0L), {doubled})")
 
-    bits = set_bits(mask)
-    halves = {"high": F.slice(bits, 1, _FIRST_HALF_TAGS), "low": F.slice(bits, _FIRST_HALF_TAGS + 1, MAX_TAGS)}
+    halves = {"high": subsets_of(1, _FIRST_HALF_TAGS), "low": subsets_of(_FIRST_HALF_TAGS + 1, MAX_TAGS)}
     return (
-        spread(rows, *rows.columns)
-        .withColumns({name: subsets_of(half) for name, half in halves.items()})
+        spread(rows, F.xxhash64(*rows.columns))
+        .withColumn("bits", set_bits(mask))
+        .withColumns(halves)
         .withColumn("high", F.explode_outer("high"))
         .withColumn("low", F.explode_outer("low"))
-        .select(*rows.columns, F.col("high").bitwiseOR(F.col("low")).alias("subset"))
-        .where(F.col("subset") != 0)
+        .selectExpr(*rows.columns, "high | low AS subset")
+        .where("subset <> 0")
     )
 
 
