@@ -25,6 +25,9 @@ from reelmark.sources.scratch import materialize, materialize_measured
 BROADCAST_BYTES = 64 << 20
 _WEIGHT_UNITS = 1_000
 _DOCUMENT = ["id", "checksum"]
+# Long documents are read in overlapping segments, each named by the ``offset`` of its first word.
+_SEGMENT = [*_DOCUMENT, "offset"]
+_SEGMENT_WORDS = 512
 
 
 @dataclass(frozen=True)
@@ -97,23 +100,24 @@ def _matches(
 ) -> DataFrame:
     """Every window that counts as an item."""
 
-    def stored(table: DataFrame, row_bytes: Column) -> DataFrame:
+    def stored(table: DataFrame, row_bytes: Column) -> tuple[DataFrame, bool]:
         table, measured = materialize_measured(table, bytes=F.sum(row_bytes))
-        return F.broadcast(table) if (measured["bytes"] or 0) <= broadcast_bytes else table
+        is_small = (measured["bytes"] or 0) <= broadcast_bytes
+        return F.broadcast(table) if is_small else table, is_small
 
     items, vocabulary = _weighted_items(benchmark, matching)
-    known = stored(
+    known, is_broadcast = stored(
         vocabulary.groupBy(_shingle_hash(F.split("shingle", " "), F.lit(0), matching).alias("shingle")).agg(
             F.min("shortest").alias("shortest"), F.max("longest").alias("longest")
         ),
         F.lit(48),
     )
     keys = F.explode(simhash.index_keys(F.col("item_bits"), matching.radius)).alias("key")
-    index = stored(items.select("item", "size", "item_bits", keys), F.lit(56))
-    contents = stored(items.select("item", "item_id", "classes", "total"), 2 * F.length(F.to_json("classes")) + 64)
+    index, _ = stored(items.select("item", "size", "item_bits", keys), F.lit(56))
+    contents, _ = stored(items.select("item", "item_id", "classes", "total"), 2 * F.length(F.to_json("classes")) + 64)
 
     texts = docs.select(*named(identity(key, text)), F.col(text).alias("text"))
-    windows = _fingerprinted(_promising_windows(texts, known, items, matching), "bits")
+    windows = _fingerprinted(_promising_windows(texts, known, is_broadcast, items, matching), "bits")
     bits, item_bits = F.col("bits"), F.col("item_bits")
     candidates = (
         lookup(windows.withColumn("key", F.explode(simhash.probe_keys(bits))), index, ["size", "key"])
@@ -163,40 +167,52 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame
     return materialize(weighted), vocabulary
 
 
-def _promising_windows(texts: DataFrame, known: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+def _segments(texts: DataFrame, longest_window: int) -> DataFrame:
+    """The ``words`` of the texts in runs that overlap enough for every window to lie within one."""
+    step = max(_SEGMENT_WORDS, 2 * longest_window)
+    offsets = F.sequence(F.lit(0), F.greatest(F.size("words") - longest_window, F.lit(0)), F.lit(step))
+    return (
+        texts.select(*_DOCUMENT, _words(F.col("text")).alias("words"))
+        .withColumn("offset", F.explode(offsets))
+        .withColumn("words", F.slice("words", F.col("offset") + 1, step + longest_window))
+    )
+
+
+def _promising_windows(
+    texts: DataFrame, known: DataFrame, is_broadcast: bool, items: DataFrame, matching: Matching
+) -> DataFrame:
     """The ``words`` of each window that has as many ``known`` shingles as some item of its ``size`` needs."""
     fewest = F.ceil(matching.min_similarity * F.col("total") / F.col("heaviest") * (1 - 1e-12))
     # Items of n different sizes have n * n / 2 words between them, so this list is short.
     needs = [row.asDict() for row in items.groupBy("size").agg(F.min(fewest).alias("need")).collect()]
 
-    places = F.explode(_shingle_starts(F.col("words"), matching)).alias("place")
-    worded = texts.select(*_DOCUMENT, _words(F.col("text")).alias("words")).select("*", places)
-    shingled = worded.select(
-        *_DOCUMENT, "place", _shingle_hash(F.col("words"), F.col("place"), matching).alias("shingle")
-    )
-    sizes = F.filter(
-        constant(needs, "array<struct<size: int, need: int>>"),
-        lambda kind: kind["size"].between(F.col("shortest"), F.col("longest")) & (kind["need"] <= F.size("places")),
-    )
-    suspects = materialize(
-        shingled.join(known, "shingle")
-        .groupBy(_DOCUMENT)
+    segments = _segments(texts, max((kind["size"] for kind in needs), default=0) + matching.shingle_words)
+    suspects = (
+        segments.withColumn("place", F.explode(_shingle_starts(F.col("words"), matching)))
+        .withColumn("shingle", _shingle_hash(F.col("words"), F.col("place"), matching))
+        .join(known, "shingle")
+        .groupBy(_SEGMENT)
         .agg(
             F.sort_array(F.collect_set("place")).alias("places"),
             F.min("shortest").alias("shortest"),
             F.max("longest").alias("longest"),
+            F.first("words").alias("words"),
         )
-        .select(*_DOCUMENT, "places", sizes.alias("sizes"))
-        .where(F.size("sizes") > 0)
+    )
+    if not is_broadcast:
+        # Shingles that are shuffled must not each carry their segment.
+        suspects = lookup(segments, suspects.drop("words"), _SEGMENT)
+    sizes = F.filter(
+        constant(needs, "array<struct<size: int, need: int>>"),
+        lambda kind: kind["size"].between(F.col("shortest"), F.col("longest")) & (kind["need"] <= F.size("places")),
     )
     last_start = F.greatest(F.size("words") - F.col("size"), F.lit(0))
     starts = _window_starts(F.col("places"), F.col("size"), F.col("need"), last_start, matching)
     return (
-        lookup(texts, suspects, _DOCUMENT)
-        .withColumn("words", _words(F.col("text")))
-        .select(*_DOCUMENT, "words", "places", F.inline("sizes"))
-        .select(*_DOCUMENT, "words", "size", F.explode(starts).alias("first_word"))
-        .withColumn("words", F.slice("words", F.col("first_word") + 1, F.col("size")))
+        suspects.select(*_SEGMENT, "words", "places", F.inline(sizes))
+        .select(*_SEGMENT, "words", "size", F.explode(starts).alias("start"))
+        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("size")))
+        .withColumn("first_word", F.col("offset") + F.col("start"))
     )
 
 

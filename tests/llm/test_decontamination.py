@@ -63,6 +63,14 @@ def test_skipping_windows_gives_the_same_leaks_as_trying_all(table, documents, w
     assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_an_item_is_found_at_every_position_of_a_long_text(table, documents, words):
+    item, filler = words(20), words(1_030)
+    places = [*range(485, 545), *range(1_000, 1_031)]
+    docs = documents(" ".join(filler[:place] + item + filler[place:]) for place in places)
+    found = find_leaks(docs, table(ITEMS, [(1, " ".join(item))])).orderBy("doc_id").collect()
+    assert [(row.first_word, row.similarity) for row in found] == [(place, 1.0) for place in places]
+
+
 def test_the_multi_index_meets_every_fingerprint_within_the_radius_exactly_once(table):
     generator = random.Random(5)
     pairs = []
