@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.operators.partitions import task_count
+from reelmark.sources.scratch import known_row_count
 
 # A key is hot above this many rows. Beyond the hottest thousand, no key can hold over 0.1% of a table.
 HOT_KEY_ROWS = 20_000
@@ -21,7 +22,10 @@ def find_hot_keys(rows: DataFrame, *keys: str, row_count: str | None = None) ->
     """Hashes of the keys that are worth salting in a ``lookup``. They affect its speed, never its result.
 
     Keys are counted in a sample, unless ``rows`` has one row per key with its ``row_count``.
+    A stored table that is known to be too small for a hot key is not read at all.
     """
+    if not row_count and (size := known_row_count(rows)) is not None and size <= HOT_KEY_ROWS:
+        return []
     key = F.xxhash64(*keys).alias("key")
     if row_count:
         counts = rows.select(key, F.col(row_count).alias("rows"))

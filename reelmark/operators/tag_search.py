@@ -16,7 +16,7 @@ from reelmark.operators.ordering import number_rows
 from reelmark.operators.tag_overlap import SEARCH_KEY, best_movies, count_matches
 from reelmark.operators.tag_statistics import tag_frequencies
 from reelmark.operators.tagging import Tagger, tag_wishes
-from reelmark.sources.scratch import materialize
+from reelmark.sources.scratch import materialize, materialize_counted
 
 _HIT_COLUMNS = ("movie_id", "title", "release_year", "rating", "match_count")
 
@@ -83,7 +83,7 @@ def recommend(requests: DataFrame, catalog: DataFrame, tagger: Tagger, count: in
     searches = tag_wishes(requests, tagger).select(
         "request_id", tagger.vocabulary.encode("tags").alias("query_mask"), F.lit(count).alias("depth")
     )
-    return answer_searches(materialize(searches), catalog, "title")
+    return answer_searches(materialize_counted(searches), catalog, "title")
 
 
 def search_by_rarity(requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -146,4 +146,4 @@ def _hand_out(hits: DataFrame, searches: DataFrame) -> DataFrame:
 
 def _logged_searches(requests: DataFrame, vocabulary: Vocabulary, *kept: str) -> DataFrame:
     """``as_searches`` without repeats, stored so that the wide log is read and encoded only once."""
-    return materialize(as_searches(requests, vocabulary, *kept).distinct())
+    return materialize_counted(as_searches(requests, vocabulary, *kept).distinct())

@@ -36,7 +36,7 @@ from reelmark.operators.vector_search import (
     searchable_points,
 )
 from reelmark.sources.schemas import LONG, STRING, extended, record
-from reelmark.sources.scratch import materialize, materialize_measured
+from reelmark.sources.scratch import materialize, materialize_counted, materialize_measured
 
 _TRAINING_STEPS = 3
 # Of q queries, this many times sqrt(q) are answered exactly. That costs about as much as routing them all.
@@ -66,8 +66,9 @@ def search(
 ) -> DataFrame:
     """Near points, with their true cosines, for every request with a usable vector."""
     searches = as_vector_searches(requests, dimensions)
-    queries = materialize(searches.groupBy("query_key", "collection_name", "vector").agg(F.count("*").alias("askers")))
-    contenders = materialize(_first_copies(_keyed_by_vector(points), count).drop("query_key", "copy"))
+    asked = searches.groupBy("query_key", "collection_name", "vector").agg(F.count("*").alias("askers"))
+    queries = materialize_counted(asked)
+    contenders = materialize_counted(_first_copies(_keyed_by_vector(points), count).drop("query_key", "copy"))
     return hand_out(near_points(queries, contenders, count, settings), searches)
 
 
@@ -119,7 +120,7 @@ def train_cells(points: DataFrame, settings: IndexSettings = DEFAULT_INDEX) -> D
         moved = members.groupBy(key).agg(centre.alias("centre"))
         # A cell that lost its members, or whose members cancel out, stays where it is.
         vector = F.when(has_direction("centre"), F.col("centre")).otherwise(F.col("vector"))
-        cells = materialize(cells.join(moved, key, "left").select(*key, vector.alias("vector")))
+        cells = materialize_counted(cells.join(moved, key, "left").select(*key, vector.alias("vector")))
 
     # c cells hold about c * c points.
     shards = materialize(_drawn(Side(cells, "cell"), lambda size: size * size / settings.shard_points))

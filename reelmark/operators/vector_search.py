@@ -23,7 +23,7 @@ from reelmark.operators.ordering import top_per_key
 from reelmark.operators.tiles import DEFAULT_TILES, Side, TileLimits, compare_in_tiles
 from reelmark.operators.top_scores import RunningBest, row_chunks
 from reelmark.sources.schemas import DOUBLE, LONG, record
-from reelmark.sources.scratch import materialize
+from reelmark.sources.scratch import materialize, materialize_counted
 
 CANDIDATES = record(query_key=BinaryType(), point_id=LONG, score=DOUBLE)
 _POINTS_PER_MATRIX = 512
@@ -42,7 +42,7 @@ def as_vector_searches(requests: DataFrame, dimensions: int = DIMENSIONS, *more:
         F.col("query_vector").alias("vector"),
         *more,
     )
-    return materialize(usable.select("*", query_key("collection_name", "vector", *more)))
+    return materialize_counted(usable.select("*", query_key("collection_name", "vector", *more)))
 
 
 def searchable_points(points: DataFrame, *more: str) -> DataFrame:
@@ -179,7 +179,7 @@ def _search_texts(
     )
     vectors = embed_texts(requests, "query_text", embedder, dimensions)
     popular = find_hot_keys(requests.where(F.isnotnull("query_text")), "query_text")
-    searches = materialize(lookup(wishes, vectors, "query_text", "left", popular).drop("query_text"))
+    searches = materialize_counted(lookup(wishes, vectors, "query_text", "left", popular).drop("query_text"))
     queries = distinct_queries(searches.where(has_direction("vector")).select("query_key", "collection_name", "vector"))
     return searches, nearest_points(queries, searchable_points(points), count)
 
@@ -190,7 +190,7 @@ def _hits_with_payloads(searches: DataFrame, points: DataFrame, count: int) -> D
 
 def _described(hits: DataFrame, points: DataFrame, *columns: str) -> DataFrame:
     """Add columns of the hits' points. The hits are stored, so Spark knows when they are few enough to filter by."""
-    hits = materialize(hits)
+    hits = materialize_counted(hits)
     found = touched_by(points.select("point_id", *columns), hits, ["point_id"])
     return lookup(hits, found, "point_id", hot_keys=find_hot_keys(hits, "point_id"))
 

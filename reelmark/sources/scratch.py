@@ -18,6 +18,7 @@ _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -68,6 +69,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return materialize(rows.observe(observation, *named)), observation.get
 
 
+def materialize_counted(rows: DataFrame) -> DataFrame:
+    """``materialize``, and remember the number of rows for ``known_row_count``."""
+    table, measured = materialize_measured(rows, written=F.count("*"))
+    _row_counts[table] = measured["written"]
+    return table
+
+
+def known_row_count(table: DataFrame) -> int | None:
+    return _row_counts.get(table)
+
+
 def release(*tables: DataFrame) -> None:
     """Free the space of tables that ``materialize`` returned, once nothing will read them again."""
     for table in tables:
