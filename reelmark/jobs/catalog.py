@@ -155,7 +155,8 @@ class Catalog:
 
 
 def _table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, schemas.MOVIE_CATALOG, key=["movie_id"])
+    # A search stream reads one state of the catalog for as long as it runs, so no folder may expire.
+    return StoredTable(spark, path, schemas.MOVIE_CATALOG, key=["movie_id"], retention_seconds=math.inf)
 
 
 def _vocabulary_file(path: str) -> str:

@@ -15,7 +15,7 @@ from reelmark.functions.columns import constant, digest
 from reelmark.functions.tags import Vocabulary
 from reelmark.functions.text import is_blank
 from reelmark.learning import common
-from reelmark.operators.joins import lookup
+from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.tag_statistics import tag_frequencies
 from reelmark.sources import storage
 from reelmark.sources.scratch import materialize
@@ -69,8 +69,9 @@ class RequestTagger:
         """Add ``tags``, likeliest first, to rows with distinct values of ``query_text``."""
         keyed = texts.withColumn("text_key", digest("query_text"))
         sums = ", ".join(f"sum(weights[{index}])" for index in range(self.vocabulary.width))
+        words = keyed.select("text_key", F.explode(_words("query_text")).alias("word"))
         scores = (
-            lookup(keyed.select("text_key", F.explode(_words("query_text")).alias("word")), self.evidence, "word")
+            lookup(words, self.evidence, "word", hot_keys=find_hot_keys(words, "word"))
             .groupBy("text_key")
             .agg(F.expr(f"array({sums})").alias("scores"))
         )

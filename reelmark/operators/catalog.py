@@ -111,7 +111,7 @@ def fill_from_answers(catalog: DataFrame, log: DataFrame, vocabulary: Vocabulary
     """The untagged movies, each with the mask and ``answer_id`` of its latest usable logged answer."""
     untagged = catalog.where(F.col("tag_mask") == 0).drop("tag_mask")
     candidates = (
-        lookup(log.where(F.isnull("error_kind")), untagged, MOVIE_KEY, "left_semi")
+        lookup(log.where(F.isnull("error_kind")), untagged, MOVIE_KEY, "left_semi", find_hot_keys(log, *MOVIE_KEY))
         .select(*MOVIE_KEY, "answered_at", "answer_id", vocabulary.encode_text("final_answer").alias("tag_mask"))
         .withColumn("has_tags", F.col("tag_mask") != 0)
     )

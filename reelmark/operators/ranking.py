@@ -129,7 +129,8 @@ def best_per_genre(
     movies = materialize(top_rated(titles, ratings, thresholds))
     entries = movies.withColumn("genre", F.explode(parse_genres("genres")))
     means = entries.groupBy("genre").agg(F.avg("average_rating").alias("genre_mean"))
-    scored = lookup(entries, means, "genre").withColumn("weighted_rating", thresholds.weighted_rating("genre_mean"))
+    with_means = lookup(entries, means, "genre", hot_keys=find_hot_keys(entries, "genre"))
+    scored = with_means.withColumn("weighted_rating", thresholds.weighted_rating("genre_mean"))
     best = top_per_key(scored, ["genre"], _best_first(), count, "genre_rank")
     return best.select("genre", "genre_rank", "tconst", "primary_title", "weighted_rating")
 

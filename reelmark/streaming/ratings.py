@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reelmark.functions.ratings import TOP_RATED, Thresholds
+from reelmark.functions.time import SECONDS_PER_HOUR
 from reelmark.jobs.ratings import RatingsStore
 from reelmark.operators.joins import touched_by
 from reelmark.operators.ranking import top_rated, with_weighted_rating
@@ -16,7 +17,9 @@ from reelmark.streaming.runner import Schedule
 
 
 def top_rated_table(spark: SparkSession, path: str) -> StoredTable:
-    return StoredTable(spark, path, schemas.extended(schemas.TITLE_RATINGS, weighted_rating=schemas.DOUBLE))
+    """Every batch replaces this table, so its earlier states are kept for an hour only."""
+    schema = schemas.extended(schemas.TITLE_RATINGS, weighted_rating=schemas.DOUBLE)
+    return StoredTable(spark, path, schema, retention_seconds=SECONDS_PER_HOUR)
 
 
 def keep_top_rated(

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -83,7 +84,7 @@ def test_page_rank(table, steps):
     assert_same_rows(page_rank(table(CREDITS, EDGES), steps, neighbours_per_row=7), expected)
 
 
-def test_nearest_seeds_at_any_distance(table):
+def check_nearest_seeds(table):
     seeds = ["tt30", "tt4", "tt77", "uncredited", CHAIN[0], CHAIN[20]]
     listed = sorted({title for title, _ in EDGES} - set(CHAIN[5:9]) | {"uncredited", "unreached"})
     reached = spread_in_python({seed: seed for seed in seeds}, EDGES, min)
@@ -93,7 +94,7 @@ def test_nearest_seeds_at_any_distance(table):
     assert_same_rows(nearest, [(title, *reached.get(title, (None, None))[::-1]) for title in listed])
 
 
-def test_tags_spread_by_majority(table):
+def check_tags_spread_by_majority(table):
     vocabulary = Vocabulary(("tense", "raw", "bleak"))
     lines = [
         ("tt30", "bleak, raw, bleak"), ("tt4", "bleak"), ("tt4", "tense,bleak"), ("tt77", "tense"), ("tt9", "bleak")
@@ -107,6 +108,12 @@ def test_tags_spread_by_majority(table):
     )
 
 
+def test_labels_spread_over_any_distance(table):
+    """Both jobs take a tiny wave per hop of the chain, so they run side by side."""
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda check: check(table), [check_nearest_seeds, check_tags_spread_by_majority]))
+
+
 def test_waves_leave_only_their_result_in_scratch_space(spark, table):
     seeds = {"tt30": 1, "tt4": 2, "tt77": 0}
     expected = [(title, *found) for title, found in spread_in_python(seeds, TANGLE, commonest).items()]
