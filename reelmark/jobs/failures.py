@@ -30,7 +30,7 @@ class FailurePolicy:
     max_share: float = 1.0
     log_folder: str | None = None
 
-    def review(self, attempts: DataFrame, movies: int | None = None, failed_before: int = 0) -> int:
+    def enforce(self, attempts: DataFrame, movies: int | None = None, failed_before: int = 0) -> int:
         """Log the failures among stored ``attempts``, and return the run's number of failures so far.
 
         The attempts are the whole run, unless it is said to have more ``movies``.

@@ -62,7 +62,7 @@ def tag_ranked(
         answered = resume_tagging(materialize(movies), store, tagger, failures=failures)
         return with_summaries(ranked, materialize(answered))
     attempts = tagger.classify_and_repair(movies)
-    failures.review(attempts)
+    failures.enforce(attempts)
     return with_summaries(ranked, attempts)
 
 
@@ -89,7 +89,7 @@ def resume_tagging(
         attempts = tagger.classify_and_repair(instalment)
         store.append(attempts.withColumns(stamps))
         log.info("Saved attempts for %d of %d movies", min(done + movies_per_commit, total), total)
-        failed = failures.review(attempts, all_movies, failed)
+        failed = failures.enforce(attempts, all_movies, failed)
 
     origin = F.when(F.isnull("answer_id"), "failed").when(F.col("answer_id") < first_id, "stored").otherwise("called")
     answered = lookup(movies, reusable_answers(store.read()), MOVIE_KEY, "left")

@@ -92,7 +92,7 @@ def tagging_failure_report(spark: SparkSession, folder: str) -> DataFrame:
     tables = Warehouse(spark, folder)
     tagger = Tagger(unreliable_tagger(tables.vocabulary), tables.vocabulary)
     policy = FailurePolicy(log_folder=scratch_path(spark, "failures"))
-    policy.review(tagger.classify_and_repair(_movies(tables)))
+    policy.enforce(tagger.classify_and_repair(_movies(tables)))
     return read_failure_log(spark, policy.log_folder)
 
 
