@@ -16,7 +16,6 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from reelmark.functions.columns import constant
 from reelmark.functions.scores import comparable
 from reelmark.functions.tags import MAX_TAGS, set_bits, tag_count
 from reelmark.operators.joins import lookup
