@@ -21,7 +21,7 @@ from reelmark.llm.frames import attach, counted_lookup, identity, named, short_l
 from reelmark.llm.suffix_array import suffix_arrays
 from reelmark.operators.joins import lookup
 from reelmark.operators.partitions import in_blocks
-from reelmark.sources.scratch import materialize, release
+from reelmark.sources.scratch import materialize, materialize_measured, release
 
 PASSAGE_BYTES = 200
 BUCKET_BYTES = 16_384
@@ -54,7 +54,7 @@ def remove_repeats(
     texts = docs.select(*named(identity(key, text)), F.lit(0).cast("long").alias("offset"), data.alias("data"))
     with short_lived_shuffles(docs.sparkSession):
         found = list(_repeated_ranges(texts, length, bucket_bytes))
-        spans = materialize(_merged(reduce(DataFrame.unionByName, found)))
+        spans = materialize(_merged(reduce(DataFrame.unionByName, found).where(F.isnull("data"))))
         release(*found)
     marked = attach(docs, spans, identity(key, text))
     cut = marked.withColumns(
@@ -67,13 +67,13 @@ def remove_repeats(
 
 
 def _repeated_ranges(texts: DataFrame, length: int, bucket_bytes: int) -> Iterator[DataFrame]:
-    """Stored tables of byte ranges that together cover exactly the repeated windows.
+    """Stored tables of byte ranges. Those without ``data`` together cover exactly the repeated windows.
 
-    Copies of a piece enter its bucket once, with their number. A bucket that is still too large, such
-    as the edge of a common passage with all its different surroundings, is cut again by wider anchors.
+    Copies of a piece enter its bucket once, with their number. A bucket that is still too large, such as
+    the edge of a common passage with all its different surroundings, is sorted in parts. Each part passes
+    on one occurrence of each of its windows, as ranges with ``data``, to be cut again by wider anchors.
     The widest anchor is the window itself, which leaves nothing to differ within a bucket.
     """
-    spent = []
     for width in sorted({max(length // 4, 1), length - length // 8, length}):
         pieces = _shared_pieces(texts, length, width)
         variants = materialize(
@@ -81,23 +81,21 @@ def _repeated_ranges(texts: DataFrame, length: int, bucket_bytes: int) -> Iterat
             .agg(F.count("*").alias("rows"), F.min(F.struct(*_TEXT_KEY)).alias("place"))
             .select("anchor", "data", "rows", "place.*")
         )
-        crowded = _crowded_anchors(variants, bucket_bytes) if width < length else None
-        sortable = variants if crowded is None else counted_lookup(variants, crowded, "anchor", "left_anti")
-        yield materialize(_sorted_repeats(sortable, length).unionByName(_copied_pieces(pieces, variants)))
-        release(pieces, *spent)
-        if crowded is None:
-            release(variants)
+        yield materialize(_copied_pieces(pieces, variants))
+        dealt = _in_parts(variants, bucket_bytes) if width < length else variants.withColumn("parts", F.lit(1))
+        ranges, passed_on = materialize_measured(_sorted_ranges(dealt, length), ranges=F.count("data"))
+        yield ranges
+        release(pieces, variants)
+        if not passed_on["ranges"]:
             return
-        texts = materialize(counted_lookup(variants, crowded, "anchor", "left_semi").select(*_TEXT_KEY, "data"))
-        release(variants, crowded)
-        spent = [texts]
+        texts = ranges.dropna(subset="data").withColumnRenamed("start", "offset").select(*_TEXT_KEY, "data")
 
 
-def _crowded_anchors(variants: DataFrame, bucket_bytes: int) -> DataFrame | None:
-    """A stored table of the buckets that are too large to sort, if there are any."""
-    buckets = variants.groupBy("anchor").agg(F.count("*").alias("rows"), F.sum(F.length("data")).alias("bytes"))
-    crowded = materialize(buckets.where(F.col("bytes") > bucket_bytes).drop("bytes"))
-    return None if crowded.isEmpty() else crowded
+def _in_parts(variants: DataFrame, bucket_bytes: int) -> DataFrame:
+    """Add the number of ``parts`` that each piece's bucket has to be sorted in."""
+    parts = F.ceil(F.sum(F.length("data")) / bucket_bytes).alias("parts")
+    crowded = materialize(variants.groupBy("anchor").agg(F.count("*").alias("rows"), parts).where(F.col("parts") > 1))
+    return counted_lookup(variants, crowded, "anchor", "left").fillna({"parts": 1})
 
 
 def _shared_pieces(texts: DataFrame, length: int, width: int) -> DataFrame:
@@ -137,63 +135,73 @@ def _copied_pieces(pieces: DataFrame, variants: DataFrame) -> DataFrame:
     end = (F.col("offset") + F.length("data")).alias("end")
     ranges = pieces.select(digest, "id", "checksum", F.col("offset").alias("start"), end)
     copied = variants.where(F.col("rows") > 1).select(digest, "rows")
-    return counted_lookup(ranges, copied, "digest", "left_semi").drop("digest")
+    whole = counted_lookup(ranges, copied, "digest", "left_semi")
+    return whole.drop("digest").withColumn("data", F.lit(None).cast("binary"))
 
 
-def _sorted_repeats(variants: DataFrame, length: int) -> DataFrame:
-    """The repeated ranges that suffix arrays find in the buckets that have a piece without copies."""
+def _sorted_ranges(variants: DataFrame, length: int) -> DataFrame:
+    """What suffix arrays find. A whole bucket whose pieces all have copies has nothing left to decide."""
 
     def sort_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buckets in _whole_buckets(batches):
-            yield from _repeats_in(buckets, length).to_batches()
+            yield from _ranges_in(buckets, length).to_batches()
 
-    bucket = Window.partitionBy("anchor")
+    part = F.xxhash64("anchor", F.pmod(F.xxhash64("data"), F.col("parts")))
+    bucket = Window.partitionBy("bucket")
     # Buckets of like size are sorted together, so that they finish after about as many steps.
     undecided = (
-        variants.repartition("anchor")
+        variants.select(part.alias("bucket"), (F.col("parts") > 1).alias("is_part"), "rows", *_TEXT_KEY, "data")
+        .repartition("bucket")
         .withColumns({"bytes": F.sum(F.length("data")).over(bucket), "fewest": F.min("rows").over(bucket)})
-        .where(F.col("fewest") == 1)
-        .sortWithinPartitions("bytes", "anchor")
-        .select("anchor", *_TEXT_KEY, "data")
+        .where(F.col("is_part") | (F.col("fewest") == 1))
+        .sortWithinPartitions("bytes", "bucket")
     )
     document = variants.select("id", "checksum").schema.toDDL()
-    return undecided.mapInArrow(sort_buckets, f"{document}, start long, end long")
+    return undecided.mapInArrow(sort_buckets, f"{document}, start long, end long, data binary")
 
 
 def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held = []
     for block in in_blocks(batches, _PIECES_PER_SORT):
         block = pa.concat_tables([*held, block])
-        last_bucket = runs(block["anchor"].to_numpy())[0][-1] if len(block) >= _PIECES_PER_SORT else 0
+        last_bucket = runs(block["bucket"].to_numpy())[0][-1] if len(block) >= _PIECES_PER_SORT else 0
         held = [block.slice(last_bucket)]
         if last_bucket:
             yield block.slice(0, last_bucket)
     yield from held
 
 
-def _repeats_in(pieces: pa.Table, length: int) -> pa.Table:
-    """A window is repeated exactly if it equals that of a neighbour in its bucket's suffix array."""
+def _ranges_in(pieces: pa.Table, length: int) -> pa.Table:
+    """The repeated ranges of some buckets, and with their ``data`` the ranges that parts of buckets pass on."""
     data, bounds = flat_bytes(pieces["data"].combine_chunks())
-    firsts, counts = runs(pieces["anchor"].to_numpy())
+    firsts, counts = runs(pieces["bucket"].to_numpy())
     suffixes = suffix_arrays(data, bounds[firsts + counts] - bounds[firsts])
     piece_of = np.arange(len(pieces)).repeat(np.diff(bounds))
     suffixes = suffixes[suffixes + length <= bounds[piece_of[suffixes] + 1]]
 
+    def as_ranges(windows: np.ndarray, with_data: bool) -> pa.Table:
+        windows = np.sort(windows)
+        heads, sizes = runs(windows - np.arange(len(windows)), piece_of[windows])
+        starts, sizes, rows = windows[heads], sizes + length - 1, piece_of[windows[heads]]
+        offsets = pieces["offset"].to_numpy()[rows] + starts - bounds[rows]
+        contents = [data[start:][:size].tobytes() if with_data else None for start, size in zip(starts, sizes)]
+        documents = {name: pieces[name].take(rows) for name in ("id", "checksum")}
+        return pa.table(documents | {"start": offsets, "end": offsets + sizes, "data": pa.array(contents, pa.binary())})
+
+    firsts, occurrences = runs(_prefix_numbers(data, suffixes, length))
+    repeated, earliest = suffixes[occurrences.repeat(occurrences) > 1], np.minimum.reduceat(suffixes, firsts)
+    passed_on = earliest[pieces["is_part"].to_numpy()[piece_of[earliest]]]
+    return pa.concat_tables([as_ranges(repeated, with_data=False), as_ranges(passed_on, with_data=True)])
+
+
+def _prefix_numbers(data: np.ndarray, suffixes: np.ndarray, length: int) -> np.ndarray:
+    """Number sorted suffixes so that neighbours with ``length`` bytes in common get the same number."""
     windows = np.lib.stride_tricks.sliding_window_view(data, length)
-    repeated = np.zeros(len(data), bool)
-    step = _COMPARED_BYTES // length + 1
-    for first in range(0, len(suffixes), step):
-        neighbours = suffixes[first : first + step + 1]
-        prefixes = windows[neighbours]
-        equal = (prefixes[1:] == prefixes[:-1]).all(axis=1)
-        repeated[neighbours[1:][equal]] = repeated[neighbours[:-1][equal]] = True
-
-    (found,) = repeated.nonzero()
-    firsts, counts = runs(found - np.arange(len(found)), piece_of[found])
-    rows = piece_of[found[firsts]]
-    starts = pieces["offset"].to_numpy()[rows] + found[firsts] - bounds[rows]
-    places = {name: pieces[name].take(rows) for name in ("id", "checksum")}
-    return pa.table(places | {"start": starts, "end": starts + counts + length - 1})
+    differs, step = np.zeros(len(suffixes), bool), _COMPARED_BYTES // length + 1
+    for first in range(1, len(suffixes), step):
+        prefixes = windows[suffixes[first - 1 : first + step]]
+        differs[first : first + step] = (prefixes[1:] != prefixes[:-1]).any(axis=1)
+    return differs.cumsum()
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
