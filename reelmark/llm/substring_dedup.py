@@ -56,7 +56,8 @@ def remove_repeats(
         found = list(_repeated_ranges(texts, length, bucket_bytes))
         spans = materialize(_merged(reduce(DataFrame.unionByName, found).where(F.isnull("data"))))
         release(*found)
-    marked = attach(docs, spans, identity(key, text))
+    # The spans grow with the corpus, and their size on disk says little about their size in memory.
+    marked = attach(docs, spans.hint("merge"), identity(key, text))
     cut = marked.withColumns(
         {
             "removed": F.coalesce("removed", F.array()),
