@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
+import sys
 from collections.abc import Collection
 from dataclasses import dataclass
 from pathlib import Path
@@ -23,6 +23,7 @@ DEFAULT_MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 _REMEMBERED_WORDS = 500_000
 _ID_BYTES = 4
+_SPACE_KIND, _MARK_KIND = 1, 2
 
 
 @dataclass(frozen=True)
@@ -79,15 +80,14 @@ class _Encoder:
         self.piece_ids = {piece: packed[piece] for piece in scores}
         self.byte_ids = [packed[f"<0x{byte:02X}>"] for byte in range(256)] if training.byte_fallback else None
         self.lattice = PieceLattice(scores, training.model_type == training.BPE, self._ids_of)
-        self.words = _word_pattern(scores).findall
+        self.kinds = _character_kinds(scores)
         self.word_ids: dict[str, bytes] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        split = (self.words(self.library.normalize(text or "")) for text in texts.to_pylist())
-        words = pa.array(split, pa.list_(pa.string()), size=len(texts))
-        coded = words.flatten().dictionary_encode()
+        words, first_words = self._words([self.library.normalize(text or "") for text in texts.to_pylist()])
+        coded = words.dictionary_encode()
         data, bounds = flat_bytes(self._ids_by_word(coded.dictionary.to_numpy(False).tolist()).take(coded.indices))
-        ids, offsets = data.view(np.int32), bounds[words.offsets.to_numpy()] // _ID_BYTES
+        ids, offsets = data.view(np.int32), bounds[first_words] // _ID_BYTES
         if not self.byte_ids:
             # A run of unknown characters in one text is one unknown piece.
             unknown = ids == self.library.unk_id()
@@ -95,12 +95,28 @@ class _Encoder:
             ids, offsets = np.delete(ids, surplus), offsets - surplus.searchsorted(offsets)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids, mask=texts.is_null())
 
+    def _words(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The texts cut at places that no piece spans, and where each text's words begin.
+
+        Every path passes those places, so each distinct word needs to be split only once.
+        """
+        joined, starts = "".join(texts), np.cumsum([0, *map(len, texts)])
+        kinds = self.kinds.take(np.frombuffer(joined.encode("utf-32-le"), "<u4"))
+        is_cut = np.ones(len(joined) + 1, bool)
+        is_cut[1:-1] = (kinds[1:] != kinds[:-1]) & (kinds[:-1] != _SPACE_KIND)
+        is_cut[starts] = True
+        cuts, data = np.flatnonzero(is_cut), np.frombuffer(f"{joined} ".encode(), np.uint8)
+        offsets = np.flatnonzero(data & 0xC0 != 0x80)[cuts]
+        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        return words, cuts.searchsorted(starts)
+
     def _ids_by_word(self, words: list[str]) -> pa.Array:
         known = self.word_ids
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        known.update(self.lattice.best_paths([word for word in words if word not in known]))
-        return pa.array([known[word] for word in words], pa.binary())
+        recalled = list(map(known.get, words))
+        known.update(self.lattice.best_paths(word for word, ids in zip(words, recalled) if not ids))
+        return pa.array([ids or known[word] for word, ids in zip(words, recalled)], pa.binary())
 
     def _ids_of(self, piece: str) -> bytes:
         if piece in self.piece_ids:
@@ -110,16 +126,17 @@ class _Encoder:
         return _packed(self.library.unk_id())
 
 
-def _word_pattern(pieces: Collection[str]) -> re.Pattern:
-    """Cuts a text at places that no piece spans. Every path passes them, so each distinct word is split once."""
+def _character_kinds(pieces: Collection[str]) -> np.ndarray:
+    """A kind for each code point, such that no piece mixes kinds, apart from its leading spaces."""
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
     if any(SPACE in piece.lstrip(SPACE) for piece in pieces):
-        return re.compile("(?s).+")
+        return kinds
     # Sentence marks, and whatever shares a piece with them, part from the other characters.
     marks = set(".,\n")
     while more := set("".join(piece for piece in pieces if not marks.isdisjoint(piece))) - marks - {SPACE}:
         marks |= more
-    listed = re.escape("".join(sorted(marks)))
-    return re.compile(f"{SPACE}*+(?:[^{SPACE}{listed}]+|[{listed}]+)|{SPACE}+")
+    kinds[ord(SPACE)], kinds[list(map(ord, marks))] = _SPACE_KIND, _MARK_KIND
+    return kinds
 
 
 class _Decoder:

@@ -78,12 +78,16 @@ class PieceLattice:
         return allowed
 
     def _merge(self, text: str) -> list[str]:
-        symbols = list(text)
-        while scores := [self._scores.get(left + right, -inf) for left, right in pairwise(symbols)]:
-            if (best := max(scores)) == -inf:
-                break
+        symbols, score_of = list(text), self._scores.get
+        scores = [score_of(left + right, -inf) for left, right in pairwise(text)]
+        while scores and (best := max(scores)) > -inf:
             place = scores.index(best)
             symbols[place] += symbols.pop(place + 1)
+            del scores[place]
+            if place:
+                scores[place - 1] = score_of(symbols[place - 1] + symbols[place], -inf)
+            if place < len(scores):
+                scores[place] = score_of(symbols[place] + symbols[place + 1], -inf)
         return symbols
 
 

@@ -70,6 +70,11 @@ def test_an_empty_table(documents, model):
     assert decode(encode(documents([]), model), model).collect() == []
 
 
+def test_a_table_of_only_empty_texts(documents, model):
+    rows = decode(encode(documents(["", None]), model), model).orderBy("doc_id").collect()
+    assert [(row.ids, row.decoded) for row in rows] == [([], ""), (None, None)]
+
+
 def test_unsupported_models_are_refused(model):
     parsed = model.parsed()
     parsed.trainer_spec.model_type = parsed.trainer_spec.WORD
