@@ -12,15 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelmark.llm.arrays import flat_bytes, ranges
-from reelmark.llm.frames import private_name, sliced_udf, with_fields
+from reelmark.llm.frames import counted_lookup, private_name, sliced_udf, with_fields
 from reelmark.llm.gru import PADDING, ByteGru
 from reelmark.operators.ordering import top_per_key
+from reelmark.sources.scratch import materialize
 
 UNDETERMINED = "und"
 MIN_SCORE = 0.5
 # The network reads a text as consecutive windows of this many bytes, in training as in use.
 WINDOW_BYTES = 128
 _WINDOWS_AT_ONCE = 256
+_SPARE_DRAWS = 32
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,11 @@ def train(
         F.substring(text, start, training.excerpt_chars).alias("excerpt"),
         lot.alias("lot"),
     )
-    drawn = top_per_key(labelled, ["language"], ["lot"], training.rows_per_language, "rank")
+    # Each language is thinned to about twice its quota where it is read, so no task sees more of it.
+    sizes = materialize(labelled.groupBy("language").agg(F.count("*").alias("rows"), F.count("*").alias("size")))
+    is_drawn = F.pmod(F.xxhash64("lot"), F.col("size")) < 2 * training.rows_per_language + _SPARE_DRAWS
+    thinned = counted_lookup(labelled, sizes, "language").where(is_drawn)
+    drawn = top_per_key(thinned, ["language"], ["lot"], training.rows_per_language, "rank")
     sample = drawn.orderBy("rank", "language").limit(training.most_rows).toArrow()
     if not len(sample):
         return LanguageModel()
