@@ -1,8 +1,8 @@
 """Grouping near-duplicate documents by an exact Jaccard join on word shingles.
 
-The sets are dealt into blocks of bounded size, like ones mostly together. A set visits the blocks that
-hold one of its prefix tokens, and probes their inverted lists with its adaptive prefix. Pairs are never
-listed: a block only reports which of its sets are connected.
+Copies are folded together, and the remaining sets are dealt into blocks of bounded size, like ones mostly
+together. A set visits the blocks that hold one of its prefix tokens, and probes their inverted lists with
+its adaptive prefix. Pairs are never listed: a block only reports which of its sets are connected.
 
 A large group of near copies fills many blocks, and sending each member to all of them would be quadratic.
 So each set first visits its own block and its most promising one, which connects most of such a group.
@@ -18,6 +18,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelmark.functions.columns import digest
 from reelmark.llm.adaptive_prefix import cheapest_level, link_sets, plain_prefix
 from reelmark.llm.frames import (
     attach,
@@ -102,7 +103,9 @@ def _components(docs: DataFrame, similarity: Similarity, key: str, text: str) ->
             ranked_sets(texts, similarity.shingle_words, similarity.ratio, similarity.batch_bytes), weight=F.sum(weight)
         )
         homes = (measured["weight"] or 0) * 2 // similarity.block_tokens + 1
-        linkable = sets.dropna().select(
+        copies = _copies(sets.dropna(), similarity.ratio)
+        originals = sets.dropna().join(copies.hint("merge"), ["id", "checksum"], "left_anti")
+        linkable = originals.select(
             "id",
             "size",
             "tokens",
@@ -113,12 +116,26 @@ def _components(docs: DataFrame, similarity: Similarity, key: str, text: str) ->
         )
         dealt, _ = split_groups(linkable, "home", similarity.block_tokens)
         placed = materialize(dealt.withColumn("block", F.col("part") * homes + F.col("home")).drop("home", "part"))
-        components = _connect(placed, similarity)
-        release(placed)
+        components = _connect(placed, copies.select("id", "other"), similarity)
+        release(placed, copies)
     return sets, components
 
 
-def _connect(placed: DataFrame, similarity: Similarity) -> DataFrame:
+def _copies(sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """A stored table of the sets for which an ``other`` one can stand in.
+
+    Sets of one size that differ only in shingles of their own have the same links to all the rest. If they
+    are similar to each other as well, as exact copies are, only the one with the least id has to be joined.
+    """
+    shared = F.size("tokens").cast("long")
+    are_similar = shared * threshold.denominator >= (2 * F.col("size") - shared) * threshold.numerator
+    shapes = sets.where(are_similar).select("id", "checksum", digest("size", "tokens").alias("shape"))
+    counted = shapes.groupBy("shape").agg(F.min("id").alias("other"), F.count("*").alias("rows"))
+    repeated = materialize(counted.where(F.col("rows") > 1))
+    return materialize(counted_lookup(shapes, repeated, "shape").where(F.col("id") != F.col("other")).drop("shape"))
+
+
+def _connect(placed: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
     prefix = plain_prefix(F.col("size"), F.col("tokens"), similarity.ratio)
     postings = placed.select("id", F.col("block").alias("own"), F.explode(prefix).alias("token"))
     holdings = materialize(postings.groupBy("token", F.col("own").alias("block")).agg(F.count("*").alias("rows")))
@@ -132,7 +149,7 @@ def _connect(placed: DataFrame, similarity: Similarity) -> DataFrame:
         .agg(F.max(F.struct("share", "block"))["block"].alias("block"))
     )
     first_visits = materialize(placed.select("id", "block").unionByName(promising))
-    components = _components_of(_links(placed, first_visits, similarity))
+    components = _components_of(_links(placed, first_visits, similarity).union(known_links))
 
     group = F.coalesce("component", "id").alias("group")
     labelled = postings.join(components, "id", "left").select("id", "token", group)

@@ -85,6 +85,13 @@ def test_odd_texts_and_the_exact_threshold(documents, words):
     assert (found[12], found[14]) == ((17, 11), (16, 14))
 
 
+def test_texts_with_the_same_shared_shingles_link_only_if_their_own_are_few(documents, words):
+    first, second = words(103), words(103)
+    texts = [" ".join(common + words(own)) for common, own in [(first, 8)] * 3 + [(second, 9)] * 3]
+    found = outcomes(group_near_duplicates(documents(texts), Similarity(4, 0.85)))
+    assert [found[key][1] for key in range(6)] == [0, 0, 0, 3, 4, 5]
+
+
 def test_null_and_repeated_ids_and_clashing_columns(table):
     rows = [(None, "a b"), (1, "a b"), (1, "a b"), (2, "A B"), (3, None)]
     docs = table("doc_id long, text string, id int, _copy int, component_id int", [(*row, 7, 8, 9) for row in rows])
