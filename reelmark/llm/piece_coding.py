@@ -6,6 +6,7 @@ import os
 import sys
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -75,11 +76,11 @@ class _Encoder:
         parsed = model.parsed()
         training = parsed.trainer_spec
         scores = {piece.piece: piece.score for piece in parsed.pieces if piece.type == piece.NORMAL}
-        packed = {piece.piece: _packed(number) for number, piece in enumerate(parsed.pieces)}
         self.library = SentencePieceProcessor(model_proto=model.content)
-        self.piece_ids = {piece: packed[piece] for piece in scores}
-        self.byte_ids = [packed[f"<0x{byte:02X}>"] for byte in range(256)] if training.byte_fallback else None
-        self.lattice = PieceLattice(scores, training.model_type == training.BPE, self._ids_of)
+        self.has_byte_pieces = training.byte_fallback
+        # The lattice must not refer back to this object, or a worker would keep its tables after the task.
+        ids_of = partial(_ids_of, self.library, scores, self.has_byte_pieces)
+        self.lattice = PieceLattice(scores, training.model_type == training.BPE, ids_of)
         self.kinds = _character_kinds(scores)
         self.word_ids: dict[str, bytes] = {}
 
@@ -88,7 +89,7 @@ class _Encoder:
         coded = words.dictionary_encode()
         data, bounds = flat_bytes(self._ids_by_word(coded.dictionary.to_numpy(False).tolist()).take(coded.indices))
         ids, offsets = data.view(np.int32), bounds[first_words] // _ID_BYTES
-        if not self.byte_ids:
+        if not self.has_byte_pieces:
             # A run of unknown characters in one text is one unknown piece.
             unknown = ids == self.library.unk_id()
             surplus = np.setdiff1d(np.flatnonzero(unknown[1:] & unknown[:-1]) + 1, offsets)
@@ -118,12 +119,14 @@ class _Encoder:
         known.update(self.lattice.best_paths(word for word, ids in zip(words, recalled) if not ids))
         return pa.array([ids or known[word] for word, ids in zip(words, recalled)], pa.binary())
 
-    def _ids_of(self, piece: str) -> bytes:
-        if piece in self.piece_ids:
-            return self.piece_ids[piece]
-        if self.byte_ids:
-            return b"".join(self.byte_ids[byte] for byte in piece.encode())
-        return _packed(self.library.unk_id())
+
+def _ids_of(library: SentencePieceProcessor, pieces: Collection[str], has_byte_pieces: bool, text: str) -> bytes:
+    """The id of a piece, or what stands for a character that has none."""
+    if text in pieces:
+        return _packed(library.piece_to_id(text))
+    if has_byte_pieces:
+        return b"".join(_packed(library.piece_to_id(f"<0x{byte:02X}>")) for byte in text.encode())
+    return _packed(library.unk_id())
 
 
 def _character_kinds(pieces: Collection[str]) -> np.ndarray:
