@@ -14,6 +14,7 @@ from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.sources.scratch import materialize
 
 SLICE_BYTES = 1 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -72,7 +73,14 @@ def split_groups(rows: DataFrame, key: str, most_weight: int) -> tuple[DataFrame
 
 
 def sliced_udf(prepare: Callable[[], Callable[[pa.Array], pa.Array]], returns: str) -> Callable[[Column], Column]:
-    """An Arrow function that is set up once per task and sees about a megabyte of values at a time."""
+    """An Arrow function that is set up once per task and sees about a megabyte of values at a time.
+
+    Spark's Arrow batches hold up to 64 MB of text, with several copies on each side. Unless the session has
+    a limit of its own, this lowers it for the rest of the session. No result depends on it.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_BYTES, None) is None:
+        settings.set(_ARROW_BATCH_BYTES, 7 * SLICE_BYTES)
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         prepared = cache(prepare)
