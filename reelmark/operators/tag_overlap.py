@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from reelmark.functions.scores import comparable
 from reelmark.functions.tags import MAX_TAGS, set_bits, tag_count
-from reelmark.operators.joins import lookup
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.partitions import spread, task_count
 
@@ -52,7 +51,7 @@ def best_movies(
     queries = searches.select(SEARCH_KEY).where((F.col("query_mask") != 0) & (F.col("depth") > 0))
     movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", F.col("rating").cast("double"), "tag_mask")
     extremes = _extremes(queries, movies, limits)
-    by_subsets = partial(_best_by_subsets, depth=extremes.usual_depth or 1, bit_weights=bit_weights)
+    by_subsets = partial(_best_by_subsets, depth=extremes.usual_depth or 1)
     candidates = _overlaps(queries.distinct(), movies, extremes, limits, by_subsets, lambda pairs: pairs[_CANDIDATE])
     scored = candidates.withColumn("score", _score("shared", bit_weights))
     order = [comparable("score").desc(), F.desc("rating"), "movie_id"]
@@ -159,30 +158,26 @@ def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
 
 
 def _join_subsets(queries: DataFrame, table: DataFrame) -> DataFrame:
-    """Join by shuffle. Spark sizes an exploded table like its input, and might otherwise broadcast it."""
-    return lookup(_with_subsets(queries, "query_mask"), table.hint("merge"), "subset")
+    """Join by shuffle. Spark sizes an exploded table like its input, and might otherwise broadcast it.
 
+    The table is joined in the partitions where it was built. No subset can dominate, since the queries are
+    distinct: many masks can only hold one subset by having further tags, and each of those doubles their rows.
+    """
+    return _with_subsets(queries, "query_mask").join(table.hint("merge"), "subset")
 
-def _best_by_subsets(
-    queries: DataFrame, movies: DataFrame, depth: int, bit_weights: Sequence[float] | None
-) -> DataFrame:
+
+def _best_by_subsets(queries: DataFrame, movies: DataFrame, depth: int) -> DataFrame:
     """Candidates from an index of the best-rated movies that have each subset of tags.
 
     A hit is always in the index under the tags it shares with the query, because every movie ahead
-    of it there shares at least those tags and so is ahead of it in the result too. Once one subset
-    fills a query's result on its own, the subsets that score lower are not opened.
+    of it there shares at least those tags and so is ahead of it in the result too. The join drops
+    it under all smaller subsets, so it comes out once.
     """
     best = top_per_key(_with_subsets(movies, "tag_mask"), ["subset"], [F.desc("rating"), "movie_id"], depth, "place")
-    entries = F.sort_array(F.collect_list(F.struct("place", "movie_id", "rating", "tag_mask")))
-    level = comparable(_score("subset", bit_weights))
-    floor = F.max(F.when(F.size("entries") == F.col("depth"), level)).over(Window.partitionBy(SEARCH_KEY))
     return (
-        _join_subsets(queries, best.groupBy("subset").agg(entries.alias("entries")))
-        .withColumn("entries", F.slice("entries", 1, F.col("depth")))
-        .withColumn("floor", floor)
-        .where(level >= F.zeroifnull("floor"))
-        .select(*SEARCH_KEY, F.col("subset").alias("shared"), F.inline("entries"))
-        .where(F.col("query_mask").bitwiseAND(F.col("tag_mask")) == F.col("shared"))
+        _join_subsets(queries, best)
+        .where("place <= depth AND query_mask & tag_mask = subset")
+        .withColumnRenamed("subset", "shared")
         .select(_CANDIDATE)
     )
 

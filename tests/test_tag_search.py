@@ -64,6 +64,12 @@ def test_masks_of_any_width_are_searched_by_equi_joins_without_python(table):
     assert not any(word in physical_plan(hits) for word in ("Arrow", "Python", "NestedLoop", "Cartesian"))
 
 
+def test_each_side_is_shuffled_by_subset_once(table):
+    hits = best_movies(table("query_mask long, depth int", [(0b111, 5)]), table(MOVIE_CATALOG, MOVIES))
+    shuffles = [line for line in physical_plan(hits).splitlines() if "hashpartitioning(" in line]
+    assert sum("subset" in line for line in shuffles) == 2
+
+
 def test_one_search_ranks_a_tiny_catalog_without_adaptive_execution(table, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     catalog = table(MOVIE_CATALOG, [(number, "Title", number, Decimal(number), 1) for number in range(4)])
