@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import product
-from math import sqrt
+from math import isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +25,14 @@ from reelmark.functions.columns import digest
 from reelmark.llm.frames import attach, counted_lookup, sliced_udf, slices
 from reelmark.operators.components import connected_components, unite
 from reelmark.operators.ordering import number_rows
+from reelmark.operators.partitions import spread, task_count
 from reelmark.sources.scratch import materialize, materialize_measured
 
 MIN_COSINE = 0.95
 GRID_AXES = 8
-BLOCK_ROWS = 4_096
+BLOCK_BYTES = 32 << 20
+_FEWEST_BLOCK_ROWS = 4_096
+_ROW_OVERHEAD_BYTES = 128
 _LEAF_ROWS = 256
 _BRANCHES = 4
 # The axes are combinations of this many leading components at most, which bounds the covariance matrix.
@@ -43,7 +46,7 @@ def link_near_vectors(
     key: str = "vec_id",
     vector: str = "embedding",
     grid_axes: int = GRID_AXES,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Link all vectors whose cosine, in double precision, is ``min_cosine`` or more.
 
@@ -52,7 +55,8 @@ def link_near_vectors(
 
     A row links with nothing if its id is null, or if its vector is null, empty, zero or has a null or
     non-finite component. Vectors of different lengths never link. Equal vectors always do, those of
-    repeated rows included. ``grid_axes`` and ``block_rows`` never change the result.
+    repeated rows included. ``grid_axes`` and ``block_rows``, which by default suits the table's size,
+    never change the result.
     """
     if not -1 <= min_cosine <= 1:
         raise ValueError("A cosine lies between -1 and 1")
@@ -64,9 +68,11 @@ def link_near_vectors(
         ),
         components=F.max(F.size("vector")),
     )
-    axes = _principal_axes(distinct, min(measured["components"] or 1, _FITTED_COMPONENTS), grid_axes)
+    longest = measured["components"] or 1
+    axes = _principal_axes(distinct, min(longest, _FITTED_COMPONENTS), grid_axes)
     reach = sqrt(2 - 2 * min_cosine) + _ROUNDING_MARGIN
     sequence, count = _in_grid_order(distinct, axes, reach)
+    block_rows = block_rows or _block_rows(count, longest, task_count(rows.sparkSession))
     blocks = sequence.drop("digest").withColumn("block", F.floor(F.col("position") / block_rows))
     found = materialize(_join_blocks(blocks, _close_blocks(blocks, -(-count // block_rows), reach), min_cosine, reach))
 
@@ -147,6 +153,16 @@ def _in_grid_order(vectors: DataFrame, axes: np.ndarray, reach: float) -> tuple[
     return sequence.drop("cell"), count
 
 
+def _block_rows(count: int, components: int, tasks: int) -> int:
+    """The largest blocks that fit ``BLOCK_BYTES`` and still make a pair of blocks for every task.
+
+    A vector is shuffled once for each block within its reach, so fewer blocks mean fewer copies.
+    """
+    shared_out = -(-count // (isqrt(2 * tasks) + 1))
+    fitting = BLOCK_BYTES // (8 * components + _ROW_OVERHEAD_BYTES)
+    return max(min(max(shared_out, _FEWEST_BLOCK_ROWS), fitting), 1)
+
+
 def _close_blocks(blocks: DataFrame, count: int, reach: float) -> DataFrame:
     """The pairs ``left`` <= ``right`` of blocks within reach, found by splitting ever smaller intervals."""
     extents = materialize(
@@ -196,7 +212,8 @@ def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float, reach:
     sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
     id_type = dict(blocks.dtypes)["id"]
     schema = f"position long, id {id_type}, links long, root {id_type}"
-    return blocks.join(sides, "block").groupBy("left", "right").applyInArrow(join_pair, schema)
+    members = spread(blocks.join(sides, "block"), "left", "right")
+    return members.groupBy("left", "right").applyInArrow(join_pair, schema)
 
 
 def _hits(

@@ -37,6 +37,13 @@ def test_distant_blocks_are_never_joined(table):
     assert pairs == {(left, right) for left in range(20) for right in (left, left + 1) if right < 20}
 
 
+def test_blocks_grow_with_the_table_until_they_fill_their_bytes():
+    assert [grid_join._block_rows(count, 64, tasks=8) for count in (0, 50_000, 200_000)] == [4_096, 10_000, 40_000]
+    for components in (64, 4_096):
+        held = 8 * components * grid_join._block_rows(10**10, components, tasks=8)
+        assert grid_join.BLOCK_BYTES / 2 < held <= grid_join.BLOCK_BYTES
+
+
 def test_odd_vectors_ids_and_columns(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [*enumerate(unusable + unusable), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0])]
