@@ -61,6 +61,14 @@ def link_sets(sets: pa.Table, threshold: Fraction) -> pa.Table:
     return links.filter(joiner.groups != np.arange(len(sets)))
 
 
+def count_similar(sets: pa.Table, threshold: Fraction) -> pa.Table:
+    """For each set that ``probes``, its ``links``: the ``copies`` of all other similar sets that are ``indexed``."""
+    joiner, copies = _Joiner(sets, threshold), sets["copies"].to_numpy()
+    probes = np.flatnonzero(sets["probes"].to_numpy())
+    links = [copies[joiner.similar(probe, joiner.candidates(probe))].sum() for probe in probes]
+    return pa.table({"id": sets["id"].take(probes), "links": pa.array(links, pa.int64())})
+
+
 class _Joiner:
     """Sets with densely numbered tokens, inverted lists of the indexed sets' longest prefixes, and groups."""
 
@@ -98,17 +106,22 @@ class _Joiner:
         (found,) = ((matches >= level) & fits & (self.groups != self.groups[probe])).nonzero()
         return found[np.argsort(-matches[found], stable=True)]
 
-    def link_similar(self, probe: int, candidates: np.ndarray) -> None:
-        """Count the probe's exact overlap with the candidates, and merge its group with the similar ones'."""
-        candidates = candidates[self.groups[candidates] != self.groups[probe]]
+    def similar(self, probe: int, candidates: np.ndarray) -> np.ndarray:
+        """The candidates whose exact overlap with the probe is large enough."""
         if not len(candidates):
-            return
+            return candidates
         lengths = self.lengths[candidates]
         self.in_probe[self._tokens_of(probe)] = True
         shared = self.in_probe[self.tokens[ranges(self.starts[candidates], lengths)]]
         self.in_probe[self._tokens_of(probe)] = False
         overlaps = np.add.reduceat(shared, lengths.cumsum() - lengths, dtype=np.int64)
-        similar = candidates[overlaps >= self._needed_overlap(self.sizes[probe], self.sizes[candidates])]
+        return candidates[overlaps >= self._needed_overlap(self.sizes[probe], self.sizes[candidates])]
+
+    def link_similar(self, probe: int, candidates: np.ndarray) -> None:
+        """Merge the probe's group with the groups of the similar candidates."""
+        similar = self.similar(probe, candidates[self.groups[candidates] != self.groups[probe]])
+        if not len(similar):
+            return
         merging = np.zeros(len(self.groups), bool)
         merging[self.groups[similar]] = True
         self.groups[merging[self.groups]] = self.groups[probe]

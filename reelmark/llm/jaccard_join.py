@@ -15,11 +15,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from reelmark.functions.columns import digest
-from reelmark.llm.adaptive_prefix import cheapest_level, link_sets, plain_prefix
+from reelmark.llm.adaptive_prefix import cheapest_level, count_similar, link_sets, plain_prefix
 from reelmark.llm.frames import (
     attach,
     counted_lookup,
@@ -94,33 +94,64 @@ def drop_near_duplicates(
     return docs.join(copies, F.col(key) == F.col(copy), "left_anti").dropDuplicates([key, text])
 
 
+def count_links(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY, key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """Add or replace ``n_links``, the exact number of other documents that each one is directly similar to.
+
+    Texts are read as in ``group_near_duplicates``. Rows that are equal in id and text are one document.
+    Null and blank texts, and rows with a null id, have no links. All rows and other columns stay.
+
+    Copies are counted without being compared. Every other similar pair has to be verified, block by
+    block, so a large group of different near copies costs much more here than grouping it does.
+    """
+    document = F.when(F.col(key).isNotNull(), digest(key, text))
+    texts = docs.select(*named(identity(key, text) | {"id": document}), F.col(text).alias("text"))
+    with short_lived_shuffles(docs.sparkSession):
+        sets, copies, placed = _placed_sets(texts, similarity)
+        members = copies.select("id", "other").union(placed.select("id", "id"))
+        classes = materialize(members.groupBy("other").agg(F.count("*").alias("rows")))
+        found = _links_by_block(placed.join(classes.toDF("id", "copies"), "id"), similarity)
+        totals = found.groupBy(F.col("id").alias("other")).agg(F.sum("links").alias("links")).join(classes, "other")
+        totals = materialize(totals.select("other", "rows", (F.col("links") + F.col("rows") - 1).alias("n_links")))
+        counts = materialize(counted_lookup(members, totals, "other").drop("other"))
+        release(sets, copies, placed, classes, found, totals)
+    return attach(docs, counts, {"id": document}).fillna({"n_links": 0})
+
+
 def _components(docs: DataFrame, similarity: Similarity, key: str, text: str) -> tuple[DataFrame, DataFrame]:
     """Stored tables of all sets, and of the ``component`` of each ``id`` that has a link."""
     texts = docs.select(*named(identity(key, text)), F.col(text).alias("text"))
-    weight = F.array_size("tokens") + _SET_OVERHEAD
     with short_lived_shuffles(docs.sparkSession):
-        sets, measured = materialize_measured(
-            ranked_sets(texts, similarity.shingle_words, similarity.ratio, similarity.batch_bytes), weight=F.sum(weight)
-        )
-        homes = (measured["weight"] or 0) * 2 // similarity.block_tokens + 1
-        copies = _copies(sets.dropna(), similarity.ratio)
-        originals = sets.dropna().join(copies.hint("merge"), ["id", "checksum"], "left_anti")
-        linkable = originals.select(
-            "id",
-            "size",
-            "tokens",
-            cheapest_level(F.col("size"), F.col("frequencies"), similarity.ratio).alias("level"),
-            weight.alias("weight"),
-            # Similar sets mostly have the same least hash.
-            F.pmod(F.array_min("tokens"), F.lit(homes)).alias("home"),
-        )
-        dealt, _ = split_groups(linkable, "home", similarity.block_tokens)
-        placed = materialize(dealt.withColumn("block", F.col("part") * homes + F.col("home")).drop("home", "part"))
+        sets, copies, placed = _placed_sets(texts, similarity)
         components = _connect(placed, copies.select("id", "other"), similarity)
         release(placed, copies)
     return sets, components
 
 
+def _placed_sets(texts: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stored tables of all sets, of their ``_copies``, and of the other sets that can link, each in a ``block``."""
+    weight = F.array_size("tokens") + _SET_OVERHEAD
+    sets, measured = materialize_measured(
+        ranked_sets(texts, similarity.shingle_words, similarity.ratio, similarity.batch_bytes), weight=F.sum(weight)
+    )
+    homes = (measured["weight"] or 0) * 2 // similarity.block_tokens + 1
+    copies = _copies(sets.dropna(), similarity.ratio)
+    originals = sets.dropna().join(copies.hint("merge"), ["id", "checksum"], "left_anti")
+    linkable = originals.select(
+        "id",
+        "size",
+        "tokens",
+        cheapest_level(F.col("size"), F.col("frequencies"), similarity.ratio).alias("level"),
+        weight.alias("weight"),
+        # Similar sets mostly have the same least hash.
+        F.pmod(F.array_min("tokens"), F.lit(homes)).alias("home"),
+    )
+    dealt, _ = split_groups(linkable, "home", similarity.block_tokens)
+    placed = materialize(dealt.withColumn("block", F.col("part") * homes + F.col("home")).drop("home", "part"))
+    return sets, copies, placed
+
+
 def _copies(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """A stored table of the sets for which an ``other`` one can stand in.
 
@@ -135,10 +166,27 @@ def _copies(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return materialize(counted_lookup(shapes, repeated, "shape").where(F.col("id") != F.col("other")).drop("shape"))
 
 
-def _connect(placed: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_index(placed: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """Each set's prefix tokens with its ``own`` block, and a stored table of each token's ``rows`` per block."""
     prefix = plain_prefix(F.col("size"), F.col("tokens"), similarity.ratio)
     postings = placed.select("id", F.col("block").alias("own"), F.explode(prefix).alias("token"))
     holdings = materialize(postings.groupBy("token", F.col("own").alias("block")).agg(F.count("*").alias("rows")))
+    return postings, holdings
+
+
+def _links_by_block(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """A stored table of each set's number of ``links`` in every block that holds one of its prefix tokens."""
+    postings, holdings = _prefix_index(placed, similarity)
+    hot_tokens = find_hot_keys(holdings.groupBy("token").agg(F.sum("rows").alias("rows")), "token", row_count="rows")
+    visits = materialize(lookup(postings, holdings, "token", hot_keys=hot_tokens).select("id", "block").distinct())
+    meetings, ratio = _meetings(placed, visits, similarity), similarity.ratio
+    found = materialize(meetings.applyInArrow(lambda sets: count_similar(sets, ratio), "id binary, links long"))
+    release(holdings, visits)
+    return found
+
+
+def _connect(placed: DataFrame, known_links: DataFrame, similarity: Similarity) -> DataFrame:
+    postings, holdings = _prefix_index(placed, similarity)
     # A token that one block holds is dealt with there. The others are listed with their fullest block.
     scattered = materialize(_most_common(holdings, "block"))
 
@@ -181,8 +229,14 @@ def _most_common(counts: DataFrame, name: str) -> DataFrame:
 
 
 def _links(placed: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:
-    """Let sets probe the blocks that they visit. A block with many visitors is copied and shares them out."""
-    members = ["block", "part", "id", "size", "level", "tokens"]
+    """Let sets probe the blocks that they visit."""
+    id_type, ratio = dict(placed.dtypes)["id"], similarity.ratio
+    schema = f"id {id_type}, other {id_type}"
+    return _meetings(placed, visits, similarity).applyInArrow(lambda sets: link_sets(sets, ratio), schema)
+
+
+def _meetings(placed: DataFrame, visits: DataFrame, similarity: Similarity) -> GroupedData:
+    """Each block's sets together with its visitors. A block with many visitors is copied and shares them out."""
     dealt, parts = split_groups(visits.join(placed.select("id", "weight"), "id"), "block", 2 * similarity.block_tokens)
     roles = (
         dealt.select("block", "part", "id", F.lit(True).alias("probes"))
@@ -190,10 +244,7 @@ def _links(placed: DataFrame, visits: DataFrame, similarity: Similarity) -> Data
         .groupBy("id", "block", "part")
         .agg(F.max("probes").alias("probes"), F.max(~F.col("probes")).alias("indexed"))
     )
-    gathered = roles.join(placed.drop("block"), "id").select(*members, "probes", "indexed")
-    id_type, ratio = dict(placed.dtypes)["id"], similarity.ratio
-    schema = f"id {id_type}, other {id_type}"
-    return gathered.groupBy("block", "part").applyInArrow(lambda sets: link_sets(sets, ratio), schema)
+    return roles.join(placed.drop("block", "weight"), "id").groupBy("block", "part")
 
 
 def _components_of(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelmark.llm import queries
 from reelmark.llm.adaptive_prefix import MOST_LEVELS, cheapest_level, link_sets
-from reelmark.llm.jaccard_join import Similarity, drop_near_duplicates, group_near_duplicates
+from reelmark.llm.jaccard_join import Similarity, count_links, drop_near_duplicates, group_near_duplicates
 from tests.llm.graphs import least_reachable
 
 
@@ -21,11 +21,15 @@ def shingle_set(text, width):
     return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
 
 
-def components_of(sets: dict, threshold):
+def similar_pairs(sets: dict, threshold):
     def is_similar(left, right):
         return bool(left) and len(left & right) >= threshold * len(left | right)
 
-    return least_reachable(sets, [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])])
+    return [(a, b) for a, b in combinations(sets, 2) if is_similar(sets[a], sets[b])]
+
+
+def components_of(sets: dict, threshold):
+    return least_reachable(sets, similar_pairs(sets, threshold))
 
 
 def brute_force(texts: dict, similarity):
@@ -59,8 +63,8 @@ def test_a_prefix_grows_while_its_further_tokens_are_cheap(table):
     assert [row[0] for row in chosen] == [1, 3, MOST_LEVELS]
 
 
-@pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(2, 0.7, block_tokens=900, batch_bytes=5_000)])
-def test_families_of_edited_texts_match_brute_force(documents, words, similarity):
+@pytest.fixture
+def edited_texts(words):
     generator = random.Random(2)
     texts = [words(generator.randint(20, 90)) for _ in range(8)]
     for _ in range(250):
@@ -70,10 +74,29 @@ def test_families_of_edited_texts_match_brute_force(documents, words, similarity
             edited[place : place + generator.randint(0, 2)] = words(generator.randint(0, 2))
         texts.append(edited)
     generator.shuffle(texts)
-    texts = [" ".join(text) for text in texts]
-    expected = brute_force(dict(enumerate(texts)), similarity)
+    return [" ".join(text) for text in texts]
+
+
+@pytest.mark.parametrize("similarity", [Similarity(4, 0.85), Similarity(2, 0.7, block_tokens=900, batch_bytes=5_000)])
+def test_families_of_edited_texts_match_brute_force(documents, edited_texts, similarity):
+    expected = brute_force(dict(enumerate(edited_texts)), similarity)
     assert 30 < sum(key != root for key, (_, root) in expected.items()) < 250
-    assert outcomes(group_near_duplicates(documents(texts), similarity)) == expected
+    assert outcomes(group_near_duplicates(documents(edited_texts), similarity)) == expected
+
+
+def test_link_counts_match_brute_force_across_blocks(documents, edited_texts, words):
+    similarity, long_text = Similarity(2, 0.7, block_tokens=900, batch_bytes=50_000), words(30_000)
+    texts = [*edited_texts, *edited_texts[:1] * 120, None, "", " ", " ".join(long_text), " ".join(long_text[900:])]
+    sets = {key: shingle_set(text, similarity.shingle_words) for key, text in enumerate(texts)}
+    links = Counter(key for pair in similar_pairs(sets, similarity.ratio) for key in pair)
+    counted = count_links(documents(texts), similarity).select("doc_id", "n_links").collect()
+    assert sorted(map(tuple, counted)) == [(key, links[key]) for key in sets]
+
+
+def test_link_counts_with_null_and_repeated_ids_and_clashing_columns(table):
+    rows = [(None, "a b", 0), (1, "a b", 1), (1, "a b", 1), (1, "c", 0), (2, "A B", 1), (3, None, 0)]
+    docs = table("doc_id long, text string, n_links int, id int", [(key, text, 9, 7) for key, text, _ in rows])
+    assert Counter(map(tuple, count_links(docs).collect())) == Counter((*row, 7) for row in rows)
 
 
 def test_odd_texts_and_the_exact_threshold(documents, words):
@@ -103,6 +126,7 @@ def test_null_and_repeated_ids_and_clashing_columns(table):
 
 def test_an_empty_table(documents):
     assert group_near_duplicates(documents([])).count() == 0
+    assert count_links(documents([])).count() == 0
 
 
 def test_the_query_matches_brute_force(spark, sample, sample_documents):
