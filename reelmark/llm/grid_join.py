@@ -4,6 +4,7 @@ Unit vectors with a cosine of t lie sqrt(2 - 2t) apart, and projecting them on p
 part them further. The vectors are sorted by their cells in a grid of that width on the leading axes.
 Intervals of this sequence are then joined recursively, and two intervals whose bounding boxes are farther
 apart than the width are skipped. Spark runs the recursion down to pairs of blocks, and tasks finish it.
+The shortest intervals are also skipped if their leading coordinates alone rule out every link.
 
 The result is exact. How much is skipped depends on how far the vectors spread along their leading axes.
 """
@@ -13,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from itertools import product
-from math import isqrt, sqrt
+from math import ceil, isqrt, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _BRANCHES = 4
 # The axes are combinations of this many leading components at most, which bounds the covariance matrix.
 _FITTED_COMPONENTS = 1_024
 _ROUNDING_MARGIN = 1e-7
+# The share of the principal axes that a sketch keeps, and a bound on the rounding error of two sketches' product.
+_SKETCHED_SHARE = 0.35
+_SKETCH_MARGIN = 1e-4
 
 
 def link_near_vectors(
@@ -69,12 +73,14 @@ def link_near_vectors(
         components=F.max(F.size("vector")),
     )
     longest = measured["components"] or 1
-    axes = _principal_axes(distinct, min(longest, _FITTED_COMPONENTS), grid_axes)
+    fitted = min(longest, _FITTED_COMPONENTS)
+    axes = _principal_axes(distinct, fitted, max(grid_axes, ceil(_SKETCHED_SHARE * fitted)))
     reach = sqrt(2 - 2 * min_cosine) + _ROUNDING_MARGIN
-    sequence, count = _in_grid_order(distinct, axes, reach)
+    sequence, count = _in_grid_order(distinct, axes[:, :grid_axes], reach)
     block_rows = block_rows or _block_rows(count, longest, task_count(rows.sparkSession))
     blocks = sequence.drop("digest").withColumn("block", F.floor(F.col("position") / block_rows))
-    found = materialize(_join_blocks(blocks, _close_blocks(blocks, -(-count // block_rows), reach), min_cosine, reach))
+    pairs = _close_blocks(blocks, -(-count // block_rows), reach)
+    found = materialize(_join_blocks(blocks, pairs, axes, min_cosine, reach))
 
     links = found.groupBy("position").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("id", "root")).withColumnRenamed("node", "id")
@@ -194,14 +200,14 @@ def _close_blocks(blocks: DataFrame, count: int, reach: float) -> DataFrame:
     return pairs
 
 
-def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float, reach: float) -> DataFrame:
+def _join_blocks(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, min_cosine: float, reach: float) -> DataFrame:
     """For each pair of blocks, every linked vector's number of ``links`` there and a ``root`` id that they reach."""
 
     def join_pair(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
         members = members.sort_by("position")
         links, roots = np.zeros(len(members), np.int64), np.arange(len(members))
         copies = members["rows"].to_numpy()
-        for left, right, hits in _hits(members, key[0] == key[1], min_cosine, reach):
+        for left, right, hits in _hits(members, key[0] == key[1], axes, min_cosine, reach):
             links[left] += hits @ copies[right]
             links[right] += copies[left] @ hits
             lefts, rights = (hits & (roots[left, None] != roots[right])).nonzero()
@@ -217,7 +223,7 @@ def _join_blocks(blocks: DataFrame, pairs: DataFrame, min_cosine: float, reach:
 
 
 def _hits(
-    members: pa.Table, is_one_block: bool, min_cosine: float, reach: float
+    members: pa.Table, is_one_block: bool, axes: np.ndarray, min_cosine: float, reach: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Rows of the left block, rows of the right one, and which of them link. No link appears twice."""
     points = members["point"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
@@ -225,13 +231,26 @@ def _hits(
     for rows, units in _unit_vectors(members["vector"].combine_chunks()):
         border = np.count_nonzero(blocks[rows] == blocks[0])
         whole = range(border), range(0 if is_one_block else border, len(rows))
+        sketches = _sketches(units, axes)
         for left, right in _close_leaves(points[rows], *whole, reach):
+            if (sketches[left] @ sketches[right].T).max() < min_cosine - _SKETCH_MARGIN:
+                continue
             hits = units[left] @ units[right].T >= min_cosine
             hits = np.triu(hits, 1) if left == right else hits
             if hits.any():
                 yield rows[left], rows[right], hits
 
 
+def _sketches(units: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """Each vector's coordinates on the axes and the length of its remainder, in single precision.
+
+    The product of two sketches is never below the vectors' cosine, since it takes their remainders as parallel.
+    """
+    leading = units[:, : len(axes)] @ axes[: units.shape[1]]
+    remainder = np.sqrt((1 - np.square(leading).sum(axis=1)).clip(0))
+    return np.column_stack([leading, remainder]).astype(np.float32)
+
+
 def _close_leaves(points: np.ndarray, left: range, right: range, reach: float) -> Iterator[tuple[slice, slice]]:
     """Halve two intervals of the sequence until they are short, skipping the halves that are out of reach."""
 

@@ -44,6 +44,17 @@ def test_blocks_grow_with_the_table_until_they_fill_their_bytes():
         assert grid_join.BLOCK_BYTES / 2 < held <= grid_join.BLOCK_BYTES
 
 
+@pytest.mark.parametrize("components", [5, 32, 80])
+def test_sketches_never_understate_a_cosine(components):
+    generator = np.random.default_rng(4)
+    axes = np.linalg.qr(generator.normal(size=(32, 12))).Q
+    vectors = generator.normal(size=(20, components)).repeat(10, axis=0) + generator.normal(0, 0.2, (200, components))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    sketches = grid_join._sketches(units, axes)
+    assert (sketches @ sketches.T >= units @ units.T - grid_join._SKETCH_MARGIN).all()
+    assert (sketches @ sketches.T < grid_join.MIN_COSINE).mean() > 0.8
+
+
 def test_odd_vectors_ids_and_columns(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [*enumerate(unusable + unusable), (None, [1.0, 0.0]), (30, [1.0, 0.0, 0.0])]
