@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelmark.functions.tags import Vocabulary
 from reelmark.operators.components import connected_components
@@ -70,7 +71,7 @@ def test_components_do_not_depend_on_how_much_a_task_sees(table):
     assert_same_rows(connected_components(table(CREDITS, edges), block_edges=8), list(expected.items()))
 
 
-@pytest.mark.parametrize("steps", [1, 10])
+@pytest.mark.parametrize("steps", [1, 10, 13])
 def test_page_rank(table, steps):
     neighbours = defaultdict(set)
     for title, person in EDGES:
@@ -84,6 +85,30 @@ def test_page_rank(table, steps):
     assert_same_rows(page_rank(table(CREDITS, EDGES), steps, neighbours_per_row=7), expected)
 
 
+def test_page_rank_shuffles_ids_only_before_the_first_step(spark, configure):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+    def long_id(side):
+        return F.md5(F.pmod(F.xxhash64("id", F.lit(side)), F.lit(edges // 4)).cast("string")).alias(side)
+
+    # A large network cannot be broadcast.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    edges, passes, bytes_per_pass, bytes_for_ids = 40_000, 11, 16, 3 * 64
+    earlier = shuffle_files()
+    scores = page_rank(spark.range(edges).select(long_id("tconst"), long_id("nconst")))
+    shuffled = sum(file.stat().st_size for file in shuffle_files() - earlier)
+    assert shuffled < edges * (bytes_for_ids + passes * bytes_per_pass)
+    assert scores.agg(F.sum("score")).first()[0] == pytest.approx(1)
+
+
+def test_page_rank_passes_nothing_over_a_credit_that_lacks_an_id(table):
+    credits = table(CREDITS, [("tt1", "nm1"), ("tt1", None), ("tt2", None), (None, "nm1"), (None, "nm2")])
+    expected = [("title", "tt1", 1, (0.15 + 0.85) / 6), ("person", "nm1", 1, (0.15 + 0.85 / 2) / 6)]
+    assert_same_rows(page_rank(credits, steps=1), expected)
+
+
 def check_nearest_seeds(table):
     seeds = ["tt30", "tt4", "tt77", "uncredited", CHAIN[0], CHAIN[20]]
     listed = sorted({title for title, _ in EDGES} - set(CHAIN[5:9]) | {"uncredited", "unreached"})
