@@ -9,21 +9,25 @@ instead, and so are searches for very many hits. That costs a row per pair that
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelmark.functions.scores import comparable
 from reelmark.functions.tags import MAX_TAGS, set_bits, tag_count
 from reelmark.operators.ordering import top_per_key
 from reelmark.operators.partitions import spread, task_count
+from reelmark.sources.scratch import materialize_bucketed, scratch_path
 
 SEARCH_KEY = ["query_mask", "depth"]
 _CANDIDATE = [*SEARCH_KEY, "movie_id", "rating", "shared"]
 _FIRST_HALF_TAGS = 4
+# A task sorts this many subsets in about 130 MB.
+_SUBSETS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -37,21 +41,54 @@ class SubsetLimits:
 DEFAULT_LIMITS = SubsetLimits()
 
 
+class IndexStore:
+    """Keeps the subset index in scratch space, for many calls of ``best_movies`` with the same catalog and limits.
+
+    The index is as deep as the first call needs. If a later call goes deeper, it is built once more, in full.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_path(spark, "subsets")
+        self._index: DataFrame | None = None
+        self._depth = 0
+
+    def index(self, movies: DataFrame, depth: int, tasks: int, limits: SubsetLimits) -> DataFrame:
+        if depth > self._depth:
+            built = limits.depth if self._depth else depth
+            self._index = materialize_bucketed(_subset_index(movies, built, tasks), "subset", tasks, self._folder)
+            self._depth = built
+        return self._index.where(F.col("place") <= depth)
+
+
 def best_movies(
     searches: DataFrame,
     catalog: DataFrame,
     bit_weights: Sequence[float] | None = None,
     limits: SubsetLimits = DEFAULT_LIMITS,
+    store: IndexStore | None = None,
 ) -> DataFrame:
     """For each distinct ``query_mask`` and ``depth``, the first ``depth`` movies with ``hit_rank`` and ``score``.
 
     The score is the number of shared tags, or the sum of their positive ``bit_weights`` (lowest bit
     first). Ties go to the better rating and then the lower id. Movies sharing nothing are left out.
+    With a ``store``, the catalog's index is reused from earlier calls.
     """
     queries = searches.select(SEARCH_KEY).where((F.col("query_mask") != 0) & (F.col("depth") > 0))
     movies = catalog.where(F.col("tag_mask") != 0).select("movie_id", F.col("rating").cast("double"), "tag_mask")
     extremes = _extremes(queries, movies, limits)
-    by_subsets = partial(_best_by_subsets, depth=extremes.usual_depth or 1)
+    depth = max(extremes.usual_depths, default=1)
+    tasks = max(task_count(searches.sparkSession), math.ceil((extremes.movie_subsets or 0) / _SUBSETS_PER_TASK))
+
+    def by_subsets(usual_queries: DataFrame, usual_movies: DataFrame) -> DataFrame:
+        if store is None:
+            return _candidates(_join_subsets(usual_queries, _subset_index(usual_movies, depth, tasks)))
+        # Spark would sort a stored index again to merge it. Queries that fit in memory are hashed instead.
+        hashed = (extremes.query_subsets or 0) <= tasks * _SUBSETS_PER_TASK
+        index, score = store.index(usual_movies, depth, tasks, limits), comparable(_score("subset", bit_weights))
+        last_places = index.where(F.col("place").isin(extremes.usual_depths))
+        bounded = _with_least_score(usual_queries, last_places, score, hashed)
+        return _candidates(_join_subsets(bounded, index, hashed).where(score >= F.col("least_score")))
+
     candidates = _overlaps(queries.distinct(), movies, extremes, limits, by_subsets, lambda pairs: pairs[_CANDIDATE])
     scored = candidates.withColumn("score", _score("shared", bit_weights))
     order = [comparable("score").desc(), F.desc("rating"), "movie_id"]
@@ -88,11 +125,13 @@ def _is_usual_movie(limits: SubsetLimits) -> Column:
 
 
 def _extremes(queries: DataFrame, movies: DataFrame, limits: SubsetLimits) -> Row:
-    """The deepest searches, and whether any query or movie lies beyond the limits."""
+    """The deepest searches, the numbers of subsets, and whether any query or movie lies beyond the limits."""
     both = queries.unionByName(movies.select("tag_mask"), allowMissingColumns=True)
     return both.agg(
         F.max("depth").alias("depth"),
-        F.max(F.when(_is_usual_query(limits), F.col("depth"))).alias("usual_depth"),
+        F.collect_set(F.when(_is_usual_query(limits), F.col("depth"))).alias("usual_depths"),
+        F.sum(F.when(_is_usual_query(limits), F.pow(2.0, tag_count("query_mask")))).alias("query_subsets"),
+        F.sum(F.when(_is_usual_movie(limits), F.pow(2.0, tag_count("tag_mask")))).alias("movie_subsets"),
         F.bool_or(~_is_usual_query(limits)).alias("has_odd_queries"),
         F.bool_or(~_is_usual_movie(limits)).alias("has_odd_movies"),
     ).first()
@@ -138,7 +177,7 @@ def _score(mask: str, bit_weights: Sequence[float] | None) -> Column:
     return F.expr(" + ".join(f"getbit({mask}, {bit}) * {weight!r}D" for bit, weight in enumerate(bit_weights)))
 
 
-def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
+def _with_subsets(rows: DataFrame, mask: str, tasks: int | None = None) -> DataFrame:
     """One row per non-empty ``subset`` of each mask. Only the subsets of its two halves are built as arrays."""
 
     def subsets_of(first: int, count: int) -> Column:
@@ -147,7 +186,7 @@ def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
 
     halves = {"high": subsets_of(1, _FIRST_HALF_TAGS), "low": subsets_of(_FIRST_HALF_TAGS + 1, MAX_TAGS)}
     return (
-        spread(rows, F.xxhash64(*rows.columns))
+        rows.repartition(tasks or task_count(rows.sparkSession), F.xxhash64(*rows.columns))
         .withColumn("bits", set_bits(mask))
         .withColumns(halves)
         .withColumn("high", F.explode_outer("high"))
@@ -157,26 +196,44 @@ def _with_subsets(rows: DataFrame, mask: str) -> DataFrame:
     )
 
 
-def _join_subsets(queries: DataFrame, table: DataFrame) -> DataFrame:
+def _join_subsets(queries: DataFrame, table: DataFrame, hashed: bool = False) -> DataFrame:
     """Join by shuffle. Spark sizes an exploded table like its input, and might otherwise broadcast it.
 
     The table is joined in the partitions where it was built. No subset can dominate, since the queries are
     distinct: many masks can only hold one subset by having further tags, and each of those doubles their rows.
     """
-    return _with_subsets(queries, "query_mask").join(table.hint("merge"), "subset")
+    return _with_subsets(queries, "query_mask").hint("shuffle_hash" if hashed else "merge").join(table, "subset")
+
+
+def _subset_index(movies: DataFrame, depth: int, tasks: int) -> DataFrame:
+    """The ``depth`` best-rated movies that have each ``subset``, with their ``place``, in ``tasks`` partitions.
+
+    Movies with equal masks are cut to ``depth`` first, so that no subset can dominate. The subsets in one task
+    rarely repeat after that, so they are sorted only once, after the shuffle.
+    """
+    order = [F.desc("rating"), "movie_id"]
+    contenders = top_per_key(movies, ["tag_mask"], order, depth, "place").drop("place")
+    subsets = _with_subsets(contenders, "tag_mask", tasks).repartition(tasks, "subset")
+    return top_per_key(subsets, ["subset"], order, depth, "place")
+
+
+def _with_least_score(queries: DataFrame, index: DataFrame, score: Column, hashed: bool) -> DataFrame:
+    """Each query with a ``least_score`` that all its hits reach: that of its best subset with ``depth`` movies."""
+    # A plain equality would become a second join key, and make Spark shuffle the index.
+    filled = _join_subsets(queries, index, hashed).where("place - depth = 0")
+    bounds = filled.select(*SEARCH_KEY, score.alias("least_score")).union(queries.select(*SEARCH_KEY, F.lit(0)))
+    return bounds.groupBy(SEARCH_KEY).agg(F.max("least_score").alias("least_score"))
 
 
-def _best_by_subsets(queries: DataFrame, movies: DataFrame, depth: int) -> DataFrame:
-    """Candidates from an index of the best-rated movies that have each subset of tags.
+def _candidates(joined: DataFrame) -> DataFrame:
+    """Candidates from the queries' subsets, joined to the index.
 
     A hit is always in the index under the tags it shares with the query, because every movie ahead
     of it there shares at least those tags and so is ahead of it in the result too. The join drops
     it under all smaller subsets, so it comes out once.
     """
-    best = top_per_key(_with_subsets(movies, "tag_mask"), ["subset"], [F.desc("rating"), "movie_id"], depth, "place")
     return (
-        _join_subsets(queries, best)
-        .where("place <= depth AND query_mask & tag_mask = subset")
+        joined.where("place <= depth AND query_mask & tag_mask = subset")
         .withColumnRenamed("subset", "shared")
         .select(_CANDIDATE)
     )

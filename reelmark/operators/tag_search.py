@@ -13,7 +13,7 @@ from reelmark.functions.text import strip
 from reelmark.operators.hits import DEFAULT_HITS, without_self
 from reelmark.operators.joins import find_hot_keys, lookup
 from reelmark.operators.ordering import number_rows
-from reelmark.operators.tag_overlap import SEARCH_KEY, best_movies, count_matches
+from reelmark.operators.tag_overlap import SEARCH_KEY, IndexStore, best_movies, count_matches
 from reelmark.operators.tag_statistics import tag_frequencies
 from reelmark.operators.tagging import Tagger, tag_wishes
 from reelmark.sources.scratch import materialize, materialize_counted
@@ -65,9 +65,11 @@ def as_searches(requests: DataFrame, vocabulary: Vocabulary, *kept: str) -> Data
     )
 
 
-def answer_searches(searches: DataFrame, catalog: DataFrame, *movie_columns: str) -> DataFrame:
+def answer_searches(
+    searches: DataFrame, catalog: DataFrame, *movie_columns: str, store: IndexStore | None = None
+) -> DataFrame:
     """The hits of each search, with the catalog's ``movie_columns``. Equal searches are run once."""
-    hits = best_movies(searches, catalog).withColumnRenamed("score", "match_count")
+    hits = best_movies(searches, catalog, store=store).withColumnRenamed("score", "match_count")
     if movie_columns:
         hits = lookup(hits, catalog.select("movie_id", *movie_columns), "movie_id")
     return _hand_out(hits, searches).select("request_id", "hit_rank", "movie_id", *movie_columns, "match_count")

@@ -14,6 +14,7 @@ from reelmark.functions.tags import Vocabulary
 from reelmark.functions.time import SECONDS_PER_HOUR, is_more_than, utc_hour_start
 from reelmark.operators.joins import touched_by
 from reelmark.operators.sessions import PAUSE_SECONDS, session_changes
+from reelmark.operators.tag_overlap import IndexStore
 from reelmark.operators.tag_search import answer_searches, as_searches
 from reelmark.sources.schemas import INT, LONG, SEARCH_REQUESTS, STRING, TIMESTAMP, record
 from reelmark.sources.stored_table import StoredTable
@@ -43,10 +44,14 @@ def session_table(spark: SparkSession, path: str) -> StoredTable:
 def answer_tag_searches(
     requests: DataFrame, catalog: DataFrame, vocabulary: Vocabulary, target: StoredTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Append the hits of each arriving tag search to ``target``, once however late it is repeated."""
+    """Append the hits of each arriving tag search to ``target``, once however late it is repeated.
+
+    The catalog is indexed when the first search arrives, and must not change while the stream runs.
+    """
+    store = IndexStore(catalog.sparkSession)
 
     def answer(searches: DataFrame, label: str) -> None:
-        target.append(answer_searches(searches, catalog), label)
+        target.append(answer_searches(searches, catalog, store=store), label)
 
     unanswered = as_searches(requests, vocabulary).dropDuplicates(["request_id"])
     return schedule.for_each_batch(unanswered, answer, store=True)

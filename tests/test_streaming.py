@@ -18,6 +18,7 @@ from reelmark.jobs.catalog import Catalog
 from reelmark.jobs.collection import SyncedCollection
 from reelmark.jobs.ratings import RatingsStore
 from reelmark.models.offline import hashing_embedder
+from reelmark.operators import tag_overlap
 from reelmark.operators.tagging import NO_SUMMARY
 from reelmark.sources import schemas
 from reelmark.sources.json_lines import read_json_lines
@@ -129,6 +130,26 @@ def test_each_search_is_answered_once(spark, table, run_with_crash, tmp_path):
     assert_same_rows(hits.read(), [(1, 1, 1, 2), (1, 2, 2, 1), (2, 1, 1, 1)])
 
 
+def test_the_catalog_is_indexed_once_for_all_batches(spark, table, landing, land, tmp_path, monkeypatch):
+    expanded, with_subsets = [], tag_overlap._with_subsets
+
+    def recorded(rows, mask, *others):
+        expanded.append(mask)
+        return with_subsets(rows, mask, *others)
+
+    monkeypatch.setattr(tag_overlap, "_with_subsets", recorded)
+    movies = table(schemas.MOVIE_CATALOG, [(1, "A", 2000, Decimal(8), 0b11000), (2, "B", 2000, Decimal(9), 0b10000)])
+    hits = searches.hits_table(spark, str(tmp_path / "hits"))
+    for number, tags in enumerate([["a", "b"], ["b"], ["a"]], 1):
+        land(schemas.SEARCH_REQUESTS, [request(number, at(number), tags)])
+    requests = arriving_rows(spark, str(landing), schemas.SEARCH_REQUESTS, files_per_batch=1)
+    schedule = Schedule(str(tmp_path / "checkpoint"))
+    searches.answer_tag_searches(requests, movies, VOCABULARY, hits, schedule).awaitTermination()
+    assert_same_rows(hits.read(), [(1, 1, 1, 2), (1, 2, 2, 1), (2, 1, 1, 1), (3, 1, 2, 1), (3, 2, 1, 1)])
+    # Each batch expands its queries twice: to bound their scores, and to find their hits.
+    assert (expanded.count("query_mask"), expanded.count("tag_mask")) == (6, 1)
+
+
 def test_a_late_update_never_undoes_a_newer_one(spark, table, run_with_crash, tmp_path):
     def update(update_id, tconst, rating, minutes):
         figures = {"average_rating": rating, "num_votes": 30_000, "withdrawn": rating is None}

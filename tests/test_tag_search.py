@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 
 from reelmark.functions.default_tags import DEFAULT_VOCABULARY as VOCABULARY
-from reelmark.operators.tag_overlap import SubsetLimits, best_movies, count_matches
+from reelmark.operators import tag_overlap
+from reelmark.operators.tag_overlap import IndexStore, SubsetLimits, best_movies, count_matches
 from reelmark.operators.tag_search import search
 from reelmark.sources.schemas import MOVIE_CATALOG
 from tests.comparison import assert_same_rows, physical_plan
@@ -70,6 +71,27 @@ def test_each_side_is_shuffled_by_subset_once(table):
     assert sum("subset" in line for line in shuffles) == 2
 
 
+@pytest.mark.parametrize("method, weights", [("usual", WEIGHTS), ("mixed", None)], ids=["weighted", "mixed"])
+def test_a_stored_index_serves_shallower_and_deeper_searches(spark, table, method, weights):
+    store, catalog, limits = IndexStore(spark), table(MOVIE_CATALOG, MOVIES), METHODS[method]
+    for deepest in (3, 400, 1):
+        searches = table("query_mask long, depth int", SEARCHES).where(f"depth <= {deepest}")
+        expected = best_movies(searches, catalog, weights, METHODS["single_tags"]).collect()
+        assert_same_rows(best_movies(searches, catalog, weights, limits, store), expected)
+    assert all(listed.isTemporary for listed in spark.catalog.listTables())
+
+
+@pytest.mark.parametrize("query, join", [(0b11, "ShuffledHashJoin"), (0b1111111, "SortMergeJoin")])
+def test_a_stored_index_is_split_by_its_size_and_joined_in_place(spark, table, monkeypatch, query, join):
+    monkeypatch.setattr(tag_overlap, "_SUBSETS_PER_TASK", 10)
+    catalog = table(MOVIE_CATALOG, [(1, "Six", 1, Decimal(7), 0b111111)])
+    hits = best_movies(table("query_mask long, depth int", [(query, 5)]), catalog, store=IndexStore(spark))
+    plan = physical_plan(hits)
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(subset" in line]
+    assert len(shuffles) == plan.count(join) == 2 and all(", 7)" in shuffle for shuffle in shuffles)
+    assert_same_rows(hits, [(query, 5, 1, 1, min(query.bit_count(), 6))])
+
+
 def test_one_search_ranks_a_tiny_catalog_without_adaptive_execution(table, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     catalog = table(MOVIE_CATALOG, [(number, "Title", number, Decimal(number), 1) for number in range(4)])
